@@ -157,8 +157,8 @@ def outage_impact(messages: DataFrame) -> DataFrame:
 
 def _with_next_sighting(recent: DataFrame, visits: DataFrame) -> DataFrame:
     """Add the device's first visit bound after ``silent_from``, on any antenna."""
-    bounds = visits.select("id", F.explode(F.array_distinct(F.array("first", "last"))).alias("seen"))
-    timeline = recent.unionByName(bounds, allowMissingColumns=True)
+    bounds = F.explode(F.array_distinct(F.array("first", "last"))).alias("seen")
+    timeline = recent.unionByName(visits.select("id", bounds), allowMissingColumns=True)
     at = F.coalesce("seen", "silent_from")
     backwards = running(
         timeline,
@@ -183,7 +183,8 @@ def traffic_surges(messages: DataFrame, deviations: int = 25, min_peers: int = 7
     return (
         hourly_loads(messages)
         .withColumn("hour", hour_of_day())
-        .withColumns({"peers": F.count("*").over(peers), "median_bytes": F.median("bytes").over(peers)})
+        .withColumn("peers", F.count("*").over(peers))
+        .withColumn("median_bytes", F.median("bytes").over(peers))
         .withColumn("mad_bytes", F.median(F.abs(above)).over(peers))
         .where((F.col("peers") >= min_peers) & (F.col("mad_bytes") > 0))
         .where(above > deviations * F.col("mad_bytes"))

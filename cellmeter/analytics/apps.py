@@ -37,7 +37,7 @@ def frequent_bundles(messages: DataFrame, percent: int = 2, min_devices: int = 5
     common = materialize(uses.groupBy("app").count().where(F.col("count") >= needed).select("app"))
     common_uses = balanced_join(uses, common, "app", "left_semi")
     baskets = checkpoint(common_uses.groupBy("id").agg(F.collect_list("app").alias("items")))
-    # The miner takes a share and rounds its count up; half a device less is safe from float error.
+    # The miner takes a share and uses the ceiling of its count, so half a device less is exact.
     share = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
     cores = messages.sparkSession.sparkContext.defaultParallelism
     itemsets = FPGrowth(minSupport=share, numPartitions=cores).fit(baskets).freqItemsets

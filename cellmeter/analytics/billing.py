@@ -25,8 +25,8 @@ def customer_hours(messages: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def _charges(messages: DataFrame, users: DataFrame, *details: str) -> DataFrame:
-    addresses = registrations(users.where(present("email")), "email")
-    return count_per_registration(device_hours(messages.where(present("bytes")), *details), addresses)
+    usage = device_hours(messages.where(present("bytes")), *details)
+    return count_per_registration(usage, registrations(users.where(present("email")), "email"))
 
 
 def _is_breach() -> Column:

@@ -20,13 +20,13 @@ from cellmeter.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (speed, batch, serving, live, maintenance, quality, customers, usage, network, predictions)
+_AREAS = (speed, batch, serving, live, maintenance, quality, customers, usage, network, predictions)
 
 
 def plans() -> dict[str, Plan]:
     return {
         name: function
-        for module in _MODULES
+        for module in _AREAS
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and inspect.getmodule(function) is module

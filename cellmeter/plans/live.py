@@ -1,7 +1,7 @@
 """The streaming jobs beyond the speed layer, run on the recorded topic.
 
-Jobs that count late messages get the topic in several deliveries and are restarted from their
-checkpoint for each. Jobs with a watermark get it as one backlog, in which nothing is late.
+Jobs that update stored rows get the topic in several deliveries and are restarted from their
+checkpoint for each. The others get it as one backlog, in which nothing is late.
 """
 
 from collections.abc import Callable, Iterator
@@ -10,36 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter import schemas
-from cellmeter.operators.parsing import parse_messages
 from cellmeter.plans.shared_sql import CHANGES, PARSED, batch_totals
 from cellmeter.sources import topic
 from cellmeter.sources.dataset import Dataset
 from cellmeter.sources.scratch import work_folder
-from cellmeter.sources.tables import ParquetTable
-from cellmeter.streaming import (
-    dedup,
-    last_seen,
-    live_enrichment,
-    live_totals,
-    monitors,
-    quarantine,
-    quota_alerts,
-    silence,
-)
-from cellmeter.streaming.runner import start_appending, supervise
+from cellmeter.streaming import monitors
+from cellmeter.streaming.dedup import Deduplication
+from cellmeter.streaming.last_seen import LastSeen
+from cellmeter.streaming.live_enrichment import LiveEnrichment
+from cellmeter.streaming.live_totals import LiveTotals
+from cellmeter.streaming.quarantine import Quarantine
+from cellmeter.streaming.quota_alerts import QuotaAlerts
+from cellmeter.streaming.runner import supervise
+from cellmeter.streaming.silence import SilenceAlerts
 
 DELIVERIES = 2
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid messages and quarantine the other records; list those with their reason."""
-    work = work_folder(spark, "quarantine")
-    valid = ParquetTable(spark, f"{work}/valid", quarantine.VALID_MESSAGE)
-    rejected = ParquetTable(spark, f"{work}/rejected", quarantine.REJECTED_RECORD)
-    for records in _replay(Dataset(spark, data_dir).records(), f"{work}/inbox"):
-        supervise(quarantine.start(records, valid, rejected, f"{work}/checkpoint"))
+    job = Quarantine(spark, work_folder(spark, "quarantine"))
+    supervise(job.start(Dataset(spark, data_dir).record_stream()))
     length = F.length("value").alias("payload_length")
-    return rejected.read().select(*schemas.LOG_POSITION.names, "arrived_at", length, "reason")
+    return job.rejected.read().select(*schemas.LOG_POSITION.names, "arrived_at", length, "reason")
 
 
 MESSAGE_QUARANTINE_SQL = f"""
@@ -55,11 +48,10 @@ FROM parsed JOIN usage_topic USING (log_partition, log_offset) WHERE reason IS N
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each distinct message once, so that resent bytes are not charged twice."""
-    work = work_folder(spark, "dedup")
-    clean = dedup.clean_folder(spark, f"{work}/clean")
-    for records in _replay(Dataset(spark, data_dir).records(), f"{work}/inbox"):
-        supervise(dedup.start(records, clean, f"{work}/checkpoint"))
-    return clean.read().select(*schemas.MESSAGE.names)
+    job = Deduplication(spark, work_folder(spark, "dedup"))
+    for records in _replay(Dataset(spark, data_dir).records()):
+        supervise(job.start(records))
+    return job.read()
 
 
 STREAM_DEDUP_MESSAGES_SQL = f"""
@@ -70,11 +62,10 @@ SELECT DISTINCT bytes, "timestamp", app, id, antenna_id FROM parsed WHERE "times
 def stream_hourly_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly totals current from the stream, with late messages updating stored rows."""
     data = Dataset(spark, data_dir)
-    work = work_folder(spark, "live-totals")
-    totals = live_totals.totals_table(spark, f"{work}/totals")
-    for records in _replay(data.records(), f"{work}/inbox"):
-        supervise(live_totals.start(records, data.users(), totals, f"{work}/checkpoint"))
-    return totals.read()
+    job = LiveTotals(spark, work_folder(spark, "live-totals"))
+    for records in _replay(data.records()):
+        supervise(job.start(records, data.users()))
+    return job.read()
 
 
 STREAM_HOURLY_UPSERT_SQL = f"WITH {PARSED} {batch_totals('parsed')}"
@@ -83,12 +74,10 @@ STREAM_HOURLY_UPSERT_SQL = f"WITH {PARSED} {batch_totals('parsed')}"
 def stream_quota_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert once per customer and hour, at the message that passes the quota."""
     data = Dataset(spark, data_dir)
-    work = work_folder(spark, "quota-alerts")
-    sums = quota_alerts.sums_table(spark, f"{work}/sums")
-    alerts = ParquetTable(spark, f"{work}/alerts", quota_alerts.ALERT)
-    for records in _replay(data.records(), f"{work}/inbox"):
-        supervise(quota_alerts.start(records, data.users(), sums, alerts, f"{work}/checkpoint"))
-    return alerts.read()
+    job = QuotaAlerts(spark, work_folder(spark, "quota-alerts"))
+    for records in _replay(data.records()):
+        supervise(job.start(records, data.users()))
+    return job.read()
 
 
 STREAM_QUOTA_ALERTS_SQL = f"""
@@ -111,13 +100,11 @@ FROM sums WHERE usage > quota QUALIFY step = min(step) OVER (PARTITION BY email,
 def stream_enrich_changing_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each streamed message the email and quota of its time, from a stream of changes."""
     data = Dataset(spark, data_dir)
-    work = work_folder(spark, "live-enrichment")
-    store = live_enrichment.EnrichmentStore(spark, f"{work}/store")
-    topic_deliveries = _replay(data.records(), f"{work}/inbox")
-    feed_deliveries = _replay(data.user_changes(), f"{work}/feed", "changed_at")
-    for streams in zip(topic_deliveries, feed_deliveries):
-        supervise(live_enrichment.start(*streams, data.users(), store, f"{work}/checkpoint"))
-    return store.enriched.read()
+    job = LiveEnrichment(spark, work_folder(spark, "live-enrichment"))
+    feed = _replay(data.user_changes(), "changed_at")
+    for records, changes in zip(_replay(data.records()), feed):
+        supervise(job.start(records, data.users(), changes))
+    return job.read()
 
 
 STREAM_ENRICH_CHANGING_USERS_SQL = f"""
@@ -137,11 +124,10 @@ FROM matched JOIN user_metadata AS u USING (id) WHERE op IS NULL"""
 
 def stream_device_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live table of each device's last sighting and its usage so far."""
-    work = work_folder(spark, "last-seen")
-    devices = last_seen.device_table(spark, f"{work}/devices")
-    for records in _replay(Dataset(spark, data_dir).records(), f"{work}/inbox"):
-        supervise(last_seen.start(records, devices, f"{work}/checkpoint"))
-    return last_seen.read(devices)
+    job = LastSeen(spark, work_folder(spark, "last-seen"))
+    for records in _replay(Dataset(spark, data_dir).records()):
+        supervise(job.start(records))
+    return job.read()
 
 
 STREAM_DEVICE_LAST_SEEN_SQL = f"""
@@ -156,12 +142,10 @@ QUALIFY row_number() OVER (
 
 def stream_antenna_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert when an antenna has not reported for over an hour, and note when it returns."""
-    work = work_folder(spark, "silence")
-    reports = silence.reports_table(spark, f"{work}/reports")
-    alerts = silence.alerts_table(spark, f"{work}/alerts")
-    for records in _replay(Dataset(spark, data_dir).records(), f"{work}/inbox"):
-        supervise(silence.start(records, reports, alerts, f"{work}/checkpoint"))
-    return alerts.read()
+    job = SilenceAlerts(spark, work_folder(spark, "silence"))
+    for records in _replay(Dataset(spark, data_dir).records()):
+        supervise(job.start(records))
+    return job.read()
 
 
 STREAM_ANTENNA_SILENCE_SQL = f"""
@@ -235,13 +219,12 @@ WINDOW antenna AS (PARTITION BY "timestamp", antenna_id)
 QUALIFY devices >= 2 AND 5 * device_bytes >= 4 * antenna_bytes"""
 
 
-def _replay(rows: DataFrame, inbox: str, time: str = "arrived_at") -> Iterator[DataFrame]:
-    return topic.replay(topic.split(rows, topic.even_cuts(rows, DELIVERIES, time), time), inbox)
+def _replay(rows: DataFrame, time: str = "arrived_at") -> Iterator[DataFrame]:
+    deliveries = topic.split(rows, topic.even_cuts(rows, DELIVERIES, time), time)
+    return topic.replay(deliveries, work_folder(rows.sparkSession, "inbox"))
 
 
 def _monitor(data: Dataset, view: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    work = work_folder(data.spark, view.__name__)
-    findings = view(parse_messages(data.record_stream()))
-    table = ParquetTable(data.spark, f"{work}/findings", findings.schema)
-    supervise(start_appending(findings, table, f"{work}/checkpoint"))
-    return table.read()
+    job = monitors.Monitor(data.spark, work_folder(data.spark, view.__name__), view)
+    supervise(job.start(data.record_stream()))
+    return job.read()

@@ -75,7 +75,7 @@ class ParquetTable:
     def appended(self) -> list[str]:
         """Names of the deliveries that :meth:`append_once` has completed."""
         markers = files.matching(self.spark, self._marker("*"))
-        return [marker.split("/")[-2].partition("=")[2] for marker in markers]
+        return [marker.rpartition("/")[2] for marker in markers]
 
     def append_once(self, rows: DataFrame, delivery: str) -> bool:
         if not re.fullmatch(r"[A-Za-z0-9_-]+", delivery):
@@ -114,7 +114,7 @@ class ParquetTable:
         writer.parquet(self._folder.location((name,)))
 
     def _marker(self, name: str) -> str:
-        return f"{self._folder.location((name,))}/_COMPLETE"
+        return f"{self._folder.path}/_appended/{name}"
 
 
 def rebuild(path: str, rows: DataFrame) -> DataFrame:

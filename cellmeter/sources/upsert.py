@@ -24,7 +24,7 @@ class UpsertTable:
     """``slice_of`` is a whole number computed from a row's key, such as its hour."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, slice_of: Column):
-        self._slice_of = slice_of
+        self._slice_of = slice_of.cast("bigint")
         with_slice = schemas.schema(schema, **{_SLICE: schemas.LONG})
         self._folder = PartitionedFolder(spark, path, with_slice, [_SLICE])
 

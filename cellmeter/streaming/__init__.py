@@ -1 +1,5 @@
-"""Structured Streaming jobs. Each module has a ``start`` that resumes from its checkpoint."""
+"""Structured Streaming jobs.
+
+Beside the speed layer, each job is a class that keeps its tables and its checkpoint in one folder.
+Its ``start`` resumes where the last run stopped and returns the running query.
+"""

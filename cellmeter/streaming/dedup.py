@@ -6,34 +6,35 @@ a batch is compared only with the stored hours that it has messages for.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellmeter import schemas
 from cellmeter.functions.predicates import present, same_key
 from cellmeter.functions.times import HOUR, slot
 from cellmeter.operators.parsing import parse_messages
+from cellmeter.schemas import LONG, MESSAGE, schema
 from cellmeter.session import cached
 from cellmeter.sources.partitioned import PartitionedFolder
 from cellmeter.streaming.runner import start_batches
 
 
-def clean_folder(spark: SparkSession, path: str) -> PartitionedFolder:
-    with_hour = schemas.schema(schemas.MESSAGE, epoch_hour=schemas.LONG)
-    return PartitionedFolder(spark, path, with_hour, ["epoch_hour"])
+class Deduplication:
+    """Appends each distinct message that has a timestamp once. Null fields equal each other."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        with_hour = schema(MESSAGE, epoch_hour=LONG)
+        self._clean = PartitionedFolder(spark, f"{folder}/clean", with_hour, ["epoch_hour"])
+        self._checkpoint = f"{folder}/checkpoint"
 
-def start(
-    records: DataFrame, clean: PartitionedFolder, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Append each distinct message that has a timestamp once. Null fields equal each other."""
+    def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
+        return start_batches(records, self._append_unseen, self._checkpoint, every)
 
-    # A replayed batch needs no bookkeeping: what it stored before is found and left out.
-    def append_unseen(batch: DataFrame, _delivery: str) -> None:
+    def read(self) -> DataFrame:
+        return self._clean.read().select(*MESSAGE.names)
+
+    def _append_unseen(self, batch: DataFrame, _delivery: str) -> None:
+        """A replayed batch needs no bookkeeping: what it stored before is found and left out."""
         distinct = parse_messages(batch).where(present("timestamp")).distinct()
         with cached(distinct.withColumn("epoch_hour", slot("timestamp", HOUR))) as incoming:
-            known = clean.read(clean.partitions_of(incoming))
-            is_copy = same_key(incoming, known, *schemas.MESSAGE.names)
-            clean.append(incoming.join(known, is_copy, "left_anti"))
-
-    return start_batches(records, append_unseen, checkpoint, every)
+            known = self._clean.read(self._clean.partitions_of(incoming))
+            is_copy = same_key(incoming, known, *MESSAGE.names)
+            self._clean.append(incoming.join(known, is_copy, "left_anti"))

@@ -4,39 +4,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellmeter import schemas
 from cellmeter.functions.predicates import present
 from cellmeter.operators.parsing import parse_messages
+from cellmeter.schemas import ARRIVAL, LONG, TEXT, TIME, schema
 from cellmeter.sources.upsert import UpsertTable, hash_bucket
 from cellmeter.streaming.runner import start_batches
 
-_STORED = schemas.schema(schemas.MESSAGE, schemas.ARRIVAL, messages=schemas.LONG)
+DEVICE = schema(id=TEXT, last_seen=TIME, antenna_id=TEXT, app=TEXT, messages=LONG, bytes=LONG)
 
 
-def device_table(spark: SparkSession, path: str, buckets: int = 16) -> UpsertTable:
-    return UpsertTable(spark, path, _STORED, hash_bucket("id", buckets))
+class LastSeen:
+    """Keeps each device's newest message, by timestamp and then arrival, and its running totals."""
 
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+        stored = schema(DEVICE, ARRIVAL)
+        self._devices = UpsertTable(spark, f"{folder}/devices", stored, hash_bucket("id", buckets))
+        self._checkpoint = f"{folder}/checkpoint"
 
-def read(devices: UpsertTable) -> DataFrame:
-    last_seen = F.col("timestamp").alias("last_seen")
-    return devices.read().select("id", last_seen, "antenna_id", "app", "messages", "bytes")
+    def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
+        return start_batches(records, self._update, self._checkpoint, every)
 
+    def read(self) -> DataFrame:
+        return self._devices.read().select(*DEVICE.names)
 
-def start(
-    records: DataFrame, devices: UpsertTable, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Keep each device's newest message, by timestamp and then arrival, and its running totals."""
-
-    def update(batch: DataFrame, delivery: str) -> None:
-        messages = parse_messages(batch, keep=schemas.ARRIVAL.names)
-        sightings = messages.where(present("id", "timestamp")).withColumn("messages", F.lit(1))
-        devices.upsert(_fold(sightings), delivery, lambda old, new: _fold(old.unionByName(new)))
-
-    return start_batches(records, update, checkpoint, every)
+    def _update(self, batch: DataFrame, delivery: str) -> None:
+        sightings = (
+            parse_messages(batch, keep=ARRIVAL.names)
+            .where(present("id", "timestamp"))
+            .withColumns({"last_seen": F.col("timestamp"), "messages": F.lit(1)})
+        )
+        self._devices.upsert(
+            _fold(sightings), delivery, lambda stored, new: _fold(stored.unionByName(new))
+        )
 
 
 def _fold(sightings: DataFrame) -> DataFrame:
-    newest = F.max(F.struct("timestamp", *schemas.ARRIVAL.names, "antenna_id", "app"))
+    newest = F.max(F.struct("last_seen", *ARRIVAL.names, "antenna_id", "app"))
     return (
         sightings.groupBy("id")
         .agg(

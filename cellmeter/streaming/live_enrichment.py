@@ -26,61 +26,55 @@ ENRICHED_MESSAGE = schema(_MESSAGE, email=TEXT, quota=LONG)
 _CHUNK_SECONDS = 5
 
 
-class EnrichmentStore:
-    """The enriched table and the two logs that it is computed from."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.enriched = ParquetTable(spark, f"{path}/enriched", ENRICHED_MESSAGE)
-        self.messages = ParquetTable(spark, f"{path}/messages", _MESSAGE)
-        self.changes = ParquetTable(spark, f"{path}/changes", USER_CHANGE)
-
-
-def start(
-    records: DataFrame,
-    changes: DataFrame,
-    users: DataFrame,
-    store: EnrichmentStore,
-    checkpoint: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Follow both streams under one checkpoint. ``users`` is the metadata before any change.
-
-    Messages of a device that is deleted or unknown at their time give no row.
-    """
-    messages = parse_messages(records, keep=LOG_POSITION.names).where(present("id", "timestamp"))
-    both = messages.select(*_MESSAGE.names).unionByName(changes, allowMissingColumns=True)
-
-    def absorb(batch: DataFrame, delivery: str) -> None:
-        with cached(batch):
-            store.changes.append_once(batch.where(present("change_id", "id")), delivery)
-            store.messages.append_once(batch.where(present("log_offset")), delivery)
-        due = {delivery, *_outdated_deliveries(store, store.changes.read_deliveries([delivery]))}
-        logged = store.messages.read_deliveries(due)
-        with cached(as_of(logged, _versions(store), "id", _CHUNK_SECONDS)) as matched:
-            store.enriched.replace_deliveries(_with_user_data(matched, users), due)
-
-    return start_batches(both, absorb, checkpoint, every)
-
-
-def _outdated_deliveries(store: EnrichmentStore, new_changes: DataFrame) -> list[str]:
-    """The deliveries that hold a message at or after a new change of its device."""
-    since = new_changes.groupBy("id").agg(F.min("changed_at").alias("since"))
-    (earliest,) = new_changes.select(F.unix_micros(F.min("changed_at"))).first()
-    if earliest is None:
-        return []
-    newest_messages = (
-        store.messages.read_deliveries()
-        .where(F.col("timestamp") >= F.timestamp_micros(F.lit(earliest)))
-        .groupBy("id", DELIVERY)
-        .agg(F.max("timestamp").alias("timestamp"))
-    )
-    outdated = newest_messages.join(since, "id").where(F.col("timestamp") >= F.col("since"))
-    return [name for (name,) in outdated.select(DELIVERY).distinct().collect()]
-
-
-def _versions(store: EnrichmentStore) -> DataFrame:
-    since = F.col("changed_at").alias("timestamp")
-    return store.changes.read().select("id", since, "change_id", "op", "email", "quota")
+class LiveEnrichment:
+    """Keeps a table of enriched messages. A device deleted or unknown at the time gives no row."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._enriched = ParquetTable(spark, f"{folder}/enriched", ENRICHED_MESSAGE)
+        self._messages = ParquetTable(spark, f"{folder}/messages", _MESSAGE)
+        self._changes = ParquetTable(spark, f"{folder}/changes", USER_CHANGE)
+        self._checkpoint = f"{folder}/checkpoint"
+
+    def start(
+        self, records: DataFrame, users: DataFrame, changes: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
+        """Follow both streams under one checkpoint. ``users`` is the state before any change."""
+        messages = parse_messages(records, keep=LOG_POSITION.names).select(*_MESSAGE.names)
+        both = messages.unionByName(changes, allowMissingColumns=True).where(present("id"))
+
+        def absorb(batch: DataFrame, delivery: str) -> None:
+            with cached(batch):
+                self._changes.append_once(batch.where(present("change_id")), delivery)
+                self._messages.append_once(batch.where(present("timestamp")), delivery)
+            self._enrich({delivery, *self._outdated_by(delivery)}, users)
+
+        return start_batches(both, absorb, self._checkpoint, every)
+
+    def read(self) -> DataFrame:
+        return self._enriched.read()
+
+    def _outdated_by(self, delivery: str) -> list[str]:
+        """The deliveries with a message at or after a change that came in this one."""
+        changes = self._changes.read_deliveries([delivery])
+        (earliest,) = changes.select(F.unix_micros(F.min("changed_at"))).first()
+        if earliest is None:
+            return []
+        since = changes.groupBy("id").agg(F.min("changed_at").alias("since"))
+        newest_messages = (
+            self._messages.read_deliveries()
+            .where(F.col("timestamp") >= F.timestamp_micros(F.lit(earliest)))
+            .groupBy("id", DELIVERY)
+            .agg(F.max("timestamp").alias("timestamp"))
+        )
+        outdated = newest_messages.join(since, "id").where(F.col("timestamp") >= F.col("since"))
+        return [name for (name,) in outdated.select(DELIVERY).distinct().collect()]
+
+    def _enrich(self, deliveries: set[str], users: DataFrame) -> None:
+        since = F.col("changed_at").alias("timestamp")
+        versions = self._changes.read().select("id", since, "change_id", "op", "email", "quota")
+        messages = self._messages.read_deliveries(deliveries)
+        with cached(as_of(messages, versions, "id", _CHUNK_SECONDS)) as matched:
+            self._enriched.replace_deliveries(_with_user_data(matched, users), deliveries)
 
 
 def _with_user_data(matched: DataFrame, users: DataFrame) -> DataFrame:

@@ -8,34 +8,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellmeter import schemas
 from cellmeter.functions.times import HOUR, slot
 from cellmeter.operators.metrics import hourly_totals
 from cellmeter.operators.parsing import parse_messages
+from cellmeter.schemas import METRIC, METRIC_KEY
 from cellmeter.session import cached
 from cellmeter.sources.upsert import UpsertTable
 from cellmeter.streaming.runner import start_batches
 
 
-def totals_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, schemas.METRIC, slot("timestamp", HOUR))
+class LiveTotals:
+    """Adds each batch to the totals per antenna, app and email of the registered devices."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self._totals = UpsertTable(spark, f"{folder}/totals", METRIC, slot("timestamp", HOUR))
+        self._checkpoint = f"{folder}/checkpoint"
 
-def start(
-    records: DataFrame,
-    users: DataFrame,
-    totals: UpsertTable,
-    checkpoint: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Add each batch to the totals per antenna, app and email of the registered devices."""
+    def start(
+        self, records: DataFrame, users: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
+        def add_batch(batch: DataFrame, delivery: str) -> None:
+            with cached(parse_messages(batch)) as messages:
+                self._totals.upsert(hourly_totals(messages, users), delivery, _add)
 
-    def add_batch(batch: DataFrame, delivery: str) -> None:
-        with cached(parse_messages(batch)) as messages:
-            totals.upsert(hourly_totals(messages, users), delivery, _add)
+        return start_batches(records, add_batch, self._checkpoint, every)
 
-    return start_batches(records, add_batch, checkpoint, every)
+    def read(self) -> DataFrame:
+        return self._totals.read()
 
 
 def _add(stored: DataFrame, added: DataFrame) -> DataFrame:
-    return stored.unionByName(added).groupBy(*schemas.METRIC_KEY).agg(F.sum("value").alias("value"))
+    return stored.unionByName(added).groupBy(*METRIC_KEY).agg(F.sum("value").alias("value"))

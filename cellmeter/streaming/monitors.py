@@ -1,13 +1,36 @@
-"""Event-time views of the message stream, to be stored with ``runner.start_appending``.
+"""Event-time views of the message stream.
 
 Each emits a row once, when the watermark has passed its window, and then frees its state.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.functions.predicates import has_traffic, present
-from cellmeter.streaming.runner import DELAY, WINDOW
+from cellmeter.operators.parsing import parse_messages
+from cellmeter.schemas import MESSAGE
+from cellmeter.sources.partitioned import no_rows
+from cellmeter.sources.tables import ParquetTable
+from cellmeter.streaming.runner import DELAY, WINDOW, start_appending
+
+
+class Monitor:
+    """Appends the rows of one of the views below to a table, each exactly once."""
+
+    def __init__(self, spark: SparkSession, folder: str, view: Callable[[DataFrame], DataFrame]):
+        self._view = view
+        self._table = ParquetTable(spark, f"{folder}/rows", view(no_rows(spark, MESSAGE)).schema)
+        self._checkpoint = f"{folder}/checkpoint"
+
+    def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
+        rows = self._view(parse_messages(records))
+        return start_appending(rows, self._table, self._checkpoint, every)
+
+    def read(self) -> DataFrame:
+        return self._table.read()
 
 
 def sliding_antenna_load(

@@ -1,45 +1,46 @@
 """Separate valid messages from records that somebody has to look at."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellmeter import schemas
 from cellmeter.operators.parsing import parse_messages
+from cellmeter.schemas import LOG_POSITION, MESSAGE, RECORD, TEXT, schema
 from cellmeter.session import cached
-from cellmeter.sources.tables import Table
+from cellmeter.sources.tables import ParquetTable
 from cellmeter.streaming.runner import start_batches
 
-VALID_MESSAGE = schemas.schema(schemas.LOG_POSITION, schemas.MESSAGE)
-REJECTED_RECORD = schemas.schema(schemas.RECORD, reason=schemas.TEXT)
-
 # In the order in which a missing one is reported.
 _REQUIRED = ("timestamp", "id", "antenna_id", "app", "bytes")
 
 
-def start(
-    records: DataFrame, valid: Table, rejected: Table, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Put each record in exactly one table; a rejected one keeps its payload and gets a reason."""
+class Quarantine:
+    """Puts each record in exactly one table. A rejected one keeps its payload and gets a reason."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.valid = ParquetTable(spark, f"{folder}/valid", schema(LOG_POSITION, MESSAGE))
+        self.rejected = ParquetTable(spark, f"{folder}/rejected", schema(RECORD, reason=TEXT))
+        self._checkpoint = f"{folder}/checkpoint"
 
-    def route(batch: DataFrame, delivery: str) -> None:
+    def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
+        return start_batches(records, self._route, self._checkpoint, every)
+
+    def _route(self, batch: DataFrame, delivery: str) -> None:
         is_valid = F.col("reason").isNull()
         judged = (
-            parse_messages(batch, keep=schemas.RECORD.names)
+            parse_messages(batch, keep=RECORD.names)
             .withColumn("reason", rejection_reason())
             .withColumn("value", F.when(~is_valid, F.col("value")))
         )
         with cached(judged):
-            valid.append_once(judged.where(is_valid), delivery)
-            rejected.append_once(judged.where(~is_valid), delivery)
-
-    return start_batches(records, route, checkpoint, every)
+            self.valid.append_once(judged.where(is_valid), delivery)
+            self.rejected.append_once(judged.where(~is_valid), delivery)
 
 
 def rejection_reason() -> Column:
     """The first fault of a message, or null if it has all five fields and no negative bytes."""
-    nothing = F.coalesce(*(F.when(F.col(name).isNotNull(), True) for name in _REQUIRED)).isNull()
-    reason = F.when(nothing, "no_fields")
-    for name in _REQUIRED:
-        reason = reason.when(F.col(name).isNull(), f"no_{name}")
+    missing = {name: F.col(name).isNull() for name in _REQUIRED}
+    reason = F.when(F.least(*missing.values()), "no_fields")
+    for name, is_missing in missing.items():
+        reason = reason.when(is_missing, f"no_{name}")
     return reason.when(F.col("bytes") < 0, "negative_bytes")

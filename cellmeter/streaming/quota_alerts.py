@@ -18,7 +18,7 @@ from cellmeter.operators.skew import balanced_join
 from cellmeter.operators.users import registrations, strictest_quotas
 from cellmeter.schemas import ARRIVAL, LONG, TEXT, TIME, schema
 from cellmeter.sources.scratch import materialize
-from cellmeter.sources.tables import Table
+from cellmeter.sources.tables import ParquetTable
 from cellmeter.sources.upsert import UpsertTable
 from cellmeter.streaming.runner import start_batches
 
@@ -28,31 +28,34 @@ _RUNNING_SUM = schema(_CUSTOMER_HOUR, bytes=LONG, alert=schema(_CROSSING, raised
 ALERT = schema(_CUSTOMER_HOUR, _CROSSING)
 
 
-def sums_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, _RUNNING_SUM, slot("timestamp", HOUR))
-
-
-def start(
-    records: DataFrame,
-    users: DataFrame,
-    sums: UpsertTable,
-    alerts: Table,
-    checkpoint: str,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Append at most one alert per email and hour, judged by the users as they are at the start.
+class QuotaAlerts:
+    """Appends at most one alert per email and hour.
 
     An email's quota is its smallest. Negative bytes lower the sum but never withdraw an alert.
     """
-    quotas = strictest_quotas(users, "email").where(present("quota"))
-    customers = materialize(registrations(users, "email").join(quotas, "email"))
 
-    def charge(batch: DataFrame, delivery: str) -> None:
-        updated = sums.upsert(_charges(batch, customers), delivery, partial(_advance, delivery))
-        raised = updated.where(F.col("alert.raised_in") == delivery)
-        alerts.append_once(raised.select(*_CUSTOMER_HOUR.names, "alert.*"), delivery)
+    def __init__(self, spark: SparkSession, folder: str):
+        self._sums = UpsertTable(spark, f"{folder}/sums", _RUNNING_SUM, slot("timestamp", HOUR))
+        self._alerts = ParquetTable(spark, f"{folder}/alerts", ALERT)
+        self._checkpoint = f"{folder}/checkpoint"
+
+    def start(
+        self, records: DataFrame, users: DataFrame, every: str | None = None
+    ) -> StreamingQuery:
+        """Check the stream against the users as they are now."""
+        quotas = strictest_quotas(users, "email").where(present("quota"))
+        customers = materialize(registrations(users, "email").join(quotas, "email"))
+
+        def charge(batch: DataFrame, delivery: str) -> None:
+            charges = _charges(batch, customers)
+            sums = self._sums.upsert(charges, delivery, partial(_advance, delivery))
+            raised = sums.where(F.col("alert.raised_in") == delivery)
+            self._alerts.append_once(raised.select(*_CUSTOMER_HOUR.names, "alert.*"), delivery)
+
+        return start_batches(records, charge, self._checkpoint, every)
 
-    return start_batches(records, charge, checkpoint, every)
+    def read(self) -> DataFrame:
+        return self._alerts.read()
 
 
 def _charges(records: DataFrame, customers: DataFrame) -> DataFrame:

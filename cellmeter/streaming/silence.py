@@ -13,42 +13,37 @@ from cellmeter.functions.times import DAY, HOUR, MICROS, slot
 from cellmeter.operators.parsing import parse_messages
 from cellmeter.schemas import TEXT, TIME, schema
 from cellmeter.session import cached
-from cellmeter.sources.upsert import UpsertTable, hash_bucket
+from cellmeter.sources.upsert import UpsertTable
 from cellmeter.streaming.runner import start_batches
 
 _LAST_REPORT = schema(antenna_id=TEXT, last_report=TIME)
 ALERT = schema(_LAST_REPORT, resumed_at=TIME)
 
 
-def reports_table(spark: SparkSession, path: str) -> UpsertTable:
-    # Nearly every antenna reports in every batch, so more buckets would save no writing.
-    return UpsertTable(spark, path, _LAST_REPORT, hash_bucket("antenna_id", 1))
+class SilenceAlerts:
+    """Keeps one alert per silence longer than the limit; ``resumed_at`` is null while it lasts."""
 
+    def __init__(self, spark: SparkSession, folder: str, limit_seconds: int = HOUR):
+        # Nearly every antenna reports in every batch, so slicing these would save no writing.
+        self._reports = UpsertTable(spark, f"{folder}/reports", _LAST_REPORT, F.lit(0))
+        self._alerts = UpsertTable(spark, f"{folder}/alerts", ALERT, slot("last_report", DAY))
+        self._checkpoint = f"{folder}/checkpoint"
+        self._limit = limit_seconds
 
-def alerts_table(spark: SparkSession, path: str) -> UpsertTable:
-    return UpsertTable(spark, path, ALERT, slot("last_report", DAY))
+    def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
+        return start_batches(records, self._watch, self._checkpoint, every)
 
+    def read(self) -> DataFrame:
+        return self._alerts.read()
 
-def start(
-    records: DataFrame,
-    reports: UpsertTable,
-    alerts: UpsertTable,
-    checkpoint: str,
-    limit_seconds: int = HOUR,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Keep one alert per silence longer than the limit; ``resumed_at`` is null while it lasts."""
-
-    def watch(batch: DataFrame, delivery: str) -> None:
-        with cached(_bursts(batch, limit_seconds)) as all_bursts:
+    def _watch(self, batch: DataFrame, delivery: str) -> None:
+        with cached(_bursts(batch, self._limit)) as all_bursts:
             (clock,) = all_bursts.select(F.unix_micros(F.max("last_report"))).first()
             bursts = all_bursts.where(present("antenna_id"))
-            timeline = bursts.unionByName(reports.read(), allowMissingColumns=True)
+            timeline = bursts.unionByName(self._reports.read(), allowMissingColumns=True)
             # Alerts go first: they need the last reports from before this batch.
-            alerts.upsert(_silences(timeline, clock, limit_seconds), delivery, _close_alerts)
-            reports.upsert(bursts.select(*_LAST_REPORT.names), delivery, _keep_last)
-
-    return start_batches(records, watch, checkpoint, every)
+            self._alerts.upsert(_silences(timeline, clock, self._limit), delivery, _close_alerts)
+            self._reports.upsert(bursts.select(*_LAST_REPORT.names), delivery, _keep_last)
 
 
 def _bursts(records: DataFrame, limit_seconds: int) -> DataFrame:

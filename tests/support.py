@@ -15,6 +15,8 @@ from cellmeter import schemas
 
 START = datetime(2025, 1, 6, 17, tzinfo=timezone.utc)
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 INPUT_SCHEMAS = {
     "usage_topic": schemas.RECORD,
     "usage_archive": schemas.ARCHIVED_MESSAGE,
@@ -56,7 +58,7 @@ def tuples(result) -> list[tuple]:
 
 def _plain(value):
     if isinstance(value, datetime):
-        return value.astimezone(timezone.utc) if value.tzinfo else value.replace(tzinfo=timezone.utc)
+        return value.replace(tzinfo=value.tzinfo or timezone.utc).astimezone(timezone.utc)
     return tuple(value) if isinstance(value, list) else value
 
 
@@ -73,10 +75,11 @@ def assert_rows(result, expected):
         f"unexpected: {list(+surplus)[:5]}; missing: {list(-surplus)[:5]}"
     )
     if any(isinstance(value, float) for row in found for value in row):
-        in_order = (sorted(rows, key=lambda row: repr(exact_part(row))) for rows in (found, expected))
-        for row, wanted in zip(*in_order):
+        both = (sorted(rows, key=lambda row: repr(exact_part(row))) for rows in (found, expected))
+        for row, wanted in zip(*both):
             pairs = [pair for pair in zip(row, wanted) if isinstance(pair[0], float)]
-            assert all(math.isclose(*pair, rel_tol=1e-8, abs_tol=1e-12) for pair in pairs), (row, wanted)
+            close = [math.isclose(*pair, rel_tol=1e-8, abs_tol=1e-12) for pair in pairs]
+            assert all(close), f"{row} is not {wanted}"
 
 
 def duck(data_dir) -> duckdb.DuckDBPyConnection:
