@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.predicates import has_traffic, present
 from cellmeter.functions.times import (
-    DAY,
     HOUR,
     MINUTE,
     hour_of_day,
@@ -15,8 +14,8 @@ from cellmeter.functions.times import (
     slot_start,
     utc_date,
 )
-from cellmeter.operators.ordered import running
-from cellmeter.sources.scratch import checkpoint
+from cellmeter.operators.skew import balanced_join
+from cellmeter.sources.scratch import materialize
 
 _LOAD_WINDOW = 5 * MINUTE
 # The 95th percentile of a day's 288 windows is the 274th smallest, which 14 windows follow.
@@ -43,12 +42,13 @@ def top_devices(messages: DataFrame, users: DataFrame, count: int = 3) -> DataFr
     standing = Window.partitionBy("day", "antenna_id").orderBy(F.desc("bytes"), "id")
     leaders = usage.withColumn("rank", F.row_number().over(standing)).where(F.col("rank") <= count)
     totals = usage.groupBy("day", "antenna_id").agg(F.sum("bytes").alias("total"))
+    shares = materialize(
+        leaders.join(totals, ["day", "antenna_id"]).withColumn("share", F.expr("bytes / total"))
+    )
+    # One roaming device can lead on every antenna.
     contacts = users.groupBy("id").agg(F.min("email").alias("email"))
-    share = (F.col("bytes") / F.col("total")).alias("share")
-    return (
-        leaders.join(totals, ["day", "antenna_id"])
-        .join(contacts, "id", "left")
-        .select("day", "antenna_id", "rank", "id", "email", "bytes", share)
+    return balanced_join(shares, contacts, "id", "left").select(
+        "day", "antenna_id", "rank", "id", "email", "bytes", "share"
     )
 
 
@@ -60,8 +60,12 @@ def daily_load(messages: DataFrame) -> DataFrame:
         .groupBy("antenna_id", start.alias("timestamp"))
         .agg(F.sum("bytes").alias("bytes"))
     )
-    hours = windows.groupBy("antenna_id", utc_date().alias("day"), hour_of_day().alias("hour")).agg(
-        F.sum("bytes").alias("bytes"), F.collect_list("bytes").alias("loads")
+    # An antenna's day has at most 288 windows. One shuffle brings them together for both steps.
+    hours = (
+        windows.withColumns({"day": utc_date(), "hour": hour_of_day()})
+        .repartition("antenna_id", "day")
+        .groupBy("antenna_id", "day", "hour")
+        .agg(F.sum("bytes").alias("bytes"), F.collect_list("bytes").alias("loads"))
     )
     loads = F.sort_array(F.flatten(F.collect_list("loads")), asc=False)
     return hours.groupBy("antenna_id", "day").agg(
@@ -122,54 +126,55 @@ def outage_impact(messages: DataFrame) -> DataFrame:
     Users who turn up on other antennas meanwhile tell an outage from a quiet night.
     """
     # A silence spans clock hours, so the first and last message of each hour tell all there is.
-    visits = checkpoint(
+    visits = materialize(
         messages.where(present("antenna_id", "timestamp"))
         .groupBy("antenna_id", "id", slot("timestamp", HOUR).alias("hour"))
         .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
     )
     silence = ["antenna_id", "silent_from", "silent_to"]
     next_hour = F.lead("first").over(Window.partitionBy("antenna_id").orderBy("hour"))
-    silences = checkpoint(
+    silences = materialize(
         visits.groupBy("antenna_id", "hour")
         .agg(F.min("first").alias("first"), F.max("last").alias("silent_from"))
         .withColumn("silent_to", next_hour)
         .where(F.col("silent_to") > shift("silent_from", 2 * HOUR))
         .select(*silence, "hour")
     )
-    sightings = visits.where(present("id"))
+    start, end = F.col("silent_from"), F.col("silent_to")
+    meanwhile = F.exists("ahead", lambda seen: (seen > start) & (seen < end))
     recent = (
         silences.withColumn("hour", F.explode(F.array(F.col("hour") - 1, "hour")))
-        .join(sightings, ["antenna_id", "hour"])
+        .join(visits, ["antenna_id", "hour"])
         .where(F.col("last") > shift("silent_from", -HOUR))
-        .select(*silence, "id")
-        .distinct()
+        .join(_sightings_ahead(visits), ["id", "hour"])
+        .groupBy(*silence, "id")
+        .agg(F.bool_or(meanwhile).alias("moved"))
     )
     return (
-        _with_next_sighting(recent, sightings)
-        .unionByName(silences.select(*silence), allowMissingColumns=True)
+        recent.unionByName(silences.select(*silence), allowMissingColumns=True)
         .groupBy(*silence)
-        .agg(
-            F.count("id").alias("recent_devices"),
-            F.count_if(F.col("next_seen") < F.col("silent_to")).alias("moved_devices"),
-        )
+        .agg(F.count("id").alias("recent_devices"), F.count_if("moved").alias("moved_devices"))
     )
 
 
-def _with_next_sighting(recent: DataFrame, visits: DataFrame) -> DataFrame:
-    """Add the device's first visit bound after ``silent_from``, on any antenna."""
-    bounds = F.explode(F.array_distinct(F.array("first", "last"))).alias("seen")
-    timeline = recent.unionByName(visits.select("id", bounds), allowMissingColumns=True)
-    at = F.coalesce("seen", "silent_from")
-    backwards = running(
-        timeline,
-        "next_seen",
-        F.min,
-        F.col("seen"),
-        by=["id"],
-        chunk=-slot(at, DAY),
-        order=[at.desc(), F.col("seen").isNotNull()],
+def _sightings_ahead(visits: DataFrame) -> DataFrame:
+    """Per device and active hour, the bounds of its activity up to its next active hour but one.
+
+    If the device shows up at all during a silence that begins in this clock hour or the next, one
+    of these four instants lies inside that silence.
+    """
+    route = Window.partitionBy("id").orderBy("hour")
+    ahead = F.array(
+        "last",
+        F.lead("first").over(route),
+        F.lead("last").over(route),
+        F.lead("first", 2).over(route),
+    )
+    return (
+        visits.groupBy("id", "hour")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .select("id", "hour", ahead.alias("ahead"))
     )
-    return backwards.where(F.col("seen").isNull()).drop("seen")
 
 
 def traffic_surges(messages: DataFrame, deviations: int = 25, min_peers: int = 7) -> DataFrame:

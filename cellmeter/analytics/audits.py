@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.predicates import present
 from cellmeter.functions.times import HOUR, hour_start, slot, slot_start
+from cellmeter.operators.skew import balanced_join
 from cellmeter.operators.users import registrations
 from cellmeter.schemas import ANTENNA_TOTAL, APP_TOTAL, MAIL_TOTAL
 from cellmeter.sources.scratch import checkpoint
@@ -67,14 +68,12 @@ def layer_differences(messages: DataFrame, users: DataFrame) -> DataFrame:
     The speed layer counts every message once. The batch layer leaves out ``unregistered_bytes``
     and adds ``multiplied_bytes`` for devices that are registered more than once.
     """
-    per_device = (
-        messages.where(present("timestamp", "bytes"))
-        .groupBy(hour_start().alias("timestamp"), "antenna_id", "id")
-        .agg(F.sum("bytes").alias("bytes"))
+    usage = messages.where(present("timestamp", "bytes")).select(
+        "id", hour_start().alias("timestamp"), "antenna_id", "bytes"
     )
     used, copies = F.col("bytes"), F.coalesce("copies", F.lit(0))
     return (
-        per_device.join(registrations(users), "id", "left")
+        balanced_join(usage, registrations(users), "id", "left", summable=["bytes"])
         .groupBy("timestamp", "antenna_id")
         .agg(
             F.sum(used).alias("speed_bytes"),

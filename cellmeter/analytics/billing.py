@@ -12,7 +12,8 @@ from cellmeter.functions.times import HOUR, slot, utc_date
 from cellmeter.operators.metrics import count_per_registration, device_hours
 from cellmeter.operators.ordered import magnitude, running
 from cellmeter.operators.users import registrations, strictest_quotas
-from cellmeter.sources.scratch import checkpoint
+from cellmeter.schemas import MESSAGE
+from cellmeter.sources.scratch import checkpoint, materialize
 
 
 def customer_hours(messages: DataFrame, users: DataFrame) -> DataFrame:
@@ -26,7 +27,8 @@ def customer_hours(messages: DataFrame, users: DataFrame) -> DataFrame:
 
 def _charges(messages: DataFrame, users: DataFrame, *details: str) -> DataFrame:
     usage = device_hours(messages.where(present("bytes")), *details)
-    return count_per_registration(usage, registrations(users.where(present("email")), "email"))
+    owners = registrations(users.where(present("email")), "email")
+    return count_per_registration(usage.join(owners, "id"))
 
 
 def _is_breach() -> Column:
@@ -73,11 +75,13 @@ def breach_streaks(messages: DataFrame, users: DataFrame, min_hours: int = 2) ->
 
 def breach_causes(messages: DataFrame, users: DataFrame) -> DataFrame:
     """Each breach with the app and the device that used the most; ties go to the smaller name."""
+    breaches = materialize(customer_hours(messages, users).where(_is_breach()))
+    # Few customer hours are breaches, so the others are dropped before anything is ranked.
+    charges = _charges(messages, users, "app").join(breaches, ["email", "timestamp"])
     consumers = F.stack(F.lit(2), F.lit("app"), F.col("app"), F.lit("device"), F.col("id"))
     shares = (
-        _charges(messages, users, "app")
-        .select("email", "timestamp", "bytes", consumers.alias("kind", "name"))
-        .groupBy("email", "timestamp", "kind", "name")
+        charges.select(*breaches.columns, "bytes", consumers.alias("kind", "name"))
+        .groupBy(*breaches.columns, "kind", "name")
         .agg(F.sum("bytes").alias("bytes"))
     )
 
@@ -89,13 +93,22 @@ def breach_causes(messages: DataFrame, users: DataFrame) -> DataFrame:
             F.max(F.when(is_kind, F.col("bytes"))).alias(f"top_{kind}_bytes"),
         ]
 
-    usage = F.sum(F.when(F.col("kind") == "app", F.col("bytes"))).alias("usage")
-    causes = shares.groupBy("email", "timestamp").agg(usage, *leader("app"), *leader("device"))
-    return (
-        causes.join(strictest_quotas(users, "email"), "email")
-        .where(_is_breach())
-        .select("email", "timestamp", "usage", "quota", *causes.columns[3:])
+    return shares.groupBy(*breaches.columns).agg(*leader("app"), *leader("device"))
+
+
+def unfounded_breaches(messages: DataFrame, users: DataFrame) -> DataFrame:
+    """The breaches that only resent messages or repeated registrations cause.
+
+    ``fair_usage`` counts each distinct message once per customer, and is within the quota.
+    """
+    billed = customer_hours(messages, users).where(_is_breach())
+    sent_once = messages.select(*MESSAGE.names).distinct()
+    fair = (
+        _charges(sent_once, users.select("id", "email").distinct())
+        .groupBy("email", "timestamp")
+        .agg(F.sum("bytes").alias("fair_usage"))
     )
+    return billed.join(fair, ["email", "timestamp"]).where(F.col("fair_usage") <= F.col("quota"))
 
 
 def tier_advice(messages: DataFrame, users: DataFrame) -> DataFrame:

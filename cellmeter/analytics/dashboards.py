@@ -1,12 +1,12 @@
 """What the dashboards of the serving layer show."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.predicates import present
 from cellmeter.functions.times import hour_start, utc_date
 from cellmeter.operators.metrics import NETWORK_METRICS, hourly_network_totals, window_totals
-from cellmeter.operators.quota import counted_breaches, repeat
+from cellmeter.operators.quota import counted_breaches, counted_quotas, repeat
 from cellmeter.schemas import APP_TOTAL, QUOTA_BREACH
 
 
@@ -22,8 +22,11 @@ def app_totals(metrics: DataFrame) -> DataFrame:
 def worst_breaches(metrics: DataFrame, users: DataFrame, count: int = 5) -> DataFrame:
     """The breaches with the greatest ``overage``; ties go by email, hour and quota."""
     order = [F.desc("overage"), "email", "timestamp", "quota"]
+    # However many quotas an email has, only its `count` smallest can be among the worst breached.
+    strictness = F.row_number().over(Window.partitionBy("email").orderBy("quota"))
+    quotas = counted_quotas(users).withColumn("rank", strictness).where(F.col("rank") <= count)
     worst = (
-        counted_breaches(metrics, users)
+        counted_breaches(metrics, quotas)
         .withColumn("overage", F.col("usage") - F.col("quota"))
         .orderBy(*order)
         .limit(count)

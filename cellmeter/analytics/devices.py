@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cellmeter.functions.predicates import has_traffic, present
 from cellmeter.functions.times import HOUR, shift, slot, utc_date
 from cellmeter.operators.graph import connected_components
+from cellmeter.operators.metrics import device_hours
 from cellmeter.operators.ordered import magnitude, running
 from cellmeter.operators.skew import balanced_join
 from cellmeter.operators.users import strictest_quotas
@@ -17,8 +18,10 @@ def rolling_hour_peaks(messages: DataFrame, users: DataFrame) -> DataFrame:
 
     ``hidden_breach`` marks a burst over the quota that the clock hours split in two.
     """
+    traffic = messages.where(has_traffic("id", "timestamp"))
     instants = (
-        messages.where(has_traffic("id", "timestamp"))
+        traffic.select("id", "timestamp", "bytes", slot("timestamp", HOUR).alias("hour"))
+        .join(_hours_near_peak(traffic), ["id", "hour"], "left_semi")
         .groupBy("id", "timestamp")
         .agg(F.sum("bytes").alias("bytes"))
     )
@@ -49,6 +52,24 @@ def rolling_hour_peaks(messages: DataFrame, users: DataFrame) -> DataFrame:
     return with_quota.withColumn("hidden_breach", hidden.eqNullSafe(True))
 
 
+def _hours_near_peak(traffic: DataFrame) -> DataFrame:
+    """The clock hours that a device's heaviest 60 minutes can touch.
+
+    Any 60 minutes lie within two adjacent clock hours, and the heaviest are no lighter than the
+    heaviest clock hour. An hour that stays below that with either neighbour can be left out.
+    """
+    device = Window.partitionBy("id")
+    with_previous = F.sum("bytes").over(device.orderBy("hour").rangeBetween(-1, 0))
+    with_next = F.sum("bytes").over(device.orderBy("hour").rangeBetween(0, 1))
+    return materialize(
+        device_hours(traffic)
+        .withColumn("hour", slot("timestamp", HOUR))
+        .withColumn("near", F.greatest(with_previous, with_next) >= F.max("bytes").over(device))
+        .where("near")
+        .select("id", "hour")
+    )
+
+
 def concentration(messages: DataFrame) -> DataFrame:
     """The traffic of the heaviest hundredth of all devices, of the next hundredth, and so on."""
     # Devices with equal totals are interchangeable, so each total stands for a range of ranks.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.predicates import present
-from cellmeter.functions.times import HOUR, MINUTE, shift, slot
+from cellmeter.functions.times import HOUR, MINUTE, hour_of_day, hour_start, shift, slot
 from cellmeter.operators import graph
 from cellmeter.operators.skew import balanced_join
 from cellmeter.sources.scratch import materialize
@@ -12,6 +12,8 @@ from cellmeter.sources.scratch import materialize
 HANDOVER_SECONDS = 5 * MINUTE
 
 _SIGHTING = ("id", "timestamp", "antenna_id")
+# First and last UTC hour of the working day.
+_DAY_HOURS = (8, 17)
 
 
 def handovers(messages: DataFrame) -> DataFrame:
@@ -70,6 +72,35 @@ def clone_suspects(messages: DataFrame, min_handovers: int = 10) -> DataFrame:
     )
 
 
+def commuter_flows(messages: DataFrame) -> DataFrame:
+    """How many devices spend their evenings at one antenna and their days at another, or the same.
+
+    A device's antenna for a part of the day is the one it used in most clock hours, the smaller on
+    ties. Counting hours and not messages keeps a single burst from deciding.
+    """
+    hours = (
+        messages.where(present(*_SIGHTING))
+        .select("id", "antenna_id", hour_start().alias("timestamp"))
+        .distinct()
+        .groupBy("id", "antenna_id", hour_of_day().between(*_DAY_HOURS).alias("by_day"))
+        .agg(F.count("*").alias("hours"))
+    )
+
+    def most_used(when: Column) -> Column:
+        return F.min_by("antenna_id", F.when(when, F.struct(-F.col("hours"), "antenna_id")))
+
+    return (
+        hours.groupBy("id")
+        .agg(
+            most_used(~F.col("by_day")).alias("home_antenna"),
+            most_used(F.col("by_day")).alias("day_antenna"),
+        )
+        .where(present("home_antenna", "day_antenna"))
+        .groupBy("home_antenna", "day_antenna")
+        .agg(F.count("*").alias("devices"))
+    )
+
+
 def coverage_islands(messages: DataFrame) -> DataFrame:
     """Each antenna's neighbours, the hub and size of its island, and its hops from that hub.
 

@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.predicates import present
 from cellmeter.functions.times import utc_date
+from cellmeter.session import settings
+from cellmeter.sources.scratch import checkpoint
 
 # 2^14 registers: about 16 KB per summary and a standard error of 0.8%.
 _HLL_BITS = 14
 # A quantile's rank is off by at most the number of rows divided by this.
 _QUANTILE_ACCURACY = 2_000
+# By default a task that meets more than 128 groups sorts all its remaining rows. These summaries
+# are small enough to keep many more in memory.
+_MANY_SUMMARIES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
 
 
 def device_summaries(messages: DataFrame) -> DataFrame:
     """A HyperLogLog summary of the devices of each app and day."""
     # Hashing first also counts the empty id, which the sketch would pass over.
     devices = F.hll_sketch_agg(F.xxhash64("id"), _HLL_BITS)
-    return (
+    return _computed(
         messages.where(present("id", "timestamp"))
         .groupBy("app", utc_date().alias("day"))
         .agg(devices.alias("devices"))
@@ -42,7 +47,7 @@ def message_size_quantiles(messages: DataFrame) -> DataFrame:
     """Median, 95th and 99th percentile of each app's bytes per message, with exact extremes."""
     shares = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     quantiles = F.percentile_approx("bytes", list(shares.values()), _QUANTILE_ACCURACY)
-    return (
+    return _computed(
         messages.where(present("bytes"))
         .groupBy("app")
         .agg(
@@ -67,3 +72,8 @@ def heavy_devices(messages: DataFrame, share: float = 0.002) -> DataFrame:
         .select("day", F.inline("frequent").alias("id", "messages"), "day_messages")
         .where(F.col("messages") >= 0.75 * share * F.col("day_messages"))
     )
+
+
+def _computed(summaries: DataFrame) -> DataFrame:
+    with settings(summaries.sparkSession, _MANY_SUMMARIES):
+        return checkpoint(summaries)

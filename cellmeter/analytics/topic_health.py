@@ -2,31 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter import schemas
-from cellmeter.functions.payload import json_field_kinds
+from cellmeter.functions.payload import json_field_kinds, json_skeleton
 from cellmeter.functions.predicates import present
-from cellmeter.functions.times import DAY, HOUR, MINUTE, hour_start, slot
+from cellmeter.functions.times import DAY, HOUR, MICROS, MINUTE, hour_start, slot
 from cellmeter.operators.ordered import running
 from cellmeter.operators.parsing import parse_messages
-from cellmeter.sources.scratch import checkpoint
+from cellmeter.sources.scratch import checkpoint, materialize
+
+# Offsets are checked in blocks of 2 to this power.
+_BLOCK_BITS = 10
 
 
 def schema_drift(records: DataFrame) -> DataFrame:
     """Every top-level key and kind of value that payloads carry, how often, and since when."""
-    # Of a key written twice, the last value counts.
-    fields_backwards = F.reverse(F.col("entries.field")).alias("backwards")
-    is_last = F.array_position("backwards", F.col("field")) == F.size("backwards") - F.col("pos")
-    entries = json_field_kinds(F.col("value").cast("string"))
-    shapes = records.groupBy(entries.alias("entries")).agg(
+    # Payloads differ mostly in their values, so only each distinct skeleton is taken apart.
+    skeleton = json_skeleton(F.col("value").cast("string")).alias("skeleton")
+    shapes = records.groupBy(skeleton).agg(
         F.count("*").alias("records"),
         F.min("arrived_at").alias("first_arrival"),
         F.max("arrived_at").alias("last_arrival"),
     )
+    # Of a key written twice, the last value counts.
+    fields_backwards = F.reverse(F.col("entries.field")).alias("backwards")
+    is_last = F.array_position("backwards", F.col("field")) == F.size("backwards") - F.col("pos")
     return (
-        shapes.select("*", fields_backwards, F.posexplode("entries"))
+        shapes.withColumn("entries", json_field_kinds(F.col("skeleton")))
+        .select("*", fields_backwards, F.posexplode("entries"))
         .select("*", "col.*")
         .where(is_last)
         .groupBy("field", "kind")
@@ -39,26 +44,71 @@ def schema_drift(records: DataFrame) -> DataFrame:
     )
 
 
-def offset_gaps(records: DataFrame, offsets_per_chunk: int = 1_000_000) -> DataFrame:
+def offset_gaps(records: DataFrame) -> DataFrame:
     """Runs of offsets that a log partition lacks, with the arrival of the records around them."""
     with_previous = running(
-        records.select(*schemas.ARRIVAL.names),
+        _unbroken_runs(records),
         "previous",
         F.max,
-        F.struct("log_offset", "arrived_at"),
+        F.struct("last_offset", "last_arrival"),
         by=["log_partition"],
-        chunk=F.floor(F.col("log_offset") / offsets_per_chunk),
-        order=["log_offset"],
+        chunk=F.shiftright("first_offset", 2 * _BLOCK_BITS),
+        order=["first_offset"],
         inclusive=False,
     )
-    before, after = F.col("previous.log_offset"), F.col("log_offset")
+    before, after = F.col("previous.last_offset"), F.col("first_offset")
     return with_previous.where(after - before > 1).select(
         "log_partition",
         (before + 1).alias("first_missing"),
         (after - 1).alias("last_missing"),
         (after - before - 1).alias("missing"),
-        F.col("previous.arrived_at").alias("arrived_before"),
-        F.col("arrived_at").alias("arrived_after"),
+        F.col("previous.last_arrival").alias("arrived_before"),
+        F.col("first_arrival").alias("arrived_after"),
+    )
+
+
+def _unbroken_runs(records: DataFrame) -> DataFrame:
+    """The log as runs of consecutive offsets, so that hardly any record has to be shuffled.
+
+    A block of offsets without a hole is one run. Only in the others is each record its own.
+    """
+    block = ["log_partition", "block"]
+    numbered = records.withColumn("block", F.shiftright("log_offset", _BLOCK_BITS))
+    blocks = checkpoint(
+        numbered.groupBy(*block).agg(
+            F.min("log_offset").alias("first_offset"),
+            F.max("log_offset").alias("last_offset"),
+            F.min_by("arrived_at", "log_offset").alias("first_arrival"),
+            F.max_by("arrived_at", "log_offset").alias("last_arrival"),
+            (F.max("log_offset") - F.min("log_offset") >= F.count("*")).alias("broken"),
+        )
+    )
+    broken = materialize(blocks.where("broken").select(*block))
+    singles = numbered.join(broken, block, "left_semi").select(
+        *block, "log_offset", "log_offset", "arrived_at", "arrived_at"
+    )
+    return checkpoint(blocks.where(~F.col("broken")).drop("broken").union(singles))
+
+
+def delivery_lags(records: DataFrame, delay_seconds: int = 15) -> DataFrame:
+    """Per antenna, how many messages arrive early or late, which shows a wrong clock or bad link.
+
+    An ``early`` message is dated after its arrival. A ``late`` one may miss its window in the
+    speed layer, and an ``hours_late`` one also the batch run of its hour.
+    """
+    lag = (F.unix_micros("arrived_at") - F.unix_micros("timestamp")) / MICROS
+    return (
+        parse_messages(records, keep=["arrived_at"])
+        .where(present("antenna_id", "timestamp"))
+        .groupBy("antenna_id")
+        .agg(
+            F.count("*").alias("messages"),
+            F.count_if(lag < 0).alias("early"),
+            F.count_if(lag > delay_seconds).alias("late"),
+            F.count_if(lag > HOUR).alias("hours_late"),
+            F.min(lag).alias("least_lag_seconds"),
+            F.max(lag).alias("greatest_lag_seconds"),
+        )
     )
 
 
@@ -97,8 +147,8 @@ def watermark_losses(
         F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes")
     )
 
-    def losses(delay: int):
-        def lost(column: str):
+    def losses(delay: int) -> Column:
+        def lost(column: str) -> Column:
             return F.when(F.col("outlasted") >= delay, F.col(column))
 
         return F.struct(

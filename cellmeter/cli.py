@@ -1,10 +1,9 @@
 """Usage analytics for a mobile network. Database logins come from CELLMETER_DB_USER and
 CELLMETER_DB_PASSWORD."""
 
-import argparse
 import inspect
-from argparse import Namespace
-from collections.abc import Sequence
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -14,6 +13,7 @@ from cellmeter import schemas
 from cellmeter.functions.times import parse_hour
 from cellmeter.jobs import (
     backfill,
+    catch_up,
     compaction,
     correction,
     erasure,
@@ -30,6 +30,7 @@ from cellmeter.session import open_session
 from cellmeter.sources import topic
 from cellmeter.sources.archive import Archive
 from cellmeter.sources.jdbc import Database
+from cellmeter.sources.scratch import tidy_afterwards
 from cellmeter.sources.serving import ServingTables
 from cellmeter.sources.tables import ParquetTable
 from cellmeter.streaming import monitors, speed_layer
@@ -62,8 +63,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.command == "list":
         for name, plan in plans().items():
             print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
-    else:
-        args.action(open_session(f"cellmeter {args.command}"), args)
+        return
+    spark = open_session(f"cellmeter {args.command}")
+    with tidy_afterwards(spark):
+        args.action(spark, args)
 
 
 def _provision(spark: SparkSession, args: Namespace) -> None:
@@ -77,8 +80,8 @@ def _provision(spark: SparkSession, args: Namespace) -> None:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run the speed layer: store short-window totals and archive every message."""
     totals, archive = _tables(spark, args).bytes, Archive(spark, args.archive)
-    records = _records(spark, args)
-    speed_layer.run(records, totals, archive, args.checkpoints, args.window, args.delay, args.every)
+    windows = speed_layer.Windows(args.window, args.delay, args.max_ahead)
+    speed_layer.run(_records(spark, args), totals, archive, args.checkpoints, windows, args.every)
 
 
 def _hourly(spark: SparkSession, args: Namespace) -> None:
@@ -87,6 +90,13 @@ def _hourly(spark: SparkSession, args: Namespace) -> None:
     hourly.run(args.moments, archive, _tables(spark, args), historical, not args.skip_history)
 
 
+def _catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Run the batch layer for every hour that is new or has received late messages."""
+    archive, historical = Archive(spark, args.archive), Archive(spark, args.historical)
+    done = catch_up.run(archive, _tables(spark, args), historical, args.start, args.end)
+    print(f"{done.count()} hours done")
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the hourly totals of a range of hours, resuming where the last run stopped."""
     tables = _tables(spark, args)
@@ -102,7 +112,8 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
     """Add late records to an archive and correct the totals of their hours."""
     tables = _tables(spark, args)
     archive, users = Archive(spark, args.archive), tables.user_metadata.read()
-    changed = correction.run(spark.read.parquet(args.late), archive, users, tables.bytes_hourly)
+    late = spark.read.parquet(args.late)
+    changed = correction.run(late, args.delivery, archive, users, tables.bytes_hourly)
     changed.groupBy("action").count().show()
 
 
@@ -150,6 +161,8 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     job, needs = _SERVICES[args.service]
     inputs = {"records": _records(spark, args)}
     if "users" in needs:
+        if not args.tables:
+            raise SystemExit(f"{args.service} needs --tables")
         inputs["users"] = _tables(spark, args).user_metadata.read()
     if "changes" in needs:
         if not args.feed:
@@ -184,70 +197,102 @@ def _pair(text: str) -> tuple[str, str]:
     return key, value
 
 
-_REQUIRED = {"required": True}
-_FLAG = {"action": "store_true"}
-_PAIRS = {"action": "append", "type": _pair, "default": [], "metavar": "KEY=VALUE"}
-
-# Argument -> help text and further keywords for argparse.
-_ARGUMENTS = {
-    "moments": ("ISO date-times with offset, one per hour to process", {"nargs": "+"}),
-    "service": ("the job to run", {"choices": _SERVICES}),
-    "plan": ("a name that the list command shows", {"choices": plans(), "metavar": "plan"}),
-    "data_dir": ("folder of the input tables", {}),
-    "--tables": ("JDBC URL or folder of the serving tables", _REQUIRED),
-    "--table-name": ("another name for a serving table, e.g. bytes=bytes_5min", _PAIRS),
-    "--topic": ("Kafka topic, or without --kafka a folder of Parquet records", _REQUIRED),
-    "--kafka": ("Kafka bootstrap servers", {}),
-    "--kafka-option": ("an option of Spark's Kafka source, e.g. startingOffsets=earliest", _PAIRS),
-    "--every": ("pause between micro-batches; without it, drain the backlog and stop", {}),
-    "--window": ("length of a window (default: %(default)s)", {"default": WINDOW}),
-    "--delay": ("how long to wait for late messages (default: %(default)s)", {"default": DELAY}),
-    "--checkpoints": ("shared folder for the stream's positions and state", _REQUIRED),
-    "--archive": ("folder of the archive", _REQUIRED),
-    "--historical": ("folder of the historical copy, outside the archive", _REQUIRED),
-    "--skip-history": ("check quotas only for the hours being processed", _FLAG),
-    "--users": ("Parquet of id, name, email and quota (default: twenty trial users)", {}),
-    "--progress": ("folder in which finished hours are noted", _REQUIRED),
-    "--start": ("first hour (default: the first archived)", {"type": parse_hour}),
-    "--end": ("hour to stop before (default: none)", {"type": parse_hour}),
-    "--redo": ("also redo finished hours", _FLAG),
-    "--late": ("Parquet of topic records", _REQUIRED),
-    "--metrics": ("Parquet of hourly totals", _REQUIRED),
-    "--changes": ("Parquet of user changes", _REQUIRED),
-    "--feed": ("folder in which user changes arrive, for the enrichment job", {}),
-    "--delivery": ("name of this delivery; the same name again adds nothing", _REQUIRED),
-    "--keep-from": ("first UTC date to keep raw", {**_REQUIRED, "type": date.fromisoformat}),
-    "--output": ("folder in which the job keeps its tables from run to run", _REQUIRED),
-    "--save": ("new folder for the result (default: show its first rows)", {}),
-}
-
-_TABLES = "--tables --table-name"
-_TOPIC = "--topic --kafka --kafka-option --every"
-_COMMANDS = {
-    "provision": (_provision, f"{_TABLES} --users"),
-    "stream": (_stream, f"{_TOPIC} {_TABLES} --archive --checkpoints --window --delay"),
-    "hourly": (_hourly, f"moments {_TABLES} --archive --historical --skip-history"),
-    "backfill": (_backfill, f"{_TABLES} --archive --progress --start --end --redo"),
-    "correct": (_correct, f"{_TABLES} --archive --late"),
-    "export": (_export, f"{_TABLES} --metrics --delivery"),
-    "repair": (_repair, "--metrics --output"),
-    "merge-users": (_merge_users, f"{_TABLES} --changes --delivery --output"),
-    "compact": (_compact, "--archive"),
-    "expire": (_expire, "--archive --keep-from --output"),
-    "erase": (_erase, "--archive --changes"),
-    "watch": (_watch, f"service {_TOPIC} {_TABLES} --feed --output"),
-    "run": (_run, "plan data_dir --save"),
-}
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cellmeter", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="cellmeter", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, (action, arguments) in _COMMANDS.items():
+
+    def add(name: str, action: Callable, *shared_options: Callable) -> ArgumentParser:
         command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        for argument in arguments.split():
-            text, keywords = _ARGUMENTS[argument]
-            command.add_argument(argument, help=text, **keywords)
+        for add_options in shared_options:
+            add_options(command)
+        return command
+
+    command = add("provision", _provision, _table_options)
+    command.add_argument("--users", help="Parquet of users (default: twenty trial users)")
+
+    command = add("stream", _stream, _topic_options, _table_options, _archive_option)
+    command.add_argument("--checkpoints", required=True, help="folder for positions and state")
+    command.add_argument("--window", default=WINDOW, help="window length (default: %(default)s)")
+    command.add_argument("--delay", default=DELAY, help="allowed lateness (default: %(default)s)")
+    command.add_argument(
+        "--max-ahead",
+        type=int,
+        metavar="SECONDS",
+        help="leave messages dated further in the future out of the totals",
+    )
+
+    command = add("hourly", _hourly, _table_options, _archive_option, _historical_option)
+    command.add_argument("moments", nargs="+", help="ISO date-times with offset, one per hour")
+    command.add_argument(
+        "--skip-history", action="store_true", help="check quotas only for these hours"
+    )
+
+    add("catch-up", _catch_up, _table_options, _archive_option, _historical_option, _range_options)
+
+    command = add("backfill", _backfill, _table_options, _archive_option, _range_options)
+    command.add_argument("--progress", required=True, help="folder to note finished hours in")
+    command.add_argument("--redo", action="store_true", help="also redo finished hours")
+
+    command = add("correct", _correct, _table_options, _archive_option, _delivery_option)
+    command.add_argument("--late", required=True, help="Parquet of topic records")
+
+    add("export", _export, _table_options, _metrics_option, _delivery_option)
+    add("repair", _repair, _metrics_option, _output_option)
+    command = add("merge-users", _merge_users, _table_options, _changes_option, _delivery_option)
+    _output_option(command)
+    add("compact", _compact, _archive_option)
+    add("erase", _erase, _archive_option, _changes_option)
+
+    command = add("expire", _expire, _archive_option, _output_option)
+    command.add_argument(
+        "--keep-from", required=True, type=date.fromisoformat, help="first UTC date to keep raw"
+    )
+
+    command = add("watch", _watch, _topic_options, _output_option)
+    command.add_argument("service", choices=_SERVICES, help="the job to run")
+    command.add_argument("--feed", help="folder in which user changes arrive, for enrichment")
+    _table_options(command, required=False)
+
+    command = add("run", _run)
+    command.add_argument("plan", choices=plans(), metavar="plan", help="a name from the list")
+    command.add_argument("data_dir", help="folder of the input tables")
+    command.add_argument("--save", help="new folder for the result (default: show its first rows)")
+
     commands.add_parser("list", help="List the ready-made jobs and reports.")
     return parser
+
+
+def _table_options(command: ArgumentParser, required: bool = True) -> None:
+    command.add_argument("--tables", required=required, help="JDBC URL or folder of the tables")
+    _pairs_option(command, "--table-name", "another name for a table, e.g. bytes=bytes_5min")
+
+
+def _topic_options(command: ArgumentParser) -> None:
+    command.add_argument("--topic", required=True, help="Kafka topic, or folder of Parquet records")
+    command.add_argument("--kafka", help="bootstrap servers; without them the topic is a folder")
+    _pairs_option(command, "--kafka-option", "a source option, e.g. startingOffsets=earliest")
+    command.add_argument("--every", help="pause between micro-batches (default: drain and stop)")
+
+
+def _range_options(command: ArgumentParser) -> None:
+    command.add_argument("--start", type=parse_hour, help="first hour (default: the earliest)")
+    command.add_argument("--end", type=parse_hour, help="hour to stop before (default: none)")
+
+
+def _pairs_option(command: ArgumentParser, flag: str, text: str) -> None:
+    command.add_argument(
+        flag, action="append", type=_pair, default=[], metavar="KEY=VALUE", help=text
+    )
+
+
+def _required(flag: str, text: str) -> Callable[[ArgumentParser], object]:
+    return lambda command: command.add_argument(flag, required=True, help=text)
+
+
+_archive_option = _required("--archive", "folder of the archive")
+_historical_option = _required("--historical", "folder of the historical copy, outside the archive")
+_metrics_option = _required("--metrics", "Parquet of hourly totals")
+_changes_option = _required("--changes", "Parquet of user changes")
+_delivery_option = _required("--delivery", "name of this delivery; sent again, it adds nothing")
+_output_option = _required("--output", "folder in which the job keeps its tables from run to run")

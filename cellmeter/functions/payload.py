@@ -20,18 +20,22 @@ _ISO_DATE_TIME = (
     r"(?::?(\d\d(?:[.,]\d+)?))?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 )
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+# What the groups keep: the quotes of a value without escapes, any other string whole, and the
+# first digit of a number.
+_JSON_CONTENT = r'(")[^"\\\x00-\x1f]*+(")(?!\s*+:)|("(?:[^"\\]++|\\.)*+")|([1-9])\d*+'
 
 
 def json_integer(value: Column) -> Column:
     """The variant as a bigint if it was written as a JSON integer within 64 bits, else null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
+    # Going through text is faster than casting the variant, which Spark interprets row by row.
+    return F.when(F.schema_of_variant(value) == "BIGINT", F.to_json(value).try_cast("bigint"))
 
 
 def json_instant(value: Column) -> Column:
     """The variant as a timestamp if it is whole epoch seconds or ISO-8601 text, else null."""
     kind = F.schema_of_variant(value)
-    seconds = value.try_cast("bigint")
-    from_epoch = F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), F.timestamp_seconds(seconds))
+    instant = value.try_cast("timestamp")
+    from_epoch = F.when(F.unix_seconds(instant).between(_FIRST_SECOND, _LAST_SECOND), instant)
     return F.when(kind == "BIGINT", from_epoch).when(
         kind == "STRING", iso_instant(value.try_cast("string"))
     )
@@ -52,6 +56,11 @@ def iso_instant(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE_TIME), complete.try_cast("timestamp"))
 
 
+def json_skeleton(text: Column) -> Column:
+    """The text with its values emptied. Keys, kinds of value and syntax errors all stay."""
+    return F.regexp_replace(text, _JSON_CONTENT, "$1$2$3$4")
+
+
 def json_field_kinds(text: Column) -> Column:
     """Array of (field, kind) for the top-level keys of a JSON object, in written order."""
     # Read as text, the string "5" and the number 5 look alike. Putting a letter at the start of

@@ -33,11 +33,7 @@ def run(
     unless ``redo`` is set. An hour that is done again replaces its rows.
     """
     finished = set() if redo else set(distinct_hours(progress.read()))
-    due = [
-        hour
-        for hour in archive.hours()
-        if hour not in finished and (start is None or start <= hour) and (end is None or hour < end)
-    ]
+    due = [hour for hour in archive.hours(start, end) if hour not in finished]
     for hours in batched(due, hours_per_step):
         totals.replace_hours(hourly_totals(archive.read_hours(hours), users), hours)
         done = archive.spark.range(1).select(F.explode(F.lit(list(hours))).alias("timestamp"))

@@ -3,7 +3,7 @@
 from itertools import batched
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.sources.archive import FOLDER_COLUMNS, Archive
@@ -18,30 +18,38 @@ def run(archive: Archive, file_bytes: int = FILE_BYTES, days_per_step: int = 31)
     Hours that already meet this are not rewritten. Row counts are checked before old files are
     replaced, and a run that stops while replacing them is finished by the next one.
     """
-    archive.prepare_write()
+    archive.recover()
     for days in batched(archive.partitions(depth=3), days_per_step):
-        # Merged files compress better, which can leave a large hour with a file too many.
-        while _merge_crowded_hours(archive, archive.read(days), file_bytes):
-            pass
+        unsettled = True
+        while unsettled:
+            unsettled = _merge_crowded_hours(archive, archive.read(days), file_bytes)
 
 
 def inventory(archive: Archive) -> DataFrame:
     """Messages, bytes, distinct devices and data files of every hour folder."""
-    return (
-        archive.read()
-        .groupBy(*FOLDER_COLUMNS)
-        .agg(
-            F.count("*").alias("messages"),
-            F.sum("bytes").alias("bytes"),
-            F.count_distinct("id").alias("devices"),
-            F.count_distinct("_metadata.file_name").cast("int").alias("files"),
-        )
+    rows = archive.read()
+    content = rows.groupBy(*FOLDER_COLUMNS).agg(
+        F.count("*").alias("messages"),
+        F.sum("bytes").alias("bytes"),
+        F.count_distinct("id").alias("devices"),
     )
+    files = rows.groupBy(_folder()).agg(
+        F.count_distinct("_metadata.file_name").cast("int").alias("files")
+    )
+    return content.select("*", _folder()).join(files, "folder").drop("folder")
+
+
+def _folder() -> Column:
+    """The hour folder as one join key: equal structs match even where their fields are null."""
+    return F.struct(*FOLDER_COLUMNS).alias("folder")
 
 
 def _merge_crowded_hours(archive: Archive, rows: DataFrame, file_bytes: int) -> bool:
-    # Equal structs match even where their fields are null.
-    folder = F.struct(*FOLDER_COLUMNS).alias("folder")
+    """Rewrite the hours that have too many files; tell whether they need another look.
+
+    Merged files compress better, which can leave an hour of several files with one too many.
+    """
+    folder = _folder()
     crowded = checkpoint(
         rows.groupBy(*FOLDER_COLUMNS, "_metadata.file_name", "_metadata.file_size")
         .count()
@@ -71,4 +79,4 @@ def _merge_crowded_hours(archive: Archive, rows: DataFrame, file_bytes: int) ->
 
     selected = rows.select("*", folder).join(plan, "folder", "left_semi")
     archive.rewrite(f"compaction-{uuid4().hex}", lambda: selected, check, arrange)
-    return True
+    return not crowded.where(F.col("filled") >= 2).isEmpty()

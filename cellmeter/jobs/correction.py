@@ -1,26 +1,42 @@
 """Correct stored hourly totals when messages reach the archive after their hour was processed."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter import schemas
 from cellmeter.functions.predicates import same_key
+from cellmeter.functions.times import distinct_hours
 from cellmeter.operators.metrics import hourly_totals
 from cellmeter.operators.parsing import parse_messages
 from cellmeter.session import cached
-from cellmeter.sources.archive import Archive
+from cellmeter.sources.archive import Archive, with_hour_folder
 from cellmeter.sources.scratch import materialize
 from cellmeter.sources.tables import Table
 
 
-def run(records: DataFrame, archive: Archive, users: DataFrame, totals: Table) -> DataFrame:
-    """Archive topic records and redo only the hours they belong to.
+def run(
+    records: DataFrame, delivery: str, archive: Archive, users: DataFrame, totals: Table
+) -> DataFrame:
+    """Archive a named delivery of topic records and redo only the hours they belong to.
+
+    Returns the metric rows that changed. The same delivery a second time changes nothing.
+    """
+    with cached(parse_messages(records)) as messages:
+        archive.append_once(with_hour_folder(messages), delivery)
+        hours = distinct_hours(messages)
+    return redo_hours(hours, archive, users, totals)
+
+
+def redo_hours(
+    hours: Sequence[datetime], archive: Archive, users: DataFrame, totals: Table
+) -> DataFrame:
+    """Bring the stored totals of some hours in line with the archive.
 
-    Returns the metric rows that changed, with ``old_value`` and the ``action`` inserted or
-    updated. The same records a second time change nothing.
+    Returns the metric rows that changed, with ``old_value`` and the ``action`` inserted or updated.
     """
-    with cached(parse_messages(records, keep=schemas.LOG_POSITION.names)) as messages:
-        hours = archive.add_records(messages)
     fresh = hourly_totals(archive.read_hours(hours), users)
     # The comparison is saved first because the old rows are about to be replaced.
     compared = materialize(_compare(fresh, totals.read_hours(hours)))

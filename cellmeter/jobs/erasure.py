@@ -25,7 +25,7 @@ def run(archive: Archive, devices: DataFrame) -> DataFrame:
     Returns rows_before, rows_erased, rows_after and bytes_after of every hour folder, the last
     two as read back.
     """
-    archive.prepare_write()
+    archive.recover()
     doomed = materialize(devices.select("id").distinct().withColumn("doomed", F.lit(True)))
     before = _count(archive, doomed)
     affected = before.where(F.col("doomed_rows") > 0)
@@ -50,13 +50,9 @@ def run(archive: Archive, devices: DataFrame) -> DataFrame:
 
 
 def _count(archive: Archive, doomed: DataFrame) -> DataFrame:
-    per_device = (
-        archive.read()
-        .groupBy(*FOLDER_COLUMNS, "id")
-        .agg(F.count("*").alias("rows"), F.sum("bytes").alias("bytes"))
-    )
+    messages = archive.read().select(*FOLDER_COLUMNS, "id", "bytes", F.lit(1).alias("rows"))
     return checkpoint(
-        per_device.join(doomed, "id", "left")
+        balanced_join(messages, doomed, "id", "left", summable=["rows", "bytes"])
         .groupBy(*FOLDER_COLUMNS)
         .agg(
             F.sum("rows").alias("rows"),

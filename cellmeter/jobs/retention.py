@@ -55,7 +55,7 @@ def run(archive: Archive, history: History, keep_from: date) -> list[str]:
     Later days and messages without a timestamp are neither read nor touched. Returns the folders
     that are summed up but left to the archive's owner to remove.
     """
-    archive.prepare_write()
+    archive.recover()
     days = archive.partitions(depth=3)
     expired = [day for day in days if None not in day and date(*day) < keep_from]
     if expired:

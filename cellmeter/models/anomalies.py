@@ -51,9 +51,9 @@ def anomaly_scores(messages: DataFrame, threshold: float = 2.5) -> DataFrame:
     """One row per device and UTC day with its measures and how far they are from normal.
 
     ``fleet_score`` is the distance from the usual day of all devices, which finds a device that is
-    always odd. ``own_score`` is the distance from the mean of the device's other days, which finds
-    one that changed. ``score`` is the greater, ``is_anomaly`` compares it with ``threshold``, and
-    ``reason`` is the side of behaviour that is furthest out.
+    always odd. ``own_score`` is the distance from the mean of the device's other ordinary days, if
+    it has any, which finds one that changed. ``score`` is the greater, ``is_anomaly`` compares it
+    with ``threshold``, and ``reason`` is the side of behaviour that is furthest out.
     """
     logs = F.array(*(F.log1p(name) for name in MEASURES))
     days = checkpoint(device_days(messages).withColumn("logs", logs))
@@ -61,11 +61,8 @@ def anomaly_scores(messages: DataFrame, threshold: float = 2.5) -> DataFrame:
     rough = _with_fleet_score(days, _fit(days))
     (limit,) = rough.select(F.percentile_approx("fleet_score", 1 - _TRIMMED_SHARE)).first()
     normal = _fit(rough.where(F.col("fleet_score") <= F.lit(limit)))
+    is_ordinary = F.col("fleet_score") <= threshold
 
-    device = Window.partitionBy("id")
-    seen = F.count("*").over(device)
-    own = [F.col("logs")[at] for at in range(len(MEASURES))]
-    changes = [(value - F.avg(value).over(device)) * F.try_divide(seen, seen - 1) for value in own]
     offsets = F.when(F.col("own_score") > F.col("fleet_score"), F.col("changes"))
     deviations = F.zip_with(
         offsets.otherwise(F.col("offsets")),
@@ -75,7 +72,7 @@ def anomaly_scores(messages: DataFrame, threshold: float = 2.5) -> DataFrame:
     furthest = F.array_position(deviations, F.array_max(deviations)).cast("int")
     return (
         _with_fleet_score(days, normal)
-        .withColumn("changes", F.array(*changes))
+        .withColumn("changes", _change_of_habit(is_ordinary))
         .withColumn("own_score", normal.distance("changes"))
         .withColumn("score", F.greatest("fleet_score", "own_score"))
         .select(
@@ -124,6 +121,21 @@ def device_days(messages: DataFrame) -> DataFrame:
     )
 
 
+def _change_of_habit(is_ordinary: Column) -> Column:
+    """How each measure of a day differs from its mean over the device's other ordinary days.
+
+    An extreme day is no part of the habit; if it were, all days around it would look changed.
+    """
+
+    def of_other_days(value: Column) -> Column:
+        counted = F.when(is_ordinary, value).otherwise(0.0)
+        return F.sum(counted).over(Window.partitionBy("id")) - counted
+
+    others = of_other_days(F.lit(1.0))
+    logs = [F.col("logs")[at] for at in range(len(MEASURES))]
+    return F.array(*(value - F.try_divide(of_other_days(value), others) for value in logs))
+
+
 def _fit(days: DataFrame) -> _Normal:
     size = len(MEASURES)
     pairs = list(combinations_with_replacement(range(size), 2))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.predicates import present
 from cellmeter.functions.times import hour_start
+from cellmeter.operators.skew import balanced_join
 from cellmeter.operators.users import registrations
 from cellmeter.schemas import ANTENNA_TOTAL, APP_TOTAL, DEVICE_TOTAL, MAIL_TOTAL
 
@@ -51,23 +52,26 @@ def device_hours(messages: DataFrame, *details: str) -> DataFrame:
     )
 
 
-def count_per_registration(usage: DataFrame, registered: DataFrame) -> DataFrame:
-    """Keep the usage of registered devices, counted once per row that registers them."""
-    return usage.join(registered, "id").withColumn("bytes", F.col("bytes") * F.col("copies"))
+def count_per_registration(usage: DataFrame) -> DataFrame:
+    """Count usage once for each of the ``copies`` of the row that registers its device."""
+    return usage.withColumn("bytes", F.col("bytes") * F.col("copies")).drop("copies")
 
 
 def hourly_network_totals(
     messages: DataFrame, users: DataFrame, metrics: Mapping[str, str] = NETWORK_METRICS
 ) -> DataFrame:
     """Hourly totals per antenna and app of the registered devices."""
-    usage = count_per_registration(device_hours(messages, *metrics.values()), registrations(users))
-    return window_totals(usage, metrics, "1 hour")
+    usage = messages.where(present("id", "timestamp")).select(
+        "id", hour_start().alias("timestamp"), *metrics.values(), "bytes"
+    )
+    registered = balanced_join(usage, registrations(users), "id", summable=["bytes"])
+    return window_totals(count_per_registration(registered), metrics, "1 hour")
 
 
 def hourly_mail_totals(messages: DataFrame, users: DataFrame) -> DataFrame:
     """Hourly totals per email of the registered devices."""
-    usage = count_per_registration(device_hours(messages), registrations(users, "email"))
-    return window_totals(usage, {MAIL_TOTAL: "email"}, "1 hour")
+    registered = device_hours(messages).join(registrations(users, "email"), "id")
+    return window_totals(count_per_registration(registered), {MAIL_TOTAL: "email"}, "1 hour")
 
 
 def hourly_totals(messages: DataFrame, users: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.payload import json_instant, json_integer
@@ -23,9 +23,7 @@ def parse_messages(
     fields = ["bytes variant", "timestamp variant", "app string", "id string", "antenna_id string"]
     fields += [f"{key} variant" for key in other_times]
     payload = F.from_json(F.col("value").cast("string"), ", ".join(fields))
-    # Filters on a plain projection would each get a copy of from_json; a generator parses once.
-    return records.select(*keep, F.inline(F.array(payload))).select(
-        *keep,
+    message = F.struct(
         json_integer(F.col("bytes")).alias("bytes"),
         json_instant(F.col("timestamp")).alias("timestamp"),
         "app",
@@ -33,6 +31,15 @@ def parse_messages(
         "antenna_id",
         *(json_instant(F.col(key)).alias(key) for key in other_times),
     )
+    return records.select(*keep, _expand_once(payload)).select(*keep, _expand_once(message))
+
+
+def _expand_once(fields: Column) -> Column:
+    """The fields of a struct as columns.
+
+    Spark would copy a plain projection into every later filter; it never looks inside a generator.
+    """
+    return F.inline(F.array(fields))
 
 
 def recover_misspelt_times(records: DataFrame, key: str = MISSPELT_TIME_KEY) -> DataFrame:

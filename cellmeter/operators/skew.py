@@ -1,4 +1,6 @@
-"""A row-level join that stays balanced when a few keys hold much of the data."""
+"""A join of many rows with a lookup that stays balanced when a few keys hold much of the data."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,12 +8,17 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.001
 
 
-def balanced_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def balanced_join(
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", summable: Sequence[str] = ()
+) -> DataFrame:
     """Join on ``key``, for the kinds of join that keep or drop rows of ``facts``.
 
     A lookup within the session's broadcast threshold is broadcast, and the facts are not
     shuffled. Otherwise one pass over the key column finds the at most ``1 / HOT_SHARE`` frequent
     keys. Their facts are spread over all shuffle partitions and their lookup rows copied to each.
+
+    ``summable`` names columns that the caller only adds up. Facts that agree in all other columns
+    are then merged before they are shuffled.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
@@ -20,6 +27,10 @@ def balanced_join(facts: DataFrame, lookup: DataFrame, key: str, how: str = "inn
 
     (frequent,) = facts.stat.freqItems([key], HOT_SHARE).first()
     is_hot = F.col(key).isNull() | F.col(key).isin([v for v in frequent if v is not None])
+    if summable:
+        sums = [F.sum(name).alias(name) for name in summable]
+        facts = facts.groupBy(*facts.drop(*summable).columns).agg(*sums).select(*facts.columns)
+
     partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salts = F.when(is_hot, 4 * partitions).otherwise(1)
     # Unlike a random number, this salt is the same when a lost task is run again.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellmeter import schemas
 from cellmeter.functions.times import parse_hour, utc
-from cellmeter.jobs import backfill, correction, hourly, provision, quota_report
+from cellmeter.jobs import backfill, catch_up, correction, hourly, provision, quota_report
 from cellmeter.operators.enrich import enrich
 from cellmeter.operators.metrics import hourly_mail_totals, hourly_network_totals, hourly_totals
 from cellmeter.plans.shared_sql import (
@@ -19,12 +19,14 @@ from cellmeter.plans.shared_sql import (
     breaches,
     speed_totals,
 )
-from cellmeter.sources.archive import Archive, with_hour_folder
+from cellmeter.sources import topic
+from cellmeter.sources.archive import Archive
 from cellmeter.sources.dataset import Dataset
 from cellmeter.sources.scratch import work_folder
 from cellmeter.sources.serving import ServingTables
 from cellmeter.sources.tables import ParquetTable
 from cellmeter.streaming import speed_layer
+from cellmeter.streaming.runner import supervise
 
 
 def enrich_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,13 +93,11 @@ def hourly_batch_job(
     """
     data = Dataset(spark, data_dir)
     work = work_folder(spark, "hourly-job")
-    archive = Archive(spark, f"{work}/archive")
-    archive.append(data.messages())
     tables = ServingTables.at(spark, work)
     tables.user_metadata.append_once(data.users(), "seed")
     tables.bytes_hourly.append_once(data.hourly_metrics(), "import")
 
-    hourly.run([moment], archive, tables, Archive(spark, f"{work}/historical"))
+    hourly.run([moment], data.archive(), tables, Archive(spark, f"{work}/historical"))
 
     added = tables.bytes_hourly.read_hours([parse_hour(moment)])
     over_quota = _as_metrics(tables.user_quota_limit.read(), "quota_breach")
@@ -124,9 +124,8 @@ def historical_copy(
     ),
 ) -> DataFrame:
     """Copy archived hours to a historical folder, one run per moment, and read the folder back."""
-    work = work_folder(spark, "historical-copy")
-    archive, historical = Archive(spark, f"{work}/archive"), Archive(spark, f"{work}/historical")
-    archive.append(Dataset(spark, data_dir).messages())
+    archive = Dataset(spark, data_dir).archive()
+    historical = Archive(spark, f"{work_folder(spark, 'historical-copy')}/historical")
     for moment in moments:
         hourly.copy_hours([moment], archive, historical)
     return historical.read()
@@ -144,9 +143,7 @@ def hourly_backfill_job(
 ) -> DataFrame:
     """Rebuild all hourly totals, with a stop at one hour and a restart; return the table."""
     data = Dataset(spark, data_dir)
-    work = work_folder(spark, "backfill")
-    archive = Archive(spark, f"{work}/archive")
-    archive.append(with_hour_folder(data.messages()))
+    work, archive = work_folder(spark, "backfill"), data.archive(refile=True)
     totals = ParquetTable(spark, f"{work}/bytes_hourly", schemas.METRIC)
     progress = ParquetTable(spark, f"{work}/progress", backfill.FINISHED_HOUR)
     backfill.run(archive, data.users(), totals, progress, end=stop_at)
@@ -160,12 +157,10 @@ HOURLY_BACKFILL_JOB_SQL = f"WITH {ARCHIVED} {batch_totals('archived')}"
 def late_data_correction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the archive's hourly totals, add the topic's messages, and list what that changed."""
     data = Dataset(spark, data_dir)
-    work = work_folder(spark, "correction")
-    archive = Archive(spark, f"{work}/archive")
-    archive.append(with_hour_folder(data.messages()))
+    work, archive = work_folder(spark, "correction"), data.archive_copy(refile=True)
     totals = ParquetTable(spark, f"{work}/bytes_hourly", schemas.METRIC)
     totals.replace_hours(hourly_totals(data.messages(), data.users()), archive.hours())
-    return correction.run(data.records(), archive, data.users(), totals)
+    return correction.run(data.records(), "topic", archive, data.users(), totals)
 
 
 LATE_DATA_CORRECTION_SQL = f"""
@@ -180,6 +175,31 @@ FROM later LEFT JOIN earlier ON later."timestamp" = earlier."timestamp"
 WHERE earlier.type IS NULL OR later.value IS DISTINCT FROM earlier.value"""
 
 
+def late_hours_catch_up(
+    spark: SparkSession, data_dir: str, stop_at: datetime = utc(2025, 1, 7)
+) -> DataFrame:
+    """Archive the topic in two runs, each followed by the batch job for all outdated hours.
+
+    Returns the hours of the second run: new ones, and old ones that late messages have reached.
+    """
+    data = Dataset(spark, data_dir)
+    work = work_folder(spark, "catch-up")
+    archive, historical = Archive(spark, f"{work}/archive"), Archive(spark, f"{work}/historical")
+    tables = ServingTables.at(spark, work)
+    tables.user_metadata.append_once(data.users(), "seed")
+    for records in topic.replay(topic.split(data.records(), [stop_at]), f"{work}/inbox"):
+        supervise(speed_layer.start_archive(records, archive, f"{work}/checkpoint"))
+        outdated = catch_up.run(archive, tables, historical)
+    return outdated
+
+
+LATE_HOURS_CATCH_UP_SQL = f"""
+WITH {PARSED}
+SELECT date_trunc('hour', "timestamp") AS "timestamp", count(*) AS messages,
+       count(*) FILTER (arrived_at < TIMESTAMP '2025-01-07') AS processed_before
+FROM parsed WHERE "timestamp" IS NOT NULL GROUP BY ALL HAVING messages > processed_before"""
+
+
 def lambda_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Provision, stream the topic, process every hour it archived, and read the result tables."""
     data = Dataset(spark, data_dir)

@@ -81,6 +81,24 @@ SELECT email, hour AS "timestamp", usage, quota, top_app, top_app_bytes, top_dev
 FROM hours JOIN apps USING (email, hour) JOIN devices USING (email, hour) WHERE usage > quota"""
 
 
+def unfounded_quota_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the breaches that vanish once resent messages and repeated registrations count once."""
+    data = Dataset(spark, data_dir)
+    return billing.unfounded_breaches(data.messages(), data.users())
+
+
+UNFOUNDED_QUOTA_BREACHES_SQL = f"""
+WITH {_CUSTOMER_HOURS},
+fair AS (
+    SELECT email, date_trunc('hour', "timestamp") AS hour, sum(bytes)::BIGINT AS fair_usage
+    FROM (SELECT DISTINCT email, bytes, "timestamp", app, id, antenna_id
+          FROM archived JOIN user_metadata USING (id))
+    GROUP BY ALL
+)
+SELECT email, hour AS "timestamp", usage, quota, fair_usage
+FROM hours JOIN fair USING (email, hour) WHERE usage > quota AND fair_usage <= quota"""
+
+
 def quota_tier_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advise each customer of the smallest quota in use that covers 95% of their hours."""
     data = Dataset(spark, data_dir)

@@ -11,19 +11,19 @@ from cellmeter.jobs.user_merge import UserStore
 from cellmeter.operators.users import closed_devices
 from cellmeter.plans.shared_sql import ARCHIVED, LATEST_CHANGES, STORED
 from cellmeter.sources import topic
-from cellmeter.sources.archive import Archive, with_hour_folder
+from cellmeter.sources.archive import Archive
 from cellmeter.sources.dataset import Dataset
 from cellmeter.sources.scratch import work_folder
 from cellmeter.sources.tables import ParquetTable
 
 
-def archive_compaction(spark: SparkSession, data_dir: str, appends: int = 2) -> DataFrame:
-    """Store the archive in several appends, compact it, and count what each hour then holds."""
+def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the archive half an hour at a time, compact it, and count what each hour then holds."""
     messages = Dataset(spark, data_dir).messages()
     archive = Archive(spark, f"{work_folder(spark, 'compaction')}/archive")
-    minute = F.pmod(F.zeroifnull(F.unix_seconds("timestamp")), 3600) / 60
-    for part in range(appends):
-        archive.append(messages.where(F.floor(minute * appends / 60) == part))
+    is_early = F.zeroifnull(F.minute("timestamp")) < 30
+    archive.append_once(messages.where(is_early), "first-half")
+    archive.append_once(messages.where(~is_early), "second-half")
     compaction.run(archive)
     return compaction.inventory(archive)
 
@@ -39,10 +39,8 @@ def archive_retention(
     spark: SparkSession, data_dir: str, keep_from: date = date(2024, 12, 30)
 ) -> DataFrame:
     """Expire old messages into daily totals, twice over; sum up both stores by day and device."""
-    work = work_folder(spark, "retention")
-    archive = Archive(spark, f"{work}/archive")
-    archive.append(with_hour_folder(Dataset(spark, data_dir).messages()))
-    history = retention.History(spark, f"{work}/history")
+    archive = Dataset(spark, data_dir).archive_copy(refile=True)
+    history = retention.History(spark, work_folder(spark, "retention"))
     retention.run(archive, history, keep_from)
     retention.run(archive, history, keep_from)
     return retention.usage_by_tier(archive, history)
@@ -59,9 +57,7 @@ FROM archived GROUP BY ALL"""
 def closed_device_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Erase the messages of devices whose registration was deleted; report on each hour."""
     data = Dataset(spark, data_dir)
-    archive = Archive(spark, f"{work_folder(spark, 'erasure')}/archive")
-    archive.append(data.messages())
-    return erasure.run(archive, closed_devices(data.user_changes()))
+    return erasure.run(data.archive_copy(), closed_devices(data.user_changes()))
 
 
 CLOSED_DEVICE_ERASURE_SQL = f"""

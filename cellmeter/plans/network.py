@@ -169,6 +169,27 @@ SELECT least(from_antenna, to_antenna) AS antenna_a,
 FROM moves GROUP BY ALL HAVING count(*) >= 10 AND count(DISTINCT moves.id) = 1"""
 
 
+def antenna_commuter_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the devices that live at one antenna and spend the working day at another."""
+    return mobility.commuter_flows(Dataset(spark, data_dir).messages())
+
+
+ANTENNA_COMMUTER_FLOWS_SQL = f"""
+WITH {_HANDOVERS},
+presence AS (
+    SELECT id, antenna_id, hour(seen) BETWEEN 8 AND 17 AS by_day,
+           count(DISTINCT date_trunc('hour', seen)) AS hours
+    FROM sightings GROUP BY ALL
+),
+places AS (
+    SELECT * FROM presence
+    QUALIFY row_number() OVER (PARTITION BY id, by_day ORDER BY hours DESC, antenna_id) = 1
+)
+SELECT home.antenna_id AS home_antenna, away.antenna_id AS day_antenna, count(*) AS devices
+FROM places AS home JOIN places AS away USING (id) WHERE away.by_day AND NOT home.by_day
+GROUP BY ALL"""
+
+
 def antenna_coverage_islands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the network into islands that devices move within, with distances from each hub."""
     return mobility.coverage_islands(Dataset(spark, data_dir).messages())

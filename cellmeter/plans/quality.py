@@ -80,6 +80,23 @@ SELECT delay_seconds, count(window_start) AS messages, count(*) FILTER (lost) AS
 FROM judged GROUP BY ALL"""
 
 
+def antenna_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which antennas deliver their messages late, or date them in the future."""
+    return topic_health.delivery_lags(Dataset(spark, data_dir).records())
+
+
+ANTENNA_DELIVERY_LAG_SQL = f"""
+WITH {PARSED},
+lags AS (
+    SELECT antenna_id, (epoch_us(arrived_at) - epoch_us("timestamp")) / 1e6 AS seconds
+    FROM parsed WHERE antenna_id IS NOT NULL AND "timestamp" IS NOT NULL
+)
+SELECT antenna_id, count(*) AS messages, count(*) FILTER (seconds < 0) AS early,
+       count(*) FILTER (seconds > 15) AS late, count(*) FILTER (seconds > 3600) AS hours_late,
+       min(seconds) AS least_lag_seconds, max(seconds) AS greatest_lag_seconds
+FROM lags GROUP BY antenna_id"""
+
+
 def user_metadata_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the faults in the user metadata that distort totals or the quota check."""
     return audits.metadata_faults(Dataset(spark, data_dir).users())

@@ -17,6 +17,8 @@ from cellmeter.sources.tables import ParquetTable
 from cellmeter.streaming import speed_layer
 from cellmeter.streaming.runner import WINDOW, supervise
 
+_MINUTE_TOTALS = f"WITH {ARCHIVED} SELECT * FROM ({speed_totals('archived', 1)})"
+
 
 def parse_device_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn every record of the topic into a typed message, with its log position."""
@@ -53,8 +55,9 @@ def speed_layer_restart(
     work = work_folder(spark, "speed-restart")
     totals = ParquetTable(spark, f"{work}/bytes", schemas.METRIC)
     deliveries = topic.split(Dataset(spark, data_dir).records(), [stop_at])
+    minutes = speed_layer.Windows("1 minute")
     for records in topic.replay(deliveries, f"{work}/inbox"):
-        supervise(speed_layer.start_totals(records, totals, f"{work}/checkpoint", "1 minute"))
+        supervise(speed_layer.start_totals(records, totals, f"{work}/checkpoint", minutes))
     return totals.read()
 
 
@@ -97,3 +100,31 @@ def rebuilt_speed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REBUILT_SPEED_TOTALS_SQL = f"WITH {ARCHIVED} {speed_totals('archived', 5)}"
+
+
+def minute_antenna_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum the archived bytes per antenna and minute, to look closely at a surge."""
+    return _minute_totals(Dataset(spark, data_dir), schemas.ANTENNA_TOTAL)
+
+
+MINUTE_ANTENNA_BYTES_SQL = f"{_MINUTE_TOTALS} WHERE type = 'antenna_bytes_total'"
+
+
+def minute_device_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum the archived bytes per device and minute, registered or not."""
+    return _minute_totals(Dataset(spark, data_dir), schemas.DEVICE_TOTAL)
+
+
+MINUTE_DEVICE_BYTES_SQL = f"{_MINUTE_TOTALS} WHERE type = 'id_bytes_total'"
+
+
+def minute_app_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum the archived bytes per app and minute."""
+    return _minute_totals(Dataset(spark, data_dir), schemas.APP_TOTAL)
+
+
+MINUTE_APP_BYTES_SQL = f"{_MINUTE_TOTALS} WHERE type = 'app_bytes_total'"
+
+
+def _minute_totals(data: Dataset, metric: str) -> DataFrame:
+    return window_totals(data.messages(), {metric: SPEED_METRICS[metric]}, "1 minute")

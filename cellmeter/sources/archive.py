@@ -3,13 +3,12 @@
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter import schemas
-from cellmeter.functions.times import hour_of_day, utc, utc_date
-from cellmeter.sources import files
-from cellmeter.sources.partitioned import Partition, PartitionedFolder
+from cellmeter.functions.times import hour_of_day, parse_hour, utc, utc_date
+from cellmeter.sources.partitioned import PartitionedFolder
 
 FOLDER_COLUMNS = schemas.HOUR_FOLDER.names
 
@@ -21,58 +20,22 @@ def with_hour_folder(messages: DataFrame) -> DataFrame:
     return messages.withColumns(dict(zip(FOLDER_COLUMNS, parts)))
 
 
-def in_hours(hours: Iterable[datetime]) -> Column:
-    """True for rows filed under one of the UTC hours. Spark uses it to prune partitions."""
-    wanted = ["/".join(map(str, _partition(hour))) for hour in hours]
-    return F.concat_ws("/", *FOLDER_COLUMNS).isin(wanted)
-
-
 class Archive(PartitionedFolder):
     """Messages by hour. Those without a timestamp lie in a folder of their own."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, schemas.ARCHIVED_MESSAGE, FOLDER_COLUMNS)
 
-    def hours(self) -> list[datetime]:
-        """The UTC hours that have a folder, in order."""
-        return _hours(self.partitions())
-
-    def read_hours(self, hours: Iterable[datetime]) -> DataFrame:
-        if self._is_streamed():
-            # Only the stream's commit log, at the root, tells finished files from abandoned ones.
-            return self.read().where(in_hours(hours))
-        return self.read(map(_partition, hours))
-
-    def add_records(self, messages: DataFrame) -> list[datetime]:
-        """Append parsed records that an earlier call has not added; return the hours of all.
-
-        Their log position is stored in the files as well, which is how a repeat is recognised.
-        """
-        self.prepare_write()
-        with_position = schemas.schema(schemas.LOG_POSITION, self.schema)
-        folder = PartitionedFolder(self.spark, self.path, with_position, FOLDER_COLUMNS)
-        filed = with_hour_folder(messages)
-        touched = folder.partitions_of(filed)
-        known = folder.read(touched).select(*schemas.LOG_POSITION.names)
-        folder.append(filed.join(known, schemas.LOG_POSITION.names, "left_anti"))
-        return _hours(touched)
-
-    def prepare_write(self) -> None:
-        if self._is_streamed():
-            raise ValueError(
-                f"{self.path} belongs to a stream, whose commit log would hide or contradict any "
-                "other write; change the historical copy instead"
-            )
-        super().prepare_write()
-
-    def _is_streamed(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/_spark_metadata")
-
-
-def _partition(hour: datetime) -> Partition:
-    return hour.year, hour.month, hour.day, hour.hour
-
-
-def _hours(partitions: Iterable[Partition]) -> list[datetime]:
-    dated = [partition for partition in partitions if None not in partition]
-    return sorted(utc(*partition) for partition in dated)
+    def hours(self, start: datetime | None = None, end: datetime | None = None) -> list[datetime]:
+        """The UTC hours from ``start`` up to ``end`` that have a folder, in order."""
+        hours = sorted(utc(*partition) for partition in self.partitions() if None not in partition)
+        return [
+            hour
+            for hour in hours
+            if (start is None or start <= hour) and (end is None or hour < end)
+        ]
+
+    def read_hours(self, moments: Iterable[str | datetime]) -> DataFrame:
+        """The messages of the UTC hours that hold ``moments``, which may have any offset."""
+        hours = map(parse_hour, moments)
+        return self.read((hour.year, hour.month, hour.day, hour.hour) for hour in hours)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cellmeter import schemas
+from cellmeter.sources.archive import Archive, with_hour_folder
+from cellmeter.sources.scratch import work_folder
 from cellmeter.sources.topic import folder_stream
 
 
@@ -27,6 +29,23 @@ class Dataset:
         """Archived messages with the columns of their hour folder."""
         return self._read("usage_archive", schemas.ARCHIVED_MESSAGE)
 
+    def archive(self, refile: bool = False) -> Archive:
+        """The archived messages in hour folders, for a job that only reads them.
+
+        A table that is stored in such folders is used where it lies; any other is copied.
+        """
+        stored = Archive(self.spark, self._path("usage_archive"))
+        return stored if stored.partitions(depth=1) else self.archive_copy(refile)
+
+    def archive_copy(self, refile: bool = False) -> Archive:
+        """A working copy of the archived messages in hour folders.
+
+        With ``refile`` a message goes by its timestamp, whatever its folder columns say.
+        """
+        copy = Archive(self.spark, f"{work_folder(self.spark, 'archive')}/messages")
+        copy.append_once(with_hour_folder(self.messages()) if refile else self.messages(), "import")
+        return copy
+
     def users(self) -> DataFrame:
         return self._read("user_metadata", schemas.USER)
 
@@ -37,4 +56,7 @@ class Dataset:
         return self._read("bytes_hourly", schemas.METRIC)
 
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(name))
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

@@ -1,8 +1,9 @@
-"""Marker files and folder listings on any file system that Spark can reach.
+"""Marker files, listings and moves on any file system that Spark can reach.
 
 The library removes only what lies in folders that :func:`new_folder` made in this process.
 """
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,8 +12,16 @@ _own_folders: set[str] = set()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
-    return system.exists(location)
+    return bool(existing(spark, [path]))
+
+
+def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """Those of the paths that exist. All must be on one file system."""
+    if not paths:
+        return []
+    system, _ = _locate(spark, paths[0])
+    as_location = _hadoop_class(spark, "fs.Path")
+    return [path for path in paths if system.exists(as_location(path))]
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -27,6 +36,25 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files under ``source`` to the same places under ``target``.
+
+    Files that are already there stay. If the move is cut short, calling it again finishes it.
+    """
+    system, location = _locate(spark, source)
+    as_location = _hadoop_class(spark, "fs.Path")
+    for status in system.listStatus(location):
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        destination = as_location(f"{target}/{name}")
+        if not system.exists(destination):
+            if not system.rename(status.getPath(), destination):
+                raise OSError(f"Could not move {source}/{name} to {target}")
+        elif status.isDirectory():
+            move_into(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 def new_folder(spark: SparkSession, parent: str, label: str) -> str:
     """Make a folder named ``<label>.<random text>``."""
     path = f"{parent.rstrip('/')}/{label}.{uuid4().hex}"
@@ -48,5 +76,10 @@ def remove_own(spark: SparkSession, path: str) -> bool:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    """The Hadoop file system that holds a path, and the path as Hadoop's own object."""
+    location = _hadoop_class(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")

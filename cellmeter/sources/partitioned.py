@@ -1,5 +1,12 @@
-"""A partitioned Parquet folder that is read and replaced one partition at a time."""
+"""A partitioned Parquet folder that is read, added to and replaced one partition at a time.
 
+A write that spans partitions is not atomic. Writes that must happen exactly once are therefore
+named deliveries: their rows are first saved under ``_pending``, then published, then noted under
+``_applied``. Whatever stops a job, the next writer finishes a saved delivery and skips a noted one.
+Readers ignore both folders, because their names start with an underscore.
+"""
+
+import re
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +30,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def check_delivery_name(delivery: str) -> None:
+    if not re.fullmatch(r"[A-Za-z0-9_-]+", delivery):
+        raise ValueError(f"{delivery!r}: name deliveries with letters, digits, - and _ only")
+
+
 class PartitionedFolder:
     """Plain Parquet that any engine can read. One job at a time may write to it.
 
@@ -58,7 +70,7 @@ class PartitionedFolder:
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions; other partitions are not even listed."""
         wanted = [self.path] if partitions is None else sorted(set(map(self.location, partitions)))
-        found = [path for path in wanted if files.exists(self.spark, path)]
+        found = files.existing(self.spark, wanted)
         if not found:
             return no_rows(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -67,46 +79,50 @@ class PartitionedFolder:
         with settings(self.spark, {_LISTING_TASKS: str(cores)}):
             return reader.parquet(*found)
 
-    def append(self, rows: DataFrame) -> None:
-        self.prepare_write()
-        self._write(rows, "append")
+    def append_once(self, rows: DataFrame, delivery: str) -> bool:
+        """Add rows, unless a delivery of this name was added before; tell whether it did."""
+        pending = self._begin(delivery)
+        if pending is None:
+            return False
+        self._write(rows, f"{pending}/added", "errorifexists")
+        self._commit(pending, delivery)
+        return True
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the partitions that ``rows`` belong to and keep all others."""
-        self.prepare_write()
-        self._write(rows, "overwrite")
+        """Replace the partitions that ``rows`` belong to and keep all others.
+
+        This is for rows that come from elsewhere, so that a failed write can simply be repeated.
+        """
+        self.recover()
+        self._write(rows, self.path, "overwrite")
 
     def rewrite(
         self,
-        name: str,
+        delivery: str,
         compute: Callable[[], DataFrame],
         check: Callable[[DataFrame], None] | None = None,
         arrange: Arrange | None = None,
     ) -> None:
-        """Replace partitions by rows computed from their old content, once per ``name``.
+        """Replace partitions by rows computed from their old content, once per ``delivery``.
 
-        Replacing several partitions is not atomic, and afterwards the old rows are gone. So the
-        new rows are first saved beside the table and shown to ``check``, which may raise. If the
-        job stops later than that, the next writer finishes the rewrite from the saved rows.
+        ``check`` sees the new rows while the old ones are still in place, and may raise to keep
+        those. ``arrange`` distributes the new rows over files.
         """
-        self.prepare_write()
-        if files.exists(self.spark, self._applied_marker(name)):
+        pending = self._begin(delivery)
+        if pending is None:
             return
-        saved = files.new_folder(self.spark, f"{self.path}/_pending", name)
-        compute().select(*self.schema.names).write.parquet(f"{saved}/rows")
+        compute().select(*self.schema.names).write.parquet(f"{pending}/replacing")
         if check:
-            check(self._saved_rows(saved))
-        files.touch(self.spark, f"{saved}/READY")
-        self._publish(saved, name, arrange)
-        files.remove_own(self.spark, saved)
+            check(self._replacing_rows(pending))
+        self._commit(pending, delivery, arrange)
 
-    def prepare_write(self) -> None:
-        """Finish a rewrite that was stopped halfway, if there is one."""
+    def recover(self) -> None:
+        """Finish a delivery that was saved but not wholly published, if there is one."""
         for marker in files.matching(self.spark, f"{self.path}/_pending/*/READY"):
-            saved = marker.removesuffix("/READY")
-            name = saved.rpartition("/")[2].rpartition(".")[0]
-            if not files.exists(self.spark, self._applied_marker(name)):
-                self._publish(saved, name)
+            pending = marker.removesuffix("/READY")
+            delivery = pending.rpartition("/")[2].rpartition(".")[0]
+            if not files.exists(self.spark, self._applied_marker(delivery)):
+                self._publish(pending, delivery)
 
     def drop(self, partitions: Iterable[Partition]) -> list[str]:
         """Remove partitions of a working copy made by this process.
@@ -116,23 +132,39 @@ class PartitionedFolder:
         folders = [self.location(partition) for partition in partitions]
         return [folder for folder in folders if not files.remove_own(self.spark, folder)]
 
-    def _write(self, rows: DataFrame, mode: str, arrange: Arrange | None = None) -> None:
+    def _begin(self, delivery: str) -> str | None:
+        """A new folder to save the delivery in, or None if it is in the table already."""
+        check_delivery_name(delivery)
+        self.recover()
+        if files.exists(self.spark, self._applied_marker(delivery)):
+            return None
+        return files.new_folder(self.spark, f"{self.path}/_pending", delivery)
+
+    def _commit(self, pending: str, delivery: str, arrange: Arrange | None = None) -> None:
+        files.touch(self.spark, f"{pending}/READY")
+        self._publish(pending, delivery, arrange)
+        files.remove_own(self.spark, pending)
+
+    def _publish(self, pending: str, delivery: str, arrange: Arrange | None = None) -> None:
+        if files.exists(self.spark, f"{pending}/added"):
+            files.move_into(self.spark, f"{pending}/added", self.path)
+        else:
+            self._write(self._replacing_rows(pending), self.path, "overwrite", arrange)
+        files.touch(self.spark, self._applied_marker(delivery))
+
+    def _write(self, rows: DataFrame, path: str, mode: str, arrange: Arrange | None = None) -> None:
         rows = rows.select(*self.schema.names)
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         arranged = arrange(rows) if arrange else rows.hint("rebalance", *self.partition_by)
         writer = arranged.write.mode(mode).option("partitionOverwriteMode", "dynamic")
         with settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
-            writer.partitionBy(*self.partition_by).parquet(self.path)
-
-    def _publish(self, saved: str, name: str, arrange: Arrange | None = None) -> None:
-        self._write(self._saved_rows(saved), "overwrite", arrange)
-        files.touch(self.spark, self._applied_marker(name))
+            writer.partitionBy(*self.partition_by).parquet(path)
 
-    def _saved_rows(self, saved: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{saved}/rows")
+    def _replacing_rows(self, pending: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{pending}/replacing")
 
-    def _applied_marker(self, name: str) -> str:
-        return f"{self.path}/_applied/{name}"
+    def _applied_marker(self, delivery: str) -> str:
+        return f"{self.path}/_applied/{delivery}"
 
     def _value(self, folder_name: str) -> int | str | None:
         column, _, text = folder_name.partition("=")

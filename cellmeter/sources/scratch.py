@@ -1,19 +1,22 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellmeter.session import is_local
 from cellmeter.sources import files
 
+_work_folders: list[str] = []
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder. Only a single-machine session may do without the setting."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root is None:
-        if not is_local(spark):
+        if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="cellmeter-")
     if context.getCheckpointDir() is None:
@@ -23,7 +26,20 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder that all executors can reach."""
-    return files.new_folder(spark, f"{shared_root(spark).rstrip('/')}/cellmeter", label)
+    folder = files.new_folder(spark, f"{shared_root(spark).rstrip('/')}/cellmeter", label)
+    _work_folders.append(folder)
+    return folder
+
+
+@contextmanager
+def tidy_afterwards(spark: SparkSession) -> Iterator[None]:
+    """Remove the work folders made during the block, which must have consumed their rows."""
+    earlier = len(_work_folders)
+    try:
+        yield
+    finally:
+        while len(_work_folders) > earlier:
+            files.remove_own(spark, _work_folders.pop())
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

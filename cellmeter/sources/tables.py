@@ -1,6 +1,5 @@
 """Result tables whose writes can be repeated safely."""
 
-import re
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import Protocol
@@ -13,7 +12,7 @@ from cellmeter import schemas
 from cellmeter.functions.times import hour_of_day, utc_date
 from cellmeter.session import cached
 from cellmeter.sources import files
-from cellmeter.sources.partitioned import PartitionedFolder, no_rows
+from cellmeter.sources.partitioned import PartitionedFolder, check_delivery_name, no_rows
 
 DELIVERY = "delivery"
 
@@ -78,8 +77,7 @@ class ParquetTable:
         return [marker.rpartition("/")[2] for marker in markers]
 
     def append_once(self, rows: DataFrame, delivery: str) -> bool:
-        if not re.fullmatch(r"[A-Za-z0-9_-]+", delivery):
-            raise ValueError(f"{delivery!r}: name deliveries with letters, digits, - and _ only")
+        check_delivery_name(delivery)
         if files.exists(self.spark, self._marker(delivery)):
             return False
         self._write_delivery(rows, delivery)

@@ -31,10 +31,10 @@ class Deduplication:
     def read(self) -> DataFrame:
         return self._clean.read().select(*MESSAGE.names)
 
-    def _append_unseen(self, batch: DataFrame, _delivery: str) -> None:
-        """A replayed batch needs no bookkeeping: what it stored before is found and left out."""
+    def _append_unseen(self, batch: DataFrame, delivery: str) -> None:
         distinct = parse_messages(batch).where(present("timestamp")).distinct()
+        self._clean.recover()
         with cached(distinct.withColumn("epoch_hour", slot("timestamp", HOUR))) as incoming:
             known = self._clean.read(self._clean.partitions_of(incoming))
             is_copy = same_key(incoming, known, *MESSAGE.names)
-            self._clean.append(incoming.join(known, is_copy, "left_anti"))
+            self._clean.append_once(incoming.join(known, is_copy, "left_anti"), delivery)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.functions.predicates import present
 from cellmeter.functions.times import HOUR, hour_start, slot
+from cellmeter.operators.metrics import count_per_registration
 from cellmeter.operators.ordered import running
 from cellmeter.operators.parsing import parse_messages
 from cellmeter.operators.skew import balanced_join
@@ -64,8 +65,7 @@ def _charges(records: DataFrame, customers: DataFrame) -> DataFrame:
         .where(present("id", "timestamp", "bytes"))
         .select("id", hour_start().alias("timestamp"), "bytes", *ARRIVAL.names)
     )
-    charged = balanced_join(messages, customers, "id")
-    return charged.withColumn("bytes", F.col("bytes") * F.col("copies")).drop("id", "copies")
+    return count_per_registration(balanced_join(messages, customers, "id")).drop("id")
 
 
 def _advance(delivery: str, stored: DataFrame, charges: DataFrame) -> DataFrame:

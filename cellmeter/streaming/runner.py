@@ -7,9 +7,10 @@ query works off what is waiting and then stops.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.session import settings
+from cellmeter.sources.partitioned import PartitionedFolder
 from cellmeter.sources.tables import Table
 
 WINDOW = "5 minutes"
@@ -22,11 +23,6 @@ _MERGE_SESSIONS_EARLY = {
 }
 
 
-def writer(rows: DataFrame, checkpoint: str, every: str | None) -> DataStreamWriter:
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-
-
 def start_batches(
     rows: DataFrame, handle: Callable[[DataFrame, str], None], checkpoint: str, every: str | None
 ) -> StreamingQuery:
@@ -40,11 +36,13 @@ def start_batches(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{query_id}-{number}")
 
-    return writer(rows, checkpoint, every).foreachBatch(named).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+    return writer.foreachBatch(named).start()
 
 
 def start_appending(
-    rows: DataFrame, table: Table, checkpoint: str, every: str | None = None
+    rows: DataFrame, table: Table | PartitionedFolder, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append every output row of a stream to a table exactly once."""
 

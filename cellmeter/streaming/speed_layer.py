@@ -1,13 +1,31 @@
 """The speed layer: short-window byte totals, and the archive that the batch layer reads."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cellmeter.functions.times import shift
 from cellmeter.operators.metrics import SPEED_METRICS, window_totals
 from cellmeter.operators.parsing import parse_messages
-from cellmeter.sources.archive import FOLDER_COLUMNS, Archive, with_hour_folder
+from cellmeter.sources.archive import Archive, with_hour_folder
 from cellmeter.sources.tables import Table
-from cellmeter.streaming.runner import DELAY, WINDOW, start_appending, supervise, writer
+from cellmeter.streaming.runner import DELAY, WINDOW, start_appending, supervise
+
+
+@dataclass(frozen=True)
+class Windows:
+    """How the totals are cut in time.
+
+    A window closes when a message is seen that is ``delay`` past its end. So one message from a
+    clock that runs a day ahead would shut out a day of traffic. With ``max_ahead_seconds``,
+    messages dated further than that after their arrival are left to the batch layer instead.
+    """
+
+    length: str = WINDOW
+    delay: str = DELAY
+    max_ahead_seconds: int | None = None
 
 
 def run(
@@ -15,12 +33,11 @@ def run(
     metrics: Table,
     archive: Archive,
     checkpoints: str,
-    window: str = WINDOW,
-    delay: str = DELAY,
+    windows: Windows = Windows(),
     every: str | None = None,
 ) -> None:
     """Run totals and archive side by side. A failure of either ends both and is raised."""
-    totals = start_totals(records, metrics, f"{checkpoints}/totals", window, delay, every)
+    totals = start_totals(records, metrics, f"{checkpoints}/totals", windows, every)
     try:
         supervise(totals, start_archive(records, archive, f"{checkpoints}/archive", every))
     finally:
@@ -31,25 +48,30 @@ def start_totals(
     records: DataFrame,
     metrics: Table,
     checkpoint: str,
-    window: str = WINDOW,
-    delay: str = DELAY,
+    windows: Windows = Windows(),
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each window's totals per antenna, device and app once the window has closed.
 
-    A window closes when a message is seen that is ``delay`` past its end. Messages that come for
-    it afterwards are left out here; they still reach the archive and so the hourly totals.
+    Messages that come for it afterwards are left out here; they still reach the archive and so
+    the hourly totals.
     """
-    messages = parse_messages(records).withWatermark("timestamp", delay)
-    totals = window_totals(messages, SPEED_METRICS, window)
+    messages = parse_messages(records, keep=["arrived_at"])
+    if windows.max_ahead_seconds is not None:
+        latest = shift("arrived_at", windows.max_ahead_seconds)
+        messages = messages.where(F.col("timestamp") <= latest)
+    watermarked = messages.withWatermark("timestamp", windows.delay)
+    totals = window_totals(watermarked, SPEED_METRICS, windows.length)
     return start_appending(totals, metrics, checkpoint, every)
 
 
 def start_archive(
     records: DataFrame, archive: Archive, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Archive one message per record exactly once, late and unreadable ones included."""
-    # Unshuffled, every task would open a file in every hour for which it got a late message.
-    filed = with_hour_folder(parse_messages(records)).hint("rebalance", *FOLDER_COLUMNS)
-    sink = writer(filed, checkpoint, every).format("parquet").partitionBy(*FOLDER_COLUMNS)
-    return sink.start(archive.path)
+    """Archive one message per record exactly once, late and unreadable ones included.
+
+    Spark's own file sink would tie the archive to a commit log that every reader has to load in
+    full, and that hides any compaction, correction or erasure. Each micro-batch is a delivery to
+    a plain Parquet folder instead.
+    """
+    return start_appending(with_hour_folder(parse_messages(records)), archive, checkpoint, every)

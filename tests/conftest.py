@@ -20,11 +20,13 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
+        "spark.checkpoint.dir": f"{scratch}/shared",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Half an hour off UTC, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
         # These only cut fixed costs, which dominate on small inputs.
+        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

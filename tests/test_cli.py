@@ -37,8 +37,9 @@ def test_both_layers_fill_a_database(spark, command, send, save):
 
     command(f"provision {place} --users @users")
     command(f"stream {place} --topic @topic --archive @archive --checkpoints @checkpoints")
-    for moment in ("2025-01-06T17:10:00Z", "2025-01-06T19:10:00+02:00", "2025-01-06T18:00:00Z"):
+    for moment in ("2025-01-06T17:10:00Z", "2025-01-06T19:10:00+02:00"):
         command(f"hourly {moment} {place} --archive @archive --historical @historical")
+    command(f"catch-up {place} --archive @archive --historical @historical")
 
     tables = ServingTables.at(spark, Database(url), bytes_hourly="per_hour")
     per_type = tables.bytes.read().groupBy("type").sum("value")
@@ -56,7 +57,7 @@ def test_upkeep_commands_work_on_folders(spark, tmp_path, command, send, save, c
     tables = ServingTables.at(spark, f"{tmp_path}/tables")
 
     command("provision --tables @tables --users @users")
-    command("correct --tables @tables --archive @lake --late @topic")
+    command("correct --tables @tables --archive @lake --late @topic --delivery first")
     command("merge-users --tables @tables --changes @changes --delivery one --output @merge")
     assert_rows(tables.user_metadata.read(), USERS[1:])
     command("erase --archive @lake --changes @changes")

@@ -1,4 +1,5 @@
 from datetime import date
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 from cellmeter import schemas
 from cellmeter.jobs import (
     backfill,
+    catch_up,
     compaction,
     correction,
     erasure,
@@ -33,7 +35,8 @@ def totals(seconds, value):
 
 
 def store(archive, *messages):
-    archive.append(with_hour_folder(frame(archive.spark, schemas.MESSAGE, messages)))
+    rows = with_hour_folder(frame(archive.spark, schemas.MESSAGE, messages))
+    archive.append_once(rows, uuid4().hex)
 
 
 @pytest.fixture
@@ -71,6 +74,23 @@ def test_an_hour_run_again_replaces_all_its_outputs(spark, tmp_path, place, arch
     assert_rows(historical.read(), tuples(archive.read()))
 
 
+def test_catching_up_redoes_only_new_and_changed_hours(spark, tmp_path, archive, users, crash_once):
+    tables = ServingTables.at(spark, str(tmp_path))
+    job = archive, tables, Archive(spark, str(tmp_path / "history"))
+    provision.run(tables, users)
+    store(archive, message(0, 6), message(HOUR, 2), message(None))
+    assert_rows(catch_up.run(*job), [(at(0), 1, 0), (at(HOUR), 1, 0)])
+
+    store(archive, message(9, 5), message(2 * HOUR, 3))
+    crash_once(hourly, "check_quotas")
+    with pytest.raises(OSError):
+        catch_up.run(*job)
+    assert_rows(catch_up.run(*job), [(at(0), 2, 1), (at(2 * HOUR), 1, 0)])
+    assert_rows(catch_up.run(*job), [])
+    assert_rows(tables.bytes_hourly.read(), totals(0, 11) + totals(HOUR, 2) + totals(2 * HOUR, 3))
+    assert_rows(tables.user_quota_limit.read(), [("e1", 11, 10, at(0))])
+
+
 def test_a_second_quota_report_adds_nothing(spark, tmp_path, users):
     tables = ServingTables.at(spark, str(tmp_path))
     messages = frame(spark, schemas.MESSAGE, [message(0, 11)])
@@ -108,9 +128,9 @@ def test_late_records_are_counted_once_and_other_hours_stay(spark, archive, user
     resent = [(0, offset, at(DAY), None, payload(HOUR, 2)) for offset in (1, 2)]
     late = frame(spark, schemas.RECORD, resent + [(0, 3, at(DAY), None, None)])
 
-    changes = correction.run(late, archive, users, hourly_table)
+    changes = correction.run(late, "late", archive, users, hourly_table)
     assert_rows(changes, [(*row, 2, "updated") for row in totals(HOUR, 6)])
-    assert_rows(correction.run(late, archive, users, hourly_table), [])
+    assert_rows(correction.run(late, "late", archive, users, hourly_table), [])
     assert_rows(hourly_table.read(), totals(0, 1) + totals(HOUR, 6))
     assert archive.read().count() == 5
     assert hourly_table.read_hours([at(0)]).inputFiles() == untouched
@@ -148,11 +168,11 @@ def test_compaction_that_stops_midway_loses_and_doubles_nothing(working_copy, cr
 def test_compaction_keeps_the_old_files_if_counts_differ(archive, monkeypatch):
     store(archive, message(0))
     store(archive, message(1))
-    old_files, saved_rows = set(archive.read().inputFiles()), PartitionedFolder._saved_rows
-    monkeypatch.setattr(PartitionedFolder, "_saved_rows", lambda *args: saved_rows(*args).limit(1))
+    old_files, saved = set(archive.read().inputFiles()), PartitionedFolder._replacing_rows
+    monkeypatch.setattr(PartitionedFolder, "_replacing_rows", lambda *args: saved(*args).limit(1))
     with pytest.raises(RuntimeError, match="Row counts differ"):
         compaction.run(archive)
-    archive.prepare_write()
+    archive.recover()
     assert set(archive.read().inputFiles()) == old_files
 
 

@@ -79,6 +79,16 @@ def test_salted_join_equals_a_plain_join(spark, how):
         assert_rows(balanced_join(facts, lookup, "key", how), expected)
 
 
+def test_salted_join_keeps_the_sums_of_facts_that_it_merges(spark):
+    rows = [("hot", 2)] * 900 + [("hot", None), ("mute", None), (None, 5), ("cold", -1)]
+    facts = frame(spark, schema(key=TEXT, bytes=LONG), rows)
+    lookup = frame(spark, schema(key=TEXT, entry=LONG), [("hot", 1), ("hot", 2), ("mute", 3)])
+    with settings(spark, NO_BROADCAST):
+        merged = balanced_join(facts, lookup, "key", "left", summable=["bytes"])
+        expected = [("hot", 1800, 1), ("hot", 1800, 2), ("mute", None, 3)]
+        assert_rows(merged, expected + [(None, 5, None), ("cold", -1, None)])
+
+
 def test_salted_join_spreads_a_key_that_holds_half_of_the_rows(spark):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
     facts, lookup = spark.range(20_000).select("id", key), spark.range(20_000).toDF("key")

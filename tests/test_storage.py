@@ -32,7 +32,8 @@ def table(spark, place):
 
 
 def test_a_delivery_is_appended_once_and_unchanged(spark, table):
-    rows = [metric(0), metric(0), metric(1, None, None), metric(2, -(2**40), "ñ\U0001f4f1 " * 20_000)]
+    long_text = "ñ\U0001f4f1 " * 20_000
+    rows = [metric(0), metric(0), metric(1, None, None), metric(2, -(2**40), long_text)]
     shuffled_columns = frame(spark, schemas.METRIC, rows).select("type", "value", "id", "timestamp")
     assert table.append_once(shuffled_columns, "first")
     assert not table.append_once(shuffled_columns, "first")
@@ -112,7 +113,7 @@ def test_table_names_cannot_carry_sql(spark):
 def test_an_hour_is_read_from_its_own_folder_only(spark, tmp_path):
     archive = Archive(spark, str(tmp_path))
     messages = [message(0), message(3599), message(3600), message(None)]
-    archive.append(with_hour_folder(frame(spark, schemas.MESSAGE, messages)))
+    archive.append_once(with_hour_folder(frame(spark, schemas.MESSAGE, messages)), "first")
     assert archive.hours() == [at(0), at(3600)]
     hour = archive.read_hours([at(0), at(-3600)])
     assert_rows(hour, [(*row, 2025, 1, 6, 17) for row in messages[:2]])
@@ -141,6 +142,13 @@ def test_only_folders_made_by_this_process_are_removed(spark, tmp_path):
     assert not Path(own).exists()
 
 
+def test_tidying_removes_only_the_work_folders_of_its_block(spark):
+    earlier = scratch.work_folder(spark, "earlier")
+    with scratch.tidy_afterwards(spark):
+        inside = scratch.work_folder(spark, "inside")
+    assert files.existing(spark, [earlier, inside]) == [earlier]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     session = MagicMock()
     session.sparkContext.master = "yarn"

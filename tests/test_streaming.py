@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from cellmeter import schemas
 from cellmeter.jobs import compaction
+from cellmeter.sources import files
 from cellmeter.sources.archive import Archive
 from cellmeter.sources.partitioned import PartitionedFolder
 from cellmeter.sources.serving import open_table
@@ -44,7 +45,8 @@ def test_windows_close_once_across_restarts_and_a_replay(spark, tmp_path, place,
     records = send(payload(5, 1), payload(74, 10))
 
     def start():
-        return speed_layer.start_totals(records, table, str(tmp_path / "checkpoint"), "1 minute")
+        minutes = speed_layer.Windows("1 minute")
+        return speed_layer.start_totals(records, table, str(tmp_path / "checkpoint"), minutes)
 
     supervise(start())
     assert_rows(table.read(), [])
@@ -59,6 +61,14 @@ def test_windows_close_once_across_restarts_and_a_replay(spark, tmp_path, place,
     assert_rows(antenna_totals(table.read()), [(at(0), "a1", 3), (at(60), "a1", 35)])
 
 
+def test_a_clock_far_ahead_can_be_kept_from_closing_windows(spark, tmp_path, send):
+    table = ParquetTable(spark, str(tmp_path / "bytes"), schemas.METRIC)
+    job = table, str(tmp_path / "checkpoint"), speed_layer.Windows("1 minute", max_ahead_seconds=90)
+    supervise(speed_layer.start_totals(send(payload(0, 1), payload(86400, 2)), *job))
+    supervise(speed_layer.start_totals(send(payload(30, 4), payload(90, 8)), *job))
+    assert_rows(antenna_totals(table.read()), [(at(0), "a1", 5)])
+
+
 def test_a_failure_of_the_totals_stops_the_archive_too(spark, tmp_path, send, crash_once):
     table = ParquetTable(spark, str(tmp_path / "bytes"), schemas.METRIC)
     archive = Archive(spark, str(tmp_path / "archive"))
@@ -71,8 +81,29 @@ def test_a_failure_of_the_totals_stops_the_archive_too(spark, tmp_path, send, cr
     speed_layer.run(*job)
     assert_rows(archive.read().select("hour"), [(17,), (14,), (None,)])
     assert_rows(archive.read_hours([at(0)]), [(*message(0), 2025, 1, 6, 17)])
-    with pytest.raises(ValueError, match="belongs to a stream"):
-        compaction.run(archive)
+
+
+@pytest.mark.parametrize("step, skip", [("touch", 0), ("move_into", 5), ("touch", 1)])
+def test_an_archive_batch_is_stored_once_wherever_it_stopped(
+    spark, tmp_path, send, crash_once, step, skip
+):
+    """The stops fall before the batch is saved, between its two hours, and before it is noted."""
+    archive, checkpoint = Archive(spark, str(tmp_path / "archive")), str(tmp_path / "checkpoint")
+    supervise(speed_layer.start_archive(send(payload(0, 1), payload(3600, 2)), archive, checkpoint))
+    records = send(payload(1, 4), payload(3601, 8))
+    crash_once(files, step, skip=skip)
+    fail_and_restart(lambda: speed_layer.start_archive(records, archive, checkpoint))
+    assert_rows(archive.read().select("hour", "bytes"), [(17, 1), (18, 2), (17, 4), (18, 8)])
+
+
+def test_the_streamed_archive_can_be_compacted_between_runs(spark, tmp_path, send):
+    archive, checkpoint = Archive(spark, str(tmp_path / "archive")), str(tmp_path / "checkpoint")
+    for size in (1, 2):
+        supervise(speed_layer.start_archive(send(payload(0, size)), archive, checkpoint))
+    compaction.run(archive)
+    assert len(archive.read().inputFiles()) == 1
+    supervise(speed_layer.start_archive(send(payload(0, 4)), archive, checkpoint))
+    assert_rows(spark.read.parquet(archive.path).select("bytes"), [(1,), (2,), (4,)])
 
 
 def test_quarantine_survives_a_crash_between_its_two_writes(spark, tmp_path, send, crash_once):
@@ -90,7 +121,7 @@ def test_quarantine_survives_a_crash_between_its_two_writes(spark, tmp_path, sen
 def test_copies_are_recognised_after_a_replay_and_a_restart(spark, tmp_path, send, crash_once):
     job = Deduplication(spark, str(tmp_path / "job"))
     records = send(payload(0, None), payload(0, None), payload(None), payload(900_000))
-    crash_once(PartitionedFolder, "append", after=True)
+    crash_once(PartitionedFolder, "append_once", after=True)
     fail_and_restart(lambda: job.start(records))
     supervise(job.start(send(payload(0, None), payload(0, 2))))
     assert_rows(job.read(), [message(0, None), message(0, 2), message(900_000)])
