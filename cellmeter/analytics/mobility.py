@@ -135,9 +135,9 @@ def tracking_areas(messages: DataFrame, max_antennas: int = 12) -> DataFrame:
     """
     flows = _flows(messages)
     areas = materialize(graph.capped_clusters(flows, max_antennas))
-    ends = graph.both_ways(flows)
+    ends = links = graph.both_ways(flows)
     for end in "ab":
-        ends = balanced_join(ends, areas.toDF(end, f"{end}_area"), end, "left")
+        ends = balanced_join(ends, areas.toDF(end, f"{end}_area"), end, "left", keys_from=links)
     inside = F.when(F.col("a_area") == F.col("b_area"), F.col("weight"))
     return (
         ends.withColumnRenamed("a", "antenna_id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellmeter.functions.predicates import same_key
 from cellmeter.operators.skew import balanced_join
 from cellmeter.sources.archive import FOLDER_COLUMNS, Archive
+from cellmeter.sources.partitioned import as_they_lie
 from cellmeter.sources.scratch import checkpoint, materialize
 
 
@@ -34,6 +35,7 @@ def run(archive: Archive, devices: DataFrame) -> DataFrame:
         archive.rewrite(
             f"erasure-{uuid4().hex}",
             lambda: balanced_join(archive.read(mixed), doomed, "id", "left_anti"),
+            arrange=as_they_lie,
         )
     left_to_owner = archive.drop(set(archive.partitions_of(affected)) - set(mixed))
 

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.operators.quota import repeat
 from cellmeter.operators.skew import balanced_join
 from cellmeter.schemas import METRIC, METRIC_KEY
 from cellmeter.sources.scratch import materialize
@@ -17,19 +16,20 @@ def run(metrics: DataFrame, repaired: Table, conflicts: Table) -> DataFrame:
     differing values are added to ``conflicts`` for a person to look at. ``metrics`` may be the
     content of ``repaired`` itself; repairing again leaves both tables as they are.
     """
-    variants = materialize(metrics.groupBy(*METRIC.names).agg(F.count("*").alias("copies")))
-    report = variants.groupBy(*METRIC_KEY).agg(
-        F.max("value").alias("value"),
-        F.sum("copies").alias("copies"),
-        F.count("value").alias("versions"),
-    )
-    key = F.to_json(F.struct(*METRIC_KEY)).alias("key")
-    disputed = balanced_join(
-        variants.select("*", key), report.where("versions > 1").select(key), "key", "left_semi"
+    report = materialize(
+        metrics.groupBy(*METRIC_KEY).agg(
+            F.max("value").alias("value"),
+            F.count("*").alias("copies"),
+            F.count_distinct("value").alias("versions"),
+        )
     )
+    disputed = report.where(F.col("versions") > 1)
     # Named after their content, the same conflicts are never set aside twice.
-    (fingerprint,) = disputed.select(F.hex(F.bit_xor(F.xxhash64(*variants.columns)))).first()
+    (fingerprint,) = disputed.select(F.hex(F.bit_xor(F.xxhash64(*report.columns)))).first()
     if fingerprint is not None:
-        conflicts.append_once(repeat(disputed), f"conflicts-{fingerprint}")
+        key = F.to_json(F.struct(F.unix_micros("timestamp"), "id", "type")).alias("key")
+        keys = materialize(disputed.select(key))
+        rows = balanced_join(metrics.select("*", key), keys, "key", "left_semi")
+        conflicts.append_once(rows, f"conflicts-{fingerprint}")
     repaired.replace_all(report)
     return report.select(*METRIC.names, "copies", "versions")

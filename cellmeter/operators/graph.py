@@ -70,8 +70,10 @@ def _merge_favourites(links: DataFrame, max_size: int) -> DataFrame:
     low, high = F.least("a", "b"), F.greatest("a", "b")
     density = F.col("weight") / (F.col("a_size") + F.col("b_size"))
     strength = F.struct(density, F.xxhash64(low, high), low, high)
-    choices = links.groupBy("a", "a_size").agg(
-        F.max_by("b", strength).alias("b"), F.max(density).alias("density")
+    choices = materialize(
+        links.groupBy("a", "a_size").agg(
+            F.max_by("b", strength).alias("b"), F.max(density).alias("density")
+        )
     )
     replies = choices.select(F.col("a").alias("b"), F.col("b").alias("reply"))
     # A node queues at the pair that its favourite wants to form.
@@ -99,12 +101,13 @@ def _merge_favourites(links: DataFrame, max_size: int) -> DataFrame:
 
 def _contract(links: DataFrame, groups: DataFrame) -> DataFrame:
     """Replace both ends by their groups; a further column ``x`` of these becomes a_x and b_x."""
+    contracted = links
     for end in "ab":
         details = {name: f"{end}_{name}" for name in groups.drop("node", "group").columns}
         lookup = groups.withColumnsRenamed({"node": end, **details})
-        joined = balanced_join(links.drop(*details.values()), lookup, end)
-        links = joined.drop(end).withColumnRenamed("group", end)
-    return links
+        joined = balanced_join(contracted.drop(*details.values()), lookup, end, keys_from=links)
+        contracted = joined.drop(end).withColumnRenamed("group", end)
+    return contracted
 
 
 def _named_groups(steps: list[DataFrame]) -> DataFrame:

@@ -1,48 +1,69 @@
 """A join of many rows with a lookup that stays balanced when a few keys hold much of the data."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOT_SHARE = 0.001
+from cellmeter.session import broadcast_threshold, estimated_bytes
+
+# Any key beyond this many has under a thousandth of the rows, and is left to Spark's skew join.
+_MOST_HOT_KEYS = 1000
+# A hot key is cut into pieces so small that a shuffle partition gets about this many.
+_PIECES_PER_PARTITION = 8
 
 
 def balanced_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", summable: Sequence[str] = ()
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    summable: Sequence[str] = (),
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join on ``key``, for the kinds of join that keep or drop rows of ``facts``.
 
     A lookup within the session's broadcast threshold is broadcast, and the facts are not
-    shuffled. Otherwise one pass over the key column finds the at most ``1 / HOT_SHARE`` frequent
-    keys. Their facts are spread over all shuffle partitions and their lookup rows copied to each.
+    shuffled. Otherwise one pass over the key column finds the hot keys. The facts of each are
+    spread in proportion to their number, and its lookup rows are copied along.
 
     ``summable`` names columns that the caller only adds up. Facts that agree in all other columns
-    are then merged before they are shuffled.
+    are then merged before they are shuffled. Where the facts are costly to compute, ``keys_from``
+    gives stored rows in which the same keys are hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
-    if fits_broadcast(lookup):
+    if estimated_bytes(lookup) <= broadcast_threshold(lookup.sparkSession):
         return facts.join(F.broadcast(lookup), key, how)
 
-    (frequent,) = facts.stat.freqItems([key], HOT_SHARE).first()
-    is_hot = F.col(key).isNull() | F.col(key).isin([v for v in frequent if v is not None])
+    pieces = _pieces_per_key(facts if keys_from is None else keys_from, key)
     if summable:
         sums = [F.sum(name).alias(name) for name in summable]
         facts = facts.groupBy(*facts.drop(*summable).columns).agg(*sums).select(*facts.columns)
-
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, 4 * partitions).otherwise(1)
     # Unlike a random number, this salt is the same when a lost task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), salts)
+    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), pieces)
     copies = lookup.where(F.col(key).isNotNull()).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), salts - 1))
+        "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
     )
     return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate of the rows is within the broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(str(estimate)) <= threshold
+def _pieces_per_key(rows: DataFrame, key: str) -> Column:
+    """Into how many pieces the rows of a key are cut: one for all but the hot keys.
+
+    Keys are told apart by their hash, so they may be of any type and length. Null keys match
+    nothing, and are spread as widely as possible.
+    """
+    hashed = F.xxhash64(key)
+    with_total = rows.select(hashed.alias("hash")).rollup("hash").count()
+    counts = dict(with_total.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
+    total = counts.pop(None, 1)
+    most = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = {value: math.ceil(most * n / total) for value, n in counts.items() if most * n > total}
+
+    pieces = F.when(F.col(key).isNull(), most)
+    if hot:
+        of_hot_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[hashed]
+        pieces = pieces.when(hashed.isin(list(hot)), of_hot_key)
+    return pieces.otherwise(1)

@@ -43,7 +43,7 @@ FROM fields JOIN usage_topic USING (log_partition, log_offset) GROUP BY ALL"""
 
 def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of records that the topic has lost, and when."""
-    return topic_health.offset_gaps(Dataset(spark, data_dir).records())
+    return topic_health.offset_gaps(Dataset(spark, data_dir).arrivals())
 
 
 TOPIC_OFFSET_GAPS_SQL = """

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cellmeter import schemas
+from cellmeter.session import estimated_bytes
 from cellmeter.sources.archive import Archive, with_hour_folder
 from cellmeter.sources.scratch import work_folder
 from cellmeter.sources.topic import folder_stream
 
+_BYTES_PER_CORE = 16 * 2**20
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -18,12 +21,17 @@ class Dataset:
 
     def records(self) -> DataFrame:
         """The recorded topic: raw payloads with their log position and arrival time."""
-        return self._read("usage_topic", schemas.RECORD)
+        return self._on_all_cores(self._read("usage_topic", schemas.RECORD))
 
     def record_stream(self) -> DataFrame:
         """The recorded topic as a stream whose records all wait as one backlog."""
         # A pattern, unlike a plain path, may name either a single file or a folder.
-        return folder_stream(self.spark, f"{self.folder}/{{usage_topic.parquet}}")
+        pattern = f"{self.folder}/{{usage_topic.parquet}}"
+        return self._on_all_cores(folder_stream(self.spark, pattern))
+
+    def arrivals(self) -> DataFrame:
+        """The recorded topic without its payloads."""
+        return self._read("usage_topic", schemas.ARRIVAL)
 
     def messages(self) -> DataFrame:
         """Archived messages with the columns of their hour folder."""
@@ -55,6 +63,13 @@ class Dataset:
     def hourly_metrics(self) -> DataFrame:
         return self._read("bytes_hourly", schemas.METRIC)
 
+    def _on_all_cores(self, records: DataFrame) -> DataFrame:
+        """A small topic has fewer row groups than there are cores to share the costly parsing."""
+        cores = self.spark.sparkContext.defaultParallelism
+        if estimated_bytes(self._read("usage_topic", schemas.RECORD)) >= cores * _BYTES_PER_CORE:
+            return records
+        return records.repartition(cores, *schemas.LOG_POSITION.names)
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
 

@@ -30,6 +30,11 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def as_they_lie(rows: DataFrame) -> DataFrame:
+    """Write without a shuffle, for rows of which each task holds only a few partitions."""
+    return rows
+
+
 def check_delivery_name(delivery: str) -> None:
     if not re.fullmatch(r"[A-Za-z0-9_-]+", delivery):
         raise ValueError(f"{delivery!r}: name deliveries with letters, digits, - and _ only")
@@ -39,7 +44,8 @@ class PartitionedFolder:
     """Plain Parquet that any engine can read. One job at a time may write to it.
 
     ``schema`` includes the partition columns. A partition is a tuple of their values; a shorter
-    tuple stands for everything below it.
+    tuple stands for everything below it. A write gathers the rows of each partition into files of
+    a good size, unless it is given another way to ``arrange`` them.
     """
 
     def __init__(
@@ -88,13 +94,13 @@ class PartitionedFolder:
         self._commit(pending, delivery)
         return True
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, arrange: Arrange | None = None) -> None:
         """Replace the partitions that ``rows`` belong to and keep all others.
 
         This is for rows that come from elsewhere, so that a failed write can simply be repeated.
         """
         self.recover()
-        self._write(rows, self.path, "overwrite")
+        self._write(rows, self.path, "overwrite", arrange)
 
     def rewrite(
         self,
@@ -106,7 +112,7 @@ class PartitionedFolder:
         """Replace partitions by rows computed from their old content, once per ``delivery``.
 
         ``check`` sees the new rows while the old ones are still in place, and may raise to keep
-        those. ``arrange`` distributes the new rows over files.
+        those.
         """
         pending = self._begin(delivery)
         if pending is None:

@@ -10,9 +10,14 @@ from pyspark.sql.types import StructType
 
 from cellmeter import schemas
 from cellmeter.functions.times import hour_of_day, utc_date
-from cellmeter.session import cached
 from cellmeter.sources import files
-from cellmeter.sources.partitioned import PartitionedFolder, check_delivery_name, no_rows
+from cellmeter.sources.partitioned import (
+    Arrange,
+    PartitionedFolder,
+    as_they_lie,
+    check_delivery_name,
+    no_rows,
+)
 
 DELIVERY = "delivery"
 
@@ -86,26 +91,30 @@ class ParquetTable:
 
     def replace_hours(self, rows: DataFrame, hours: Sequence[datetime]) -> None:
         names = [_hour_name(hour) for hour in hours]
-        by_time = F.format_string("%sT%02d", utc_date().cast("string"), hour_of_day())
-        name = F.lit(names[0]) if len(names) == 1 else by_time
-        self.replace_deliveries(rows.withColumn(DELIVERY, name), names)
+        if len(names) == 1:
+            self.replace_deliveries(rows.withColumn(DELIVERY, F.lit(names[0])), names, as_they_lie)
+        else:
+            name = F.concat_ws("T", utc_date(), F.lpad(hour_of_day(), 2, "0"))
+            self.replace_deliveries(rows.withColumn(DELIVERY, name), names)
 
     def replace_all(self, rows: DataFrame) -> None:
         names = [name for (name,) in self._folder.partitions()]
-        self.replace_deliveries(rows.withColumn(DELIVERY, F.lit("all")), names)
+        self.replace_deliveries(rows.withColumn(DELIVERY, F.lit("all")), names, as_they_lie)
 
-    def replace_deliveries(self, rows: DataFrame, names: Iterable[str]) -> None:
+    def replace_deliveries(
+        self, rows: DataFrame, names: Iterable[str], arrange: Arrange | None = None
+    ) -> None:
         """Give the named deliveries new content; ``rows`` says which one each row is for."""
-        stored = {(name,) for name in names} & set(self._folder.partitions())
-        if not stored:
-            self._folder.replace(rows)
-            return
-        with cached(rows):
-            without_rows = stored - set(self._folder.partitions_of(rows))
-            self._folder.replace(rows)
+        stored = {name for (name,) in self._folder.partitions()}.intersection(names)
+        old_files = {name: self._files(name) for name in stored}
+        self._folder.replace(rows, arrange)
         # A partitioned write passes over a delivery whose new result is empty.
-        for (name,) in without_rows:
-            self._write_delivery(no_rows(self.spark, self.schema), name)
+        for name in stored:
+            if self._files(name) == old_files[name]:
+                self._write_delivery(no_rows(self.spark, self.schema), name)
+
+    def _files(self, name: str) -> list[str]:
+        return files.matching(self.spark, f"{self._folder.location((name,))}/*.parquet")
 
     def _write_delivery(self, rows: DataFrame, name: str) -> None:
         writer = rows.select(*self.schema.names).write.mode("overwrite")

@@ -1,6 +1,6 @@
 """A keyed Parquet table that takes updates by rewriting only the slices they touch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from cellmeter import schemas
 from cellmeter.session import cached
-from cellmeter.sources.partitioned import PartitionedFolder
+from cellmeter.sources.partitioned import Partition, PartitionedFolder, as_they_lie
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -28,22 +28,23 @@ class UpsertTable:
         with_slice = schemas.schema(schema, **{_SLICE: schemas.LONG})
         self._folder = PartitionedFolder(spark, path, with_slice, [_SLICE])
 
-    def read(self) -> DataFrame:
-        return self._folder.read().drop(_SLICE)
+    def read(self, slices: Iterable[Partition] | None = None) -> DataFrame:
+        return self._folder.read(slices).drop(_SLICE)
 
-    def upsert(self, changes: DataFrame, delivery: str, merge: Merge) -> DataFrame:
-        """Replace the touched slices by ``merge(their rows, changes)``, and return their rows.
+    def upsert(self, changes: DataFrame, delivery: str, merge: Merge) -> list[Partition]:
+        """Replace the touched slices by ``merge(their rows, changes)``, and return those slices.
 
         A delivery is applied once, however often it is sent and wherever an attempt stopped.
         """
         with cached(changes):
-            touched = self._folder.partitions_of(changes.withColumn(_SLICE, self._slice_of))
-
-            def stored() -> DataFrame:
-                return self._folder.read(touched).drop(_SLICE)
-
+            touched = self._folder.partitions_of(self._sliced(changes))
             if touched:
                 self._folder.rewrite(
-                    delivery, lambda: merge(stored(), changes).withColumn(_SLICE, self._slice_of)
+                    delivery,
+                    lambda: self._sliced(merge(self.read(touched), changes)),
+                    arrange=as_they_lie if len(touched) == 1 else None,
                 )
-        return stored()
+        return touched
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SLICE, self._slice_of)

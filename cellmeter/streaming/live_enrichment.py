@@ -16,6 +16,7 @@ from cellmeter.operators.skew import balanced_join
 from cellmeter.operators.users import DELETE
 from cellmeter.schemas import LOG_POSITION, LONG, TEXT, TIME, USER_CHANGE, schema
 from cellmeter.session import cached
+from cellmeter.sources.partitioned import as_they_lie
 from cellmeter.sources.tables import DELIVERY, ParquetTable
 from cellmeter.streaming.runner import start_batches
 
@@ -73,14 +74,23 @@ class LiveEnrichment:
         since = F.col("changed_at").alias("timestamp")
         versions = self._changes.read().select("id", since, "change_id", "op", "email", "quota")
         messages = self._messages.read_deliveries(deliveries)
-        with cached(as_of(messages, versions, "id", _CHUNK_SECONDS)) as matched:
-            self._enriched.replace_deliveries(_with_user_data(matched, users), deliveries)
+        matched = as_of(messages, versions, "id", _CHUNK_SECONDS)
 
-
-def _with_user_data(matched: DataFrame, users: DataFrame) -> DataFrame:
-    own = [*_MESSAGE.names, DELIVERY]
-    changed = matched.where(F.col("version.op") != DELETE)
-    unchanged = matched.where(F.col("version").isNull()).select(*own)
-    return changed.select(*own, "version.email", "version.quota").unionByName(
-        balanced_join(unchanged, users.select("id", "email", "quota"), "id")
-    )
+        # Only a message from before its device's first change looks at the original users.
+        original = users.select(
+            F.col("id").alias("unchanged_id"), F.struct("email", "quota").alias("original")
+        )
+        with_original = balanced_join(
+            matched.withColumn("unchanged_id", F.when(F.col("version").isNull(), F.col("id"))),
+            original,
+            "unchanged_id",
+            "left",
+            keys_from=messages.select(F.col("id").alias("unchanged_id")),
+        )
+        changed = F.when(F.col("version.op") != DELETE, F.struct("version.email", "version.quota"))
+        enriched = (
+            with_original.withColumn("user", F.coalesce(changed, "original"))
+            .where(present("user"))
+            .select(*_MESSAGE.names, "user.*", DELIVERY)
+        )
+        self._enriched.replace_deliveries(enriched, deliveries, as_they_lie)

@@ -18,6 +18,7 @@ from cellmeter.operators.parsing import parse_messages
 from cellmeter.operators.skew import balanced_join
 from cellmeter.operators.users import registrations, strictest_quotas
 from cellmeter.schemas import ARRIVAL, LONG, TEXT, TIME, schema
+from cellmeter.session import cached
 from cellmeter.sources.scratch import materialize
 from cellmeter.sources.tables import ParquetTable
 from cellmeter.sources.upsert import UpsertTable
@@ -48,9 +49,10 @@ class QuotaAlerts:
         customers = materialize(registrations(users, "email").join(quotas, "email"))
 
         def charge(batch: DataFrame, delivery: str) -> None:
-            charges = _charges(batch, customers)
-            sums = self._sums.upsert(charges, delivery, partial(_advance, delivery))
-            raised = sums.where(F.col("alert.raised_in") == delivery)
+            with cached(_usage(batch)) as usage:
+                charges = count_per_registration(balanced_join(usage, customers, "id")).drop("id")
+                hours = self._sums.upsert(charges, delivery, partial(_advance, delivery))
+            raised = self._sums.read(hours).where(F.col("alert.raised_in") == delivery)
             self._alerts.append_once(raised.select(*_CUSTOMER_HOUR.names, "alert.*"), delivery)
 
         return start_batches(records, charge, self._checkpoint, every)
@@ -59,13 +61,12 @@ class QuotaAlerts:
         return self._alerts.read()
 
 
-def _charges(records: DataFrame, customers: DataFrame) -> DataFrame:
-    messages = (
+def _usage(records: DataFrame) -> DataFrame:
+    return (
         parse_messages(records, keep=ARRIVAL.names)
         .where(present("id", "timestamp", "bytes"))
         .select("id", hour_start().alias("timestamp"), "bytes", *ARRIVAL.names)
     )
-    return count_per_registration(balanced_join(messages, customers, "id")).drop("id")
 
 
 def _advance(delivery: str, stored: DataFrame, charges: DataFrame) -> DataFrame:

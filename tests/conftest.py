@@ -7,16 +7,17 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cellmeter import schemas
+from cellmeter.session import settings
 from cellmeter.sources.jdbc import session_database
 from cellmeter.sources.topic import folder_stream
 from tests import odd_data
-from tests.support import arrow_table, at
+from tests.support import NO_BROADCAST, arrow_table, at
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
-    settings = {
+    config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={scratch}/derby.log",
@@ -32,7 +33,7 @@ def spark(tmp_path_factory):
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    session = SparkSession.builder.master("local[*]").config(map=config).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -53,6 +54,13 @@ def odd_dir(tmp_path_factory) -> str:
     return odd_data.write(tmp_path_factory.mktemp("odd"), odd_data.tables(seed=1))
 
 
+@pytest.fixture
+def no_broadcast(spark):
+    """Makes joins take the way that they take on large data."""
+    with settings(spark, NO_BROADCAST):
+        yield
+
+
 @pytest.fixture
 def database(spark):
     """An embedded database inside the test's own process."""

@@ -83,7 +83,7 @@ def test_page_rank_converges_on_one_way_cycles_and_dead_ends(spark):
     assert_rows(scores, exact_page_rank(nodes, edges))
 
 
-def test_clusters_stay_small_on_a_star_and_on_a_chain_of_equal_links(spark):
+def test_clusters_stay_small_on_a_star_and_on_a_chain_of_equal_links(spark, no_broadcast):
     edges = [("hub", f"ray{n}", n + 1) for n in range(9)] + [(*edge, 1) for edge in chain(20)]
     cluster_of = dict(tuples(graph.capped_clusters(frame(spark, WEIGHTED_EDGE, edges), 4)))
     assert_valid_clusters(cluster_of, edges, 4)

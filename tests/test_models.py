@@ -27,6 +27,8 @@ LAST_DAY = utc(2025, 1, 5)
 
 @pytest.fixture(params=["odd_dir", "sample_dir"])
 def data_dir(request):
+    if request.param == "odd_dir":
+        request.getfixturevalue("no_broadcast")
     return request.getfixturevalue(request.param)
 
 

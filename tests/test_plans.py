@@ -11,3 +11,9 @@ STATED = [pytest.param(plan, id=name) for name, plan in plans().items() if sql_o
 @pytest.mark.parametrize("plan", STATED)
 def test_plan_matches_its_sql_on_odd_rows(spark, odd_dir, plan):
     assert_matches_sql(plan(spark, odd_dir), sql_of(plan), odd_dir)
+
+
+@pytest.mark.parametrize("plan", STATED)
+def test_plan_matches_its_sql_when_nothing_can_be_broadcast(spark, sample_root, no_broadcast, plan):
+    data_dir = str(sample_root / "sf0.001")
+    assert_matches_sql(plan(spark, data_dir), sql_of(plan), data_dir)
