@@ -19,9 +19,9 @@ def rolling_hour_peaks(messages: DataFrame, users: DataFrame) -> DataFrame:
     ``hidden_breach`` marks a burst over the quota that the clock hours split in two.
     """
     traffic = messages.where(has_traffic("id", "timestamp"))
+    by_hour = traffic.select("id", "timestamp", "bytes", slot("timestamp", HOUR).alias("hour"))
     instants = (
-        traffic.select("id", "timestamp", "bytes", slot("timestamp", HOUR).alias("hour"))
-        .join(_hours_near_peak(traffic), ["id", "hour"], "left_semi")
+        balanced_join(by_hour, _hours_near_peak(traffic), ["id", "hour"], "left_semi")
         .groupBy("id", "timestamp")
         .agg(F.sum("bytes").alias("bytes"))
     )

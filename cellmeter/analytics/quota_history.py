@@ -61,7 +61,7 @@ def breaches_as_of(messages: DataFrame, users: DataFrame, changes: DataFrame) ->
     """The hours in which a device used more than the quota it had at the start of that hour."""
     usage = device_hours(messages).withColumnRenamed("bytes", "usage")
     return (
-        as_of(usage, quota_settings(users, changes), "id", DAY)
+        as_of(usage, quota_settings(users, changes), "id", DAY, salted=False)
         .select("id", "timestamp", "usage", "version.quota")
         .where(F.col("usage") > F.col("quota"))
     )

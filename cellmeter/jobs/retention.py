@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from cellmeter import schemas
 from cellmeter.functions.times import utc_date
+from cellmeter.operators.skew import balanced_join
 from cellmeter.sources.archive import Archive
 from cellmeter.sources.tables import ParquetTable
 
 DEVICE_DAY = schemas.schema(
     day=schemas.DATE, id=schemas.TEXT, messages=schemas.LONG, bytes=schemas.LONG
 )
+_SUMS = ("messages", "bytes")
 
 
 class History:
@@ -27,26 +29,26 @@ class History:
         self._claims = ParquetTable(spark, f"{path}/files", schemas.schema(file=schemas.TEXT))
 
     def read(self) -> DataFrame:
-        return (
-            self._totals.read()
-            .groupBy("day", "id")
-            .agg(F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"))
-        )
+        return _device_days(self._totals.read())
 
     def absorb(self, archived: DataFrame) -> None:
-        messages = _with_file(archived)
-        unclaimed = messages.select("file").distinct().join(self._claimed(), "file", "left_anti")
+        """Add the messages of those files that the history does not hold yet."""
+        usage = _usage_by_file(archived)
+        unclaimed = usage.select("file").distinct().join(self._claimed(), "file", "left_anti")
         if not unclaimed.isEmpty():
             self._claims.append_once(unclaimed, f"claim-{len(self._claims.appended())}")
         for name in set(self._claims.appended()) - set(self._totals.appended()):
-            claimed = messages.join(self._claims.read_deliveries([name]), "file", "left_semi")
-            self._totals.append_once(device_days(claimed), name)
+            claim = self._claims.read_deliveries([name]).select("file")
+            claimed = balanced_join(usage, claim, "file", "left_semi", _SUMS)
+            self._totals.append_once(_device_days(claimed), name)
 
     def not_absorbed(self, archived: DataFrame) -> DataFrame:
-        return _with_file(archived).join(self._claimed(), "file", "left_anti").drop("file")
+        """Daily totals of those files that the history does not hold."""
+        usage = _usage_by_file(archived)
+        return _device_days(balanced_join(usage, self._claimed(), "file", "left_anti", _SUMS))
 
     def _claimed(self) -> DataFrame:
-        return self._claims.read_deliveries(self._claims.appended())
+        return self._claims.read_deliveries(self._claims.appended()).select("file")
 
 
 def run(archive: Archive, history: History, keep_from: date) -> list[str]:
@@ -67,17 +69,16 @@ def usage_by_tier(archive: Archive, history: History) -> DataFrame:
     """Daily totals per device from both stores, with ``tier`` summary or raw."""
     tiers = history.read().withColumn("tier", F.lit("summary"))
     if archive.partitions(depth=1):
-        raw = device_days(history.not_absorbed(archive.read()))
+        raw = history.not_absorbed(archive.read())
         tiers = tiers.unionByName(raw.withColumn("tier", F.lit("raw")))
     return tiers.select("day", "id", "tier", "messages", "bytes")
 
 
-def device_days(messages: DataFrame) -> DataFrame:
-    return messages.groupBy(utc_date().alias("day"), "id").agg(
-        F.count("*").alias("messages"), F.sum("bytes").alias("bytes")
-    )
+def _device_days(usage: DataFrame) -> DataFrame:
+    return usage.groupBy("day", "id").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
-def _with_file(archived: DataFrame) -> DataFrame:
-    """Add each row's file, named from the year folder down so that the archive may be moved."""
-    return archived.withColumn("file", F.substring_index("_metadata.file_path", "/", -5))
+def _usage_by_file(archived: DataFrame) -> DataFrame:
+    """Files are named from the year folder down, so that the archive may be moved."""
+    file = F.substring_index("_metadata.file_path", "/", -5).alias("file")
+    return archived.select(file, utc_date().alias("day"), "id", F.lit(1).alias("messages"), "bytes")

@@ -38,7 +38,7 @@ def usage_segments(messages: DataFrame, count: int = 5, unsettled: float = 0.01)
         .withColumn("messages", F.sum("count").over(device))
         .select("id", "app", "messages", (F.col("count") / F.col("messages")).alias("weight"))
     )
-    assigned = rough_clusters(profiles, count)
+    assigned = rough_clusters(profiles, count, attempts=3)
     while True:
         devices, centres = _measure(profiles, assigned, count)
         moving, used, farthest = devices.select(
@@ -56,11 +56,14 @@ def usage_segments(messages: DataFrame, count: int = 5, unsettled: float = 0.01)
         assigned = devices.select("id", segment.alias("segment"))
 
 
-def rough_clusters(weights: DataFrame, count: int, dimensions: int = 256) -> DataFrame:
+def rough_clusters(
+    weights: DataFrame, count: int, attempts: int = 1, dimensions: int = 256
+) -> DataFrame:
     """``id`` and ``segment`` by k-means on rows of id, app and weight.
 
     The vectors span the ``dimensions`` heaviest apps, which bounds the model however many odd
-    labels there are. The same rows give the same clusters, whatever their order.
+    labels there are. A bad start can waste a cluster on a few odd devices, so the best of several
+    ``attempts`` is kept. The same rows give the same clusters, whatever their order.
     """
     heaviest = weights.groupBy("app").agg(F.round(F.sum("weight"), 6).alias("weight"))
     apps = [row.app for row in heaviest.orderBy(F.desc("weight"), "app").take(dimensions)]
@@ -73,9 +76,12 @@ def rough_clusters(weights: DataFrame, count: int, dimensions: int = 256) -> Dat
         .agg(F.map_from_entries(F.collect_list(entry)).alias("mix"))
         .repartition(weights.sparkSession.sparkContext.defaultParallelism, "id")
         .sortWithinPartitions("id")
-    ).select("id", array_to_vector(dense).alias("features"))
-    model = KMeans(k=count, seed=_SEED, maxIter=40, predictionCol="segment").fit(vectors)
-    return checkpoint(model.transform(vectors).select("id", "segment"))
+        .select("id", array_to_vector(dense).alias("features"))
+    )
+    k_means = KMeans(k=count, maxIter=40, predictionCol="segment")
+    models = [k_means.setSeed(_SEED + attempt).fit(vectors) for attempt in range(attempts)]
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return checkpoint(best.transform(vectors).select("id", "segment"))
 
 
 def _measure(profiles: DataFrame, assigned: DataFrame, count: int) -> Segmentation:

@@ -11,12 +11,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.times import slot
+from cellmeter.operators.skew import Salting
+
+Aggregate = Callable[[str], Column]
 
 
 def running(
     rows: DataFrame,
     name: str,
-    aggregate: Callable[[str], Column],
+    aggregate: Aggregate,
     value: Column,
     *,
     by: Sequence[str],
@@ -30,50 +33,70 @@ def running(
     row's own value is left out. The maximum of a struct that starts with the order columns is
     the previous row, so this also stands in for ``lag``.
     """
-    chunked = rows.withColumns({"_chunk": chunk, "_value": value, "_own": F.lit(True)})
-    earlier_chunks = (
-        Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried_in = (
-        chunked.groupBy(*by, "_chunk")
-        .agg(aggregate("_value").alias("_value"))
-        .withColumns({"_value": aggregate("_value").over(earlier_chunks), "_own": F.lit(False)})
-        .where(F.col("_value").isNotNull())
-    )
     within_chunk = (
         Window.partitionBy(*by, "_chunk")
         .orderBy("_own", *order)
         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     )
     return (
-        chunked.unionByName(carried_in, allowMissingColumns=True)
+        _with_carry(rows.withColumns({"_chunk": chunk, "_value": value}), aggregate, by)
         .withColumn(name, aggregate("_value").over(within_chunk))
         .where("_own")
         .drop("_chunk", "_value", "_own")
     )
 
 
-def as_of(events: DataFrame, versions: DataFrame, key: str, chunk_seconds: int) -> DataFrame:
+def as_of(
+    events: DataFrame, versions: DataFrame, key: str, chunk_seconds: int, salted: bool = True
+) -> DataFrame:
     """Add to each event the ``version`` of its key that was in force at its ``timestamp``.
 
     ``versions`` has the key, a ``timestamp`` from which it holds (null: always) and further
     columns, which become the fields of the struct ``version`` and break ties in their order. It is
     null for events before any version. Events are never paired with all versions of their key.
+
+    Events do not depend on each other, so a crowded chunk is cut further into pieces that each see
+    its versions. Events that are known to be few per chunk need not be ``salted``.
     """
+    chunk = slot("timestamp", chunk_seconds).alias("_chunk")
     fields = [name for name in versions.columns if name not in (key, "timestamp")]
-    announced = versions.select(key, "timestamp", F.struct("timestamp", *fields).alias("_new"))
-    timeline = running(
-        events.unionByName(announced, allowMissingColumns=True),
-        "version",
-        F.max,
-        F.col("_new"),
-        by=[key],
-        chunk=slot("timestamp", chunk_seconds),
-        order=["timestamp", F.col("_new").isNull()],
+    version = F.struct("timestamp", *fields).alias("_value")
+    chunked = events.select("*", chunk)
+    announced = versions.select(key, "timestamp", chunk, version)
+    timeline = _with_carry(chunked.unionByName(announced, allowMissingColumns=True), F.max, [key])
+
+    is_event = F.col("_value").isNull()
+    pieces = F.lit([0])
+    if salted:
+        salting = Salting(chunked, key, "_chunk")
+        pieces = F.when(is_event, F.array(salting.one(events.columns))).otherwise(salting.every())
+    so_far = (
+        Window.partitionBy(key, "_chunk", "_piece")
+        .orderBy("_own", "timestamp", is_event)
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return (
+        timeline.withColumn("_piece", F.explode(pieces))
+        .withColumn("version", F.max("_value").over(so_far))
+        .where(is_event)
+        .select(*events.columns, "version")
     )
-    return timeline.where(F.col("_new").isNull()).drop("_new")
 
 
 def magnitude(amount: Column) -> Column:
     """A chunk for ordering by size: at most 65,536 bands, each 0.07% wide."""
     return F.floor(F.log2(F.greatest(amount, F.lit(1))) * 1024)
+
+
+def _with_carry(rows: DataFrame, aggregate: Aggregate, by: Sequence[str]) -> DataFrame:
+    """Give each ``_chunk`` a row, not its ``_own``, that stands for the ``_value`` before it."""
+    earlier_chunks = (
+        Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried_in = (
+        rows.groupBy(*by, "_chunk")
+        .agg(aggregate("_value").alias("_value"))
+        .withColumns({"_value": aggregate("_value").over(earlier_chunks), "_own": F.lit(False)})
+        .where(F.col("_value").isNotNull())
+    )
+    return rows.withColumn("_own", F.lit(True)).unionByName(carried_in, allowMissingColumns=True)

@@ -1,4 +1,4 @@
-"""A join of many rows with a lookup that stays balanced when a few keys hold much of the data."""
+"""Keeping tasks balanced when a few keys hold much of the data."""
 
 import math
 from collections.abc import Sequence
@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellmeter.functions.predicates import present
 from cellmeter.session import broadcast_threshold, estimated_bytes
 
 # Any key beyond this many has under a thousandth of the rows, and is left to Spark's skew join.
@@ -17,7 +18,7 @@ _PIECES_PER_PARTITION = 8
 def balanced_join(
     facts: DataFrame,
     lookup: DataFrame,
-    key: str,
+    key: str | list[str],
     how: str = "inner",
     summable: Sequence[str] = (),
     keys_from: DataFrame | None = None,
@@ -37,33 +38,40 @@ def balanced_join(
     if estimated_bytes(lookup) <= broadcast_threshold(lookup.sparkSession):
         return facts.join(F.broadcast(lookup), key, how)
 
-    pieces = _pieces_per_key(facts if keys_from is None else keys_from, key)
+    columns = [key] if isinstance(key, str) else key
+    salting = Salting(facts if keys_from is None else keys_from, *columns)
     if summable:
         sums = [F.sum(name).alias(name) for name in summable]
         facts = facts.groupBy(*facts.drop(*summable).columns).agg(*sums).select(*facts.columns)
-    # Unlike a random number, this salt is the same when a lost task is run again.
-    salt = F.pmod(F.hash(F.spark_partition_id(), *facts.columns), pieces)
-    copies = lookup.where(F.col(key).isNotNull()).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
-    )
-    return facts.withColumn("_salt", salt).join(copies, [key, "_salt"], how).drop("_salt")
+    spread = facts.withColumn("_salt", salting.one(facts.columns))
+    copies = lookup.where(present(*columns)).withColumn("_salt", F.explode(salting.every()))
+    return spread.join(copies, [*columns, "_salt"], how).drop("_salt")
 
 
-def _pieces_per_key(rows: DataFrame, key: str) -> Column:
-    """Into how many pieces the rows of a key are cut: one for all but the hot keys.
+class Salting:
+    """Cuts the rows of each hot key into numbered pieces. Any other key is the one piece 0.
 
-    Keys are told apart by their hash, so they may be of any type and length. Null keys match
-    nothing, and are spread as widely as possible.
+    Making it costs one pass over the key columns of ``rows``. Keys are told apart by their hash,
+    so they may be of any type and length.
     """
-    hashed = F.xxhash64(key)
-    with_total = rows.select(hashed.alias("hash")).rollup("hash").count()
-    counts = dict(with_total.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
-    total = counts.pop(None, 1)
-    most = _PIECES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = {value: math.ceil(most * n / total) for value, n in counts.items() if most * n > total}
-
-    pieces = F.when(F.col(key).isNull(), most)
-    if hot:
-        of_hot_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[hashed]
-        pieces = pieces.when(hashed.isin(list(hot)), of_hot_key)
-    return pieces.otherwise(1)
+
+    def __init__(self, rows: DataFrame, *key: str):
+        hashed = F.xxhash64(*key)
+        with_total = rows.select(hashed.alias("hash")).rollup("hash").count()
+        counts = dict(with_total.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        piece = math.ceil(counts.pop(None, 0) / (partitions * _PIECES_PER_PARTITION))
+        hot = {value: math.ceil(count / piece) for value, count in counts.items() if count > piece}
+
+        self._pieces = F.lit(1)
+        if hot:
+            of_hot_key = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))[hashed]
+            self._pieces = F.when(hashed.isin(list(hot)), of_hot_key).otherwise(1)
+
+    def one(self, columns: Sequence[str]) -> Column:
+        """The piece of a row. Unlike a random one, it is the same when a lost task is run again."""
+        return F.pmod(F.hash(F.spark_partition_id(), *columns), self._pieces)
+
+    def every(self) -> Column:
+        """All pieces of a row's key, as an array."""
+        return F.sequence(F.lit(0), self._pieces - 1)

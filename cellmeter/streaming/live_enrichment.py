@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.functions.predicates import present
+from cellmeter.functions.times import HOUR
 from cellmeter.operators.ordered import as_of
 from cellmeter.operators.parsing import parse_messages
 from cellmeter.operators.skew import balanced_join
@@ -23,9 +24,6 @@ from cellmeter.streaming.runner import start_batches
 _MESSAGE = schema(LOG_POSITION, id=TEXT, timestamp=TIME, bytes=LONG)
 ENRICHED_MESSAGE = schema(_MESSAGE, email=TEXT, quota=LONG)
 
-# Short enough to spread one busy device's share of a micro-batch over several tasks.
-_CHUNK_SECONDS = 5
-
 
 class LiveEnrichment:
     """Keeps a table of enriched messages. A device deleted or unknown at the time gives no row."""
@@ -74,18 +72,16 @@ class LiveEnrichment:
         since = F.col("changed_at").alias("timestamp")
         versions = self._changes.read().select("id", since, "change_id", "op", "email", "quota")
         messages = self._messages.read_deliveries(deliveries)
-        matched = as_of(messages, versions, "id", _CHUNK_SECONDS)
+        matched = as_of(messages, versions, "id", HOUR)
 
-        # Only a message from before its device's first change looks at the original users.
-        original = users.select(
-            F.col("id").alias("unchanged_id"), F.struct("email", "quota").alias("original")
-        )
+        # Only a message from before its device's first change meets the original user rows.
+        original = users.select("id", F.struct("email", "quota").alias("original"))
         with_original = balanced_join(
-            matched.withColumn("unchanged_id", F.when(F.col("version").isNull(), F.col("id"))),
-            original,
-            "unchanged_id",
+            matched.withColumn("unchanged", F.col("version").isNull()),
+            original.withColumn("unchanged", F.lit(True)),
+            ["id", "unchanged"],
             "left",
-            keys_from=messages.select(F.col("id").alias("unchanged_id")),
+            keys_from=messages.withColumn("unchanged", F.explode(F.lit([True, False]))),
         )
         changed = F.when(F.col("version.op") != DELETE, F.struct("version.email", "version.quota"))
         enriched = (
@@ -93,4 +89,5 @@ class LiveEnrichment:
             .where(present("user"))
             .select(*_MESSAGE.names, "user.*", DELIVERY)
         )
-        self._enriched.replace_deliveries(enriched, deliveries, as_they_lie)
+        arrange = as_they_lie if len(deliveries) <= 2 else None
+        self._enriched.replace_deliveries(enriched, deliveries, arrange)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellmeter import schemas
 from cellmeter.operators.enrich import enrich
 from cellmeter.operators.metrics import hourly_mail_totals
+from cellmeter.operators.ordered import as_of
 from cellmeter.operators.parsing import parse_messages
 from cellmeter.operators.quota import quota_breaches
 from cellmeter.operators.skew import balanced_join
@@ -18,7 +19,7 @@ from cellmeter.sources.serving import ServingTables
 from cellmeter.sources.tables import rebuild
 from cellmeter.streaming import speed_layer
 from cellmeter.streaming.runner import supervise
-from tests.support import NO_BROADCAST, assert_rows, payload, tuples
+from tests.support import NO_BROADCAST, assert_rows, at, frame, payload, tuples
 
 
 @pytest.fixture
@@ -72,6 +73,18 @@ def test_a_hot_key_of_several_fields_is_spread(spark, combine):
     assert sum(loads) == 20_000 and max(loads) < 20_000 / 4
 
 
+def test_messages_of_a_stuck_clock_are_looked_up_by_many_tasks(spark):
+    same_moment = {"id": F.lit("d1"), "timestamp": F.lit(at(9))}
+    stuck = spark.range(20_000).toDF("number").withColumns(same_moment)
+    layout = schemas.schema(id=schemas.TEXT, timestamp=schemas.TIME, quota=schemas.LONG)
+    versions = frame(spark, layout, [("d1", at(seconds), seconds) for seconds in (-9000, 5, 10)])
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        matched = as_of(stuck, versions, "id", chunk_seconds=3600)
+        tasks = tuples(matched.groupBy(F.spark_partition_id(), "version.quota").count())
+    assert {quota for _, quota, _ in tasks} == {5}
+    assert sum(rows for *_, rows in tasks) == 20_000 > 4 * max(rows for *_, rows in tasks)
+
+
 def test_a_busy_hour_is_archived_by_several_tasks_and_a_quiet_one_by_one(spark, tmp_path, send):
     for part in range(4):
         busy = [payload(second, second, id=f"d{part}-{second}") for second in range(1000)]
