@@ -2,6 +2,7 @@
 CELLMETER_DB_PASSWORD."""
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -10,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from cellmeter import schemas
+from cellmeter.analytics import dashboards
 from cellmeter.functions.times import parse_hour
 from cellmeter.jobs import (
     backfill,
@@ -24,15 +26,17 @@ from cellmeter.jobs import (
     retention,
 )
 from cellmeter.jobs.user_merge import UserStore
+from cellmeter.operators.parsing import recover_misspelt_times
 from cellmeter.operators.users import closed_devices
-from cellmeter.plans.catalog import plans
+from cellmeter.plans.catalog import parse_parameters, plans
 from cellmeter.session import open_session
 from cellmeter.sources import topic
-from cellmeter.sources.archive import Archive
+from cellmeter.sources.archive import Archive, with_hour_folder
 from cellmeter.sources.jdbc import Database
 from cellmeter.sources.scratch import tidy_afterwards
 from cellmeter.sources.serving import ServingTables
 from cellmeter.sources.tables import ParquetTable
+from cellmeter.sources.upsert import BUCKETS
 from cellmeter.streaming import monitors, speed_layer
 from cellmeter.streaming.dedup import Deduplication
 from cellmeter.streaming.last_seen import LastSeen
@@ -64,6 +68,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, plan in plans().items():
             print(f"{name}: {inspect.getdoc(plan).splitlines()[0]}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cellmeter").setLevel(logging.INFO)
     spark = open_session(f"cellmeter {args.command}")
     with tidy_afterwards(spark):
         args.action(spark, args)
@@ -93,8 +99,15 @@ def _hourly(spark: SparkSession, args: Namespace) -> None:
 def _catch_up(spark: SparkSession, args: Namespace) -> None:
     """Run the batch layer for every hour that is new or has received late messages."""
     archive, historical = Archive(spark, args.archive), Archive(spark, args.historical)
-    done = catch_up.run(archive, _tables(spark, args), historical, args.start, args.end)
-    print(f"{done.count()} hours done")
+    catch_up.run(archive, _tables(spark, args), historical, args.start, args.end)
+
+
+def _dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Show the busiest apps and the worst quota breaches in the serving tables."""
+    tables = _tables(spark, args)
+    totals = tables.bytes_hourly.read()
+    dashboards.app_totals(totals).orderBy("total_bytes", ascending=False).show(truncate=False)
+    dashboards.worst_breaches(totals, tables.user_metadata.read()).show(truncate=False)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -102,10 +115,7 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     tables = _tables(spark, args)
     archive, users = Archive(spark, args.archive), tables.user_metadata.read()
     progress = ParquetTable(spark, args.progress, backfill.FINISHED_HOUR)
-    done = backfill.run(
-        archive, users, tables.bytes_hourly, progress, args.start, args.end, args.redo
-    )
-    print(f"{len(done)} hours done")
+    backfill.run(archive, users, tables.bytes_hourly, progress, args.start, args.end, args.redo)
 
 
 def _correct(spark: SparkSession, args: Namespace) -> None:
@@ -117,6 +127,12 @@ def _correct(spark: SparkSession, args: Namespace) -> None:
     changed.groupBy("action").count().show()
 
 
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Archive the messages with a misspelt time key under their hours, for catch-up to count."""
+    recovered = recover_misspelt_times(spark.read.parquet(args.records))
+    Archive(spark, args.archive).append_once(with_hour_folder(recovered), args.delivery)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Append a delivery of hourly totals to the serving tables and rebuild the breaches."""
     export.run([(args.delivery, spark.read.parquet(args.metrics))], _tables(spark, args))
@@ -159,6 +175,8 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run one of the further streaming jobs."""
     job, needs = _SERVICES[args.service]
+    if job is LastSeen:
+        job = partial(LastSeen, buckets=args.buckets)
     inputs = {"records": _records(spark, args)}
     if "users" in needs:
         if not args.tables:
@@ -173,7 +191,8 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made job or report on a data folder."""
-    result = plans()[args.plan](spark, args.data_dir)
+    plan = plans()[args.plan]
+    result = plan(spark, args.data_dir, **parse_parameters(plan, dict(args.set)))
     if args.save:
         result.write.parquet(args.save)
     else:
@@ -229,6 +248,7 @@ def _parser() -> ArgumentParser:
     )
 
     add("catch-up", _catch_up, _table_options, _archive_option, _historical_option, _range_options)
+    add("dashboard", _dashboard, _table_options)
 
     command = add("backfill", _backfill, _table_options, _archive_option, _range_options)
     command.add_argument("--progress", required=True, help="folder to note finished hours in")
@@ -237,10 +257,13 @@ def _parser() -> ArgumentParser:
     command = add("correct", _correct, _table_options, _archive_option, _delivery_option)
     command.add_argument("--late", required=True, help="Parquet of topic records")
 
+    command = add("recover", _recover, _archive_option, _delivery_option)
+    command.add_argument("--records", required=True, help="Parquet of topic records")
+
+    feed_options = _changes_option, _delivery_option
+    add("merge-users", _merge_users, _table_options, *feed_options, _output_option, _bucket_option)
     add("export", _export, _table_options, _metrics_option, _delivery_option)
     add("repair", _repair, _metrics_option, _output_option)
-    command = add("merge-users", _merge_users, _table_options, _changes_option, _delivery_option)
-    _output_option(command)
     add("compact", _compact, _archive_option)
     add("erase", _erase, _archive_option, _changes_option)
 
@@ -249,7 +272,7 @@ def _parser() -> ArgumentParser:
         "--keep-from", required=True, type=date.fromisoformat, help="first UTC date to keep raw"
     )
 
-    command = add("watch", _watch, _topic_options, _output_option)
+    command = add("watch", _watch, _topic_options, _output_option, _bucket_option)
     command.add_argument("service", choices=_SERVICES, help="the job to run")
     command.add_argument("--feed", help="folder in which user changes arrive, for enrichment")
     _table_options(command, required=False)
@@ -258,6 +281,7 @@ def _parser() -> ArgumentParser:
     command.add_argument("plan", choices=plans(), metavar="plan", help="a name from the list")
     command.add_argument("data_dir", help="folder of the input tables")
     command.add_argument("--save", help="new folder for the result (default: show its first rows)")
+    _pairs_option(command, "--set", "a parameter of the plan, e.g. day=2025-02-01T00:00Z")
 
     commands.add_parser("list", help="List the ready-made jobs and reports.")
     return parser
@@ -280,6 +304,12 @@ def _range_options(command: ArgumentParser) -> None:
     command.add_argument("--end", type=parse_hour, help="hour to stop before (default: none)")
 
 
+def _bucket_option(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--buckets", type=int, default=BUCKETS, help="slices of a table that is kept by device"
+    )
+
+
 def _pairs_option(command: ArgumentParser, flag: str, text: str) -> None:
     command.add_argument(
         flag, action="append", type=_pair, default=[], metavar="KEY=VALUE", help=text

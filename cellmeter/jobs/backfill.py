@@ -1,5 +1,6 @@
 """Rebuild the hourly totals of a long stretch of the archive, resuming after a stop."""
 
+import logging
 from datetime import datetime
 from itertools import batched
 from uuid import uuid4
@@ -15,6 +16,8 @@ from cellmeter.sources.tables import Table
 
 FINISHED_HOUR = schemas.schema(timestamp=schemas.TIME)
 
+log = logging.getLogger(__name__)
+
 
 def run(
     archive: Archive,
@@ -38,4 +41,5 @@ def run(
         totals.replace_hours(hourly_totals(archive.read_hours(hours), users), hours)
         done = archive.spark.range(1).select(F.explode(F.lit(list(hours))).alias("timestamp"))
         progress.append_once(done, uuid4().hex)
+        log.info("Rebuilt the totals from %s to %s", hours[0], hours[-1])
     return due

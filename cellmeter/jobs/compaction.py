@@ -1,82 +1,96 @@
 """Merge the small files that frequent appends leave in each hour of an archive."""
 
+import logging
+from collections.abc import Sequence
 from itertools import batched
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from cellmeter.sources.archive import FOLDER_COLUMNS, Archive
+from cellmeter.sources.partitioned import Partition
 from cellmeter.sources.scratch import checkpoint
 
 FILE_BYTES = 128 * 2**20
 
+log = logging.getLogger(__name__)
+
 
 def run(archive: Archive, file_bytes: int = FILE_BYTES, days_per_step: int = 31) -> None:
     """Leave each hour at most one file per started ``file_bytes``, without changing a row.
 
-    Hours that already meet this are not rewritten. Row counts are checked before old files are
+    Hours that already meet this are not even read. Row counts are checked before old files are
     replaced, and a run that stops while replacing them is finished by the next one.
     """
     archive.recover()
     for days in batched(archive.partitions(depth=3), days_per_step):
-        unsettled = True
+        unsettled = days
         while unsettled:
-            unsettled = _merge_crowded_hours(archive, archive.read(days), file_bytes)
+            unsettled = _merge_crowded_hours(archive, unsettled, file_bytes)
 
 
 def inventory(archive: Archive) -> DataFrame:
     """Messages, bytes, distinct devices and data files of every hour folder."""
-    rows = archive.read()
-    content = rows.groupBy(*FOLDER_COLUMNS).agg(
-        F.count("*").alias("messages"),
-        F.sum("bytes").alias("bytes"),
-        F.count_distinct("id").alias("devices"),
-    )
-    files = rows.groupBy(_folder()).agg(
-        F.count_distinct("_metadata.file_name").cast("int").alias("files")
+    files = archive.data_files().groupBy(_folder()).agg(F.count("*").cast("int").alias("files"))
+    return (
+        archive.read()
+        .groupBy(*FOLDER_COLUMNS)
+        .agg(
+            F.count("*").alias("messages"),
+            F.sum("bytes").alias("bytes"),
+            F.count_distinct("id").alias("devices"),
+        )
+        .select("*", _folder())
+        .join(files, "folder")
+        .drop("folder")
     )
-    return content.select("*", _folder()).join(files, "folder").drop("folder")
-
 
-def _folder() -> Column:
-    """The hour folder as one join key: equal structs match even where their fields are null."""
-    return F.struct(*FOLDER_COLUMNS).alias("folder")
 
+def _merge_crowded_hours(
+    archive: Archive, within: Sequence[Partition], file_bytes: int
+) -> list[Partition]:
+    """Rewrite the hours that have too many files, and return those that still have several.
 
-def _merge_crowded_hours(archive: Archive, rows: DataFrame, file_bytes: int) -> bool:
-    """Rewrite the hours that have too many files; tell whether they need another look.
-
-    Merged files compress better, which can leave an hour of several files with one too many.
+    Merged files compress better, which can leave such an hour with a file too many.
     """
-    folder = _folder()
     crowded = checkpoint(
-        rows.groupBy(*FOLDER_COLUMNS, "_metadata.file_name", "_metadata.file_size")
-        .count()
-        .groupBy(folder)
-        .agg(
-            F.sum("count").alias("expected"),
-            F.count("*").alias("files"),
-            (F.sum("file_size") / file_bytes).alias("filled"),
-        )
+        archive.data_files(within)
+        .groupBy(*FOLDER_COLUMNS)
+        .agg(F.count("*").alias("files"), (F.sum("length") / file_bytes).alias("filled"))
         .where(F.col("files") > F.ceil("filled"))
+        .withColumn("wanted", F.greatest(F.floor("filled"), F.lit(1)))
     )
-    if crowded.isEmpty():
-        return False
-    # At most 25 rows per day of the step.
-    plan = F.broadcast(crowded)
+    hours = archive.partitions_of(crowded)
+    if not hours:
+        return []
 
     def check(saved: DataFrame) -> None:
-        counted = crowded.join(saved.groupBy(folder).count(), "folder", "full")
-        if not counted.where(~F.col("expected").eqNullSafe(F.col("count"))).isEmpty():
+        # The hours are listed afresh, so this also notices files that were added meanwhile.
+        if _row_counts(saved) != _row_counts(archive.read(hours)):
             raise RuntimeError(f"Row counts differ; {archive.path} is left as it was")
 
     def arrange(saved: DataFrame) -> DataFrame:
-        wanted = F.greatest(F.floor("filled"), F.lit(1))
-        file_number = F.pmod(F.hash(F.spark_partition_id(), *saved.columns), wanted)
-        numbered = saved.select("*", folder).join(plan, "folder").withColumn("file", file_number)
-        return numbered.repartition("folder", "file").select(*saved.columns)
-
-    selected = rows.select("*", folder).join(plan, "folder", "left_semi")
-    archive.rewrite(f"compaction-{uuid4().hex}", lambda: selected, check, arrange)
-    return not crowded.where(F.col("filled") >= 2).isEmpty()
+        # At most 25 rows per day of the step.
+        wanted = F.broadcast(crowded.select(_folder(), "wanted"))
+        file_number = F.pmod(F.hash(F.spark_partition_id(), *saved.columns), F.col("wanted"))
+        return (
+            saved.select("*", _folder())
+            .join(wanted, "folder")
+            .withColumn("file", file_number)
+            .repartition(*FOLDER_COLUMNS, "file")
+            .select(*saved.columns)
+        )
+
+    archive.rewrite(f"compaction-{uuid4().hex}", lambda: archive.read(hours), check, arrange)
+    log.info("%s: compacted %d hours", archive.path, len(hours))
+    return archive.partitions_of(crowded.where(F.col("wanted") > 1))
+
+
+def _row_counts(rows: DataFrame) -> set[Row]:
+    return set(rows.groupBy(*FOLDER_COLUMNS).count().collect())
+
+
+def _folder() -> Column:
+    """The hour folder as one join key: equal structs match even where their fields are null."""
+    return F.struct(*FOLDER_COLUMNS).alias("folder")

@@ -7,7 +7,7 @@ from cellmeter import schemas
 from cellmeter.operators.skew import balanced_join
 from cellmeter.operators.users import DELETE, latest_changes
 from cellmeter.sources.tables import ParquetTable
-from cellmeter.sources.upsert import UpsertTable, hash_bucket
+from cellmeter.sources.upsert import BUCKETS, UpsertTable
 
 
 class UserStore:
@@ -17,10 +17,8 @@ class UserStore:
     bring it back. The content does not depend on how the feed is split, ordered or repeated.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 16):
-        self._rows = UpsertTable(
-            spark, f"{path}/rows", schemas.USER_CHANGE, hash_bucket("id", buckets)
-        )
+    def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
+        self._rows = UpsertTable.bucketed(spark, f"{path}/rows", schemas.USER_CHANGE, "id", buckets)
         self.rejected = ParquetTable(spark, f"{path}/rejected", schemas.USER_CHANGE)
 
     def seed(self, users: DataFrame) -> None:

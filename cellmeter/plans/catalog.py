@@ -1,10 +1,12 @@
 """Look up the ready-made runs by name."""
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellmeter.functions.times import parse_hour
 from cellmeter.plans import (
     batch,
     customers,
@@ -21,9 +23,17 @@ from cellmeter.plans import (
 Plan = Callable[[SparkSession, str], DataFrame]
 
 _AREAS = (speed, batch, serving, live, maintenance, quality, customers, usage, network, predictions)
+_FROM_TEXT = {
+    str: str,
+    int: int,
+    date: date.fromisoformat,
+    datetime: parse_hour,
+    Sequence[str]: lambda text: text.split(","),
+}
 
 
 def plans() -> dict[str, Plan]:
+    """The public functions of all areas."""
     return {
         name: function
         for module in _AREAS
@@ -37,3 +47,12 @@ def plans() -> dict[str, Plan]:
 def sql_of(plan: Plan) -> str | None:
     """The DuckDB statement of the plan's result, if SQL can state it."""
     return getattr(inspect.getmodule(plan), f"{plan.__name__.upper()}_SQL", None)
+
+
+def parse_parameters(plan: Plan, texts: Mapping[str, str]) -> dict[str, object]:
+    """Convert text to values for the plan's optional parameters, such as the day to forecast."""
+    optional = dict(list(inspect.signature(plan).parameters.items())[2:])
+    unknown = sorted(set(texts) - set(optional))
+    if unknown:
+        raise ValueError(f"{plan.__name__} takes the parameters {list(optional)}, not {unknown}")
+    return {name: _FROM_TEXT[optional[name].annotation](text) for name, text in texts.items()}

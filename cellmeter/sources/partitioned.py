@@ -6,6 +6,7 @@ named deliveries: their rows are first saved under ``_pending``, then published,
 Readers ignore both folders, because their names start with an underscore.
 """
 
+import logging
 import re
 from collections.abc import Callable, Iterable, Sequence
 
@@ -13,12 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from cellmeter import schemas
 from cellmeter.session import settings
 from cellmeter.sources import files
 
 Partition = tuple[int | str | None, ...]
 Arrange = Callable[[DataFrame], DataFrame]
 
+log = logging.getLogger(__name__)
+
+# The columns of Spark's binaryFile source.
+_FILE = schemas.schema(
+    path=schemas.TEXT, modificationTime=schemas.TIME, length=schemas.LONG, content=schemas.BINARY
+)
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # Opening a file costs more than filling a small one, so small writes use all cores too.
@@ -75,15 +83,12 @@ class PartitionedFolder:
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions; other partitions are not even listed."""
-        wanted = [self.path] if partitions is None else sorted(set(map(self.location, partitions)))
-        found = files.existing(self.spark, wanted)
-        if not found:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        # Many folders are listed by one wave of tasks instead of by a task each.
-        cores = self.spark.sparkContext.defaultParallelism
-        with settings(self.spark, {_LISTING_TASKS: str(cores)}):
-            return reader.parquet(*found)
+        return self._load("parquet", self.schema, partitions)
+
+    def data_files(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """One row per file, with its partition and its ``length`` in bytes. None is opened."""
+        layout = StructType([*_FILE, *(self.schema[name] for name in self.partition_by)])
+        return self._load("binaryFile", layout, partitions).select(*self.partition_by, "length")
 
     def append_once(self, rows: DataFrame, delivery: str) -> bool:
         """Add rows, unless a delivery of this name was added before; tell whether it did."""
@@ -128,6 +133,7 @@ class PartitionedFolder:
             pending = marker.removesuffix("/READY")
             delivery = pending.rpartition("/")[2].rpartition(".")[0]
             if not files.exists(self.spark, self._applied_marker(delivery)):
+                log.warning("%s: finishing the interrupted delivery %s", self.path, delivery)
                 self._publish(pending, delivery)
 
     def drop(self, partitions: Iterable[Partition]) -> list[str]:
@@ -138,11 +144,24 @@ class PartitionedFolder:
         folders = [self.location(partition) for partition in partitions]
         return [folder for folder in folders if not files.remove_own(self.spark, folder)]
 
+    def _load(
+        self, source: str, schema: StructType, partitions: Iterable[Partition] | None
+    ) -> DataFrame:
+        wanted = [self.path] if partitions is None else sorted(set(map(self.location, partitions)))
+        found = files.existing(self.spark, wanted)
+        if not found:
+            return no_rows(self.spark, schema)
+        # Many folders are listed by one wave of tasks instead of by a task each.
+        cores = self.spark.sparkContext.defaultParallelism
+        with settings(self.spark, {_LISTING_TASKS: str(cores)}):
+            return self.spark.read.load(found, source, schema, basePath=self.path)
+
     def _begin(self, delivery: str) -> str | None:
         """A new folder to save the delivery in, or None if it is in the table already."""
         check_delivery_name(delivery)
         self.recover()
         if files.exists(self.spark, self._applied_marker(delivery)):
+            log.info("%s: skipping delivery %s, which is stored already", self.path, delivery)
             return None
         return files.new_folder(self.spark, f"{self.path}/_pending", delivery)
 

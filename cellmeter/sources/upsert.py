@@ -8,16 +8,14 @@ from pyspark.sql.types import StructType
 
 from cellmeter import schemas
 from cellmeter.session import cached
+from cellmeter.sources import files
 from cellmeter.sources.partitioned import Partition, PartitionedFolder, as_they_lie
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-_SLICE = "slice"
-
+BUCKETS = 16
 
-def hash_bucket(column: str, buckets: int) -> Column:
-    """A slice for keys that have no time. The number of buckets is fixed for a table's life."""
-    return F.pmod(F.xxhash64(column), buckets)
+_SLICE = "slice"
 
 
 class UpsertTable:
@@ -28,6 +26,21 @@ class UpsertTable:
         with_slice = schemas.schema(schema, **{_SLICE: schemas.LONG})
         self._folder = PartitionedFolder(spark, path, with_slice, [_SLICE])
 
+    @classmethod
+    def bucketed(
+        cls, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int
+    ) -> "UpsertTable":
+        """A table sliced by the hash of a key that has no time.
+
+        It keeps its number of buckets for life, because with another it would miss its own rows.
+        """
+        marker = f"{path}/_buckets/{buckets}"
+        if not files.exists(spark, marker):
+            if files.matching(spark, f"{path}/_buckets/[0-9]*"):
+                raise ValueError(f"{path} was made with another number of buckets than {buckets}")
+            files.touch(spark, marker)
+        return cls(spark, path, schema, F.pmod(F.xxhash64(key), buckets))
+
     def read(self, slices: Iterable[Partition] | None = None) -> DataFrame:
         return self._folder.read(slices).drop(_SLICE)
 

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cellmeter.functions.predicates import present
 from cellmeter.operators.parsing import parse_messages
 from cellmeter.schemas import ARRIVAL, LONG, TEXT, TIME, schema
-from cellmeter.sources.upsert import UpsertTable, hash_bucket
+from cellmeter.sources.upsert import BUCKETS, UpsertTable
 from cellmeter.streaming.runner import start_batches
 
 DEVICE = schema(id=TEXT, last_seen=TIME, antenna_id=TEXT, app=TEXT, messages=LONG, bytes=LONG)
@@ -16,9 +16,9 @@ DEVICE = schema(id=TEXT, last_seen=TIME, antenna_id=TEXT, app=TEXT, messages=LON
 class LastSeen:
     """Keeps each device's newest message, by timestamp and then arrival, and its running totals."""
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 16):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         stored = schema(DEVICE, ARRIVAL)
-        self._devices = UpsertTable(spark, f"{folder}/devices", stored, hash_bucket("id", buckets))
+        self._devices = UpsertTable.bucketed(spark, f"{folder}/devices", stored, "id", buckets)
         self._checkpoint = f"{folder}/checkpoint"
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:

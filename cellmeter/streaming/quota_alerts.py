@@ -19,8 +19,7 @@ from cellmeter.operators.skew import balanced_join
 from cellmeter.operators.users import registrations, strictest_quotas
 from cellmeter.schemas import ARRIVAL, LONG, TEXT, TIME, schema
 from cellmeter.session import cached
-from cellmeter.sources.scratch import materialize
-from cellmeter.sources.tables import ParquetTable
+from cellmeter.sources.tables import ParquetTable, rebuild
 from cellmeter.sources.upsert import UpsertTable
 from cellmeter.streaming.runner import start_batches
 
@@ -39,6 +38,7 @@ class QuotaAlerts:
     def __init__(self, spark: SparkSession, folder: str):
         self._sums = UpsertTable(spark, f"{folder}/sums", _RUNNING_SUM, slot("timestamp", HOUR))
         self._alerts = ParquetTable(spark, f"{folder}/alerts", ALERT)
+        self._customers = f"{folder}/customers"
         self._checkpoint = f"{folder}/checkpoint"
 
     def start(
@@ -46,7 +46,7 @@ class QuotaAlerts:
     ) -> StreamingQuery:
         """Check the stream against the users as they are now."""
         quotas = strictest_quotas(users, "email").where(present("quota"))
-        customers = materialize(registrations(users, "email").join(quotas, "email"))
+        customers = rebuild(self._customers, registrations(users, "email").join(quotas, "email"))
 
         def charge(batch: DataFrame, delivery: str) -> None:
             with cached(_usage(batch)) as usage:

@@ -38,7 +38,7 @@ def start_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = rows.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
-    return writer.foreachBatch(named).start()
+    return writer.queryName(checkpoint).foreachBatch(named).start()
 
 
 def start_appending(

@@ -5,6 +5,7 @@ from uuid import uuid4
 import pytest
 
 from cellmeter import cli, schemas
+from cellmeter.functions.times import utc
 from cellmeter.session import RECOMMENDED_SETTINGS, settings
 from cellmeter.sources.archive import Archive
 from cellmeter.sources.jdbc import Database
@@ -27,7 +28,7 @@ def save(spark, tmp_path):
     return lambda name, schema, rows: frame(spark, schema, rows).write.parquet(f"{tmp_path}/{name}")
 
 
-def test_both_layers_fill_a_database(spark, command, send, save):
+def test_both_layers_fill_a_database(spark, command, send, save, capsys):
     # Device 3 is not registered, and the last payload is made up to be unreadable.
     hour = [payload(60 * n, 100 * n, str(n % 4), f"x{n % 2}", "AB"[n % 3 == 0]) for n in range(60)]
     send(*hour, payload(3700, 5, "1", "x0", "A"), b"not json")
@@ -49,6 +50,21 @@ def test_both_layers_fill_a_database(spark, command, send, save):
     breaches = [("e0", 42_000, 1000, at(0)), ("e2", 45_000, 44_700, at(0))]
     assert_rows(tables.user_quota_limit.read(), breaches)
 
+    command(f"dashboard {place}")
+    assert "|e0   |42000|1000 |" in capsys.readouterr().out
+
+
+def test_recovered_messages_reach_the_totals(spark, tmp_path, command, send, save):
+    send(payload(0, 1, "0"), payload(9, 2, "0").replace(b"timestamp", b"timestmap"))
+    save("users", schemas.USER, USERS)
+    command("provision --tables @tables --users @users")
+    command("stream --tables @tables --topic @topic --archive @archive --checkpoints @checkpoints")
+    for _ in range(2):
+        command("catch-up --tables @tables --archive @archive --historical @historical")
+        command("recover --records @topic --archive @archive --delivery misspelt")
+    totals = ServingTables.at(spark, f"{tmp_path}/tables").bytes_hourly.read()
+    assert_rows(totals.select("value"), [(3,)] * 3)
+
 
 def test_upkeep_commands_work_on_folders(spark, tmp_path, command, send, save, capsys):
     send(payload(0, 1, "0"), payload(0, 2, "1"), payload(86400, 4, "1"))
@@ -81,3 +97,11 @@ def test_plans_are_listed_and_run_by_name(spark, tmp_path, command, odd_dir, cap
     assert "dashboard_top_over_quota: List the five worst" in capsys.readouterr().out
     command(f"run dashboard_top_over_quota {odd_dir} --save @worst")
     assert spark.read.parquet(f"{tmp_path}/worst").count() == 5
+
+
+def test_a_plan_takes_its_parameters_from_the_command_line(spark, tmp_path, command, odd_dir):
+    command(f"run antenna_load_forecast {odd_dir} --set day=2025-01-06T00:00Z --save @forecast")
+    first_hour = spark.read.parquet(f"{tmp_path}/forecast").selectExpr("min(timestamp)")
+    assert_rows(first_hour, [(utc(2025, 1, 6),)])
+    with pytest.raises(ValueError, match="takes the parameters"):
+        command(f"run antenna_load_forecast {odd_dir} --set week=2")

@@ -10,7 +10,7 @@ from cellmeter.sources.archive import Archive, with_hour_folder
 from cellmeter.sources.jdbc import Database, JdbcTable, Transaction
 from cellmeter.sources.partitioned import PartitionedFolder
 from cellmeter.sources.serving import open_table
-from cellmeter.sources.upsert import UpsertTable, hash_bucket
+from cellmeter.sources.upsert import UpsertTable
 from tests.support import assert_rows, at, frame, message
 
 COUNT = schemas.schema(id=schemas.TEXT, value=schemas.LONG)
@@ -122,7 +122,7 @@ def test_an_hour_is_read_from_its_own_folder_only(spark, tmp_path):
 
 @pytest.mark.parametrize("after", [False, True])
 def test_an_upsert_that_crashed_while_replacing_is_applied_once(spark, tmp_path, crash_once, after):
-    table = UpsertTable(spark, str(tmp_path), COUNT, hash_bucket("id", 4))
+    table = UpsertTable.bucketed(spark, str(tmp_path), COUNT, "id", 4)
     changes = frame(spark, COUNT, [("a", 1), ("b", 2), (None, 3)])
     table.upsert(changes, "first", add)
     crash_once(PartitionedFolder, "_write", after=after)
@@ -133,6 +133,13 @@ def test_an_upsert_that_crashed_while_replacing_is_applied_once(spark, tmp_path,
     assert_rows(table.read(), [("a", 2), ("b", 4), (None, 6)])
 
 
+def test_a_table_refuses_another_number_of_buckets(spark, tmp_path):
+    for _ in range(2):
+        UpsertTable.bucketed(spark, str(tmp_path), COUNT, "id", 4)
+    with pytest.raises(ValueError, match="another number of buckets"):
+        UpsertTable.bucketed(spark, str(tmp_path), COUNT, "id", 8)
+
+
 def test_only_folders_made_by_this_process_are_removed(spark, tmp_path):
     own = files.new_folder(spark, str(tmp_path), "work")
     assert not files.remove_own(spark, str(tmp_path))

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cellmeter import schemas
+from cellmeter.functions.times import EPOCH
 from cellmeter.jobs import compaction
 from cellmeter.sources import files
 from cellmeter.sources.archive import Archive
@@ -69,6 +70,16 @@ def test_a_clock_far_ahead_can_be_kept_from_closing_windows(spark, tmp_path, sen
     assert_rows(antenna_totals(table.read()), [(at(0), "a1", 5)])
 
 
+def test_a_message_from_before_1970_is_archived_but_counts_as_late(spark, tmp_path, send):
+    table = ParquetTable(spark, str(tmp_path / "bytes"), schemas.METRIC)
+    archive = Archive(spark, str(tmp_path / "archive"))
+    epoch = (EPOCH - at(0)).total_seconds()
+    records = send(payload(epoch - 1, 1), payload(epoch, 2), payload(0, 4))
+    speed_layer.run(records, table, archive, str(tmp_path / "checkpoints"))
+    assert_rows(antenna_totals(table.read()), [(EPOCH, "a1", 2)])
+    assert_rows(archive.read().select("year"), [(1969,), (1970,), (2025,)])
+
+
 def test_a_failure_of_the_totals_stops_the_archive_too(spark, tmp_path, send, crash_once):
     table = ParquetTable(spark, str(tmp_path / "bytes"), schemas.METRIC)
     archive = Archive(spark, str(tmp_path / "archive"))
