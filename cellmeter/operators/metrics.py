@@ -27,15 +27,14 @@ def window_totals(messages: DataFrame, metrics: Mapping[str, str], window: str)
     A stream thus needs one read of the topic and one state store for all its metrics. Sums are
     formed before the shuffle, so a dominant antenna, app or device does not overload a task.
     """
-    keys = [
-        F.struct(F.lit(metric).alias("type"), F.col(column).alias("id"))
-        for metric, column in metrics.items()
-    ]
+    columns = list(metrics.values())
+    metric = F.map_from_arrays(F.lit(columns), F.lit(list(metrics)))[F.col("column")]
     return (
-        messages.select("timestamp", "bytes", F.inline(F.array(*keys)))
-        .groupBy(F.window("timestamp", window), "type", "id")
+        messages.select(F.window("timestamp", window).alias("window"), "bytes", *columns)
+        .unpivot(["window", "bytes"], columns, "column", "id")
+        .groupBy("window", "column", "id")
         .agg(F.sum("bytes").alias("value"))
-        .select(F.col("window.start").alias("timestamp"), "id", "value", "type")
+        .select(F.col("window.start").alias("timestamp"), "id", "value", metric.alias("type"))
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellmeter.functions.predicates import present
-from cellmeter.session import broadcast_threshold, estimated_bytes
+from cellmeter.session import fits_broadcast
 
 # Any key beyond this many has under a thousandth of the rows, and is left to Spark's skew join.
 _MOST_HOT_KEYS = 1000
@@ -35,7 +35,7 @@ def balanced_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
-    if estimated_bytes(lookup) <= broadcast_threshold(lookup.sparkSession):
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
 
     columns = [key] if isinstance(key, str) else key

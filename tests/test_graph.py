@@ -66,7 +66,7 @@ def test_components_follow_long_chains_and_stars(spark):
     assert_rows(found, [(node, min(distances(node, edges))) for node in nodes])
 
 
-def test_hops_count_from_the_node_of_highest_priority(spark):
+def test_hops_count_from_the_node_of_highest_priority(spark, no_broadcast):
     edges = chain(14) + [("n002", "n005")]
     priorities = {f"n{n:03}": 5 if n in (11, 12) else 1 for n in range(14)} | {"alone": 0}
     nodes = frame(spark, schema(node=TEXT, priority=LONG), priorities.items())
