@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.operators.skew import balanced_join
-from cellmeter.session import fits_broadcast
 from cellmeter.sources.scratch import checkpoint, materialize
 
 
@@ -130,7 +129,7 @@ def hops_from_hubs(nodes: DataFrame, links: DataFrame, hops_per_job: int = 4) ->
     heard of, which finds components and distances together.
     """
     loops = nodes.select(F.col("node").alias("a"), F.col("node").alias("b"))
-    routes = _Routes(links.select("a", "b").union(loops), nodes)
+    routes = materialize(links.select("a", "b").union(loops))
 
     def offer(rank: Column, hub: Column, hops: Column) -> Column:
         return F.struct(rank.alias("rank"), hub.alias("hub"), hops.alias("hops"))
@@ -141,7 +140,7 @@ def hops_from_hubs(nodes: DataFrame, links: DataFrame, hops_per_job: int = 4) ->
     itself = offer(-F.col("priority"), F.col("node"), F.lit(0))
     state = nodes.select(F.col("node").alias("a"), itself.alias("best"))
     while True:
-        state = routes.propagate(state, update, hops_per_job)
+        state = _propagate(state, routes, update, hops_per_job)
         if state.where(F.col("best") != F.col("before")).isEmpty():
             return state.select(F.col("a").alias("node"), "best.hub", "best.hops")
 
@@ -165,7 +164,7 @@ def page_rank(
     outgoing = edges.groupBy("a").agg(F.sum("weight").alias("outgoing"))
     share = (F.col("weight") / F.col("outgoing")).alias("share")
     shares = balanced_join(edges, outgoing, "a").select("a", "b", share)
-    routes = _Routes(shares.union(nodes.select("node", "node", F.lit(0.0))), nodes)
+    routes = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
 
     stays = F.col("a") == F.col("b")
     current, previous = (F.max(F.when(stays, F.col(name))) for name in ("score", "previous"))
@@ -178,7 +177,7 @@ def page_rank(
             current.alias("previous"),
             (F.abs(plain - current) / F.greatest(plain, F.lit(1 - damping))).alias("error"),
         ]
-        state = routes.propagate(state, update, steps_per_job)
+        state = _propagate(state, routes, update, steps_per_job)
         without_momentum = error * damping**steps_per_job
         error, total = state.select(F.zeroifnull(F.max("error")), F.sum("score")).first()
         if error > without_momentum:
@@ -186,18 +185,11 @@ def page_rank(
     return state.select(F.col("a").alias("node"), (F.col("score") / F.lit(total)).alias("score"))
 
 
-class _Routes:
-    """Edges along which each of the nodes sends its state, step after step."""
-
-    def __init__(self, edges: DataFrame, nodes: DataFrame):
-        self._edges = materialize(edges)
-        # Left to itself, Spark may broadcast the edges, which compress well, and follow them all
-        # in the one task that holds the state.
-        self._strategy = "broadcast" if fits_broadcast(nodes) else "shuffle_hash"
-
-    def propagate(self, state: DataFrame, update: list[Column], steps: int) -> DataFrame:
-        """Send the state of each node ``a`` and aggregate on arrival, several times in a row."""
-        for _ in range(steps):
-            sent = self._edges.join(state.hint(self._strategy), "a")
-            state = sent.groupBy("b").agg(*update).withColumnRenamed("b", "a")
-        return checkpoint(state)
+def _propagate(state: DataFrame, routes: DataFrame, update: list[Column], steps: int) -> DataFrame:
+    """Send each node's state along its routes and aggregate on arrival, several times in a row."""
+    for _ in range(steps):
+        # Left to itself, Spark may broadcast the routes, which compress well, and follow them all
+        # in the one task that holds the state. This way they are shuffled once for all steps.
+        sent = routes.join(state.hint("shuffle_hash"), "a")
+        state = sent.groupBy("b").agg(*update).withColumnRenamed("b", "a")
+    return checkpoint(state)

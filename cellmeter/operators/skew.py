@@ -35,10 +35,12 @@ def balanced_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
+    columns = [key] if isinstance(key, str) else key
+    if facts.select(*columns).dtypes != lookup.select(*columns).dtypes:
+        raise TypeError(f"{key} must have one type on both sides, or its hashes would differ")
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
 
-    columns = [key] if isinstance(key, str) else key
     salting = Salting(facts if keys_from is None else keys_from, *columns)
     if summable:
         sums = [F.sum(name).alias(name) for name in summable]

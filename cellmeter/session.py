@@ -1,5 +1,6 @@
 """Session settings. Master, memory and parallelism are left to the cluster."""
 
+import os
 import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -20,7 +21,11 @@ RECOMMENDED_SETTINGS = {
 
 def open_session(name: str) -> SparkSession:
     """The application's session, with the recommended value for each setting left unset."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    if "PYSPARK_GATEWAY_PORT" not in os.environ:
+        # Started without spark-submit, a command should not open a web page on the machine.
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     for key, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -27,7 +27,8 @@ def spark(tmp_path_factory):
         # Half an hour off UTC, so that any use of the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kolkata",
         # These only cut fixed costs, which dominate on small inputs.
-        "spark.driver.defaultJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",

@@ -89,6 +89,11 @@ def test_salted_join_keeps_the_sums_of_facts_that_it_merges(spark):
         assert_rows(merged, expected + [(None, 5, None), ("cold", -1, None)])
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="one type on both sides"):
+        balanced_join(spark.range(1), spark.range(1).select(F.col("id").cast("int")), "id")
+
+
 def test_salted_join_spreads_a_key_that_holds_half_of_the_rows(spark):
     key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
     facts, lookup = spark.range(20_000).select("id", key), spark.range(20_000).toDF("key")

@@ -1,19 +1,43 @@
-"""Every plan whose result SQL can state is compared with DuckDB."""
+"""Every plan whose result SQL can state is compared with DuckDB.
+
+Once on rows full of oddities, and once on sample data without broadcasts, which makes the joins
+take the way that they take on large data.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cellmeter.plans.catalog import plans, sql_of
-from tests.support import assert_matches_sql
+from cellmeter.session import settings
+from tests.support import NO_BROADCAST, assert_matches_sql
+
+STATED = [name for name, plan in plans().items() if sql_of(plan)]
+
 
-STATED = [pytest.param(plan, id=name) for name, plan in plans().items() if sql_of(plan)]
+@pytest.fixture(scope="module", params=["odd_rows", "no_broadcast"])
+def comparisons(request, spark, odd_dir, sample_root):
+    """Runs the selected plans a few at a time, because one small run leaves most cores idle."""
+    if request.param == "odd_rows":
+        data_dir, values = odd_dir, {}
+    else:
+        data_dir, values = str(sample_root / "sf0.001"), NO_BROADCAST
 
+    def compare(plan):
+        session = spark.newSession()
+        with settings(session, values):
+            assert_matches_sql(plan(session, data_dir), sql_of(plan), data_dir)
 
-@pytest.mark.parametrize("plan", STATED)
-def test_plan_matches_its_sql_on_odd_rows(spark, odd_dir, plan):
-    assert_matches_sql(plan(spark, odd_dir), sql_of(plan), odd_dir)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["comparisons"] == request.param
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(compare, plans()[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("plan", STATED)
-def test_plan_matches_its_sql_when_nothing_can_be_broadcast(spark, sample_root, no_broadcast, plan):
-    data_dir = str(sample_root / "sf0.001")
-    assert_matches_sql(plan(spark, data_dir), sql_of(plan), data_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_plan_matches_its_sql(comparisons, name):
+    comparisons[name].result()
