@@ -13,6 +13,8 @@ from cellmeter.session import fits_broadcast
 _MOST_HOT_KEYS = 1000
 # A hot key is cut into pieces so small that a shuffle partition gets about this many.
 _PIECES_PER_PARTITION = 8
+# On little data and many partitions, smaller pieces would make nearly every key look hot.
+_FEWEST_ROWS_PER_PIECE = 250
 
 
 def balanced_join(
@@ -62,7 +64,8 @@ class Salting:
         with_total = rows.select(hashed.alias("hash")).rollup("hash").count()
         counts = dict(with_total.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        piece = math.ceil(counts.pop(None, 0) / (partitions * _PIECES_PER_PARTITION))
+        total = counts.pop(None, 0)
+        piece = max(math.ceil(total / partitions / _PIECES_PER_PARTITION), _FEWEST_ROWS_PER_PIECE)
         hot = {value: math.ceil(count / piece) for value, count in counts.items() if count > piece}
 
         self._pieces = F.lit(1)

@@ -20,6 +20,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# By default even a few cached rows keep all shuffle partitions, and cost a task for each.
+_COALESCE_CACHED = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def open_session(name: str) -> SparkSession:
     """The application's session, with the recommended value for each setting left unset."""
@@ -68,7 +71,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that several actions read. Lost blocks are recomputed from their lineage."""
-    rows.persist()
+    with settings(rows.sparkSession, _COALESCE_CACHED):
+        rows.persist()
     try:
         yield rows
     finally:
