@@ -24,6 +24,12 @@ def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
     return [path for path in paths if system.exists(as_location(path))]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and the root that Spark takes it to have."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and its folder if needed."""
     system, location = _locate(spark, path)
