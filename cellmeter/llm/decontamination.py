@@ -88,7 +88,8 @@ def _hits(docs: DataFrame, benchmark: DataFrame, width: int, block_bytes: int) -
 
     covered = F.sequence("at", F.col("at") + F.col("length") - 1)
     words, items = (
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set(each)))) for each in (covered, "items")
+        F.sort_array(F.array_distinct(F.flatten(F.collect_set(each))))
+        for each in (covered, "items")
     )
     per_document = reduce(DataFrame.union, found).groupBy("key")
     return stored(per_document.agg(let(words, _runs).alias("spans"), items.alias("items")))

@@ -50,7 +50,8 @@ def apply_host_rules(
         100 * F.col("n_dup_lines") > rules.max_dup_line_percent * F.col("n_lines")
     )
     measured = docs.select("doc_id", host, text_signals(whole_text())).toDF("doc_id", "host", "of")
-    signals = stored(measured).select("doc_id", "host", "of.*").withColumn("base_failed", base_failed)
+    counts = stored(measured).select("doc_id", "host", "of.*")
+    signals = counts.withColumn("base_failed", base_failed)
     rates = stored(host_rates(signals.select("host", (base_failed | noisy).alias("failed"))))
     bad_host = F.coalesce(F.col("host_rate") > rules.max_host_rate, F.lit(False))
     return balanced_join(signals, rates, "host", "left").select(

@@ -93,7 +93,9 @@ def _components(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         tiles = lay_tiles(members, similarity).join(shingles, "node")
         merged = connected_components(stored(link_tiles(tiles, similarity.percent)))
         relabelled = members.join(merged.toDF("label", "merged"), "label", "left")
-        members = stored(relabelled.withColumn("label", F.coalesce("merged", "label")).drop("merged"))
+        members = stored(
+            relabelled.withColumn("label", F.coalesce("merged", "label")).drop("merged")
+        )
     return members.select("node", "label")
 
 
@@ -127,7 +129,9 @@ def _likely_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     return (
         _in_blocks(families, similarity)
         .withColumn("tile", F.explode(ring))
-        .select(F.xxhash64("family", "tile").alias("group"), F.lit(BOTH).alias("side"), "node", "label")
+        .select(
+            F.xxhash64("family", "tile").alias("group"), F.lit(BOTH).alias("side"), "node", "label"
+        )
     )
 
 
@@ -140,12 +144,15 @@ def _remaining_tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
     postings = members.select("node", "label", F.explode("prefix").alias("shingle"))
     is_open = (F.min("label") != F.max("label")).alias("is_open")
     undecided = stored(postings.groupBy("shingle").agg(is_open).where("is_open").select("shingle"))
-    still_open = postings.join(undecided, "shingle").groupBy("node")
-    waiting = members.drop("prefix").join(still_open.agg(F.collect_list("shingle").alias("prefix")), "node")
+    open_prefix = F.collect_list("shingle").alias("prefix")
+    still_open = postings.join(undecided, "shingle").groupBy("node").agg(open_prefix)
+    waiting = members.drop("prefix").join(still_open, "node")
     placed = stored(_in_parties(stored(waiting), similarity))
 
     party = F.struct("party", "band", "blocks", "crowd")
-    holders = stored(placed.select(party.alias("holder"), F.explode("prefix").alias("shingle")).distinct())
+    holders = stored(
+        placed.select(party.alias("holder"), F.explode("prefix").alias("shingle")).distinct()
+    )
     a, b = F.col("a"), F.col("b")
     may_link = (a.party <= b.party) & (F.abs(a.band - b.band) <= 1)
     unconnected = F.coalesce(a.crowd != b.crowd, F.lit(True))
@@ -196,4 +203,5 @@ def _in_blocks(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _blocks_filled(similarity: Similarity) -> Column:
-    return F.sum(F.greatest("size", F.lit(_LEAST_WEIGHT))) / (_LEAST_WEIGHT * similarity.block_nodes)
+    weight = F.greatest("size", F.lit(_LEAST_WEIGHT))
+    return F.sum(weight) / (_LEAST_WEIGHT * similarity.block_nodes)

@@ -17,8 +17,12 @@ from cellmeter.operators.skew import balanced_join
 
 UNRECOGNIZED = "NOASSERTION"
 
-_LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|permission|public domain|released under|\bcc[ -]?(by|0)"
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.[0-9]+)*)?(\.(txt|md|rst|lesser))?$"
+_LEGAL_WORDS = (
+    r"(?i)licen[cs]|copyright|rights|permission|public domain|released under|\bcc[ -]?(by|0)"
+)
+_LICENSE_FILE = (
+    r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.[0-9]+)*)?(\.(txt|md|rst|lesser))?$"
+)
 # A line that is empty, or holds only the marks of a comment.
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;%-]*+\n"
 _TERM = r"\p{L}+|[0-9]+(\.[0-9]+)?"
@@ -37,7 +41,8 @@ def scan_licenses(
     ``NOASSERTION``, so that the terms of a directory are never mistaken for its parent's. A null
     text states nothing, a null path inherits nothing, and repeated rows each get their row.
     """
-    text, is_license_file = whole_text(), F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
+    text = whole_text()
+    is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     parts = F.concat(F.split(text, "\n"), F.split(text, _PARAGRAPH_BREAK))
     legal = F.when(text.rlike(_LEGAL_WORDS), F.filter(parts, lambda part: part.rlike(_LEGAL_WORDS)))
     whole = F.when(is_license_file, F.array(text))
@@ -69,9 +74,9 @@ def match_templates(
 ) -> DataFrame:
     """The closest template of each ``passage`` number with a ``text``, if it reaches the cosine.
 
-    A term weighs ``(1 + ln count) * ln(1 + licences / licences that use it)``. A term of no template,
-    such as an owner's name, counts like one that all licences use. ``evidence`` is the length of the
-    template's vector that the passage accounts for.
+    A term weighs ``(1 + ln count) * ln(1 + licences / licences that use it)``. A term of no
+    template, such as an owner's name, counts like one that all licences use. ``evidence`` is the
+    length of the template's vector that the passage accounts for.
     """
     n_licenses = len({license for license, _ in templates})
     weight = (1 + F.log("count")) * F.log1p(n_licenses / F.coalesce("users", F.lit(n_licenses)))
@@ -82,7 +87,11 @@ def match_templates(
     users = F.broadcast(counts.groupBy("term").agg(F.count_distinct("license").alias("users")))
     template_length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("template")))
     postings = counts.join(users, "term").select(
-        "term", "template", "license", weight.alias("its_weight"), template_length.alias("its_length")
+        "term",
+        "template",
+        "license",
+        weight.alias("its_weight"),
+        template_length.alias("its_length"),
     )
 
     is_known = F.col("users").isNotNull()
@@ -162,7 +171,9 @@ def _directory_names(path: Column) -> Column:
 def _template_table(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
     licenses, texts = (F.lit(list(column)) for column in zip(*templates, strict=True))
     number = F.col("id").cast("int")
-    rows = spark.range(len(templates), numPartitions=1).select("id", licenses[number], texts[number])
+    rows = spark.range(len(templates), numPartitions=1).select(
+        "id", licenses[number], texts[number]
+    )
     return rows.toDF("template", "license", "text")
 
 

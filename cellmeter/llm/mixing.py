@@ -79,7 +79,8 @@ def _allot(docs: DataFrame, weights: DataFrame, mix: Mix, row: Column) -> DataFr
         _targets(ranges, weights, mix), "origin"
     )
 
-    before = F.col("before_range") + _sum_before("size", Window.partitionBy("range").orderBy("place"))
+    within_range = Window.partitionBy("range").orderBy("place")
+    before = F.col("before_range") + _sum_before("size", within_range)
     budget, available = F.round("target").cast("long"), F.greatest("source_size", F.lit(1))
     epochs, rest = F.call_function("div", budget, available), budget % available
     taken = epochs * F.col("size") + F.least("size", F.greatest(rest - before, F.lit(0)))

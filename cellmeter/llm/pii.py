@@ -1,8 +1,8 @@
 """Personal identifiers in text, also where they are disguised.
 
 Identifiers are looked for twice: in the text as it stands, and after a chain of transducers has
-undone look-alike characters, spelled digits and at/dot disguises. Each transducer records its edits,
-so a span found at the end of the chain is mapped back to the characters that it came from.
+undone look-alike characters, spelled digits and at/dot disguises. Each transducer records its
+edits, so a span found at the end of the chain is mapped back to the characters that it came from.
 """
 
 import re
@@ -22,7 +22,9 @@ from cellmeter.llm.frames import whole_text
 KINDS = ("email", "ip", "card", "phone")
 
 _SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
+    )
 )
 _MAILBOX_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -127,7 +129,9 @@ def _redact(text: str) -> str:
 def _detect(text: str) -> Iterator[Span]:
     yield from _emails(text)
     for kind, pattern, is_valid in _NUMBERS:
-        yield from (Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0]))
+        yield from (
+            Span(kind, *match.span()) for match in pattern.finditer(text) if is_valid(match[0])
+        )
 
 
 def _emails(text: str) -> Iterator[Span]:
@@ -184,7 +188,7 @@ def _source_of(position: int, edits: list[_Edit]) -> tuple[int, int]:
 
 
 def _plain_character(character: str) -> str:
-    """The ASCII for a wide, styled or foreign look-alike, and nothing for an invisible character."""
+    """The ASCII for a wide, styled or foreign look-alike, and nothing for an invisible one."""
     if unicodedata.category(character) == "Cf":
         return ""
     if character.isdecimal():

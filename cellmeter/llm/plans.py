@@ -34,7 +34,7 @@ def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_and_verify(docs: DataFrame, path: str | None = None) -> DataFrame:
-    """Write a token store, by default to a work folder, and checksum each document from its files."""
+    """Write a token store, by default to a work folder, and checksum each document in it."""
     spark = docs.sparkSession
     path = path or f"{work_folder(spark, 'tokens')}/store"
     store = write_token_store(docs, path, Encoder(spark, default_tokenizer_file()), END_ID)
@@ -58,7 +58,8 @@ WITH RECURSIVE split AS (
         FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM split WHERE len(words) > 0
 ), sizes AS (
-    SELECT doc_id, count(shingle) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
+    SELECT doc_id, count(shingle) AS size
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
 ), links AS (
     SELECT a, b FROM (
         SELECT x.doc_id AS a, y.doc_id AS b, count(*) AS common
@@ -124,7 +125,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     scored = score_quality(docs, quality_model(docs, read_table(spark, data_dir, "labels")))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int")
-    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> QualityModel:
@@ -160,4 +163,6 @@ def _held_out() -> Column:
 
 
 def _covered(spans: str) -> Column:
-    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return F.aggregate(
+        spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start
+    )

@@ -122,9 +122,12 @@ def _score(spark: SparkSession, model: QualityModel) -> Column:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    votes = labels.where(F.col("label").isin(0, 1)).groupBy("doc_id").agg(F.avg("label").alias("of"))
-    decided = votes.where(F.col("of") != 0.5).select("doc_id", F.round("of").alias("label"))
-    sized = docs.select("doc_id", row_key().alias("key"), F.octet_length(whole_text()).alias("size"))
+    valid = labels.where(F.col("label").isin(0, 1))
+    votes = valid.groupBy("doc_id").agg(F.avg("label").alias("share"))
+    decided = votes.where(F.col("share") != 0.5).select("doc_id", F.round("share").alias("label"))
+    sized = docs.select(
+        "doc_id", row_key().alias("key"), F.octet_length(whole_text()).alias("size")
+    )
     chosen = (
         sized.distinct()
         .join(decided, "doc_id")
@@ -152,7 +155,9 @@ def _features(texts: pa.Array) -> pa.ListArray:
     tokens, counts = token_hashes(*utf8(texts), _BYTE_CLASSES)
     rows = np.arange(len(texts), dtype=np.uint64) << _FEATURE_BITS
     ngrams = ((tokens, counts), ngram_hashes(tokens, counts, 2))
-    cells = np.concatenate([np.repeat(rows, n) | hashes >> 64 - _FEATURE_BITS for hashes, n in ngrams])
+    cells = np.concatenate(
+        [np.repeat(rows, n) | (hashes >> (64 - _FEATURE_BITS)) for hashes, n in ngrams]
+    )
     cells.sort()
     cells = cells[run_starts(cells)]
     lengths = np.diff(np.searchsorted(cells, rows), append=len(cells))
@@ -185,8 +190,8 @@ def dual_coordinate_descent(
 ) -> tuple[np.ndarray, float]:
     """Weights and bias that minimize half their square plus ``cost`` times the hinge losses.
 
-    Example ``i`` has the values ``vectors[i]`` at the features ``rows[i]``. Each step moves its dual
-    variable to the best value between 0 and ``cost``, until no example has much to gain.
+    Example ``i`` has the values ``vectors[i]`` at the features ``rows[i]``. Each step moves its
+    dual variable to the best value between 0 and ``cost``, until no example has much to gain.
     """
     weights, bias = np.zeros(_FEATURES, np.float32), 0.0
     duals, labels = [0.0] * len(rows), signs.tolist()

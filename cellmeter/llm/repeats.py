@@ -40,6 +40,7 @@ _SEGMENTS = (
 )
 _CUT = "anchor long, digest long, copies long, pieces long, bytes binary"
 _SORTED = "anchor long, digest long, first long, last long, bytes binary, routes array<long>"
+_RESULT = "doc_id long, removed array<struct<start long, end long>>, kept binary"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _WINDOWS_PER_SCAN = 2**16
 
@@ -68,11 +69,12 @@ def remove_repeats(docs: DataFrame, length: int = 400, bucket_windows: int = 2**
     repeated = stored(_repeated_windows(distinct, length))
 
     span = F.array(F.col("start") + F.col("first"), F.col("start") + F.col("last") + length)
-    spans = candidates.join(repeated, _SEGMENT).groupBy("key").agg(F.collect_set(span).alias("spans"))
+    by_text = candidates.join(repeated, _SEGMENT).groupBy("key")
+    spans = by_text.agg(F.collect_set(span).alias("spans"))
     return (
         texts.join(stored(spans), "key", "left")
         .select("key.doc_id", "text", "spans")
-        .mapInArrow(_cut_out, "doc_id long, removed array<struct<start long, end long>>, kept binary")
+        .mapInArrow(_cut_out, _RESULT)
     )
 
 
@@ -83,12 +85,14 @@ def _distinct_segments(
     first = F.min(F.struct("key", "start", "windows")).alias("first")
     counted = segments.groupBy(*_SEGMENT).agg(first, F.count("*").alias("copies"))
     distinct = stored(counted.select(*_SEGMENT, "copies", "first.*"))
-    pieces = distinct.groupBy("anchor").agg(F.ceil(F.sum("windows") / bucket_windows).alias("pieces"))
+    filled = F.ceil(F.sum("windows") / bucket_windows)
+    pieces = distinct.groupBy("anchor").agg(filled.alias("pieces"))
+    cut = F.struct(*_SEGMENT, "copies", "pieces", "start", "windows")
     wanted = (
         distinct.join(stored(pieces.where(F.col("pieces") > 1)), "anchor", "left")
         .fillna({"pieces": 1})
         .groupBy("key")
-        .agg(F.collect_list(F.struct(*_SEGMENT, "copies", "pieces", "start", "windows")).alias("cuts"))
+        .agg(F.collect_list(cut).alias("cuts"))
     )
     sources = one_per_key(texts).join(wanted, "key").select("text", "cuts")
     return sources.mapInArrow(partial(_cut_segments, length), _CUT)

@@ -92,7 +92,9 @@ def _pack_witnesses(
 
 def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, 4 * 2**20):
-        witnesses, owners = (utf8(batch[name])[0].view(np.int64) for name in ("witnesses", "owners"))
+        witnesses, owners = (
+            utf8(batch[name])[0].view(np.int64) for name in ("witnesses", "owners")
+        )
         order = np.argsort(witnesses)
         ordered = witnesses[order]
         holders = np.diff(run_starts(ordered), append=len(order))
@@ -101,11 +103,14 @@ def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(list(counts), ["owner", "shared"])
 
 
-def _screen(width: int, percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _screen(
+    width: int, percent: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         shingles, sizes = sorted_shingles(batch["text"], width)
         offsets = prefix_sums(sizes)
-        unique = np.diff(prefix_sums(shingles < 0)[offsets]) - batch["shared"].fill_null(0).to_numpy()
+        witnesses = np.diff(prefix_sums(shingles < 0)[offsets])
+        unique = witnesses - batch["shared"].fill_null(0).to_numpy()
         may_link = (sizes > 0) & (100 * (sizes - unique) >= percent * sizes)
         digests = [
             xxh3_128_digest(shingles[low:high]) if is_wanted else None

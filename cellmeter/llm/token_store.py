@@ -67,7 +67,9 @@ def write_token_store(docs: DataFrame, path: str, encoder: Encoder, end_id: int)
     numbered = stored(_number_copies(places))
     numbered.select("doc_id", "copy").write.parquet(f"{folder.path}/keys")
     by_bucket = numbered.withColumn("bucket", _bucket(buckets)).groupBy("bucket")
-    index = by_bucket.applyInArrow(lambda rows: _write_index(folder, rows), "bucket long, file string")
+    index = by_bucket.applyInArrow(
+        lambda rows: _write_index(folder, rows), "bucket long, file string"
+    )
     manifest = {
         "id_type": id_type,
         "end_id": end_id,
@@ -120,7 +122,9 @@ class TokenStore:
             .repartition("bucket")
             .sortWithinPartitions("bucket")
             .mapInArrow(self._find_places, _PLACES)
-            .repartition(shuffle_partitions(keys), "shard", F.floor(F.col("offset") / _IDS_PER_READ))
+            .repartition(
+                shuffle_partitions(keys), "shard", F.floor(F.col("offset") / _IDS_PER_READ)
+            )
             .sortWithinPartitions("shard", "offset")
             .mapInArrow(
                 self._read_places, "doc_id long, copy long, start long, n_tokens long, ids binary"
@@ -208,8 +212,8 @@ def _in_key_order(docs: DataFrame) -> DataFrame:
         F.xxhash64("text").alias("tie"),
         F.spark_partition_id().alias("origin"),
     )
-    ordered = rows.repartitionByRange("doc_id", "tie", "origin").sortWithinPartitions("doc_id", "tie")
-    return ordered.select("doc_id", "text")
+    ranges = rows.repartitionByRange("doc_id", "tie", "origin")
+    return ranges.sortWithinPartitions("doc_id", "tie").select("doc_id", "text")
 
 
 def _write_shard(
@@ -228,7 +232,9 @@ def _write_shard(
             lengths = np.diff(ends, prepend=0) + 1
             offsets = written + prefix_sums(lengths)
             written = offsets[-1]
-            rows = _places(batch["doc_id"], pa.repeat(0, count), [shard] * count, offsets[:-1], lengths)
+            rows = _places(
+                batch["doc_id"], pa.repeat(0, count), [shard] * count, offsets[:-1], lengths
+            )
             yield rows.append_column("file", pa.repeat(name, count))
 
 

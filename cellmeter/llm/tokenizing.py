@@ -47,7 +47,7 @@ class Encoder:
         return pa.array(ids, pa.list_(pa.uint32()))
 
     def _encode_distinct_pieces(self, texts: pa.Array) -> pa.ListArray:
-        """Cut the texts into words with the space before them, and encode each distinct one once."""
+        """Cut the texts into words, each with its space, and encode each distinct one once."""
         data, offsets = utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = _is_space(data[1:]) & _ends_visible(data)[:-1]

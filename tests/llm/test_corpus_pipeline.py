@@ -6,11 +6,15 @@ from cellmeter.llm import plans
 from cellmeter.llm.token_store import TokenStore
 
 
-def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tokenizer, tmp_path, monkeypatch):
+def test_each_stage_acts_on_what_the_one_before_kept(
+    spark, sample_dir, tokenizer, tmp_path, monkeypatch
+):
     docs, labels, benchmark = (
         plans.read_table(spark, sample_dir, name) for name in ("documents", "labels", "benchmark")
     )
-    good = docs.join(labels.where("quality = 1"), "doc_id").where("n_chars > 3000").orderBy("doc_id")
+    good = docs.join(
+        labels.where("quality = 1"), "doc_id"
+    ).where("n_chars > 3000").orderBy("doc_id")
     first, second = (" ".join(row.text.split(" ")[::-1]) for row in good.take(2))
     # Cases made up for the test: a clean text, its copies, junk, a leak, and no text at all.
     planted = {
@@ -21,7 +25,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tokenize
         -5: f"{second} {benchmark.first().text}",
         -6: None,
     }
-    extra = spark.createDataFrame([*planted.items(), (-3, first), (None, "")], "doc_id long, text string")
+    extra = spark.createDataFrame(
+        [*planted.items(), (-3, first), (None, "")], "doc_id long, text string"
+    )
     docs = docs.unionByName(extra, allowMissingColumns=True).withColumn("key", F.lit("mine"))
     for name, rows in {"documents": docs, "labels": labels, "benchmark": benchmark}.items():
         rows.write.parquet(f"{tmp_path}/{name}.parquet")
@@ -52,5 +58,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, tokenize
 
 def test_no_documents_give_an_empty_store(spark, sample_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        pq.write_table(pq.read_table(f"{sample_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet")
+        pq.write_table(
+            pq.read_table(f"{sample_dir}/{name}.parquet")[:0], tmp_path / f"{name}.parquet"
+        )
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -20,7 +20,13 @@ ROWS = [
     (3, "  (café-AU_lait) zebra! Then CAFÉ au lait, zebras, zebra", "s"),
     (4, "la " * 30_000, "s"),
     (None, prose(10, 5), None),
-    *[(5, "a zebra", "s"), (5, "a zebra", "s"), (5, "a horse", "s"), (6, None, "s"), (None, "", "s")],
+    *[
+        (5, "a zebra", "s"),
+        (5, "a zebra", "s"),
+        (5, "a horse", "s"),
+        (6, None, "s"),
+        (None, "", "s"),
+    ],
 ]
 
 
@@ -68,7 +74,9 @@ def test_empty_tables_hit_nothing(spark):
 
 
 def test_the_plan_equals_brute_force_on_the_sample(spark, sample_dir):
-    rows, items = (tuples(pq.read_table(f"{sample_dir}/{n}.parquet")) for n in ("documents", "benchmark"))
+    rows, items = (
+        tuples(pq.read_table(f"{sample_dir}/{n}.parquet")) for n in ("documents", "benchmark")
+    )
     expected = [
         (doc_id, size, len(hit), len(ids), sha256(",".join(ids).encode()).hexdigest(), bool(hit))
         for doc_id, size, hit, ids in brute_force(rows, items)

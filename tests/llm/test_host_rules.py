@@ -19,19 +19,25 @@ def brute_force(doc_id, text):
     own, lines = WORD.findall(text), list(filter(WORD.search, text.split("\n")))
     runs = list(zip(own, own[1:], own[2:]))
     counts = Counter(runs)
-    repeated = len({at + step for at, run in enumerate(runs) if counts[run] > 1 for step in range(3)})
+    repeated = len(
+        {at + step for at, run in enumerate(runs) if counts[run] > 1 for step in range(3)}
+    )
     symbols, duplicates = sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines))
     failed = len(own) < 50 or 2 * repeated > len(own)
     return doc_id, len(own), len("".join(own)), symbols, duplicates, repeated, failed
 
 
 def test_signals_equal_brute_force_on_odd_texts(spark):
-    texts = [None, "", " \n \n", "a", "a a a", "a a a a", "😀é\xa0x <#>\x0by", "x\nx\r\nx\n\n\n x\nx"]
+    texts = [
+        None, "", " \n \n", "a", "a a a", "a a a a", "😀é\xa0x <#>\x0by", "x\nx\r\nx\n\n\n x\nx"
+    ]
     texts += [prose(49, 1), prose(50, 1), " ".join(words(100_000, 2, vocabulary=70))]
     # Exactly half of the words repeat, and then just over half.
     texts += [f"{prose(15, 3)} {prose(count, 4)} {prose(15, 3)}" for count in (30, 29)]
     rows = [*enumerate(texts), (None, "a b"), (3, "a")]
-    assert_rows(apply_host_rules(documents(spark, rows)).select(SIGNALS), [brute_force(*r) for r in rows])
+    assert_rows(
+        apply_host_rules(documents(spark, rows)).select(SIGNALS), [brute_force(*r) for r in rows]
+    )
 
 
 def test_a_host_falls_on_much_evidence_but_not_on_little(spark, no_broadcast):

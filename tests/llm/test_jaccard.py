@@ -31,7 +31,9 @@ def brute_force(rows, similarity):
         if common and 100 * common >= similarity.percent * (len(one) + len(other) - common):
             labels[labels == labels[b]] = labels[a]
     least = {}
-    for doc_id, label in sorted((row[0], label) for row, label in zip(rows, labels) if row[0] is not None):
+    for doc_id, label in sorted(
+        (row[0], label) for row, label in zip(rows, labels) if row[0] is not None
+    ):
         least.setdefault(label, doc_id)
     return [(row[0], len(own), least.get(label)) for row, own, label in zip(rows, sets, labels)]
 

@@ -47,7 +47,12 @@ TREE = [
     ("c/long", f"{prose(50_000, 2)}\nReleased under the MIT License.", "MIT", "c/long"),
     ("c/tag", "// SPDX-License-Identifier: Apache-2.0\nint x;", "Apache-2.0", "c/tag"),
     ("c/3", "Licensed under the GNU General Public License, version 3", "GPL-3.0", "c/3"),
-    ("c/own", "Copyright 2020 Example Ltd. All rights reserved.", "LicenseRef-Proprietary", "c/own"),
+    (
+        "c/own",
+        "Copyright 2020 Example Ltd. All rights reserved.",
+        "LicenseRef-Proprietary",
+        "c/own",
+    ),
     ("c/beside", prose(20, 3), None, None),
     ("top", "", None, None),
     (None, CC, "CC-BY-NC-4.0", None),
@@ -78,7 +83,9 @@ def test_matches_equal_the_cosines_with_all_templates(spark):
         words = re.findall(r"[a-z]+|[0-9]+(?:\.[0-9]+)?", text.lower())
         return Counter([*words, *zip(words, words[1:])])
 
-    users = Counter(term for _, term in {(name, t) for name, text in TEMPLATES for t in terms(text)})
+    users = Counter(
+        term for _, term in {(name, t) for name, text in TEMPLATES for t in terms(text)}
+    )
     licenses = len(dict(TEMPLATES))
 
     def vector(text):
@@ -92,7 +99,9 @@ def test_matches_equal_the_cosines_with_all_templates(spark):
     matched = match_templates(table(spark, PASSAGE, enumerate(texts)), TEMPLATES, 0.7)
     known, expected = [vector(text) for _, text in TEMPLATES], {}
     for at, own in enumerate(map(vector, texts)):
-        best = max(sum(weight * other.get(term, 0) for term, weight in own.items()) for other in known)
+        best = max(
+            sum(weight * other.get(term, 0) for term, weight in own.items()) for other in known
+        )
         if best >= 0.7:
             expected[at] = pytest.approx(best)
     assert dict(matched.select("passage", "cosine").collect()) == expected

@@ -52,7 +52,7 @@ def test_plain_spans_equal_those_of_the_simple_patterns(text):
         ("email", "ana @ example.org"),
         ("email", "ａｎａ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
         ("email", "аnа@еxample.оrg"),
-        ("email", "ﬁona​@exam\xadple.orﬀ"),
+        ("email", "ﬁona\u200b@exam\xadple.orﬀ"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot ONE seven"),
         ("card", "four one one one 1111-1111 one-one-one-one"),
@@ -62,8 +62,8 @@ def test_plain_spans_equal_those_of_the_simple_patterns(text):
     ],
 )
 def test_a_disguised_identifier_is_mapped_back_to_its_characters(kind, disguise):
-    before = "😀 ﬃ​ two, x [dot] y: "
-    found = find_spans(f"{before}{disguise}​, and so on")
+    before = "😀 ﬃ\u200b two, x [dot] y: "
+    found = find_spans(f"{before}{disguise}\u200b, and so on")
     assert found == [(kind, len(before), len(before + disguise), True)]
 
 
@@ -84,7 +84,9 @@ def test_long_monotonous_texts_take_linear_time(unit):
 
 
 def test_redaction_changes_only_the_identifiers(spark):
-    rows = [(1, "To a [dot] b@x.org, 192.0.2.1.", "s"), (None, None, None), (2, "", "s"), (2, "", "s")]
+    rows = [
+        (1, "To a [dot] b@x.org, 192.0.2.1.", "s"), (None, None, None), (2, "", "s"), (2, "", "s")
+    ]
     expected = [(1, "To [EMAIL], [IP].", "s"), *rows[1:]]
     assert_rows(own_columns(redact_pii(documents(spark, rows))), expected)
     assert find_pii(documents(spark, [])).collect() == []

@@ -36,7 +36,9 @@ def test_held_out_documents_are_classified_and_their_labels_unused(spark, sample
 
 def test_odd_rows_are_scored_and_junk_is_dropped(spark):
     rows = [(number, text_of(number % 2, number), "s") for number in range(200)]
-    labels = [*((number, number % 2) for number in range(100)), (None, 1), (5, None), (6, 7), (999, 0)]
+    labels = [
+        *((number, number % 2) for number in range(100)), (None, 1), (5, None), (6, 7), (999, 0)
+    ]
     labels += [(7, 0), (9, 1), (9, 0)]
     model = fit_quality_model(documents(spark, rows + rows[:9]), table(spark, LABEL, labels))
 

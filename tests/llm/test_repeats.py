@@ -31,23 +31,33 @@ def brute_force(rows, length):
 
 def hard_rows(length):
     chance, stock = random.Random(length), prose(40 * length, 0)
-    passage, exact, short = stock[: 2 * length], stock[-length:], stock[-3 * length : -2 * length - 1]
-    texts = [f"{prose(length // 8, n)}{passage}{prose(length // 8, -n - 100)}" for n in range(1, 40)]
+    passage, exact, short = stock[: 2 * length], stock[-length:], stock[
+        -3 * length : -2 * length - 1
+    ]
+    texts = [
+        f"{prose(length // 8, n)}{passage}{prose(length // 8, -n - 100)}" for n in range(1, 40)
+    ]
     for n in range(40):
         at = chance.randrange(10 * length, 30 * length)
         texts.append(prose(n, 200 + n) + stock[at : at + chance.randrange(3 * length)] + "é" * n)
     texts += [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", f"{short}|{short}"]
-    texts += ["a" * (length + 1), "b" * length, "cd" * length, "efg" * (length // 3 + 1), "\0" * 5000]
+    texts += [
+        "a" * (length + 1), "b" * length, "cd" * length, "efg" * (length // 3 + 1), "\0" * 5000
+    ]
     # Neighbouring texts must not join into a copy of a third.
     whole = prose(length, 500)[: length + 10]
     texts += [whole, whole[: length // 2], whole[length // 2 :], None, ""]
     texts += [prose(30_000, 600) + passage + prose(1000, 601) * 2]
     twice = (9000, prose(length, 700))
-    return [*enumerate(texts), twice, twice, (9000, prose(length, 701)), (None, passage), (None, "x")]
+    return [
+        *enumerate(texts), twice, twice, (9000, prose(length, 701)), (None, passage), (None, "x")
+    ]
 
 
 @pytest.mark.parametrize(("length", "bucket_windows"), [(400, 2**19), (33, 20)])
-def test_removed_bytes_equal_those_of_counting_all_windows(spark, no_broadcast, length, bucket_windows):
+def test_removed_bytes_equal_those_of_counting_all_windows(
+    spark, no_broadcast, length, bucket_windows
+):
     rows = hard_rows(length)
     found = remove_repeats(documents(spark, rows).coalesce(2), length, bucket_windows)
     edges = "flatten(transform(removed, span -> array(span.start, span.end)))"
@@ -62,7 +72,13 @@ def test_the_plan_reports_every_sample_document(spark, sample_root):
     folder = sample_root / "sf0.001"
     rows = tuples(pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"]))
     expected = [
-        (doc_id, size := len(text.encode()), size - len(kept), len(edges) // 2, sha256(kept).hexdigest())
+        (
+            doc_id,
+            size := len(text.encode()),
+            size - len(kept),
+            len(edges) // 2,
+            sha256(kept).hexdigest(),
+        )
         for (_, text), (doc_id, edges, kept) in zip(rows, brute_force(rows, 400))
     ]
     assert_rows(plans.repeated_passages(spark, str(folder)), expected)
@@ -70,7 +86,9 @@ def test_the_plan_reports_every_sample_document(spark, sample_root):
 
 @settings(deadline=None, database=None)
 @given(
-    st.lists(st.sampled_from([b"a" * 19, b"ab" * 9, b"\0", b"\xff", b"b"]), min_size=40).map(b"".join),
+    st.lists(
+        st.sampled_from([b"a" * 19, b"ab" * 9, b"\0", b"\xff", b"b"]), min_size=40
+    ).map(b"".join),
     st.integers(16, 38),
 )
 def test_suffixes_rank_as_their_sorted_strings_do(text, depth):

@@ -18,7 +18,9 @@ from cellmeter.session import settings as spark_settings
 from tests.llm.support import documents, prose
 from tests.support import assert_rows, tuples
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 ", "  ", "a", "é", "中", "😀", "7", "'s", "!", "<|endoftext|>"]
+FRAGMENTS = [
+    *" \n\t\r\x0b\x1c\x85\xa0\u2003", "  ", "a", "é", "中", "😀", "7", "'s", "!", "<|endoftext|>"
+]
 MANY_SHARDS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
@@ -32,7 +34,9 @@ def test_encoding_by_distinct_pieces_equals_the_library(encoder, tokenizer, text
 def test_other_kinds_of_tokenizer_encode_whole_texts(spark):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["Two  Words", "", "é\n!"]
-    expected = [Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids for text in texts]
+    expected = [
+        Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids for text in texts
+    ]
     assert Encoder(spark, file).encode(pa.array(texts)).to_pylist() == expected
 
 
@@ -58,7 +62,9 @@ def test_equal_keys_are_refused():
 
 def test_odd_documents_come_back_in_order_and_by_key(spark, encoder, tokenizer, tmp_path):
     rows = [(number, prose(number % 40, number)) for number in range(200, 10, -1)]
-    rows += [(None, "no id"), (0, None), (-(2**62), ""), (3, prose(60_000, 3)), *[(7, "again é")] * 90]
+    rows += [
+        (None, "no id"), (0, None), (-(2**62), ""), (3, prose(60_000, 3)), *[(7, "again é")] * 90
+    ]
     path = str(tmp_path / "a store")
     with spark_settings(spark, MANY_SHARDS):
         store = write_token_store(documents(spark, rows).repartition(5), path, encoder, 2)
@@ -79,7 +85,9 @@ def test_odd_documents_come_back_in_order_and_by_key(spark, encoder, tokenizer,
     for doc_id, copy, *_, ids in expected:
         assert reopened.get(doc_id, copy).astype("<u4").tobytes() == ids
     assert not any(reopened.get(doc_id) is not None for doc_id in range(1000, 1500))
-    wanted = spark.sql("VALUES (7, 89), (7, 90), (5, 0), (NULL, 0), (0, NULL)").toDF("doc_id", "copy")
+    wanted = spark.sql(
+        "VALUES (7, 89), (7, 90), (5, 0), (NULL, 0), (0, NULL)"
+    ).toDF("doc_id", "copy")
     assert_rows(reopened.fetch(wanted).select("doc_id", "copy"), [(7, 89), (None, 0)])
 
 
