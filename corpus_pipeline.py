@@ -2,9 +2,9 @@
 
     spark-submit corpus_pipeline.py DATA_FOLDER STORE_FOLDER
 
-The data folder holds the tables that :mod:`cellmeter.llm.plans` describes. Each stage takes all that
-the one before it kept. Its result is written as Parquet under ``spark.checkpoint.dir`` and read
-again, so a lost executor never costs more than a part of one stage.
+The data folder holds the tables that :mod:`cellmeter.llm.plans` describes. Each stage takes all
+that the one before it kept. Its result is written as Parquet under ``spark.checkpoint.dir`` and
+read again, so a lost executor never costs more than a part of one stage.
 """
 
 import argparse
