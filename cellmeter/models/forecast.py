@@ -1,6 +1,6 @@
 """Day-ahead forecast of each antenna's hourly load."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,15 +10,17 @@ from cellmeter.functions.times import DAY, HOUR, hour_of_day, slot, slot_start
 from cellmeter.sources.scratch import checkpoint
 
 
-def forecast_load(messages: DataFrame, day: datetime, history_days: int = 28) -> DataFrame:
+def forecast_load(messages: DataFrame, day: datetime, memory_days: int = 28) -> DataFrame:
     """``forecast_bytes`` and ``actual_bytes`` for the 24 hours from ``day``, a UTC midnight.
 
     Only earlier messages are learned from. On a log scale, a load is the antenna's level plus the
     network's daily rhythm plus the antenna's own departure from that rhythm. The last term is
     trusted as far as antennas differ by more than day-to-day noise explains.
+
+    Every earlier day counts, with a weight that falls to a half at an age of ``memory_days``.
     """
     loads = checkpoint(hourly_loads(messages))
-    profile = checkpoint(_daily_profiles(loads.where(F.col("timestamp") < day), day, history_days))
+    profile = checkpoint(_daily_profiles(loads.where(F.col("timestamp") < day), day, memory_days))
     swing = F.col("mean") - F.col("level")
     by_chance = F.avg(F.col("variance") / F.col("days"))
     hours_of_day = profile.groupBy("hour").agg(
@@ -41,19 +43,24 @@ def forecast_load(messages: DataFrame, day: datetime, history_days: int = 28) ->
     )
 
 
-def _daily_profiles(past: DataFrame, day: datetime, history_days: int) -> DataFrame:
-    """Mean and variance of the log load per antenna and hour of day; silent hours count as 0."""
-    is_recent = F.col("timestamp") >= day - timedelta(days=history_days)
-    age = F.when(is_recent, slot(F.lit(day), DAY) - slot("timestamp", DAY)).otherwise(1)
-    antennas = past.groupBy("antenna_id").agg(F.max(age).alias("days"))
-    load = F.log1p("bytes")
-    sums = (
-        past.where(is_recent)
-        .groupBy("antenna_id", hour_of_day().alias("hour"))
-        .agg(F.sum(load).alias("sum"), F.sum(load * load).alias("squares"))
+def _daily_profiles(past: DataFrame, day: datetime, memory_days: int) -> DataFrame:
+    """Weighted mean and variance of the log load per antenna and hour of day.
+
+    From an antenna's first day on, its silent hours count as 0 on every day on which the network
+    reported at all. ``days`` is the number of equally weighted days that would tell as much.
+    """
+    aged = past.withColumn("age", slot(F.lit(day), DAY) - slot("timestamp", DAY))
+    weight, load = 1 / (1 + (F.col("age") / memory_days) ** 2), F.log1p("bytes")
+    # One row per day.
+    up_to_age = Window.orderBy("age")
+    calendar = aged.select("age").distinct().withColumn("total", F.sum(weight).over(up_to_age))
+    calendar = calendar.withColumn("days", F.col("total") ** 2 / F.sum(weight**2).over(up_to_age))
+    antennas = aged.groupBy("antenna_id").agg(F.max("age").alias("age")).join(calendar, "age")
+    sums = aged.groupBy("antenna_id", hour_of_day().alias("hour")).agg(
+        F.sum(weight * load).alias("sum"), F.sum(weight * load * load).alias("squares")
     )
-    mean = F.col("sum") / F.col("days")
-    scatter = F.greatest(F.col("squares") - F.col("sum") * mean, F.lit(0.0))
+    mean = F.col("sum") / F.col("total")
+    scatter = F.greatest(F.col("squares") / F.col("total") - mean**2, F.lit(0.0)) * F.col("days")
     return (
         antennas.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
         .join(sums, ["antenna_id", "hour"], "left")

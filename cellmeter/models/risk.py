@@ -5,6 +5,7 @@ at the cut-off. Messages from the cut-off on give the reported outcome and nothi
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -18,45 +19,66 @@ from cellmeter.functions.times import HOUR, slot
 from cellmeter.operators.metrics import device_hours
 from cellmeter.sources.scratch import checkpoint
 
-_LOOK_BACK_DAYS = 7
 
+@dataclass(frozen=True)
+class Training:
+    """What a model learns from.
 
-def breach_risk(messages: DataFrame, users: DataFrame, day: datetime) -> DataFrame:
+    The question is replayed on the last ``labelled_days`` whose outcome is known, so the labelled
+    rows are at most that many per customer or device. Features describe the ``look_back_days``
+    before each moment, 62 at most.
+    """
+
+    labelled_days: int
+    look_back_days: int = 7
+
+    def __post_init__(self):
+        if self.labelled_days < 1 or not 1 <= self.look_back_days <= 62:
+            raise ValueError("labelled_days must be positive, and look_back_days 1 to 62")
+
+
+def breach_risk(
+    messages: DataFrame, users: DataFrame, day: datetime, training: Training = Training(3)
+) -> DataFrame:
     """Each known customer's ``risk`` of an hour over the quota on ``day``, a UTC midnight.
 
     ``breached`` tells what the messages of that day show, if there are any yet.
     """
     hours = customer_hours(messages, users).where(present("quota"))
-    usage, quota = F.col("usage"), F.col("quota")
+    usage, quota, look_back = F.col("usage"), F.col("quota"), training.look_back_days
     fill = F.log(F.greatest(usage, F.lit(1)) / F.greatest(quota, F.lit(1)))
-    usual_fill = F.avg(F.when(_within(_LOOK_BACK_DAYS), F.least(fill, F.lit(3.0))))
+    usual_fill = F.avg(F.when(_within(look_back), F.least(fill, F.lit(3.0))))
     features = {
-        "hours_near_quota": _log_hours(_LOOK_BACK_DAYS, usage > quota / 4),
-        "hours_over_quota": _log_hours(_LOOK_BACK_DAYS, usage > quota),
-        "days_over_quota": _days(usage > quota),
+        "hours_near_quota": _log_hours(look_back, usage > quota / 4),
+        "hours_over_quota": _log_hours(look_back, usage > quota),
+        "days_over_quota": _days(look_back, usage > quota),
         "usual_fill": F.greatest(usual_fill, F.lit(-8.0)),
         "recent_hours": _log_hours(2),
-        "silence": _log_silence(),
+        "silence": _log_silence(look_back),
     }
     outcome = F.bool_or(_ahead(1) & (usage > quota))
-    scored = _learn(_cases(hours, ["email", "quota"], day, [1, 2, 3], features, outcome), features)
+    replays = range(1, 1 + training.labelled_days)
+    scored = _learn(_cases(hours, ["email", "quota"], day, replays, features, outcome), features)
     return scored.select("email", "quota", "risk", F.col("outcome").alias("breached"))
 
 
-def churn_risk(messages: DataFrame, cut_off: datetime, silent_days: int = 4) -> DataFrame:
-    """The ``risk`` that a device active in the week before ``cut_off`` then stays silent.
+def churn_risk(
+    messages: DataFrame, cut_off: datetime, silent_days: int = 4, training: Training = Training(2)
+) -> DataFrame:
+    """The ``risk`` that a device active in the look-back before ``cut_off`` then stays silent.
 
     ``churned`` tells that it has no message in the ``silent_days`` from that UTC midnight on.
     """
+    look_back = training.look_back_days
     features = {
-        "silence": _log_silence(),
-        "active_days": _days(),
+        "silence": _log_silence(look_back),
+        "active_days": _days(look_back),
         "hours_of_last_day": _log_hours(1),
         "hours_of_three_days": _log_hours(3),
-        "hours_of_week": _log_hours(_LOOK_BACK_DAYS),
+        "hours_of_look_back": _log_hours(look_back),
     }
     outcome = ~F.bool_or(_ahead(silent_days))
-    replays = [silent_days, silent_days + 1]
+    replays = range(silent_days, silent_days + training.labelled_days)
     cases = _cases(device_hours(messages), ["id"], cut_off, replays, features, outcome)
     scored = _learn(cases.where(F.col("active_days") > 0), features)
     return scored.select("id", "active_days", "risk", F.col("outcome").alias("churned"))
@@ -115,12 +137,12 @@ def _log_hours(days: int, condition: Column | bool = True) -> Column:
     return F.log1p(F.count_if(_within(days) & condition))
 
 
-def _days(condition: Column | bool = True) -> Column:
+def _days(look_back: int, condition: Column | bool = True) -> Column:
     """On how many days of the look-back the condition held, counted as bits."""
     day = F.pow(2, F.floor((F.col("age") - 1) / 24)).cast("bigint")
-    return F.bit_count(F.bit_or(F.when(_within(_LOOK_BACK_DAYS) & condition, day).otherwise(0)))
+    return F.bit_count(F.bit_or(F.when(_within(look_back) & condition, day).otherwise(0)))
 
 
-def _log_silence() -> Column:
+def _log_silence(look_back: int) -> Column:
     last_active = F.min(F.when(F.col("age") > 0, F.col("age")))
-    return F.log(F.least(last_active, F.lit(24 * _LOOK_BACK_DAYS)))
+    return F.log(F.least(last_active, F.lit(24 * look_back)))

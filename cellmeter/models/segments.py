@@ -61,20 +61,25 @@ def rough_clusters(
 ) -> DataFrame:
     """``id`` and ``segment`` by k-means on rows of id, app and weight.
 
-    The vectors span the ``dimensions`` heaviest apps, which bounds the model however many odd
-    labels there are. A bad start can waste a cluster on a few odd devices, so the best of several
-    ``attempts`` is kept. The same rows give the same clusters, whatever their order.
+    The heaviest apps each have one of the ``dimensions``. All others are hashed into as many
+    further ones, so every app counts and the model is bounded however many odd labels there are. A
+    bad start can waste a cluster on a few odd devices, so the best of several ``attempts`` is kept.
+    The same rows give the same clusters, whatever their order.
     """
     heaviest = weights.groupBy("app").agg(F.round(F.sum("weight"), 6).alias("weight"))
     apps = [row.app for row in heaviest.orderBy(F.desc("weight"), "app").take(dimensions)]
     if not apps:
         return weights.select("id", F.lit(0).alias("segment"))
-    entry = F.when(F.col("app").isin(apps), F.struct("app", "weight"))
-    dense = F.transform(F.lit(apps), lambda app: F.zeroifnull(F.col("mix")[app]))
+    own = F.nullifzero(F.array_position(F.lit(apps), F.col("app"))) - 1
+    axis = F.coalesce(own, len(apps) + F.pmod(F.xxhash64("app"), F.lit(len(apps))))
+    axes = F.sequence(F.lit(0), F.lit(2 * len(apps) - 1))
+    dense = F.transform(axes, lambda number: F.zeroifnull(F.col("mix")[number]))
     vectors = checkpoint(
-        weights.groupBy("id")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("mix"))
-        .repartition(weights.sparkSession.sparkContext.defaultParallelism, "id")
+        weights.repartition(weights.sparkSession.sparkContext.defaultParallelism, "id")
+        .groupBy("id", axis.alias("axis"))
+        .agg(F.round(F.sum("weight"), 12).alias("weight"))
+        .groupBy("id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "weight"))).alias("mix"))
         .sortWithinPartitions("id")
         .select("id", array_to_vector(dense).alias("features"))
     )

@@ -16,7 +16,7 @@ from cellmeter.models.anomalies import anomaly_scores
 from cellmeter.models.forecast import forecast_load
 from cellmeter.models.recommendations import suggest_apps
 from cellmeter.models.risk import breach_risk, churn_risk
-from cellmeter.models.segments import usage_segments
+from cellmeter.models.segments import rough_clusters, usage_segments
 from cellmeter.plans import predictions
 from cellmeter.sources.dataset import Dataset
 from tests.support import assert_rows, at, duck, frame, message, tuples
@@ -77,6 +77,20 @@ def test_forecast_learns_rhythms_that_differ_between_antennas(spark):
     assert_rows(found.where("forecast_bytes > 0"), expected)
 
 
+def test_forecast_learns_from_loads_of_any_age(spark):
+    messages = [message(-86400 * day, 1000) for day in range(100, 105)]
+    found = forecast_load(frame(spark, schemas.MESSAGE, messages), utc(2025, 1, 6))
+    assert_rows(found.where("forecast_bytes > 0"), [("a1", at(0), 0, 1000.0)])
+
+
+def test_apps_beyond_the_heaviest_still_tell_devices_apart(spark):
+    common = [(f"d{n}", f"app{app}", 1.0) for n in range(10) for app in range(300)]
+    rare = [(f"d{n}", f"rare{n % 2}-{app}", 1.0) for n in range(10) for app in range(5)]
+    layout = schemas.schema(id=schemas.TEXT, app=schemas.TEXT, weight=schemas.DOUBLE)
+    segments = dict(tuples(rough_clusters(frame(spark, layout, common + rare), 2)))
+    assert [segments[f"d{n}"] == segments["d0"] for n in range(10)] == [True, False] * 5
+
+
 def test_breach_risk_ranks_the_next_day(spark, data_dir, sample_dir):
     data = Dataset(spark, data_dir)
     hours = tuples(customer_hours(data.messages(), data.users()))
