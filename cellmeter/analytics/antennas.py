@@ -103,11 +103,13 @@ def peak_concurrency(messages: DataFrame, attached_seconds: int = 5 * MINUTE) ->
         step(F.when(interrupted, leaves), -1),
         step(F.when(interrupted, arrives), 1),
     )
-    # A sweep has at most three steps for each device that is on the antenna in that period.
+    # Steps are summed per instant before the shuffle, so a crowd of devices makes a short sweep.
     sweep = Window.partitionBy("antenna_id", "period").orderBy("at")
     peaks = (
         stays.select("antenna_id", "period", F.inline(steps))
         .where(present("at"))
+        .groupBy("antenna_id", "period", "at")
+        .agg(F.sum("change").alias("change"))
         .withColumn("attached", F.sum("change").over(sweep))
         .groupBy("antenna_id")
         .agg(

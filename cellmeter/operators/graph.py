@@ -5,12 +5,14 @@ and cuts its lineage in the shared checkpoint folder.
 """
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cellmeter.operators.skew import balanced_join
-from cellmeter.sources.scratch import checkpoint, materialize
+from cellmeter.sources.scratch import checkpoint, materialize, work_folder
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -121,28 +123,29 @@ def _named_groups(steps: list[DataFrame]) -> DataFrame:
     return balanced_join(groups, names, "group").select("node", F.col("name").alias("group"))
 
 
-def hops_from_hubs(nodes: DataFrame, links: DataFrame, hops_per_job: int = 4) -> DataFrame:
+def hops_from_hubs(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """``node``, the ``hub`` of its component, and the least number of ``hops`` between them.
 
     ``nodes`` has the columns node and priority, and ``links`` holds both directions. A hub is the
-    node of highest priority, the smallest on ties. Each node keeps passing on the best hub it has
-    heard of, which finds components and distances together.
+    node of highest priority, the smallest on ties. The search spreads from all hubs at once. A step
+    starts from the newest ring of nodes alone, and has to rule out only the last two rings.
     """
-    loops = nodes.select(F.col("node").alias("a"), F.col("node").alias("b"))
-    routes = materialize(links.select("a", "b").union(loops))
-
-    def offer(rank: Column, hub: Column, hops: Column) -> Column:
-        return F.struct(rank.alias("rank"), hub.alias("hub"), hops.alias("hops"))
-
-    moved = F.col("a") != F.col("b")
-    heard = offer(F.col("best.rank"), F.col("best.hub"), F.col("best.hops") + moved.cast("int"))
-    update = [F.min(heard).alias("best"), F.min(F.when(~moved, F.col("best"))).alias("before")]
-    itself = offer(-F.col("priority"), F.col("node"), F.lit(0))
-    state = nodes.select(F.col("node").alias("a"), itself.alias("best"))
-    while True:
-        state = _propagate(state, routes, update, hops_per_job)
-        if state.where(F.col("best") != F.col("before")).isEmpty():
-            return state.select(F.col("a").alias("node"), "best.hub", "best.hops")
+    spark = nodes.sparkSession
+    members = nodes.join(connected_components(links), "node", "left")
+    best = F.min(F.struct(-F.col("priority"), "node"))["node"]
+    hubs = members.groupBy(F.coalesce("component", "node")).agg(best.alias("hub"))
+    ring = hubs.select(F.col("hub").alias("node"), "hub")
+
+    folder, schema, recent = work_folder(spark, "rings"), ring.schema, []
+    for hops in count():
+        recent = [*recent[-1:], f"{folder}/hops={hops}"]
+        ring.write.parquet(recent[-1])
+        frontier = spark.read.schema(schema).parquet(recent[-1])
+        if frontier.isEmpty():
+            return spark.read.schema(StructType([*schema]).add("hops", "integer")).parquet(folder)
+        reached = balanced_join(links, frontier.toDF("a", "hub"), "a").select("b", "hub")
+        known = spark.read.schema(schema).parquet(*recent)
+        ring = reached.toDF("node", "hub").distinct().join(known, "node", "left_anti")
 
 
 def page_rank(
