@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.predicates import present
 from cellmeter.functions.times import hour_start, utc_date
-from cellmeter.operators.metrics import NETWORK_METRICS, hourly_network_totals, window_totals
+from cellmeter.operators.metrics import NETWORK_METRICS, hourly_totals, window_totals
 from cellmeter.operators.quota import counted_breaches, counted_quotas, repeat
 from cellmeter.schemas import APP_TOTAL, QUOTA_BREACH
 
@@ -44,7 +44,7 @@ def merged_view(archived: DataFrame, fresh: DataFrame, users: DataFrame) -> Data
     archived_hours = archived.select(hour_start().alias("timestamp")).distinct()
     speed = window_totals(fresh, NETWORK_METRICS, "1 hour")
     speed = speed.join(archived_hours, "timestamp", "left_anti").withColumn("layer", F.lit("speed"))
-    batch = hourly_network_totals(archived, users).withColumn("layer", F.lit("batch"))
+    batch = hourly_totals(archived, users, NETWORK_METRICS).withColumn("layer", F.lit("batch"))
     return batch.unionByName(speed)
 
 

@@ -18,12 +18,17 @@ from cellmeter.jobs import (
     catch_up,
     compaction,
     correction,
+    customer_export,
     erasure,
     export,
     hourly,
+    nightly,
+    partner_release,
     provision,
+    refiling,
     repair,
     retention,
+    takeover,
 )
 from cellmeter.jobs.user_merge import UserStore
 from cellmeter.operators.parsing import recover_misspelt_times
@@ -32,7 +37,7 @@ from cellmeter.plans.catalog import parse_parameters, plans
 from cellmeter.session import open_session
 from cellmeter.sources import topic
 from cellmeter.sources.archive import Archive, with_hour_folder
-from cellmeter.sources.jdbc import Database
+from cellmeter.sources.jdbc import CONNECTIONS, Database
 from cellmeter.sources.scratch import tidy_afterwards
 from cellmeter.sources.serving import ServingTables
 from cellmeter.sources.tables import ParquetTable
@@ -87,7 +92,9 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run the speed layer: store short-window totals and archive every message."""
     totals, archive = _tables(spark, args).bytes, Archive(spark, args.archive)
     windows = speed_layer.Windows(args.window, args.delay, args.max_ahead)
-    speed_layer.run(_records(spark, args), totals, archive, args.checkpoints, windows, args.every)
+    quarantine = args.quarantine and ParquetTable(spark, args.quarantine, speed_layer.SET_ASIDE)
+    records = _records(spark, args)
+    speed_layer.run(records, totals, archive, args.checkpoints, windows, args.every, quarantine)
 
 
 def _hourly(spark: SparkSession, args: Namespace) -> None:
@@ -148,7 +155,7 @@ def _repair(spark: SparkSession, args: Namespace) -> None:
 def _merge_users(spark: SparkSession, args: Namespace) -> None:
     """Merge a delivery of user changes into the user metadata."""
     users = _tables(spark, args).user_metadata
-    store = UserStore(spark, args.output)
+    store = UserStore(spark, args.output, args.buckets)
     store.seed(users.read())
     store.apply(spark.read.parquet(args.changes), args.delivery)
     users.replace_all(store.read())
@@ -160,10 +167,9 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def _expire(spark: SparkSession, args: Namespace) -> None:
-    """Sum old days into daily totals, and print the folders that can then be removed."""
+    """Replace the messages of old days by daily totals per device."""
     history = retention.History(spark, args.output)
-    for folder in retention.run(Archive(spark, args.archive), history, args.keep_from):
-        print(folder)
+    retention.run(Archive(spark, args.archive), history, args.keep_from)
 
 
 def _erase(spark: SparkSession, args: Namespace) -> None:
@@ -172,6 +178,37 @@ def _erase(spark: SparkSession, args: Namespace) -> None:
     erasure.run(Archive(spark, args.archive), closed).groupBy().sum("rows_erased").show()
 
 
+def _nightly(spark: SparkSession, args: Namespace) -> None:
+    """Erase closed devices, catch up on new and late messages, and expire old days."""
+    archive, historical = Archive(spark, args.archive), Archive(spark, args.historical)
+    history = retention.History(spark, args.output)
+    lake = nightly.Lake(archive, _tables(spark, args), historical, history)
+    nightly.run(lake, spark.read.parquet(args.changes), args.keep_from)
+
+
+def _refile(spark: SparkSession, args: Namespace) -> None:
+    """Move archived messages that lie under a wrong hour to their own."""
+    refiling.run(Archive(spark, args.archive)).groupBy().sum("moved_in").show()
+
+
+def _take_over(spark: SparkSession, args: Namespace) -> None:
+    """Import another installation's users and hourly totals, and continue from its archive."""
+    archive, historical = Archive(spark, args.archive), Archive(spark, args.historical)
+    history, users = spark.read.parquet(args.metrics), spark.read.parquet(args.users)
+    takeover.run(history, users, archive, _tables(spark, args), historical)
+
+
+def _export_customers(spark: SparkSession, args: Namespace) -> None:
+    """Write one JSON document of itemised usage per customer."""
+    users, changes = spark.read.parquet(args.users), spark.read.parquet(args.changes)
+    customer_export.run(Archive(spark, args.archive).read(), users, changes, args.output)
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Publish usage figures for partners, in groups of at least five devices."""
+    partner_release.run(Archive(spark, args.archive).read(), args.output)
+
+
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Run one of the further streaming jobs."""
     job, needs = _SERVICES[args.service]
@@ -200,8 +237,9 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 
 def _tables(spark: SparkSession, args: Namespace) -> ServingTables:
-    is_database = args.tables.startswith("jdbc:")
-    place = Database.from_environment(args.tables) if is_database else args.tables
+    place = args.tables
+    if place.startswith("jdbc:"):
+        place = Database.from_environment(place, args.connections, **dict(args.jdbc_option))
     return ServingTables.at(spark, place, **dict(args.table_name))
 
 
@@ -240,6 +278,7 @@ def _parser() -> ArgumentParser:
         metavar="SECONDS",
         help="leave messages dated further in the future out of the totals",
     )
+    command.add_argument("--quarantine", help="folder for the messages that --max-ahead leaves out")
 
     command = add("hourly", _hourly, _table_options, _archive_option, _historical_option)
     command.add_argument("moments", nargs="+", help="ISO date-times with offset, one per hour")
@@ -267,10 +306,14 @@ def _parser() -> ArgumentParser:
     add("compact", _compact, _archive_option)
     add("erase", _erase, _archive_option, _changes_option)
 
-    command = add("expire", _expire, _archive_option, _output_option)
-    command.add_argument(
-        "--keep-from", required=True, type=date.fromisoformat, help="first UTC date to keep raw"
-    )
+    lake_options = _table_options, _archive_option, _historical_option
+    add("expire", _expire, _archive_option, _output_option, _keep_option)
+    add("nightly", _nightly, *lake_options, _changes_option, _output_option, _keep_option)
+    add("refile", _refile, _archive_option)
+    add("take-over", _take_over, *lake_options, _metrics_option, _users_option)
+    user_options = _users_option, _changes_option
+    add("export-customers", _export_customers, _archive_option, *user_options, _output_option)
+    add("release", _release, _archive_option, _output_option)
 
     command = add("watch", _watch, _topic_options, _output_option, _bucket_option)
     command.add_argument("service", choices=_SERVICES, help="the job to run")
@@ -290,6 +333,10 @@ def _parser() -> ArgumentParser:
 def _table_options(command: ArgumentParser, required: bool = True) -> None:
     command.add_argument("--tables", required=required, help="JDBC URL or folder of the tables")
     _pairs_option(command, "--table-name", "another name for a table, e.g. bytes=bytes_5min")
+    _pairs_option(command, "--jdbc-option", "a JDBC option, e.g. driver=org.postgresql.Driver")
+    command.add_argument(
+        "--connections", type=int, default=CONNECTIONS, help="tasks that use the database at once"
+    )
 
 
 def _topic_options(command: ArgumentParser) -> None:
@@ -304,6 +351,12 @@ def _range_options(command: ArgumentParser) -> None:
     command.add_argument("--end", type=parse_hour, help="hour to stop before (default: none)")
 
 
+def _keep_option(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--keep-from", required=True, type=date.fromisoformat, help="first UTC date to keep raw"
+    )
+
+
 def _bucket_option(command: ArgumentParser) -> None:
     command.add_argument(
         "--buckets", type=int, default=BUCKETS, help="slices of a table that is kept by device"
@@ -323,6 +376,7 @@ def _required(flag: str, text: str) -> Callable[[ArgumentParser], object]:
 _archive_option = _required("--archive", "folder of the archive")
 _historical_option = _required("--historical", "folder of the historical copy, outside the archive")
 _metrics_option = _required("--metrics", "Parquet of hourly totals")
+_users_option = _required("--users", "Parquet of the users, before any change")
 _changes_option = _required("--changes", "Parquet of user changes")
 _delivery_option = _required("--delivery", "name of this delivery; sent again, it adds nothing")
 _output_option = _required("--output", "folder in which the job keeps its tables from run to run")

@@ -5,6 +5,7 @@ job in different zones would disagree about which hour a message belongs to. Eve
 counts from the epoch instead.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -59,3 +60,14 @@ def distinct_hours(rows: DataFrame) -> list[datetime]:
     """The hours in which ``rows`` have a timestamp: at most 8,784 values per year of data."""
     numbers = rows.select(slot("timestamp", HOUR)).dropna().distinct().collect()
     return sorted(EPOCH + timedelta(hours=number) for (number,) in numbers)
+
+
+def in_hours(hours: Sequence[datetime]) -> Column:
+    """Whether ``timestamp`` lies in one of these UTC hours. Their span is pushed into scans."""
+    if not hours:
+        return F.lit(False)
+    time = F.col("timestamp")
+    span = time.isNotNull() & (time >= min(hours)) & (time < shift(F.lit(max(hours)), HOUR))
+    # As text, thousands of hours reach the JVM in one call.
+    numbers = ", ".join(str((hour - EPOCH) // timedelta(hours=1)) for hour in hours)
+    return span & F.expr(f"floor(unix_seconds(`timestamp`) / {HOUR}) IN ({numbers})")

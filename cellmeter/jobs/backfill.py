@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cellmeter import schemas
 from cellmeter.functions.times import distinct_hours
 from cellmeter.operators.metrics import hourly_totals
-from cellmeter.sources.archive import Archive
+from cellmeter.sources.archive import Archive, Refiled
 from cellmeter.sources.tables import Table
 
 FINISHED_HOUR = schemas.schema(timestamp=schemas.TIME)
@@ -34,9 +34,13 @@ def run(
     Hours are worked off many at a time, so that a step fills the cluster and a stop loses at most
     one step. A finished step is noted in ``progress``, and its hours are skipped from then on
     unless ``redo`` is set. An hour that is done again replaces its rows.
+
+    A message counts in the hour of its timestamp, whichever folder it lies in. Expired hours keep
+    the totals they have.
     """
+    archive = Refiled(archive)
     finished = set() if redo else set(distinct_hours(progress.read()))
-    due = [hour for hour in archive.hours(start, end) if hour not in finished]
+    due = [hour for hour in archive.unexpired(archive.hours(start, end)) if hour not in finished]
     for hours in batched(due, hours_per_step):
         totals.replace_hours(hourly_totals(archive.read_hours(hours), users), hours)
         done = archive.spark.range(1).select(F.explode(F.lit(list(hours))).alias("timestamp"))

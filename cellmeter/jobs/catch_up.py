@@ -1,8 +1,8 @@
 """Find and process the hours that the batch layer has missed or that have changed since.
 
 The stream files a late message under its own hour, which may have been processed long ago. The
-historical copy is the last thing that a run writes, so an hour is up to date if its copy has as
-many messages as the archive. No other record of past runs is needed.
+historical copy is the last thing that a run writes, so an hour is up to date if its copy has the
+same messages as the archive, by count and checksum. No other record of past runs is needed.
 """
 
 from datetime import datetime
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.times import distinct_hours
 from cellmeter.jobs import hourly
+from cellmeter.schemas import MESSAGE
 from cellmeter.sources.archive import FOLDER_COLUMNS, Archive
 from cellmeter.sources.scratch import checkpoint
 from cellmeter.sources.serving import ServingTables
@@ -26,21 +27,30 @@ def run(
 ) -> DataFrame:
     """Run the batch job for the outdated hours from ``start`` up to ``end``.
 
-    Returns each such hour with its ``messages`` and how many had been ``processed_before``.
+    Returns each such hour with its ``messages`` and how many had been ``processed_before``. Late
+    messages of expired hours are added to the results of these, which are not listed.
     """
-    hours = archive.hours(start, end)
+    archived = archive.hours(start, end)
+    hours = archive.unexpired(archived)
+    if expired := sorted(set(archived) - set(hours)):
+        hourly.add_late_messages(expired, archive, tables, historical)
+
+    now = _content(archive.read_hours(hours), "messages", "checksum")
+    then = _content(historical.read_hours(hours), "processed_before", "copied")
+    hour_start = F.make_timestamp(*FOLDER_COLUMNS, F.lit(0), F.lit(0), F.lit("UTC"))
     outdated = checkpoint(
-        _count(archive.read_hours(hours), "messages")
-        .join(_count(historical.read_hours(hours), "processed_before"), "timestamp", "left")
-        .fillna({"processed_before": 0})
-        .where(F.col("messages") != F.col("processed_before"))
+        now.join(then, FOLDER_COLUMNS, "full")
+        .fillna(0)
+        .where("messages <> processed_before OR checksum <> copied")
+        .withColumn("timestamp", hour_start)
     )
     hourly.run(distinct_hours(outdated), archive, tables, historical, check_history=False)
-    return outdated
+    historical.drop(historical.partitions_of(outdated.where("messages = 0")))
+    return outdated.select("timestamp", "messages", "processed_before")
 
 
-def _count(messages: DataFrame, name: str) -> DataFrame:
-    """Messages per hour folder, for which no column of the files has to be read."""
-    start = F.make_timestamp(*FOLDER_COLUMNS, F.lit(0), F.lit(0), F.lit("UTC"))
-    counted = messages.groupBy(*FOLDER_COLUMNS).count()
-    return counted.select(start.alias("timestamp"), F.col("count").alias(name))
+def _content(messages: DataFrame, *names: str) -> DataFrame:
+    """The count and the checksum of each hour folder, whatever the order and files of its rows."""
+    checksum = F.sum(F.xxhash64(*MESSAGE.names).cast("decimal(28)"))
+    by_folder = messages.groupBy(*FOLDER_COLUMNS).agg(F.count("*"), checksum)
+    return by_folder.toDF(*FOLDER_COLUMNS, *names)

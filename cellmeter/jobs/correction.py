@@ -36,7 +36,9 @@ def redo_hours(
     """Bring the stored totals of some hours in line with the archive.
 
     Returns the metric rows that changed, with ``old_value`` and the ``action`` inserted or updated.
+    An expired hour cannot be redone from what is left of it; catching up adds to its totals.
     """
+    hours = archive.unexpired(hours)
     fresh = hourly_totals(archive.read_hours(hours), users)
     # The comparison is saved first because the old rows are about to be replaced.
     compared = materialize(_compare(fresh, totals.read_hours(hours)))

@@ -5,21 +5,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellmeter.functions.predicates import same_key
+from cellmeter.operators.metrics import side_by_side
 from cellmeter.operators.skew import balanced_join
 from cellmeter.sources.archive import FOLDER_COLUMNS, Archive
 from cellmeter.sources.partitioned import as_they_lie
 from cellmeter.sources.scratch import checkpoint, materialize
 
 
-class ErasureIncomplete(RuntimeError):
-    """Messages of the devices remain. ``folders`` hold nothing else and can be removed whole."""
-
-    def __init__(self, folders: list[str]):
-        super().__init__(f"Messages to erase remain; folders to remove: {folders}")
-        self.folders = folders
-
-
 def run(archive: Archive, devices: DataFrame) -> DataFrame:
     """Rewrite the hours that hold messages of the ids in ``devices``, and verify the archive.
 
@@ -28,31 +20,33 @@ def run(archive: Archive, devices: DataFrame) -> DataFrame:
     """
     archive.recover()
     doomed = materialize(devices.select("id").distinct().withColumn("doomed", F.lit(True)))
-    before = _count(archive, doomed)
-    affected = before.where(F.col("doomed_rows") > 0)
-    mixed = archive.partitions_of(affected.where(F.col("doomed_rows") < F.col("rows")))
-    if mixed:
+    before = _count(archive.read(), doomed)
+    affected = archive.partitions_of(before.where(F.col("doomed_rows") > 0))
+    if affected:
         archive.rewrite(
             f"erasure-{uuid4().hex}",
-            lambda: balanced_join(archive.read(mixed), doomed, "id", "left_anti"),
+            lambda: balanced_join(archive.read(affected), doomed, "id", "left_anti"),
             arrange=as_they_lie,
+            covering=affected,
         )
-    left_to_owner = archive.drop(set(archive.partitions_of(affected)) - set(mixed))
 
-    after = _count(archive, doomed)
+    # Only the rewritten hours have to be read again.
+    after = _count(archive.read(affected), doomed).union(before.where(F.col("doomed_rows") == 0))
     if not after.where(F.col("doomed_rows") > 0).isEmpty():
-        raise ErasureIncomplete(left_to_owner)
-    return before.join(after, same_key(before, after, *FOLDER_COLUMNS), "left").select(
-        *(before[name] for name in FOLDER_COLUMNS),
-        before["rows"].alias("rows_before"),
-        before["doomed_rows"].alias("rows_erased"),
-        F.coalesce(after["rows"], F.lit(0)).alias("rows_after"),
-        F.coalesce(after["bytes"], F.lit(0)).alias("bytes_after"),
+        raise RuntimeError(f"Messages to erase remain in {archive.path}")
+    earlier = before.select(
+        *FOLDER_COLUMNS,
+        F.col("rows").alias("rows_before"),
+        F.col("doomed_rows").alias("rows_erased"),
+    )
+    later = after.select(
+        *FOLDER_COLUMNS, F.col("rows").alias("rows_after"), F.col("bytes").alias("bytes_after")
     )
+    return side_by_side(FOLDER_COLUMNS, earlier, later)
 
 
-def _count(archive: Archive, doomed: DataFrame) -> DataFrame:
-    messages = archive.read().select(*FOLDER_COLUMNS, "id", "bytes", F.lit(1).alias("rows"))
+def _count(archived: DataFrame, doomed: DataFrame) -> DataFrame:
+    messages = archived.select(*FOLDER_COLUMNS, "id", "bytes", F.lit(1).alias("rows"))
     return checkpoint(
         balanced_join(messages, doomed, "id", "left", summable=["rows", "bytes"])
         .groupBy(*FOLDER_COLUMNS)

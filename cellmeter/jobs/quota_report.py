@@ -1,13 +1,18 @@
 """Quota breaches of all time, rebuilt in one go."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cellmeter.operators.metrics import hourly_mail_totals
+from cellmeter.operators.metrics import MAIL_METRIC, hourly_totals
 from cellmeter.operators.quota import quota_breaches
+from cellmeter.schemas import MAIL_TOTAL
+from cellmeter.sources.scratch import materialize
 from cellmeter.sources.tables import Table
 
 
 def run(messages: DataFrame, users: DataFrame, totals: Table, breaches: Table) -> None:
-    """Store the hourly totals per email, then the breaches among them. Both are replaced whole."""
-    totals.replace_all(hourly_mail_totals(messages, users))
+    """Replace all hourly totals per email, and then all breaches. Other metrics stay."""
+    rebuilt = hourly_totals(messages, users, MAIL_METRIC)
+    others = totals.read().where(~F.col("type").eqNullSafe(MAIL_TOTAL))
+    totals.replace_all(rebuilt if others.isEmpty() else rebuilt.unionByName(materialize(others)))
     breaches.replace_all(quota_breaches(totals.read(), users))

@@ -1,6 +1,7 @@
 """Expire old messages into daily totals per device."""
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from cellmeter import schemas
 from cellmeter.functions.times import utc_date
 from cellmeter.operators.skew import balanced_join
 from cellmeter.sources.archive import Archive
+from cellmeter.sources.partitioned import Partition
 from cellmeter.sources.tables import ParquetTable
 
 DEVICE_DAY = schemas.schema(
@@ -31,17 +33,24 @@ class History:
     def read(self) -> DataFrame:
         return _device_days(self._totals.read())
 
-    def absorb(self, archived: DataFrame) -> None:
-        """Add the messages of those files that the history does not hold yet."""
-        usage = _usage_by_file(archived)
-        unclaimed = usage.select("file").distinct().join(self._claimed(), "file", "left_anti")
+    def claim(self, archived: DataFrame) -> None:
+        """Note those files that the history does not know yet."""
+        files = _with_file(archived).select("file").distinct()
+        unclaimed = files.join(self._claimed(), "file", "left_anti")
         if not unclaimed.isEmpty():
             self._claims.append_once(unclaimed, f"claim-{len(self._claims.appended())}")
+
+    def absorb(self, archived: DataFrame) -> None:
+        """Add the messages of the claims that are not summed yet."""
         for name in set(self._claims.appended()) - set(self._totals.appended()):
             claim = self._claims.read_deliveries([name]).select("file")
-            claimed = balanced_join(usage, claim, "file", "left_semi", _SUMS)
+            claimed = balanced_join(_usage_by_file(archived), claim, "file", "left_semi", _SUMS)
             self._totals.append_once(_device_days(claimed), name)
 
+    def unclaimed(self, archived: DataFrame) -> DataFrame:
+        """The messages of those files that the history does not know."""
+        return balanced_join(_with_file(archived), self._claimed(), "file", "left_anti")
+
     def not_absorbed(self, archived: DataFrame) -> DataFrame:
         """Daily totals of those files that the history does not hold."""
         usage = _usage_by_file(archived)
@@ -51,18 +60,34 @@ class History:
         return self._claims.read_deliveries(self._claims.appended()).select("file")
 
 
-def run(archive: Archive, history: History, keep_from: date) -> list[str]:
-    """Sum the UTC days before ``keep_from`` into the history, then drop them from the archive.
+def run(archive: Archive, history: History, keep_from: date) -> None:
+    """Sum the UTC days before ``keep_from`` into the history, then take them out of the archive.
 
-    Later days and messages without a timestamp are neither read nor touched. Returns the folders
-    that are summed up but left to the archive's owner to remove.
+    Later days and messages without a timestamp are neither read nor touched. The archive notes the
+    date, so that no job rebuilds an expired hour from the late messages that reach it afterwards.
     """
+    resume(archive, history)
+    if expired := _days_before(archive, keep_from):
+        history.claim(archive.read(expired))
+        archive.begin_expiry(keep_from)
+        resume(archive, history)
+
+
+def resume(archive: Archive, history: History) -> None:
+    """Finish an expiry that has begun, if there is one. Messages that came since stay archived."""
     archive.recover()
-    days = archive.partitions(depth=3)
-    expired = [day for day in days if None not in day and date(*day) < keep_from]
-    if expired:
-        history.absorb(archive.read(expired))
-    return archive.drop(expired)
+    if not archive.is_expiring():
+        return
+    if days := _days_before(archive, archive.horizon()):
+        expired = archive.read(days)
+        history.absorb(expired)
+        newcomers = history.unclaimed(expired)
+        if newcomers.isEmpty():
+            archive.drop(days)
+        else:
+            hours = archive.partitions_of(expired)
+            archive.rewrite(f"expiry-{uuid4().hex}", lambda: newcomers, covering=hours)
+    archive.end_expiry()
 
 
 def usage_by_tier(archive: Archive, history: History) -> DataFrame:
@@ -78,7 +103,17 @@ def _device_days(usage: DataFrame) -> DataFrame:
     return usage.groupBy("day", "id").agg(*(F.sum(name).alias(name) for name in _SUMS))
 
 
+def _days_before(archive: Archive, keep_from: date) -> list[Partition]:
+    # An expiry never moves the horizon back, or counted late messages would outlive their journal.
+    limit = max(keep_from, archive.horizon())
+    return [day for day in archive.partitions(depth=3) if None not in day and date(*day) < limit]
+
+
 def _usage_by_file(archived: DataFrame) -> DataFrame:
+    one = F.lit(1).alias("messages")
+    return _with_file(archived).select("file", utc_date().alias("day"), "id", one, "bytes")
+
+
+def _with_file(archived: DataFrame) -> DataFrame:
     """Files are named from the year folder down, so that the archive may be moved."""
-    file = F.substring_index("_metadata.file_path", "/", -5).alias("file")
-    return archived.select(file, utc_date().alias("day"), "id", F.lit(1).alias("messages"), "bytes")
+    return archived.withColumn("file", F.substring_index("_metadata.file_path", "/", -5))

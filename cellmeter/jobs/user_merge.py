@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from cellmeter import schemas
 from cellmeter.operators.skew import balanced_join
 from cellmeter.operators.users import DELETE, latest_changes
+from cellmeter.sources.partitioned import no_rows
 from cellmeter.sources.tables import ParquetTable
-from cellmeter.sources.upsert import BUCKETS, UpsertTable
+from cellmeter.sources.upsert import BUCKETS, FoldedTable
 
 
 class UserStore:
@@ -18,24 +19,24 @@ class UserStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = BUCKETS):
-        self._rows = UpsertTable.bucketed(spark, f"{path}/rows", schemas.USER_CHANGE, "id", buckets)
+        self._rows = FoldedTable(spark, f"{path}/rows", schemas.USER_CHANGE, "id", _fold, buckets)
         self.rejected = ParquetTable(spark, f"{path}/rejected", schemas.USER_CHANGE)
 
     def seed(self, users: DataFrame) -> None:
         """Load the users from before any change, once."""
-        self._rows.upsert(users, "seed", _merge)
+        changes = no_rows(users.sparkSession, schemas.USER_CHANGE)
+        self._rows.add(changes.unionByName(users, allowMissingColumns=True), "seed")
 
     def apply(self, changes: DataFrame, delivery: str) -> None:
         """Merge a delivery of changes, and set aside those without an id."""
         self.rejected.append_once(changes.where(F.col("id").isNull()), delivery)
-        self._rows.upsert(latest_changes(changes), delivery, _merge)
+        self._rows.add(latest_changes(changes), delivery)
 
     def read(self) -> DataFrame:
         return self._rows.read().where(~F.col("op").eqNullSafe(DELETE)).select(*schemas.USER.names)
 
 
-def _merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    rows = stored.unionByName(incoming, allowMissingColumns=True)
+def _fold(rows: DataFrame) -> DataFrame:
     is_change = F.col("change_id").isNotNull()
     changed = latest_changes(rows.where(is_change))
     unchanged = balanced_join(rows.where(~is_change), changed.select("id"), "id", "left_anti")

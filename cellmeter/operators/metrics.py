@@ -5,7 +5,8 @@ without a timestamp are left out, a null key is a group of its own, and ``value`
 if no message of the group has bytes.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,13 @@ from cellmeter.functions.predicates import present
 from cellmeter.functions.times import hour_start
 from cellmeter.operators.skew import balanced_join
 from cellmeter.operators.users import registrations
-from cellmeter.schemas import ANTENNA_TOTAL, APP_TOTAL, DEVICE_TOTAL, MAIL_TOTAL
+from cellmeter.schemas import ANTENNA_TOTAL, APP_TOTAL, DEVICE_TOTAL, MAIL_TOTAL, METRIC_KEY
 
 # Metric type -> the column that it is kept by.
 NETWORK_METRICS = {ANTENNA_TOTAL: "antenna_id", APP_TOTAL: "app"}
 SPEED_METRICS = {**NETWORK_METRICS, DEVICE_TOTAL: "id"}
+MAIL_METRIC = {MAIL_TOTAL: "email"}
+BATCH_METRICS = {**NETWORK_METRICS, **MAIL_METRIC}
 
 
 def window_totals(messages: DataFrame, metrics: Mapping[str, str], window: str) -> DataFrame:
@@ -27,15 +30,9 @@ def window_totals(messages: DataFrame, metrics: Mapping[str, str], window: str)
     A stream thus needs one read of the topic and one state store for all its metrics. Sums are
     formed before the shuffle, so a dominant antenna, app or device does not overload a task.
     """
-    columns = list(metrics.values())
-    metric = F.map_from_arrays(F.lit(columns), F.lit(list(metrics)))[F.col("column")]
-    return (
-        messages.select(F.window("timestamp", window).alias("window"), "bytes", *columns)
-        .unpivot(["window", "bytes"], columns, "column", "id")
-        .groupBy("window", "column", "id")
-        .agg(F.sum("bytes").alias("value"))
-        .select(F.col("window.start").alias("timestamp"), "id", "value", metric.alias("type"))
-    )
+    windowed = messages.withColumn("window", F.window("timestamp", window))
+    totals = _totals(windowed, "window", metrics)
+    return totals.select(F.col("window.start").alias("timestamp"), "id", "value", "type")
 
 
 def device_hours(messages: DataFrame, *details: str) -> DataFrame:
@@ -56,26 +53,41 @@ def count_per_registration(usage: DataFrame) -> DataFrame:
     return usage.withColumn("bytes", F.col("bytes") * F.col("copies")).drop("copies")
 
 
-def hourly_network_totals(
-    messages: DataFrame, users: DataFrame, metrics: Mapping[str, str] = NETWORK_METRICS
+def hourly_totals(
+    messages: DataFrame, users: DataFrame, metrics: Mapping[str, str] = BATCH_METRICS
 ) -> DataFrame:
-    """Hourly totals per antenna and app of the registered devices."""
+    """Hourly totals of the registered devices. In each hour, all metrics add up to the same total.
+
+    The result is that of summing enriched messages. All metrics come from one read of the messages
+    and one join, and the enriched rows are never stored.
+    """
+    of_user = [name for name in metrics.values() if name in MAIL_METRIC.values()]
+    of_message = [name for name in metrics.values() if name not in of_user]
     usage = messages.where(present("id", "timestamp")).select(
-        "id", hour_start().alias("timestamp"), *metrics.values(), "bytes"
+        "id", hour_start().alias("timestamp"), *of_message, "bytes"
     )
-    registered = balanced_join(usage, registrations(users), "id", summable=["bytes"])
-    return window_totals(count_per_registration(registered), metrics, "1 hour")
+    registered = balanced_join(usage, registrations(users, *of_user), "id", summable=["bytes"])
+    return _totals(count_per_registration(registered), "timestamp", metrics)
 
 
-def hourly_mail_totals(messages: DataFrame, users: DataFrame) -> DataFrame:
-    """Hourly totals per email of the registered devices."""
-    registered = device_hours(messages).join(registrations(users, "email"), "id")
-    return window_totals(count_per_registration(registered), {MAIL_TOTAL: "email"}, "1 hour")
+def add_totals(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The sum of two sets of metric rows."""
+    return stored.unionByName(added).groupBy(*METRIC_KEY).agg(F.sum("value").alias("value"))
 
 
-def hourly_totals(messages: DataFrame, users: DataFrame) -> DataFrame:
-    """The three metrics of the batch layer. In each hour they add up to the same total.
+def side_by_side(key: Sequence[str], *tables: DataFrame) -> DataFrame:
+    """Per ``key``, the sum of each other column of all tables; 0 where it has no value."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in stacked.drop(*key).columns]
+    return stacked.groupBy(*key).agg(*sums)
 
-    The result is that of summing enriched messages, without ever building the enriched rows.
-    """
-    return hourly_network_totals(messages, users).unionByName(hourly_mail_totals(messages, users))
+
+def _totals(usage: DataFrame, period: str, metrics: Mapping[str, str]) -> DataFrame:
+    columns = list(metrics.values())
+    metric = F.map_from_arrays(F.lit(columns), F.lit(list(metrics)))[F.col("column")]
+    return (
+        usage.unpivot([period, "bytes"], columns, "column", "id")
+        .groupBy(period, "column", "id")
+        .agg(F.sum("bytes").alias("value"))
+        .select(period, "id", "value", metric.alias("type"))
+    )

@@ -32,8 +32,8 @@ def balanced_join(
     spread in proportion to their number, and its lookup rows are copied along.
 
     ``summable`` names columns that the caller only adds up. Facts that agree in all other columns
-    are then merged before they are shuffled. Where the facts are costly to compute, ``keys_from``
-    gives stored rows in which the same keys are hot.
+    are then merged before they are shuffled, which thins out a hot key without that pass. Where the
+    facts are costly to compute, ``keys_from`` gives stored rows in which the same keys are hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
@@ -43,10 +43,12 @@ def balanced_join(
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), key, how)
 
-    salting = Salting(facts if keys_from is None else keys_from, *columns)
     if summable:
         sums = [F.sum(name).alias(name) for name in summable]
-        facts = facts.groupBy(*facts.drop(*summable).columns).agg(*sums).select(*facts.columns)
+        merged = facts.groupBy(*facts.drop(*summable).columns).agg(*sums)
+        return merged.select(*facts.columns).join(lookup, key, how)
+
+    salting = Salting(facts if keys_from is None else keys_from, *columns)
     spread = facts.withColumn("_salt", salting.one(facts.columns))
     copies = lookup.where(present(*columns)).withColumn("_salt", F.explode(salting.every()))
     return spread.join(copies, [*columns, "_salt"], how).drop("_salt")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter import schemas
-from cellmeter.functions.times import parse_hour, utc
-from cellmeter.jobs import backfill, catch_up, correction, hourly, provision, quota_report
+from cellmeter.functions.times import in_hours, parse_hour, utc
+from cellmeter.jobs import backfill, catch_up, correction, hourly, provision, quota_report, takeover
 from cellmeter.operators.enrich import enrich
-from cellmeter.operators.metrics import hourly_mail_totals, hourly_network_totals, hourly_totals
+from cellmeter.operators.metrics import MAIL_METRIC, hourly_totals
 from cellmeter.plans.shared_sql import (
     ARCHIVED,
     PARSED,
@@ -45,7 +45,7 @@ def hourly_antenna_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the bytes of registered devices per antenna and hour, without storing them."""
     data = Dataset(spark, data_dir)
     metric = {schemas.ANTENNA_TOTAL: "antenna_id"}
-    return hourly_network_totals(data.messages(), data.users(), metric)
+    return hourly_totals(data.messages(), data.users(), metric)
 
 
 HOURLY_ANTENNA_BYTES_SQL = f"""
@@ -55,7 +55,7 @@ WITH {ARCHIVED} SELECT * FROM ({batch_totals("archived")}) WHERE type = 'antenna
 def hourly_app_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the bytes of registered devices per app and hour, without storing them."""
     data = Dataset(spark, data_dir)
-    return hourly_network_totals(data.messages(), data.users(), {schemas.APP_TOTAL: "app"})
+    return hourly_totals(data.messages(), data.users(), {schemas.APP_TOTAL: "app"})
 
 
 HOURLY_APP_BYTES_SQL = f"""
@@ -65,7 +65,7 @@ WITH {ARCHIVED} SELECT * FROM ({batch_totals("archived")}) WHERE type = 'app_byt
 def hourly_mail_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the bytes of registered devices per email and hour, without storing them."""
     data = Dataset(spark, data_dir)
-    return hourly_mail_totals(data.messages(), data.users())
+    return hourly_totals(data.messages(), data.users(), MAIL_METRIC)
 
 
 HOURLY_MAIL_BYTES_SQL = f"""
@@ -95,11 +95,13 @@ def hourly_batch_job(
     work = work_folder(spark, "hourly-job")
     tables = ServingTables.at(spark, work)
     tables.user_metadata.append_once(data.users(), "seed")
-    tables.bytes_hourly.append_once(data.hourly_metrics(), "import")
+    imported, hours = data.hourly_metrics(), [parse_hour(moment)]
+    tables.bytes_hourly.append_once(imported, "import")
 
-    hourly.run([moment], data.archive(), tables, Archive(spark, f"{work}/historical"))
+    carried = imported.where(in_hours(hours))
+    hourly.run(hours, data.archive(), tables, Archive(spark, f"{work}/historical"), carried=carried)
 
-    added = tables.bytes_hourly.read_hours([parse_hour(moment)])
+    added = tables.bytes_hourly.read_hours(hours).exceptAll(carried)
     over_quota = _as_metrics(tables.user_quota_limit.read(), "quota_breach")
     return added.unionByName(over_quota, allowMissingColumns=True)
 
@@ -143,7 +145,7 @@ def hourly_backfill_job(
 ) -> DataFrame:
     """Rebuild all hourly totals, with a stop at one hour and a restart; return the table."""
     data = Dataset(spark, data_dir)
-    work, archive = work_folder(spark, "backfill"), data.archive(refile=True)
+    work, archive = work_folder(spark, "backfill"), data.archive()
     totals = ParquetTable(spark, f"{work}/bytes_hourly", schemas.METRIC)
     progress = ParquetTable(spark, f"{work}/progress", backfill.FINISHED_HOUR)
     backfill.run(archive, data.users(), totals, progress, end=stop_at)
@@ -209,16 +211,8 @@ def lambda_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     provision.run(tables, data.users())
     speed_layer.run(data.record_stream(), tables.bytes, archive, f"{work}/checkpoints")
     hourly.run(archive.hours(), archive, tables, Archive(spark, f"{work}/historical"))
-
-    def labelled(name: str, rows: DataFrame) -> DataFrame:
-        return rows.select(F.lit(name).alias("result_table"), "*")
-
-    over_quota = _as_metrics(tables.user_quota_limit.read(), None)
-    return (
-        labelled("bytes", tables.bytes.read())
-        .unionByName(labelled("bytes_hourly", tables.bytes_hourly.read()))
-        .unionByName(labelled("user_quota_limit", over_quota), allowMissingColumns=True)
-    )
+    short_windows = _labelled("bytes", tables.bytes.read())
+    return short_windows.unionByName(_batch_results(tables), allowMissingColumns=True)
 
 
 LAMBDA_END_TO_END_SQL = f"""
@@ -231,6 +225,37 @@ UNION ALL
 SELECT 'user_quota_limit', "timestamp", email, usage, NULL, quota FROM ({breaches("totals")})"""
 
 
+def serving_history_takeover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the stored totals, continue with the batch job, and read totals and breaches."""
+    data, work = Dataset(spark, data_dir), work_folder(spark, "takeover")
+    tables, historical = ServingTables.at(spark, work), Archive(spark, f"{work}/historical")
+    takeover.run(data.hourly_metrics(), data.users(), data.archive(), tables, historical)
+    return _batch_results(tables)
+
+
+SERVING_HISTORY_TAKEOVER_SQL = f"""
+WITH {ARCHIVED}, {STORED},
+totals AS (
+    {batch_totals("archived")}
+    UNION ALL BY NAME
+    SELECT * FROM stored ANTI JOIN archived
+        ON date_trunc('hour', stored."timestamp") = date_trunc('hour', archived."timestamp")
+)
+SELECT 'bytes_hourly' AS result_table, *, NULL::BIGINT AS quota FROM totals
+UNION ALL
+SELECT 'user_quota_limit', "timestamp", email, usage, NULL, quota FROM ({breaches("totals")})"""
+
+
+def _batch_results(tables: ServingTables) -> DataFrame:
+    totals = _labelled("bytes_hourly", tables.bytes_hourly.read())
+    over_quota = _labelled("user_quota_limit", _as_metrics(tables.user_quota_limit.read(), None))
+    return totals.unionByName(over_quota, allowMissingColumns=True)
+
+
+def _labelled(name: str, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(name).alias("result_table"), "*")
+
+
 def _as_metrics(over_quota: DataFrame, metric: str | None) -> DataFrame:
     """Breaches in the shape of metric rows, plus their quota."""
     renamed = over_quota.withColumnsRenamed({"email": "id", "usage": "value"})

@@ -6,14 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter import schemas
-from cellmeter.jobs import compaction, erasure, repair, retention
+from cellmeter.jobs import compaction, erasure, nightly, provision, repair, retention
 from cellmeter.jobs.user_merge import UserStore
+from cellmeter.operators.parsing import parse_messages
 from cellmeter.operators.users import closed_devices
-from cellmeter.plans.shared_sql import ARCHIVED, LATEST_CHANGES, STORED
+from cellmeter.plans.shared_sql import (
+    ARCHIVED,
+    LATEST_CHANGES,
+    PARSED,
+    STORED,
+    batch_totals,
+    breaches,
+)
 from cellmeter.sources import topic
-from cellmeter.sources.archive import Archive
+from cellmeter.sources.archive import Archive, with_hour_folder
 from cellmeter.sources.dataset import Dataset
 from cellmeter.sources.scratch import work_folder
+from cellmeter.sources.serving import ServingTables
 from cellmeter.sources.tables import ParquetTable
 
 
@@ -69,6 +78,47 @@ FROM usage_archive AS m LEFT JOIN latest ON m.id = latest.id AND op = 'delete'
 GROUP BY ALL"""
 
 
+def nightly_lake_maintenance(
+    spark: SparkSession, data_dir: str, keep_from: date = date(2025, 1, 5)
+) -> DataFrame:
+    """Run the nightly cycle before and after the topic is archived; balance all stores by day."""
+    data, work = Dataset(spark, data_dir), work_folder(spark, "nightly")
+    lake = nightly.Lake(
+        Archive(spark, f"{work}/archive"),
+        ServingTables.at(spark, work),
+        Archive(spark, f"{work}/historical"),
+        retention.History(spark, f"{work}/history"),
+    )
+    provision.run(lake.tables, data.users())
+    deliveries = {"import": data.messages(), "topic": parse_messages(data.records())}
+    for delivery, messages in deliveries.items():
+        lake.archive.append_once(with_hour_folder(messages), delivery)
+        nightly.run(lake, data.user_changes(), keep_from)
+    return nightly.balance(lake)
+
+
+NIGHTLY_LAKE_MAINTENANCE_SQL = f"""
+WITH {ARCHIVED}, {PARSED}, {LATEST_CHANGES},
+unerased AS (
+    SELECT * FROM (SELECT * FROM archived UNION ALL BY NAME SELECT * FROM parsed) AS m
+    ANTI JOIN latest ON m.id = latest.id AND op = 'delete' WHERE "timestamp" IS NOT NULL
+),
+totals AS ({batch_totals("unerased")}),
+days AS (SELECT "timestamp"::DATE AS day, count(*) AS messages FROM unerased GROUP BY 1),
+sums AS (
+    SELECT "timestamp"::DATE AS day, sum(value)::BIGINT AS bytes
+    FROM totals WHERE type = 'app_bytes_total' GROUP BY 1
+),
+over_quota AS (
+    SELECT "timestamp"::DATE AS day, count(*) AS n FROM ({breaches("totals")}) GROUP BY 1
+)
+SELECT day, if(day < DATE '2025-01-05', 0, messages) AS raw_messages,
+       messages - raw_messages AS expired_messages, messages AS historical_messages,
+       coalesce(bytes, 0) AS antenna_total, antenna_total AS app_total, antenna_total AS mail_total,
+       coalesce(n, 0) AS breaches
+FROM days LEFT JOIN sums USING (day) LEFT JOIN over_quota USING (day)"""
+
+
 def stored_metrics_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the hourly table to one row per hour, key and metric, setting conflicts aside."""
     work = work_folder(spark, "repair")

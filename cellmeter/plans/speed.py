@@ -74,6 +74,49 @@ SELECT * FROM ({speed_totals("counted", 1)})
 WHERE "timestamp" + INTERVAL 75 SECOND <= (SELECT max("timestamp") FROM parsed)"""
 
 
+def speed_layer_future_clock(
+    spark: SparkSession,
+    data_dir: str,
+    stop_at: datetime = utc(2025, 1, 6, 18),
+    max_ahead_seconds: int = 300,
+) -> DataFrame:
+    """Stream both topics into five-minute totals, setting aside messages dated far ahead.
+
+    The job is stopped once and restarted. Returns the closed windows.
+    """
+    data, work = Dataset(spark, data_dir), work_folder(spark, "future-clock")
+    totals = ParquetTable(spark, f"{work}/bytes", schemas.METRIC)
+    set_aside = ParquetTable(spark, f"{work}/quarantine", speed_layer.SET_ASIDE)
+    windows = speed_layer.Windows(max_ahead_seconds=max_ahead_seconds)
+    feeds = (
+        topic.replay(topic.split(data.records(name), [stop_at]), f"{work}/{name}")
+        for name in ("usage_topic", "drift_topic")
+    )
+    for usual, drifting in zip(*feeds):
+        both = usual.union(drifting)
+        speed_layer.run(both, totals, None, f"{work}/checkpoints", windows, quarantine=set_aside)
+    return totals.read()
+
+
+SPEED_LAYER_FUTURE_CLOCK_SQL = f"""
+WITH both_topics AS (
+    SELECT * FROM usage_topic
+    UNION ALL BY NAME SELECT * REPLACE (-1 - log_partition AS log_partition) FROM drift_topic
+),
+{PARSED.replace("usage_topic", "both_topics")},
+kept AS (
+    SELECT *, arrived_at < TIMESTAMP '2025-01-06 18:00:00' AS came_first
+    FROM parsed WHERE "timestamp" <= arrived_at + INTERVAL 300 SECOND
+),
+counted AS (
+    SELECT * FROM kept WHERE came_first OR coalesce(
+        time_bucket(INTERVAL 5 MINUTE, "timestamp") + INTERVAL 315 SECOND
+        > (SELECT max("timestamp") FROM kept WHERE came_first), true)
+)
+SELECT * FROM ({speed_totals("counted", 5)})
+WHERE "timestamp" + INTERVAL 315 SECOND <= (SELECT max("timestamp") FROM kept)"""
+
+
 def stream_archive_restart(
     spark: SparkSession, data_dir: str, stop_at: datetime = utc(2025, 1, 7)
 ) -> DataFrame:

@@ -7,17 +7,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Window state grows with the active devices and must not live on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default, INT96, has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Saves sorting the messages of a join wherever Spark measures the other side's parts as small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Window state grows with the active devices and must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
 }
 
 # By default even a few cached rows keep all shuffle partitions, and cost a task for each.
@@ -31,12 +34,16 @@ def open_session(name: str) -> SparkSession:
         # Started without spark-submit, a command should not open a web page on the machine.
         builder = builder.config("spark.ui.enabled", "false")
     spark = builder.getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in left_unset(spark, RECOMMENDED_SETTINGS).items():
+        spark.conf.set(key, value)
     return spark
 
 
+def left_unset(spark: SparkSession, values: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings for which the session has made no choice of its own."""
+    return {key: value for key, value in values.items() if spark.conf.get(key, None) is None}
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -1,23 +1,35 @@
 """The message archive: Parquet in folders by UTC year, month, day and hour."""
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellmeter import schemas
-from cellmeter.functions.times import hour_of_day, parse_hour, utc, utc_date
+from cellmeter.functions.times import (
+    distinct_hours,
+    hour_of_day,
+    in_hours,
+    parse_hour,
+    utc,
+    utc_date,
+)
+from cellmeter.sources import files
 from cellmeter.sources.partitioned import PartitionedFolder
+from cellmeter.sources.scratch import materialize
 
 FOLDER_COLUMNS = schemas.HOUR_FOLDER.names
 
 
 def with_hour_folder(messages: DataFrame) -> DataFrame:
     """Add the UTC year, month, day and hour of each message; all null without a timestamp."""
-    date = utc_date()
-    parts = [F.year(date), F.month(date), F.dayofmonth(date), hour_of_day()]
-    return messages.withColumns(dict(zip(FOLDER_COLUMNS, parts)))
+    return messages.withColumns(_true_folder())
+
+
+def is_misfiled() -> Column:
+    """Whether an archived message lies elsewhere than :func:`with_hour_folder` would put it."""
+    return ~F.least(*(F.col(name).eqNullSafe(part) for name, part in _true_folder().items()))
 
 
 class Archive(PartitionedFolder):
@@ -28,14 +40,70 @@ class Archive(PartitionedFolder):
 
     def hours(self, start: datetime | None = None, end: datetime | None = None) -> list[datetime]:
         """The UTC hours from ``start`` up to ``end`` that have a folder, in order."""
-        hours = sorted(utc(*partition) for partition in self.partitions() if None not in partition)
-        return [
-            hour
-            for hour in hours
-            if (start is None or start <= hour) and (end is None or hour < end)
-        ]
+        hours = {utc(*partition) for partition in self.partitions() if None not in partition}
+        return _between(hours, start, end)
 
     def read_hours(self, moments: Iterable[str | datetime]) -> DataFrame:
         """The messages of the UTC hours that hold ``moments``, which may have any offset."""
         hours = map(parse_hour, moments)
         return self.read((hour.year, hour.month, hour.day, hour.hour) for hour in hours)
+
+    def begin_expiry(self, keep_from: date) -> None:
+        """Note that the messages before a UTC date are about to leave the archive."""
+        number = len(self._expiries("begun"))
+        files.touch(self.spark, f"{self.path}/_expiries/begun/{keep_from}.{number}")
+
+    def end_expiry(self) -> None:
+        for name in set(self._expiries("begun")) - set(self._expiries("ended")):
+            files.touch(self.spark, f"{self.path}/_expiries/ended/{name}")
+
+    def is_expiring(self) -> bool:
+        return self._expiries("begun") != self._expiries("ended")
+
+    def expiry_count(self) -> int:
+        return len(self._expiries("ended"))
+
+    def horizon(self) -> date:
+        """Before this date the archive holds only messages that came after their day expired."""
+        dates = (date.fromisoformat(name.partition(".")[0]) for name in self._expiries("begun"))
+        return max(dates, default=date.min)
+
+    def unexpired(self, hours: Iterable[datetime]) -> list[datetime]:
+        """Those of the hours whose results may be rebuilt from the archive."""
+        horizon = self.horizon()
+        return [hour for hour in hours if hour.date() >= horizon]
+
+    def _expiries(self, state: str) -> list[str]:
+        markers = files.matching(self.spark, f"{self.path}/_expiries/{state}/[0-9]*")
+        return [marker.rpartition("/")[2] for marker in markers]
+
+
+class Refiled(Archive):
+    """An archive whose hours are read by timestamp, whichever folder a message lies in.
+
+    One pass finds the misfiled messages, those in folders with null parts too. The archive itself
+    is not changed.
+    """
+
+    def __init__(self, archive: Archive):
+        super().__init__(archive.spark, archive.path)
+        self._strays = materialize(with_hour_folder(self.read().where(is_misfiled())))
+
+    def hours(self, start: datetime | None = None, end: datetime | None = None) -> list[datetime]:
+        return _between({*super().hours(), *distinct_hours(self._strays)}, start, end)
+
+    def read_hours(self, moments: Iterable[str | datetime]) -> DataFrame:
+        hours = [parse_hour(moment) for moment in moments]
+        well_filed = super().read_hours(hours).where(~is_misfiled())
+        return well_filed.unionByName(self._strays.where(in_hours(hours)))
+
+
+def _true_folder() -> dict[str, Column]:
+    day = utc_date()
+    return dict(zip(FOLDER_COLUMNS, [F.year(day), F.month(day), F.dayofmonth(day), hour_of_day()]))
+
+
+def _between(hours: set[datetime], start: datetime | None, end: datetime | None) -> list[datetime]:
+    return sorted(
+        hour for hour in hours if (start is None or start <= hour) and (end is None or hour < end)
+    )

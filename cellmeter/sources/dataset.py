@@ -1,4 +1,4 @@
-"""A data folder: the five input tables, each stored as ``<name>.parquet``."""
+"""A data folder: the input tables, each stored as ``<name>.parquet``."""
 
 from dataclasses import dataclass
 
@@ -6,28 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cellmeter import schemas
-from cellmeter.session import estimated_bytes
 from cellmeter.sources.archive import Archive, with_hour_folder
 from cellmeter.sources.scratch import work_folder
 from cellmeter.sources.topic import folder_stream
 
-_BYTES_PER_CORE = 16 * 2**20
-
 
 @dataclass(frozen=True)
 class Dataset:
     spark: SparkSession
     folder: str
 
-    def records(self) -> DataFrame:
-        """The recorded topic: raw payloads with their log position and arrival time."""
-        return self._on_all_cores(self._read("usage_topic", schemas.RECORD))
+    def records(self, topic: str = "usage_topic") -> DataFrame:
+        """A recorded topic: raw payloads with their log position and arrival time."""
+        return self._read(topic, schemas.RECORD)
 
     def record_stream(self) -> DataFrame:
         """The recorded topic as a stream whose records all wait as one backlog."""
         # A pattern, unlike a plain path, may name either a single file or a folder.
         pattern = f"{self.folder}/{{usage_topic.parquet}}"
-        return self._on_all_cores(folder_stream(self.spark, pattern))
+        return folder_stream(self.spark, pattern)
 
     def arrivals(self) -> DataFrame:
         """The recorded topic without its payloads."""
@@ -37,13 +34,13 @@ class Dataset:
         """Archived messages with the columns of their hour folder."""
         return self._read("usage_archive", schemas.ARCHIVED_MESSAGE)
 
-    def archive(self, refile: bool = False) -> Archive:
+    def archive(self) -> Archive:
         """The archived messages in hour folders, for a job that only reads them.
 
         A table that is stored in such folders is used where it lies; any other is copied.
         """
         stored = Archive(self.spark, self._path("usage_archive"))
-        return stored if stored.partitions(depth=1) else self.archive_copy(refile)
+        return stored if stored.partitions(depth=1) else self.archive_copy()
 
     def archive_copy(self, refile: bool = False) -> Archive:
         """A working copy of the archived messages in hour folders.
@@ -63,13 +60,6 @@ class Dataset:
     def hourly_metrics(self) -> DataFrame:
         return self._read("bytes_hourly", schemas.METRIC)
 
-    def _on_all_cores(self, records: DataFrame) -> DataFrame:
-        """A small topic has fewer row groups than there are cores to share the costly parsing."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if estimated_bytes(self._read("usage_topic", schemas.RECORD)) >= cores * _BYTES_PER_CORE:
-            return records
-        return records.repartition(cores, *schemas.LOG_POSITION.names)
-
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(name))
 

@@ -3,14 +3,26 @@
 The library removes only what lies in folders that :func:`new_folder` made in this process.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_CALLS = 16
+
 _own_folders: set[str] = set()
 
 
+def in_parallel(call: Callable, items: Sequence) -> list:
+    """Make one call per item, many at a time, because each mostly waits for the storage."""
+    if len(items) < 2:
+        return [call(item) for item in items]
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        return list(pool.map(call, items))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     return bool(existing(spark, [path]))
 
@@ -21,7 +33,8 @@ def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
         return []
     system, _ = _locate(spark, paths[0])
     as_location = _hadoop_class(spark, "fs.Path")
-    return [path for path in paths if system.exists(as_location(path))]
+    found = in_parallel(lambda path: system.exists(as_location(path)), paths)
+    return [path for path, is_there in zip(paths, found) if is_there]
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -47,18 +60,23 @@ def move_into(spark: SparkSession, source: str, target: str) -> None:
 
     Files that are already there stay. If the move is cut short, calling it again finishes it.
     """
-    system, location = _locate(spark, source)
-    as_location = _hadoop_class(spark, "fs.Path")
-    for status in system.listStatus(location):
-        name = status.getPath().getName()
-        if name.startswith(("_", ".")):
-            continue
-        destination = as_location(f"{target}/{name}")
-        if not system.exists(destination):
-            if not system.rename(status.getPath(), destination):
-                raise OSError(f"Could not move {source}/{name} to {target}")
-        elif status.isDirectory():
-            move_into(spark, f"{source}/{name}", f"{target}/{name}")
+    system, _ = _locate(spark, source)
+    move = partial(_move_or_list, system, _hadoop_class(spark, "fs.Path"), source, target)
+    entries = [""]
+    while entries:
+        entries = [below for listed in in_parallel(move, entries) for below in listed]
+
+
+def _move_or_list(system, as_location, source: str, target: str, entry: str) -> list[str]:
+    """Move a file or folder that the target lacks. Of a folder that it has, list the entries."""
+    origin, destination = as_location(source + entry), as_location(target + entry)
+    if not system.exists(destination):
+        if not system.rename(origin, destination):
+            raise OSError(f"Could not move {source}{entry} to {target}")
+        return []
+    listed = system.listStatus(origin) if system.isDirectory(origin) else []
+    names = (status.getPath().getName() for status in listed)
+    return [f"{entry}/{name}" for name in names if not name.startswith(("_", "."))]
 
 
 def new_folder(spark: SparkSession, parent: str, label: str) -> str:

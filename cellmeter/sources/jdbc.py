@@ -11,6 +11,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import datetime, timedelta
+from itertools import pairwise
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
@@ -18,12 +19,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType, TimestampType
 
-from cellmeter.functions.times import hour_start
+from cellmeter.functions.times import in_hours
 from cellmeter.session import cached, is_local
 from cellmeter.sources.partitioned import no_rows
 
 URL_SETTING = "spark.cellmeter.jdbc.url"
 LEDGER = "cellmeter_deliveries"
+CONNECTIONS = 8
 
 _STAGING_ATTEMPTS = 3
 _ONE_HOUR = timedelta(hours=1)
@@ -31,20 +33,23 @@ _ONE_HOUR = timedelta(hours=1)
 
 @dataclass(frozen=True)
 class Database:
-    """How to connect. ``options`` go to Spark's JDBC source, e.g. ``user`` and ``password``.
+    """How to connect. ``options`` go to Spark's JDBC source, e.g. ``driver`` and ``user``.
 
     ``connections`` bounds how many tasks talk to the database at once.
     """
 
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 8
+    connections: int = CONNECTIONS
 
     @classmethod
-    def from_environment(cls, url: str) -> "Database":
+    def from_environment(
+        cls, url: str, connections: int = CONNECTIONS, /, **options: str
+    ) -> "Database":
         """Log in with CELLMETER_DB_USER and CELLMETER_DB_PASSWORD, which no process list shows."""
         found = {key: os.environ.get(f"CELLMETER_DB_{key.upper()}") for key in ("user", "password")}
-        return cls(url, {key: value for key, value in found.items() if value is not None})
+        login = {key: value for key, value in found.items() if value is not None}
+        return cls(url, login | options, connections)
 
     def spark_options(self) -> dict[str, str]:
         sizes = {"numPartitions": str(self.connections), "fetchsize": "10000", "batchsize": "10000"}
@@ -53,6 +58,10 @@ class Database:
     @contextmanager
     def transaction(self, spark: SparkSession) -> Iterator["Transaction"]:
         """Commit the block's statements together, or none of them."""
+        if "driver" in self.options:
+            # Unlike the JVM by itself, Spark also finds a driver that came with --jars.
+            registry = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
+            registry.register(self.options["driver"])
         properties = spark._jvm.java.util.Properties()
         for key, value in self.options.items():
             properties.setProperty(key, value)
@@ -98,11 +107,14 @@ class Transaction:
         self._prepare(sql, parameters).execute()
 
     def count(self, sql: str, *parameters) -> int:
+        return int(self.first_row(sql, *parameters)[0])
+
+    def first_row(self, sql: str, *parameters) -> list[str | None]:
         result = self._prepare(sql, parameters).executeQuery()
         result.next()
-        value = result.getLong(1)
+        values = [result.getString(1 + at) for at in range(result.getMetaData().getColumnCount())]
         result.close()
-        return value
+        return values
 
     def has_table(self, name: str) -> bool:
         catalog = self._connection.getMetaData()
@@ -139,15 +151,12 @@ class JdbcTable:
         return self._load(dbtable=self.name).schema
 
     def read(self) -> DataFrame:
-        """Scan the table in parallel ranges of its first time or number column."""
-        rows = self._load(dbtable=self.name, **self._scan_ranges())
-        return rows.select(*(F.col(name).alias(name) for name in self.schema.names))
+        return self._scan()
 
     def read_hours(self, hours: Sequence[datetime]) -> DataFrame:
         if not hours:
             return no_rows(self.spark, self.schema)
-        span = F.col("timestamp").between(min(hours), max(hours) + _ONE_HOUR)
-        return self.read().where(span & hour_start().isin(list(hours)))
+        return self._scan(min(hours), max(hours) + _ONE_HOUR).where(in_hours(hours))
 
     def append_once(self, rows: DataFrame, delivery: str) -> bool:
         if self._is_delivered(delivery):
@@ -159,7 +168,7 @@ class JdbcTable:
 
     def replace_hours(self, rows: DataFrame, hours: Sequence[datetime]) -> None:
         time = self._stored_names()["timestamp"]
-        with self._publishing(rows) as transaction:
+        with self._publishing(rows.where(in_hours(hours))) as transaction:
             column = transaction.quote(time)
             for start, end in _spans(hours):
                 transaction.execute(
@@ -212,18 +221,55 @@ class JdbcTable:
                             transaction.execute(f"DROP TABLE {staging}")
         raise RuntimeError(f"{self.name}: staged {staged} rows where {expected} were sent")
 
-    def _scan_ranges(self) -> dict[str, str]:
-        ordered = [f.name for f in self.schema if isinstance(f.dataType, (TimestampType, LongType))]
-        if not ordered:
-            return {}
-        column = self._stored_names()[ordered[0]]
-        with self.database.transaction(self.spark) as transaction:
-            quoted = transaction.quote(column)
-        query = f"SELECT MIN({quoted}) AS lowest, MAX({quoted}) AS highest FROM {self.name}"
-        lowest, highest = self._load(query=query).first()
-        if lowest == highest:
-            return {}
-        return {"partitionColumn": column, "lowerBound": str(lowest), "upperBound": str(highest)}
+    def _scan(self, *span: datetime) -> DataFrame:
+        """All rows, in ranges of the first time or number column that share ``span`` evenly."""
+        ordered = [
+            each for each in self.schema if isinstance(each.dataType, (TimestampType, LongType))
+        ]
+        conditions = ["1 = 1"]
+        if ordered:
+            name, kind = self._stored_names()[ordered[0].name], ordered[0].dataType
+            with self.database.transaction(self.spark) as transaction:
+                column = transaction.quote(name)
+                cuts = self._even_cuts(transaction, column, isinstance(kind, TimestampType), span)
+            if cuts:
+                conditions = [
+                    f"{column} <= {cuts[0]} OR {column} IS NULL",
+                    *(f"{column} > {low} AND {column} <= {high}" for low, high in pairwise(cuts)),
+                    f"{column} > {cuts[-1]}",
+                ]
+        options = self.database.spark_options()
+        rows = self.spark.read.jdbc(
+            options.pop("url"), self.name, predicates=conditions, properties=options
+        )
+        return rows.select(*(F.col(name).alias(name) for name in self.schema.names))
+
+    def _even_cuts(
+        self, transaction: Transaction, column: str, is_time: bool, span: Sequence[datetime]
+    ) -> list[str]:
+        """SQL literals that part the rows into one range per connection.
+
+        The fullest range is halved again and again, and each half shrinks to the values it really
+        has. So a stray row from 1970 costs one cut, where equal steps would waste them all.
+        """
+        parse, literal = (datetime.fromisoformat, "'{}'".format) if is_time else (int, str)
+
+        def measure(condition: str, *parameters) -> list[tuple]:
+            query = f"SELECT COUNT({column}), MIN({column}), MAX({column}) FROM {self.name}"
+            rows, low, high = transaction.first_row(f"{query} WHERE {condition}", *parameters)
+            return [] if low is None else [(int(rows), parse(low), parse(high))]
+
+        ranges = measure(f"{column} >= ? AND {column} < ?" if span else "1 = 1", *span)
+        for _ in range(self.database.connections - 1):
+            divisible = [(rows, low, high) for rows, low, high in ranges if low < high]
+            if not divisible:
+                break
+            ranges.remove(fullest := max(divisible))
+            _, low, high = fullest
+            middle = literal(low + (high - low) // 2)
+            ranges += measure(f"{column} >= {literal(low)} AND {column} <= {middle}")
+            ranges += measure(f"{column} > {middle} AND {column} <= {literal(high)}")
+        return [literal(high) for high in sorted(high for *_, high in ranges)[:-1]]
 
     def _stored_names(self) -> dict[str, str]:
         return {name.lower(): name for name in self.stored_schema().names}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cellmeter import schemas
-from cellmeter.session import settings
+from cellmeter.session import cached, settings
 from cellmeter.sources import files
 
 Partition = tuple[int | str | None, ...]
@@ -64,18 +64,17 @@ class PartitionedFolder:
         self.schema = schema
         self.partition_by = list(partition_by)
 
-    def location(self, partition: Partition) -> str:
+    def location(self, partition: Partition, root: str | None = None) -> str:
         names = [
             f"{column}={_NULL_FOLDER if value is None else value}"
             for column, value in zip(self.partition_by, partition)
         ]
-        return "/".join([self.path, *names])
+        return "/".join([root or self.path, *names])
 
     def partitions(self, depth: int | None = None) -> list[Partition]:
         """The partitions that have a folder, down to ``depth`` columns. No file is listed."""
         depth = depth or len(self.partition_by)
-        folders = files.matching(self.spark, self.location(("*",) * depth))
-        return [tuple(map(self._value, folder.split("/")[-depth:])) for folder in folders]
+        return self._listed(self.path, depth)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that ``rows`` belong to."""
@@ -99,13 +98,24 @@ class PartitionedFolder:
         self._commit(pending, delivery)
         return True
 
-    def replace(self, rows: DataFrame, arrange: Arrange | None = None) -> None:
-        """Replace the partitions that ``rows`` belong to and keep all others.
+    def holds(self, delivery: str) -> bool:
+        return files.exists(self.spark, self._applied_marker(delivery))
+
+    def replace(
+        self, rows: DataFrame, arrange: Arrange | None = None, covering: Sequence[Partition] = ()
+    ) -> None:
+        """Replace the partitions that ``rows`` belong to or are ``covering``, and keep all others.
 
         This is for rows that come from elsewhere, so that a failed write can simply be repeated.
         """
         self.recover()
-        self._write(rows, self.path, "overwrite", arrange)
+        filled = self._with_rows(covering)
+        if not filled:
+            self._write(rows, self.path, "overwrite", arrange)
+            return
+        with cached(rows):
+            self._write(rows, self.path, "overwrite", arrange)
+            self._write_empty(set(filled) - set(self.partitions_of(rows)))
 
     def rewrite(
         self,
@@ -113,8 +123,9 @@ class PartitionedFolder:
         compute: Callable[[], DataFrame],
         check: Callable[[DataFrame], None] | None = None,
         arrange: Arrange | None = None,
+        covering: Sequence[Partition] = (),
     ) -> None:
-        """Replace partitions by rows computed from their old content, once per ``delivery``.
+        """Like :meth:`replace`, for rows computed from the old content, once per ``delivery``.
 
         ``check`` sees the new rows while the old ones are still in place, and may raise to keep
         those.
@@ -125,6 +136,10 @@ class PartitionedFolder:
         compute().select(*self.schema.names).write.parquet(f"{pending}/replacing")
         if check:
             check(self._replacing_rows(pending))
+        if covering:
+            emptied = set(covering) - set(self.partitions_of(self._replacing_rows(pending)))
+            notes = [self.location(partition, f"{pending}/emptied") for partition in emptied]
+            files.in_parallel(lambda note: files.touch(self.spark, note), notes)
         self._commit(pending, delivery, arrange)
 
     def recover(self) -> None:
@@ -132,17 +147,35 @@ class PartitionedFolder:
         for marker in files.matching(self.spark, f"{self.path}/_pending/*/READY"):
             pending = marker.removesuffix("/READY")
             delivery = pending.rpartition("/")[2].rpartition(".")[0]
-            if not files.exists(self.spark, self._applied_marker(delivery)):
+            if not self.holds(delivery):
                 log.warning("%s: finishing the interrupted delivery %s", self.path, delivery)
                 self._publish(pending, delivery)
 
-    def drop(self, partitions: Iterable[Partition]) -> list[str]:
-        """Remove partitions of a working copy made by this process.
+    def drop(self, partitions: Iterable[Partition]) -> None:
+        """Leave these partitions without rows.
 
-        Folders of any other table are left to their owner to remove, and are returned.
+        In a working copy made by this process their folders go. In any other table they stay, and
+        are rewritten as empty.
         """
+        staying = [
+            each for each in partitions if not files.remove_own(self.spark, self.location(each))
+        ]
+        self._write_empty(self._with_rows(staying))
+
+    def _listed(self, root: str, depth: int) -> list[Partition]:
+        folders = files.matching(self.spark, self.location(("*",) * depth, root))
+        return [tuple(map(self._value, folder.split("/")[-depth:])) for folder in folders]
+
+    def _with_rows(self, partitions: Sequence[Partition]) -> list[Partition]:
+        if not partitions or not files.exists(self.spark, self.path):
+            return []
+        return self.partitions_of(self.read(partitions))
+
+    def _write_empty(self, partitions: Iterable[Partition]) -> None:
+        """A partitioned write passes over a partition that gets no rows, so each needs its own."""
+        nothing = no_rows(self.spark, self.schema).drop(*self.partition_by)
         folders = [self.location(partition) for partition in partitions]
-        return [folder for folder in folders if not files.remove_own(self.spark, folder)]
+        files.in_parallel(lambda folder: nothing.write.parquet(folder, "overwrite"), folders)
 
     def _load(
         self, source: str, schema: StructType, partitions: Iterable[Partition] | None
@@ -160,7 +193,7 @@ class PartitionedFolder:
         """A new folder to save the delivery in, or None if it is in the table already."""
         check_delivery_name(delivery)
         self.recover()
-        if files.exists(self.spark, self._applied_marker(delivery)):
+        if self.holds(delivery):
             log.info("%s: skipping delivery %s, which is stored already", self.path, delivery)
             return None
         return files.new_folder(self.spark, f"{self.path}/_pending", delivery)
@@ -175,6 +208,7 @@ class PartitionedFolder:
             files.move_into(self.spark, f"{pending}/added", self.path)
         else:
             self._write(self._replacing_rows(pending), self.path, "overwrite", arrange)
+            self._write_empty(self._listed(f"{pending}/emptied", len(self.partition_by)))
         files.touch(self.spark, self._applied_marker(delivery))
 
     def _write(self, rows: DataFrame, path: str, mode: str, arrange: Arrange | None = None) -> None:

@@ -1,26 +1,25 @@
 """Result tables whose writes can be repeated safely."""
 
+import re
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from typing import Protocol
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellmeter import schemas
-from cellmeter.functions.times import hour_of_day, utc_date
+from cellmeter.functions.times import hour_of_day, in_hours, utc_date
 from cellmeter.sources import files
-from cellmeter.sources.partitioned import (
-    Arrange,
-    PartitionedFolder,
-    as_they_lie,
-    check_delivery_name,
-    no_rows,
-)
+from cellmeter.sources.partitioned import PartitionedFolder, check_delivery_name, no_rows
 
 DELIVERY = "delivery"
 
+_WHOLE_TABLE = "all"
+_HOUR_NAME = re.compile(r"\d{4}-\d\d-\d\dT\d\d")
+
 
 class Table(Protocol):
     """What jobs need from a result table, be it a Parquet folder or a database table."""
@@ -35,13 +34,13 @@ class Table(Protocol):
         """All rows."""
 
     def read_hours(self, hours: Sequence[datetime]) -> DataFrame:
-        """The rows that :meth:`replace_hours` stored for these UTC hours."""
+        """The rows whose timestamp lies in these UTC hours, however they came into the table."""
 
     def append_once(self, rows: DataFrame, delivery: str) -> bool:
         """Add rows, unless a delivery of this name was added before; tell whether it did."""
 
     def replace_hours(self, rows: DataFrame, hours: Sequence[datetime]) -> None:
-        """Store the results of these UTC hours in place of earlier results for them."""
+        """Replace what :meth:`read_hours` gives by the ``rows`` of these hours, and no others."""
 
     def replace_all(self, rows: DataFrame) -> None:
         """Store a table that is always rebuilt as a whole."""
@@ -50,8 +49,8 @@ class Table(Protocol):
 class ParquetTable:
     """A :class:`Table` in a Parquet folder, with one subfolder per named delivery.
 
-    The results of an hour are a delivery named after that hour, so replacing them never touches
-    rows that were appended under another name, such as an import.
+    The results of an hour are a delivery named after that hour, so replacing them is cheap. Any
+    other delivery, such as an import, is rewritten only if it has rows of a replaced hour.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -70,7 +69,8 @@ class ParquetTable:
         return self.read_deliveries().drop(DELIVERY)
 
     def read_hours(self, hours: Sequence[datetime]) -> DataFrame:
-        return self.read_deliveries(map(_hour_name, hours)).drop(DELIVERY)
+        names = [*map(_hour_name, hours), *self._imports()]
+        return self.read_deliveries(names).where(in_hours(hours)).drop(DELIVERY)
 
     def read_deliveries(self, names: Iterable[str] | None = None) -> DataFrame:
         """The rows of all or some deliveries, with the name of each row's delivery."""
@@ -90,31 +90,30 @@ class ParquetTable:
         return True
 
     def replace_hours(self, rows: DataFrame, hours: Sequence[datetime]) -> None:
-        names = [_hour_name(hour) for hour in hours]
-        if len(names) == 1:
-            self.replace_deliveries(rows.withColumn(DELIVERY, F.lit(names[0])), names, as_they_lie)
-        else:
-            name = F.concat_ws("T", utc_date(), F.lpad(hour_of_day(), 2, "0"))
-            self.replace_deliveries(rows.withColumn(DELIVERY, name), names)
+        folder, is_replaced = self._folder, in_hours(hours)
+        folder.recover()
+        mixed = folder.partitions_of(self.read_deliveries(self._imports()).where(is_replaced))
+        if mixed:
+            others = folder.read(mixed).where(~is_replaced)
+            folder.rewrite(f"thinning-{uuid4().hex}", lambda: others, covering=mixed)
+        name = F.concat_ws("T", utc_date(), F.lpad(hour_of_day(), 2, "0"))
+        named = rows.where(is_replaced).withColumn(DELIVERY, name)
+        folder.replace(named, covering=[(_hour_name(hour),) for hour in hours])
 
     def replace_all(self, rows: DataFrame) -> None:
-        names = [name for (name,) in self._folder.partitions()]
-        self.replace_deliveries(rows.withColumn(DELIVERY, F.lit("all")), names, as_they_lie)
-
-    def replace_deliveries(
-        self, rows: DataFrame, names: Iterable[str], arrange: Arrange | None = None
-    ) -> None:
-        """Give the named deliveries new content; ``rows`` says which one each row is for."""
-        stored = {name for (name,) in self._folder.partitions()}.intersection(names)
-        old_files = {name: self._files(name) for name in stored}
-        self._folder.replace(rows, arrange)
-        # A partitioned write passes over a delivery whose new result is empty.
-        for name in stored:
-            if self._files(name) == old_files[name]:
-                self._write_delivery(no_rows(self.spark, self.schema), name)
-
-    def _files(self, name: str) -> list[str]:
-        return files.matching(self.spark, f"{self._folder.location((name,))}/*.parquet")
+        self._folder.recover()
+        earlier = [name for (name,) in self._folder.partitions() if name != _WHOLE_TABLE]
+        self._write_delivery(rows, _WHOLE_TABLE)
+        self.empty_deliveries(earlier)
+
+    def empty_deliveries(self, names: Sequence[str]) -> None:
+        """Take the rows out of some deliveries. They still count as appended."""
+        if names:
+            self._folder.drop([(name,) for name in names])
+
+    def _imports(self) -> list[str]:
+        """The deliveries that may have rows of any hour."""
+        return [name for (name,) in self._folder.partitions() if not _HOUR_NAME.fullmatch(name)]
 
     def _write_delivery(self, rows: DataFrame, name: str) -> None:
         writer = rows.select(*self.schema.names).write.mode("overwrite")

@@ -1,6 +1,11 @@
-"""A keyed Parquet table that takes updates by rewriting only the slices they touch."""
+"""Keyed Parquet tables that take updates.
+
+Where an update touches few slices, such as recent hours, these are rewritten. Where it is scattered
+over all keys, such as devices, it is appended and folded in later.
+"""
 
 from collections.abc import Callable, Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +14,15 @@ from pyspark.sql.types import StructType
 from cellmeter import schemas
 from cellmeter.session import cached
 from cellmeter.sources import files
-from cellmeter.sources.partitioned import Partition, PartitionedFolder, as_they_lie
+from cellmeter.sources.partitioned import Partition, PartitionedFolder
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Fold = Callable[[DataFrame], DataFrame]
 
 BUCKETS = 16
 
 _SLICE = "slice"
+_SMALL_FILE_BYTES = 16 * 2**20
 
 
 class UpsertTable:
@@ -26,21 +33,6 @@ class UpsertTable:
         with_slice = schemas.schema(schema, **{_SLICE: schemas.LONG})
         self._folder = PartitionedFolder(spark, path, with_slice, [_SLICE])
 
-    @classmethod
-    def bucketed(
-        cls, spark: SparkSession, path: str, schema: StructType, key: str, buckets: int
-    ) -> "UpsertTable":
-        """A table sliced by the hash of a key that has no time.
-
-        It keeps its number of buckets for life, because with another it would miss its own rows.
-        """
-        marker = f"{path}/_buckets/{buckets}"
-        if not files.exists(spark, marker):
-            if files.matching(spark, f"{path}/_buckets/[0-9]*"):
-                raise ValueError(f"{path} was made with another number of buckets than {buckets}")
-            files.touch(spark, marker)
-        return cls(spark, path, schema, F.pmod(F.xxhash64(key), buckets))
-
     def read(self, slices: Iterable[Partition] | None = None) -> DataFrame:
         return self._folder.read(slices).drop(_SLICE)
 
@@ -53,11 +45,52 @@ class UpsertTable:
             touched = self._folder.partitions_of(self._sliced(changes))
             if touched:
                 self._folder.rewrite(
-                    delivery,
-                    lambda: self._sliced(merge(self.read(touched), changes)),
-                    arrange=as_they_lie if len(touched) == 1 else None,
+                    delivery, lambda: self._sliced(merge(self.read(touched), changes))
                 )
         return touched
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_SLICE, self._slice_of)
+
+
+class FoldedTable:
+    """Updates are appended, and ``fold`` merges the rows of each ``key`` when the table is read.
+
+    So an update costs what it holds. Once a bucket has had ``max_files`` small files added, it is
+    stored in its folded form. Folding some of a key's rows early must not change the outcome. A
+    table keeps its number of buckets for life.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        fold: Fold,
+        buckets: int = BUCKETS,
+        max_files: int = 100,
+    ):
+        marker = f"{path}/_buckets/{buckets}"
+        if not files.exists(spark, marker):
+            if files.matching(spark, f"{path}/_buckets/[0-9]*"):
+                raise ValueError(f"{path} was made with another number of buckets than {buckets}")
+            files.touch(spark, marker)
+        self._bucket = F.pmod(F.xxhash64(key), F.lit(buckets))
+        self._fold = fold
+        self._max_files = max_files
+        with_slice = schemas.schema(schema, **{_SLICE: schemas.LONG})
+        self._folder = PartitionedFolder(spark, path, with_slice, [_SLICE])
+
+    def read(self) -> DataFrame:
+        return self._fold(self._folder.read().drop(_SLICE))
+
+    def add(self, updates: DataFrame, delivery: str) -> None:
+        """Take in a delivery once, however often it is sent and wherever an attempt stopped."""
+        folder = self._folder
+        folder.append_once(updates.withColumn(_SLICE, self._bucket), delivery)
+        small = folder.data_files().where(F.col("length") < _SMALL_FILE_BYTES).groupBy(_SLICE)
+        crowded = folder.partitions_of(small.count().where(F.col("count") > self._max_files))
+        if crowded:
+            folded = self._fold(folder.read(crowded).drop(_SLICE)).withColumn(_SLICE, self._bucket)
+            folder.rewrite(f"folding-{uuid4().hex}", lambda: folded, covering=crowded)

@@ -2,10 +2,11 @@
 
 Deduplicating in Spark's state would either forget messages behind a watermark or hold every
 message for ever. The clean folder itself is the memory instead: copies share their timestamp, so
-a batch is compared only with the stored hours that it has messages for.
+a batch is compared only with the stored files that overlap it in time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.functions.predicates import present, same_key
@@ -21,7 +22,8 @@ class Deduplication:
     """Appends each distinct message that has a timestamp once. Null fields equal each other."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        with_hour = schema(MESSAGE, epoch_hour=LONG)
+        # Parquet keeps the range of a number in every file, but not of every kind of timestamp.
+        with_hour = schema(MESSAGE, micros=LONG, epoch_hour=LONG)
         self._clean = PartitionedFolder(spark, f"{folder}/clean", with_hour, ["epoch_hour"])
         self._checkpoint = f"{folder}/checkpoint"
 
@@ -34,7 +36,14 @@ class Deduplication:
     def _append_unseen(self, batch: DataFrame, delivery: str) -> None:
         distinct = parse_messages(batch).where(present("timestamp")).distinct()
         self._clean.recover()
-        with cached(distinct.withColumn("epoch_hour", slot("timestamp", HOUR))) as incoming:
-            known = self._clean.read(self._clean.partitions_of(incoming))
+        times = {"micros": F.unix_micros("timestamp"), "epoch_hour": slot("timestamp", HOUR)}
+        with cached(distinct.withColumns(times)) as incoming:
+            known = self._stored_around(incoming)
             is_copy = same_key(incoming, known, *MESSAGE.names)
             self._clean.append_once(incoming.join(known, is_copy, "left_anti"), delivery)
+
+    def _stored_around(self, incoming: DataFrame) -> DataFrame:
+        """In each hour, the stored messages from the first to the last incoming one."""
+        spans = incoming.groupBy("epoch_hour").agg(F.min("micros"), F.max("micros")).collect()
+        overlaps = " OR ".join(f"micros BETWEEN {first} AND {last}" for _, first, last in spans)
+        return self._clean.read([(hour,) for hour, *_ in spans]).where(overlaps or "false")

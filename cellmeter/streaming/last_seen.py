@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cellmeter.functions.predicates import present
 from cellmeter.operators.parsing import parse_messages
 from cellmeter.schemas import ARRIVAL, LONG, TEXT, TIME, schema
-from cellmeter.sources.upsert import BUCKETS, UpsertTable
+from cellmeter.sources.upsert import BUCKETS, FoldedTable
 from cellmeter.streaming.runner import start_batches
 
 DEVICE = schema(id=TEXT, last_seen=TIME, antenna_id=TEXT, app=TEXT, messages=LONG, bytes=LONG)
@@ -18,7 +18,7 @@ class LastSeen:
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         stored = schema(DEVICE, ARRIVAL)
-        self._devices = UpsertTable.bucketed(spark, f"{folder}/devices", stored, "id", buckets)
+        self._devices = FoldedTable(spark, f"{folder}/devices", stored, "id", _fold, buckets)
         self._checkpoint = f"{folder}/checkpoint"
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -33,9 +33,7 @@ class LastSeen:
             .where(present("id", "timestamp"))
             .withColumns({"last_seen": F.col("timestamp"), "messages": F.lit(1)})
         )
-        self._devices.upsert(
-            _fold(sightings), delivery, lambda stored, new: _fold(stored.unionByName(new))
-        )
+        self._devices.add(_fold(sightings), delivery)
 
 
 def _fold(sightings: DataFrame) -> DataFrame:

@@ -2,35 +2,41 @@
 
 A stream-to-stream join would have to give up on late changes. Here both streams are logged, and
 the enriched table is a function of the two logs: a change that comes after messages it applies to
-makes the job redo the deliveries that hold those messages.
+makes the job redo the slices, by hour and device, that hold those messages.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.functions.predicates import present
-from cellmeter.functions.times import HOUR
+from cellmeter.functions.times import HOUR, slot
 from cellmeter.operators.ordered import as_of
 from cellmeter.operators.parsing import parse_messages
 from cellmeter.operators.skew import balanced_join
 from cellmeter.operators.users import DELETE
 from cellmeter.schemas import LOG_POSITION, LONG, TEXT, TIME, USER_CHANGE, schema
 from cellmeter.session import cached
-from cellmeter.sources.partitioned import as_they_lie
-from cellmeter.sources.tables import DELIVERY, ParquetTable
+from cellmeter.sources.partitioned import Partition, PartitionedFolder
+from cellmeter.sources.tables import ParquetTable
 from cellmeter.streaming.runner import start_batches
 
 _MESSAGE = schema(LOG_POSITION, id=TEXT, timestamp=TIME, bytes=LONG)
 ENRICHED_MESSAGE = schema(_MESSAGE, email=TEXT, quota=LONG)
+_SLICE = schema(epoch_hour=LONG, bucket=LONG)
+_BUCKETS_PER_HOUR = 4
 
 
 class LiveEnrichment:
     """Keeps a table of enriched messages. A device deleted or unknown at the time gives no row."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._enriched = ParquetTable(spark, f"{folder}/enriched", ENRICHED_MESSAGE)
-        self._messages = ParquetTable(spark, f"{folder}/messages", _MESSAGE)
+        self._enriched, self._messages = (
+            PartitionedFolder(spark, f"{folder}/{name}", schema(columns, _SLICE), _SLICE.names)
+            for name, columns in (("enriched", ENRICHED_MESSAGE), ("messages", _MESSAGE))
+        )
         self._changes = ParquetTable(spark, f"{folder}/changes", USER_CHANGE)
         self._checkpoint = f"{folder}/checkpoint"
 
@@ -40,39 +46,42 @@ class LiveEnrichment:
         """Follow both streams under one checkpoint. ``users`` is the state before any change."""
         messages = parse_messages(records, keep=LOG_POSITION.names).select(*_MESSAGE.names)
         both = messages.unionByName(changes, allowMissingColumns=True).where(present("id"))
-
-        def absorb(batch: DataFrame, delivery: str) -> None:
-            with cached(batch):
-                self._changes.append_once(batch.where(present("change_id")), delivery)
-                self._messages.append_once(batch.where(present("timestamp")), delivery)
-            self._enrich({delivery, *self._outdated_by(delivery)}, users)
-
-        return start_batches(both, absorb, self._checkpoint, every)
+        return start_batches(both, partial(self._absorb, users), self._checkpoint, every)
 
     def read(self) -> DataFrame:
-        return self._enriched.read()
+        return self._enriched.read().drop(*_SLICE.names)
+
+    def _absorb(self, users: DataFrame, batch: DataFrame, delivery: str) -> None:
+        bucket = F.pmod(F.xxhash64("id"), F.lit(_BUCKETS_PER_HOUR))
+        with cached(batch):
+            changes = batch.where(present("change_id"))
+            messages = batch.where(present("timestamp")).select(
+                *_MESSAGE.names, slot("timestamp", HOUR).alias("epoch_hour"), bucket.alias("bucket")
+            )
+            self._changes.append_once(changes, delivery)
+            outdated = self._outdated_by(changes)
+            self._messages.append_once(messages, delivery)
+            self._enriched.append_once(self._enrich(messages, users), delivery)
+        if outdated:
+            redone = self._enrich(self._messages.read(outdated), users)
+            self._enriched.replace(redone, covering=outdated)
 
-    def _outdated_by(self, delivery: str) -> list[str]:
-        """The deliveries with a message at or after a change that came in this one."""
-        changes = self._changes.read_deliveries([delivery])
-        (earliest,) = changes.select(F.unix_micros(F.min("changed_at"))).first()
-        if earliest is None:
+    def _outdated_by(self, changes: DataFrame) -> list[Partition]:
+        """The slices with a message at or after a change of its device. No earlier hour is read."""
+        (first_hour,) = changes.select(F.min(slot("changed_at", HOUR))).first()
+        if first_hour is None:
             return []
+        hours = [hour for hour in self._messages.partitions(depth=1) if hour >= (first_hour,)]
         since = changes.groupBy("id").agg(F.min("changed_at").alias("since"))
-        newest_messages = (
-            self._messages.read_deliveries()
-            .where(F.col("timestamp") >= F.timestamp_micros(F.lit(earliest)))
-            .groupBy("id", DELIVERY)
-            .agg(F.max("timestamp").alias("timestamp"))
-        )
-        outdated = newest_messages.join(since, "id").where(F.col("timestamp") >= F.col("since"))
-        return [name for (name,) in outdated.select(DELIVERY).distinct().collect()]
+        by_slice = self._messages.read(hours).groupBy("id", *_SLICE.names)
+        newest = by_slice.agg(F.max("timestamp").alias("at"))
+        return self._messages.partitions_of(newest.join(since, "id").where("at >= since"))
 
-    def _enrich(self, deliveries: set[str], users: DataFrame) -> None:
+    def _enrich(self, messages: DataFrame, users: DataFrame) -> DataFrame:
         since = F.col("changed_at").alias("timestamp")
         versions = self._changes.read().select("id", since, "change_id", "op", "email", "quota")
-        messages = self._messages.read_deliveries(deliveries)
-        matched = as_of(messages, versions, "id", HOUR)
+        relevant = versions.join(messages.select("id").distinct(), "id", "left_semi")
+        matched = as_of(messages, relevant, "id", HOUR)
 
         # Only a message from before its device's first change meets the original user rows.
         original = users.select("id", F.struct("email", "quota").alias("original"))
@@ -84,10 +93,8 @@ class LiveEnrichment:
             keys_from=messages.withColumn("unchanged", F.explode(F.lit([True, False]))),
         )
         changed = F.when(F.col("version.op") != DELETE, F.struct("version.email", "version.quota"))
-        enriched = (
+        return (
             with_original.withColumn("user", F.coalesce(changed, "original"))
             .where(present("user"))
-            .select(*_MESSAGE.names, "user.*", DELIVERY)
+            .select(*_MESSAGE.names, "user.*", *_SLICE.names)
         )
-        arrange = as_they_lie if len(deliveries) <= 2 else None
-        self._enriched.replace_deliveries(enriched, deliveries, arrange)

@@ -5,14 +5,12 @@ however late it is. A batch rewrites only the hours that it has messages for.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.functions.times import HOUR, slot
-from cellmeter.operators.metrics import hourly_totals
+from cellmeter.operators.metrics import add_totals, hourly_totals
 from cellmeter.operators.parsing import parse_messages
-from cellmeter.schemas import METRIC, METRIC_KEY
-from cellmeter.session import cached
+from cellmeter.schemas import METRIC
 from cellmeter.sources.upsert import UpsertTable
 from cellmeter.streaming.runner import start_batches
 
@@ -28,14 +26,9 @@ class LiveTotals:
         self, records: DataFrame, users: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         def add_batch(batch: DataFrame, delivery: str) -> None:
-            with cached(parse_messages(batch)) as messages:
-                self._totals.upsert(hourly_totals(messages, users), delivery, _add)
+            self._totals.upsert(hourly_totals(parse_messages(batch), users), delivery, add_totals)
 
         return start_batches(records, add_batch, self._checkpoint, every)
 
     def read(self) -> DataFrame:
         return self._totals.read()
-
-
-def _add(stored: DataFrame, added: DataFrame) -> DataFrame:
-    return stored.unionByName(added).groupBy(*METRIC_KEY).agg(F.sum("value").alias("value"))

@@ -14,6 +14,7 @@ from cellmeter.operators.parsing import parse_messages
 from cellmeter.schemas import MESSAGE
 from cellmeter.sources.partitioned import no_rows
 from cellmeter.sources.tables import ParquetTable
+from cellmeter.streaming.event_time import EventTime
 from cellmeter.streaming.runner import DELAY, WINDOW, start_appending
 
 
@@ -41,8 +42,9 @@ def sliding_antenna_load(
     Counting per device first keeps the state of a busy antenna spread over all tasks, where a set
     of its devices would be one ever larger row.
     """
+    time = EventTime(slide)
     per_device = (
-        messages.withWatermark("timestamp", delay)
+        time.watermarked(messages, delay)
         .groupBy(F.window("timestamp", length, slide), "antenna_id", "id")
         .agg(F.count("*").alias("messages"), F.sum("bytes").alias("bytes"))
     )
@@ -51,7 +53,7 @@ def sliding_antenna_load(
         F.sum("bytes").alias("bytes"),
         F.count("id").alias("devices"),
     )
-    bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
+    bounds = (time.restored(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end"))
     return per_antenna.select(*bounds, "antenna_id", "messages", "bytes", "devices")
 
 
@@ -59,9 +61,9 @@ def antenna_hogs(
     messages: DataFrame, percent: int = 80, window: str = WINDOW, delay: str = DELAY
 ) -> DataFrame:
     """Devices that take at least ``percent`` of the bytes of an antenna they share with others."""
+    time = EventTime(window)
     per_device = (
-        messages.where(has_traffic("id", "antenna_id", "timestamp"))
-        .withWatermark("timestamp", delay)
+        time.watermarked(messages.where(has_traffic("id", "antenna_id", "timestamp")), delay)
         .groupBy(F.window("timestamp", window), "antenna_id", "id")
         .agg(F.sum("bytes").alias("bytes"))
     )
@@ -71,23 +73,24 @@ def antenna_hogs(
         F.sum("bytes").alias("antenna_bytes"),
         F.count("*").alias("devices"),
     )
-    dominant = F.col("device_bytes") * 100 >= F.col("antenna_bytes") * percent
+    part, whole = (F.col(name).cast("decimal(20)") for name in ("device_bytes", "antenna_bytes"))
+    dominant = part * 100 >= whole * percent
     return (
         per_antenna.where((F.col("devices") >= 2) & dominant)
-        .select(F.col("window.start").alias("timestamp"), "*")
+        .select(time.restored("window.start").alias("timestamp"), "*")
         .drop("window")
     )
 
 
 def device_sessions(messages: DataFrame, gap: str = "10 minutes", delay: str = DELAY) -> DataFrame:
     """Each device's runs of messages without a pause longer than ``gap``."""
+    time = EventTime(gap)
     return (
-        messages.where(present("id", "timestamp"))
-        .withWatermark("timestamp", delay)
+        time.watermarked(messages.where(present("id", "timestamp")), delay)
         .groupBy("id", F.session_window("timestamp", gap))
         .agg(
-            F.min("timestamp").alias("session_start"),
-            F.max("timestamp").alias("session_end"),
+            time.restored(F.min("timestamp")).alias("session_start"),
+            time.restored(F.max("timestamp")).alias("session_end"),
             F.count("*").alias("messages"),
             F.sum("bytes").alias("bytes"),
             # These sets grow with the places and apps of one session, not with its messages.

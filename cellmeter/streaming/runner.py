@@ -9,7 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from cellmeter.session import settings
+from cellmeter.session import STATE_ON_DISK, left_unset, settings
 from cellmeter.sources.partitioned import PartitionedFolder
 from cellmeter.sources.tables import Table
 
@@ -44,14 +44,18 @@ def start_batches(
 def start_appending(
     rows: DataFrame, table: Table | PartitionedFolder, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append every output row of a stream to a table exactly once."""
+    """Append every output row of a stream to a table exactly once.
+
+    Its state is kept in RocksDB, unless the session names another store.
+    """
 
     def append(batch: DataFrame, delivery: str) -> None:
         if not table.append_once(batch, delivery):
             # The state store only advances if the replayed batch is computed.
             batch.write.format("noop").mode("append").save()
 
-    with settings(rows.sparkSession, _MERGE_SESSIONS_EARLY):
+    spark = rows.sparkSession
+    with settings(spark, left_unset(spark, _MERGE_SESSIONS_EARLY | STATE_ON_DISK)):
         return start_batches(rows, append, checkpoint, every)
 
 

@@ -2,17 +2,21 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cellmeter.functions.times import shift
 from cellmeter.operators.metrics import SPEED_METRICS, window_totals
 from cellmeter.operators.parsing import parse_messages
+from cellmeter.schemas import MESSAGE, TIME, schema
 from cellmeter.sources.archive import Archive, with_hour_folder
 from cellmeter.sources.tables import Table
+from cellmeter.streaming.event_time import EventTime
 from cellmeter.streaming.runner import DELAY, WINDOW, start_appending, supervise
 
+SET_ASIDE = schema(MESSAGE, arrived_at=TIME)
+
 
 @dataclass(frozen=True)
 class Windows:
@@ -27,21 +31,37 @@ class Windows:
     delay: str = DELAY
     max_ahead_seconds: int | None = None
 
+    def is_too_far_ahead(self) -> Column:
+        if self.max_ahead_seconds is None:
+            return F.lit(False)
+        return F.col("timestamp") > shift("arrived_at", self.max_ahead_seconds)
+
 
 def run(
     records: DataFrame,
     metrics: Table,
-    archive: Archive,
+    archive: Archive | None,
     checkpoints: str,
     windows: Windows = Windows(),
     every: str | None = None,
+    quarantine: Table | None = None,
 ) -> None:
-    """Run totals and archive side by side. A failure of either ends both and is raised."""
-    totals = start_totals(records, metrics, f"{checkpoints}/totals", windows, every)
+    """Run totals, archive and quarantine side by side. A failure of one ends all and is raised.
+
+    ``records`` may be the union of several topics. The ``quarantine`` takes, with their arrival
+    time, the messages that are dated too far ahead to count in the totals.
+    """
+    queries = [start_totals(records, metrics, f"{checkpoints}/totals", windows, every)]
     try:
-        supervise(totals, start_archive(records, archive, f"{checkpoints}/archive", every))
+        if archive:
+            queries.append(start_archive(records, archive, f"{checkpoints}/archive", every))
+        if quarantine:
+            ahead = parse_messages(records, keep=["arrived_at"]).where(windows.is_too_far_ahead())
+            queries.append(start_appending(ahead, quarantine, f"{checkpoints}/quarantine", every))
+        supervise(*queries)
     finally:
-        totals.stop()
+        for query in queries:
+            query.stop()
 
 
 def start_totals(
@@ -56,13 +76,11 @@ def start_totals(
     Messages that come for it afterwards are left out here; they still reach the archive and so
     the hourly totals.
     """
-    messages = parse_messages(records, keep=["arrived_at"])
-    if windows.max_ahead_seconds is not None:
-        latest = shift("arrived_at", windows.max_ahead_seconds)
-        messages = messages.where(F.col("timestamp") <= latest)
-    watermarked = messages.withWatermark("timestamp", windows.delay)
-    totals = window_totals(watermarked, SPEED_METRICS, windows.length)
-    return start_appending(totals, metrics, checkpoint, every)
+    messages = parse_messages(records, keep=["arrived_at"]).where(~windows.is_too_far_ahead())
+    time = EventTime(windows.length)
+    totals = window_totals(time.watermarked(messages, windows.delay), SPEED_METRICS, windows.length)
+    restored = totals.withColumn("timestamp", time.restored("timestamp"))
+    return start_appending(restored, metrics, checkpoint, every)
 
 
 def start_archive(

@@ -42,6 +42,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample data")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

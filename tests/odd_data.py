@@ -113,6 +113,11 @@ def tables(seed: int) -> dict[str, list[tuple]]:
     }
     for rows in content.values():
         random.shuffle(rows)
+    leads = [timedelta(seconds=ahead) for ahead in (0, 0, 300, 301, 86400, -56 * 365 * 86400)]
+    arrivals = enumerate(instant(TOPIC_HOURS) for _ in range(80))
+    content["drift_topic"] = [
+        (0, n, time, None, encode(time + pick(leads))) for n, time in arrivals
+    ]
     return content
 
 

@@ -19,6 +19,7 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 INPUT_SCHEMAS = {
     "usage_topic": schemas.RECORD,
+    "drift_topic": schemas.RECORD,
     "usage_archive": schemas.ARCHIVED_MESSAGE,
     "user_metadata": schemas.USER,
     "user_changes": schemas.USER_CHANGE,

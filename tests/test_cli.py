@@ -11,7 +11,7 @@ from cellmeter.sources.archive import Archive
 from cellmeter.sources.jdbc import Database
 from cellmeter.sources.serving import ServingTables
 from cellmeter.streaming.live_totals import LiveTotals
-from tests.support import assert_rows, at, frame, payload
+from tests.support import assert_rows, at, frame, message, payload
 
 USERS = [("0", "N", "e0", 1000), ("1", "N", "e1", 10**9), ("2", "N", "e2", 44_700)]
 
@@ -34,7 +34,8 @@ def test_both_layers_fill_a_database(spark, command, send, save, capsys):
     send(*hour, payload(3700, 5, "1", "x0", "A"), b"not json")
     save("users", schemas.USER, USERS)
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
-    place = f"--tables {url} --table-name bytes_hourly=per_hour"
+    place = f"--tables {url} --table-name bytes_hourly=per_hour --connections 3"
+    place += " --jdbc-option driver=org.apache.derby.iapi.jdbc.AutoloadedDriver"
 
     command(f"provision {place} --users @users")
     command(f"stream {place} --topic @topic --archive @archive --checkpoints @checkpoints")
@@ -66,7 +67,7 @@ def test_recovered_messages_reach_the_totals(spark, tmp_path, command, send, sav
     assert_rows(totals.select("value"), [(3,)] * 3)
 
 
-def test_upkeep_commands_work_on_folders(spark, tmp_path, command, send, save, capsys):
+def test_upkeep_commands_work_on_folders(spark, tmp_path, command, send, save):
     send(payload(0, 1, "0"), payload(0, 2, "1"), payload(86400, 4, "1"))
     save("users", schemas.USER, USERS)
     save("changes", schemas.USER_CHANGE, [(1, at(0), "delete", "0", None, None, None)])
@@ -87,9 +88,27 @@ def test_upkeep_commands_work_on_folders(spark, tmp_path, command, send, save, c
     for totals in (repaired, LiveTotals(spark, f"{tmp_path}/live").read()):
         assert_rows(totals.select("value"), [(2,), (4,)] * 3)
 
-    capsys.readouterr()
+    command("refile --archive @lake")
+    command("release --archive @lake --output @partners")
+    assert_rows(spark.read.parquet(f"{tmp_path}/partners/withheld").select("messages"), [(2,)])
+    command("export-customers --archive @lake --users @users --changes @changes --output @export")
+    assert spark.read.text(f"{tmp_path}/export/documents").count() == len(USERS)
+
     command("expire --archive @lake --keep-from 2025-01-07 --output @history")
-    assert capsys.readouterr().out == f"{tmp_path}/lake/year=2025/month=1/day=6\n"
+    assert_rows(Archive(spark, f"{tmp_path}/lake").read().select("bytes"), [(4,)])
+
+
+def test_an_installation_is_taken_over_and_maintained(spark, tmp_path, command, save):
+    save("users", schemas.USER, USERS)
+    save("changes", schemas.USER_CHANGE, [])
+    save("history", schemas.METRIC, [(at(-3600), "e0", 1001, schemas.MAIL_TOTAL)])
+    save("lake/year=2025/month=1/day=6/hour=17", schemas.MESSAGE, [message(0, 2000, "0")])
+    lake = "--tables @tables --archive @lake --historical @historical"
+    command(f"take-over {lake} --metrics @history --users @users")
+    command(f"nightly {lake} --changes @changes --output @daily --keep-from 2025-01-07")
+    breaches = ServingTables.at(spark, f"{tmp_path}/tables").user_quota_limit.read()
+    assert_rows(breaches.select("usage"), [(1001,), (2000,)])
+    assert Archive(spark, f"{tmp_path}/lake").read().count() == 0
 
 
 def test_plans_are_listed_and_run_by_name(spark, tmp_path, command, odd_dir, capsys):

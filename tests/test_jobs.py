@@ -11,11 +11,15 @@ from cellmeter.jobs import (
     compaction,
     correction,
     erasure,
+    export,
     hourly,
+    nightly,
     provision,
     quota_report,
+    refiling,
     repair,
     retention,
+    takeover,
 )
 from cellmeter.jobs.user_merge import UserStore
 from cellmeter.schemas import ANTENNA_TOTAL, APP_TOTAL, MAIL_TOTAL
@@ -39,6 +43,11 @@ def store(archive, *messages):
     archive.append_once(rows, uuid4().hex)
 
 
+def misfile(archive, one_message, hour):
+    rows = frame(archive.spark, schemas.ARCHIVED_MESSAGE, [(*one_message, 2025, 1, 6, hour)])
+    archive.append_once(rows, uuid4().hex)
+
+
 @pytest.fixture
 def users(spark):
     return frame(spark, schemas.USER, [("d1", "N", "e1", 10)])
@@ -91,11 +100,49 @@ def test_catching_up_redoes_only_new_and_changed_hours(spark, tmp_path, archive,
     assert_rows(tables.user_quota_limit.read(), [("e1", 11, 10, at(0))])
 
 
-def test_a_second_quota_report_adds_nothing(spark, tmp_path, users):
+def test_an_erasure_and_a_late_message_do_not_cancel_out(spark, tmp_path, archive, users):
+    tables = ServingTables.at(spark, str(tmp_path))
+    job = archive, tables, Archive(spark, str(tmp_path / "history"))
+    provision.run(tables, users)
+    store(archive, message(0, 1), message(0, id="gone"), message(HOUR, id="gone"))
+    catch_up.run(*job)
+    erasure.run(archive, spark.range(1).select(F.lit("gone").alias("id")))
+    store(archive, message(0, 2))
+    assert_rows(catch_up.run(*job), [(at(0), 2, 2), (at(HOUR), 0, 1)])
+    assert_rows(tables.bytes_hourly.read(), totals(0, 3))
+    assert_rows(job[2].read(), tuples(archive.read()))
+
+
+def test_an_export_and_then_the_batch_job_store_each_breach_once(
+    spark, tmp_path, place, archive, users
+):
+    tables = ServingTables.at(spark, place)
+    provision.run(tables, users)
+    export.run([("old", frame(spark, schemas.METRIC, totals(-HOUR, 11) + totals(0, 12)))], tables)
+    store(archive, message(0, 13))
+    hourly.run([at(0)], archive, tables, Archive(spark, str(tmp_path / "history")))
+    assert_rows(tables.bytes_hourly.read(), totals(-HOUR, 11) + totals(0, 13))
+    assert_rows(tables.user_quota_limit.read().select("usage"), [(11,), (13,)])
+
+
+def test_a_takeover_keeps_imported_hours_that_have_no_messages(
+    spark, tmp_path, place, archive, users
+):
+    tables, history = ServingTables.at(spark, place), totals(-HOUR, 11) * 2 + totals(0, 12)
+    misfile(archive, message(0, 3), hour=16)
+    historical = Archive(spark, str(tmp_path / "history"))
+    takeover.run(frame(spark, schemas.METRIC, history), users, archive, tables, historical)
+    assert_rows(tables.bytes_hourly.read(), totals(-HOUR, 11) * 2 + totals(0, 3))
+    assert_rows(tables.user_quota_limit.read().select("usage"), [(11,), (11,)])
+
+
+def test_a_quota_report_repeats_no_breach_and_keeps_other_metrics(spark, tmp_path, users):
     tables = ServingTables.at(spark, str(tmp_path))
+    tables.bytes_hourly.replace_hours(frame(spark, schemas.METRIC, totals(0, 11)), [at(0)])
     messages = frame(spark, schemas.MESSAGE, [message(0, 11)])
     for _ in range(2):
         quota_report.run(messages, users, tables.bytes_hourly, tables.user_quota_limit)
+    assert_rows(tables.bytes_hourly.read(), totals(0, 11))
     assert_rows(tables.user_quota_limit.read(), [("e1", 11, 10, at(0))])
 
 
@@ -120,6 +167,30 @@ def test_backfill_resumes_after_a_crash(spark, tmp_path, archive, users, hourly_
     assert_rows(hourly_table.read(), totals(0, 1) + totals(HOUR, 7) + totals(2 * HOUR, 3))
 
 
+def test_backfill_counts_a_misfiled_message_in_its_true_hour(
+    spark, tmp_path, archive, users, hourly_table
+):
+    store(archive, message(0, 120), message(HOUR, 2))
+    misfile(archive, message(5, 1), hour=18)
+    misfile(archive, message(DAY, 4), hour=None)
+    progress = ParquetTable(spark, str(tmp_path / "progress"), backfill.FINISHED_HOUR)
+    backfill.run(archive, users, hourly_table, progress, hours_per_step=1)
+    assert_rows(hourly_table.read(), totals(0, 121) + totals(HOUR, 2) + totals(DAY, 4))
+
+
+def test_refiling_survives_a_stop_and_leaves_other_folders_alone(archive, crash_once):
+    store(archive, message(0, 1), message(DAY, 2))
+    misfile(archive, message(5, 4), hour=18)
+    misfile(archive, message(None, 8), hour=17)
+    untouched = archive.read_hours([at(DAY)]).inputFiles()
+    crash_once(PartitionedFolder, "_write_empty")
+    with pytest.raises(OSError):
+        refiling.run(archive)
+    expected = [(6, 17, 2, 0, 0, 2, 5), (7, 17, 1, 0, 0, 1, 2), (None, None, 1, 0, 0, 1, 8)]
+    assert_rows(refiling.run(archive).drop("year", "month"), expected)
+    assert archive.read_hours([at(DAY)]).inputFiles() == untouched
+
+
 def test_late_records_are_counted_once_and_other_hours_stay(spark, archive, users, hourly_table):
     store(archive, message(0, 1), message(HOUR, 2))
     before = frame(spark, schemas.METRIC, totals(0, 1) + totals(HOUR, 2))
@@ -195,21 +266,49 @@ def test_retention_counts_each_message_once(spark, tmp_path, working_copy, crash
     archive.drop([(2025, 1, 6, 17)])
     store(archive, message(HOUR, 16))
 
-    assert retention.run(archive, history, date(2025, 1, 7)) == []
+    retention.run(archive, history, date(2025, 1, 7))
     assert_rows(archive.read().select("bytes"), [(4,), (8,)])
     assert_rows(history.read(), [(date(2025, 1, 6), "d1", 3, 19)])
 
 
-def test_retention_leaves_removal_to_the_owner_of_an_archive(spark, tmp_path, archive):
+def test_retention_empties_the_expired_hours_of_any_archive(spark, tmp_path, archive):
     history = retention.History(spark, str(tmp_path / "history"))
     store(archive, message(0, 1), message(DAY, 4))
+    (note := tmp_path / "archive/year=2025/month=1/day=6/_note").touch()
     for _ in range(2):
-        assert retention.run(archive, history, date(2025, 1, 7)) == [archive.location((2025, 1, 6))]
-    assert archive.read().count() == 2
+        retention.run(archive, history, date(2025, 1, 7))
+    assert archive.read().count() == 1 and note.exists()
     tiers = retention.usage_by_tier(archive, history).select("tier", "bytes")
     assert_rows(tiers, [("summary", 1), ("raw", 4)])
 
 
+def test_late_messages_add_to_an_expired_hour_once(spark, tmp_path, archive, users, crash_once):
+    tables, historical = ServingTables.at(spark, str(tmp_path)), Archive(spark, f"{tmp_path}/copy")
+    lake = nightly.Lake(archive, tables, historical, retention.History(spark, f"{tmp_path}/daily"))
+    closed = frame(spark, schemas.USER_CHANGE, [(1, at(0), "delete", "gone", None, None, None)])
+    cycle = lake, closed, date(2025, 1, 7)
+    provision.run(tables, users)
+    store(archive, *[message(0, 100)] * 3)
+    crash_once(retention.History, "absorb")
+    with pytest.raises(OSError):
+        nightly.run(*cycle)
+
+    store(archive, message(0, 1), message(0, 50, id="gone"))
+    with pytest.raises(RuntimeError, match="finish it first"):
+        catch_up.run(archive, tables, historical)
+    crash_once(hourly, "check_quotas")
+    with pytest.raises(OSError):
+        nightly.run(*cycle)
+    hourly.run([at(0)], archive, tables, historical)
+    correction.redo_hours([at(0)], archive, users, tables.bytes_hourly)
+    assert_rows(tables.bytes_hourly.read(), totals(0, 301))
+
+    store(archive, message(0, 1))
+    nightly.run(*cycle)
+    assert_rows(nightly.balance(lake), [(date(2025, 1, 6), 0, 5, 5, 302, 302, 302, 1)])
+    assert_rows(tables.user_quota_limit.read(), [("e1", 302, 10, at(0))])
+
+
 def test_erasure_rewrites_only_hours_with_such_messages(spark, working_copy):
     archive = working_copy
     kept = [message(0, 1), message(0, 2, id=None), message(2 * HOUR, 4)]
@@ -222,12 +321,14 @@ def test_erasure_rewrites_only_hours_with_such_messages(spark, working_copy):
     assert archive.read_hours([at(2 * HOUR)]).inputFiles() == untouched
 
 
-def test_erasure_fails_until_the_owner_removes_an_hour_with_nothing_else(spark, archive):
+def test_a_resumed_erasure_empties_an_hour_with_nothing_else(spark, archive, crash_once):
     store(archive, message(0), message(0, id="gone"), message(HOUR, id="gone"))
-    with pytest.raises(erasure.ErasureIncomplete) as failure:
-        erasure.run(archive, spark.range(1).select(F.lit("gone").alias("id")))
-    assert failure.value.folders == [archive.location((2025, 1, 6, 18))]
-    assert_rows(archive.read_hours([at(0)]).select("id"), [("d1",)])
+    devices = spark.range(1).select(F.lit("gone").alias("id"))
+    crash_once(PartitionedFolder, "_write_empty")
+    with pytest.raises(OSError):
+        erasure.run(archive, devices)
+    erasure.run(archive, devices)
+    assert_rows(spark.read.parquet(archive.path).select("id"), [("d1",)])
 
 
 def test_an_older_change_undoes_neither_a_newer_one_nor_a_delete(spark, tmp_path):

@@ -1,15 +1,19 @@
 """Every plan whose result SQL can state is compared with DuckDB.
 
 Once on rows full of oddities, and once on sample data without broadcasts, which makes the joins
-take the way that they take on large data.
+take the way that they take on large data. Jobs that read an archive where it lies also get the odd
+rows in hour folders.
 """
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from cellmeter.plans.catalog import plans, sql_of
 from cellmeter.session import settings
+from cellmeter.sources.archive import Archive
+from cellmeter.sources.dataset import Dataset
 from tests.support import NO_BROADCAST, assert_matches_sql
 
 STATED = [name for name, plan in plans().items() if sql_of(plan)]
@@ -31,7 +35,8 @@ def comparisons(request, spark, odd_dir, sample_root):
     selected = [
         item.callspec.params["name"]
         for item in request.session.items
-        if item.module is request.module and item.callspec.params["comparisons"] == request.param
+        if item.module is request.module
+        and item.callspec.params.get("comparisons") == request.param
     ]
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(compare, plans()[name]) for name in selected}
@@ -41,3 +46,16 @@ def comparisons(request, spark, odd_dir, sample_root):
 @pytest.mark.parametrize("name", STATED)
 def test_plan_matches_its_sql(comparisons, name):
     comparisons[name].result()
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["hourly_backfill_job", "hourly_batch_job", "historical_copy", "serving_history_takeover"],
+)
+def test_an_archive_in_hour_folders_gives_the_same_result(spark, odd_dir, tmp_path, name):
+    shutil.copytree(
+        odd_dir, tmp_path, ignore=lambda *_: ["usage_archive.parquet"], dirs_exist_ok=True
+    )
+    archive = Archive(spark, f"{tmp_path}/usage_archive.parquet")
+    archive.append_once(Dataset(spark, odd_dir).messages(), "import")
+    assert_matches_sql(plans()[name](spark, str(tmp_path)), sql_of(plans()[name]), odd_dir)

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmeter import schemas
+from cellmeter.functions.times import EPOCH
 from cellmeter.operators.enrich import enrich
-from cellmeter.operators.metrics import hourly_mail_totals
+from cellmeter.operators.metrics import MAIL_METRIC, hourly_totals
 from cellmeter.operators.ordered import as_of
 from cellmeter.operators.parsing import parse_messages
 from cellmeter.operators.quota import quota_breaches
@@ -38,11 +39,33 @@ def data(spark, odd_dir):
 
 
 def test_email_totals_read_three_columns_and_push_their_filters(data, plan_of):
-    plan = plan_of(hourly_mail_totals(data.messages(), data.users()))
+    plan = plan_of(hourly_totals(data.messages(), data.users(), MAIL_METRIC))
     assert "ReadSchema: struct<bytes:bigint,timestamp:timestamp,id:string>" in plan
     assert "PushedFilters: [IsNotNull(id), IsNotNull(timestamp)]" in plan
 
 
+def test_all_three_hourly_metrics_come_from_one_read(data, plan_of, no_broadcast):
+    assert plan_of(hourly_totals(data.messages(), data.users())).count("usage_archive") == 1
+
+
+def test_the_breaches_of_one_large_fleet_are_written_by_many_tasks(spark, no_broadcast):
+    fleet = spark.range(30_000).selectExpr("'fleet' AS email", "0L AS quota")
+    hours = [(at(3600 * hour), "fleet", 1, schemas.MAIL_TOTAL) for hour in range(24)]
+    breaches = quota_breaches(frame(spark, schemas.METRIC, hours), fleet)
+    loads = [rows for _, rows in tuples(breaches.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 24 * 30_000 > 3 * max(loads)
+
+
+def test_a_stray_old_row_does_not_keep_a_database_scan_in_one_task(spark, database):
+    table = ServingTables.at(spark, database).bytes
+    table.create()
+    times = [EPOCH, None, *(at(60 * minute) for minute in range(400))]
+    table.append_once(frame(spark, schemas.METRIC, [(time, "k", 1, "t") for time in times]), "all")
+    for scan, total in ((table.read(), 402), (table.read_hours([at(3600)]), 60)):
+        loads = [rows for _, rows in tuples(scan.groupBy(F.spark_partition_id()).count())]
+        assert sum(loads) == total >= 4 * max(loads)
+
+
 def test_the_quota_check_asks_the_database_for_email_totals_only(spark, database, plan_of):
     tables = ServingTables.at(spark, database)
     tables.bytes_hourly.create()

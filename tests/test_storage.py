@@ -10,7 +10,7 @@ from cellmeter.sources.archive import Archive, with_hour_folder
 from cellmeter.sources.jdbc import Database, JdbcTable, Transaction
 from cellmeter.sources.partitioned import PartitionedFolder
 from cellmeter.sources.serving import open_table
-from cellmeter.sources.upsert import UpsertTable
+from cellmeter.sources.upsert import FoldedTable, UpsertTable
 from tests.support import assert_rows, at, frame, message
 
 COUNT = schemas.schema(id=schemas.TEXT, value=schemas.LONG)
@@ -20,8 +20,12 @@ def metric(hour, value=1, id="k"):
     return at(3600 * hour), id, value, schemas.APP_TOTAL
 
 
+def fold(rows):
+    return rows.groupBy("id").agg(F.sum("value").alias("value"))
+
+
 def add(stored, changes):
-    return stored.unionByName(changes).groupBy("id").agg(F.sum("value").alias("value"))
+    return fold(stored.unionByName(changes))
 
 
 @pytest.fixture
@@ -49,6 +53,18 @@ def test_replacing_hours_keeps_other_hours_and_may_leave_one_empty(spark, table)
     assert_rows(table.read_hours(hours[:2]), [metric(0, 7)])
 
 
+def test_an_hour_is_replaced_however_its_rows_came_in(spark, table):
+    undated = (None, "k", 1, schemas.APP_TOTAL)
+    table.append_once(frame(spark, schemas.METRIC, [metric(0), metric(1), undated]), "mixed")
+    table.append_once(frame(spark, schemas.METRIC, [metric(0.5, 2)]), "pure")
+    assert_rows(table.read_hours([at(0)]), [metric(0), metric(0.5, 2)])
+    # The second row is of an hour that was not asked for.
+    table.replace_hours(
+        frame(spark, schemas.METRIC, [metric(0, 7), metric(1, 9)]), [at(0), at(7200)]
+    )
+    assert_rows(table.read(), [metric(0, 7), metric(1), undated])
+
+
 def test_replacing_all_leaves_only_the_new_rows(spark, table):
     table.append_once(frame(spark, schemas.METRIC, [metric(0)]), "seed")
     table.replace_all(frame(spark, schemas.METRIC, [metric(1)]))
@@ -122,7 +138,7 @@ def test_an_hour_is_read_from_its_own_folder_only(spark, tmp_path):
 
 @pytest.mark.parametrize("after", [False, True])
 def test_an_upsert_that_crashed_while_replacing_is_applied_once(spark, tmp_path, crash_once, after):
-    table = UpsertTable.bucketed(spark, str(tmp_path), COUNT, "id", 4)
+    table = UpsertTable(spark, str(tmp_path), COUNT, F.pmod(F.hash("id"), F.lit(4)))
     changes = frame(spark, COUNT, [("a", 1), ("b", 2), (None, 3)])
     table.upsert(changes, "first", add)
     crash_once(PartitionedFolder, "_write", after=after)
@@ -133,11 +149,20 @@ def test_an_upsert_that_crashed_while_replacing_is_applied_once(spark, tmp_path,
     assert_rows(table.read(), [("a", 2), ("b", 4), (None, 6)])
 
 
+def test_a_small_update_writes_only_its_own_rows_until_a_bucket_is_folded(spark, tmp_path):
+    table = FoldedTable(spark, str(tmp_path), COUNT, "id", fold, buckets=2, max_files=3)
+    table.add(frame(spark, COUNT, [(f"d{number}", 1) for number in range(1000)]), "seed")
+    for delivery, stored in (("a", 1001), ("a", 1001), ("b", 1002), ("c", 1000)):
+        table.add(frame(spark, COUNT, [("d7", 1)]), delivery)
+        assert spark.read.parquet(str(tmp_path)).count() == stored
+    assert_rows(table.read().where("value > 1"), [("d7", 4)])
+
+
 def test_a_table_refuses_another_number_of_buckets(spark, tmp_path):
     for _ in range(2):
-        UpsertTable.bucketed(spark, str(tmp_path), COUNT, "id", 4)
+        FoldedTable(spark, str(tmp_path), COUNT, "id", fold, 4)
     with pytest.raises(ValueError, match="another number of buckets"):
-        UpsertTable.bucketed(spark, str(tmp_path), COUNT, "id", 8)
+        FoldedTable(spark, str(tmp_path), COUNT, "id", fold, 8)
 
 
 def test_only_folders_made_by_this_process_are_removed(spark, tmp_path):

@@ -24,6 +24,8 @@ from cellmeter.streaming.runner import supervise
 from cellmeter.streaming.silence import SilenceAlerts
 from tests.support import assert_rows, at, frame, message, payload
 
+BACK_TO_EPOCH = (EPOCH - at(0)).total_seconds()
+
 
 def fail_and_restart(start):
     with pytest.raises(StreamingQueryException, match="simulated crash"):
@@ -70,14 +72,32 @@ def test_a_clock_far_ahead_can_be_kept_from_closing_windows(spark, tmp_path, sen
     assert_rows(antenna_totals(table.read()), [(at(0), "a1", 5)])
 
 
-def test_a_message_from_before_1970_is_archived_but_counts_as_late(spark, tmp_path, send):
+def test_messages_dated_far_ahead_are_set_aside_once(spark, tmp_path, send, crash_once):
+    table = ParquetTable(spark, str(tmp_path / "bytes"), schemas.METRIC)
+    aside = ParquetTable(spark, str(tmp_path / "aside"), speed_layer.SET_ASIDE)
+    records = send(payload(305, 1), payload(305.001, 2), payload(None, 4), arrivals=[5] * 3)
+    job = records, table, None, str(tmp_path / "checkpoints"), speed_layer.Windows(
+        max_ahead_seconds=300
+    )
+    crash_once(aside, "append_once", after=True)
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        speed_layer.run(*job, quarantine=aside)
+    speed_layer.run(*job, quarantine=aside)
+    assert_rows(aside.read(), [(*message(305.001, 2), at(5))])
+
+
+def test_a_backlog_message_from_before_1970_counts_and_state_is_on_disk(spark, tmp_path, send):
     table = ParquetTable(spark, str(tmp_path / "bytes"), schemas.METRIC)
     archive = Archive(spark, str(tmp_path / "archive"))
-    epoch = (EPOCH - at(0)).total_seconds()
-    records = send(payload(epoch - 1, 1), payload(epoch, 2), payload(0, 4))
-    speed_layer.run(records, table, archive, str(tmp_path / "checkpoints"))
-    assert_rows(antenna_totals(table.read()), [(EPOCH, "a1", 2)])
+    records = send(payload(BACK_TO_EPOCH - 1, 1), payload(BACK_TO_EPOCH, 2), payload(0, 4))
+    speed_layer.run(
+        records, table, archive, f"{tmp_path}/checkpoints", speed_layer.Windows("7 minutes")
+    )
+    assert_rows(
+        antenna_totals(table.read()), [(at(BACK_TO_EPOCH - 420), "a1", 1), (EPOCH, "a1", 2)]
+    )
     assert_rows(archive.read().select("year"), [(1969,), (1970,), (2025,)])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoints/totals/offsets/0").read_text()
 
 
 def test_a_failure_of_the_totals_stops_the_archive_too(spark, tmp_path, send, crash_once):
@@ -94,7 +114,7 @@ def test_a_failure_of_the_totals_stops_the_archive_too(spark, tmp_path, send, cr
     assert_rows(archive.read_hours([at(0)]), [(*message(0), 2025, 1, 6, 17)])
 
 
-@pytest.mark.parametrize("step, skip", [("touch", 0), ("move_into", 5), ("touch", 1)])
+@pytest.mark.parametrize("step, skip", [("touch", 0), ("_move_or_list", 5), ("touch", 1)])
 def test_an_archive_batch_is_stored_once_wherever_it_stopped(
     spark, tmp_path, send, crash_once, step, skip
 ):
@@ -138,6 +158,22 @@ def test_copies_are_recognised_after_a_replay_and_a_restart(spark, tmp_path, sen
     assert_rows(job.read(), [message(0, None), message(0, 2), message(900_000)])
 
 
+def test_a_batch_is_compared_only_with_stored_messages_of_its_own_time(
+    spark, tmp_path, send, monkeypatch
+):
+    job, compared = Deduplication(spark, str(tmp_path / "job")), []
+    supervise(job.start(send(*map(payload, range(5000)))))
+    stored_around = Deduplication._stored_around
+
+    def counting(*arguments):
+        compared.append(stored_around(*arguments).count())
+        return stored_around(*arguments)
+
+    monkeypatch.setattr(Deduplication, "_stored_around", counting)
+    supervise(job.start(send(payload(7), payload(4999), payload(5000))))
+    assert compared == [2] and job.read().count() == 5001
+
+
 def test_a_late_message_updates_its_stored_hour_once(spark, tmp_path, send, users, crash_once):
     job = LiveTotals(spark, str(tmp_path / "job"))
     supervise(job.start(send(payload(0, 1), payload(90_000, 2)), users))
@@ -201,6 +237,22 @@ def test_a_late_change_revises_messages_while_the_job_runs(spark, tmp_path, send
     assert_rows(job.read().select("timestamp", "email"), expected)
 
 
+def test_a_late_change_rewrites_only_the_slice_of_its_messages(spark, tmp_path, send):
+    (feed := tmp_path / "feed").mkdir()
+    users = frame(spark, schemas.USER, [(f"d{n}", "N", "old", 1) for n in range(20)])
+    job = LiveEnrichment(spark, f"{tmp_path}/job")
+    changes = folder_stream(spark, str(feed), schemas.USER_CHANGE)
+    records = send(*(payload(3600 * hour, id=f"d{n}") for hour in range(3) for n in range(20)))
+    supervise(job.start(records, users, changes))
+    earlier_files = set(job.read().inputFiles())
+
+    late = [(1, at(7000), "update", "d1", "N", "new", 1)]
+    frame(spark, schemas.USER_CHANGE, late).write.mode("append").parquet(str(feed))
+    supervise(job.start(records, users, changes))
+    assert len(earlier_files - set(job.read().inputFiles())) == 1 < len(earlier_files) / 6
+    assert_rows(job.read().groupBy("email").count(), [("old", 59), ("new", 1)])
+
+
 def test_an_open_session_continues_after_a_restart(spark, tmp_path, send):
     job = monitors.Monitor(spark, str(tmp_path / "job"), monitors.device_sessions)
     supervise(job.start(send(payload(0, 1), payload(600, 2, antenna="a2"))))
