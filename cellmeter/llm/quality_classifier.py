@@ -4,6 +4,9 @@ After Wang and Manning, "Baselines and bigrams" (2012). A text is the set of its
 bigrams. Each is scaled by the log ratio of its counts in the two classes, the vector is brought to
 length 1, and a linear hinge-loss model is fitted by dual coordinate descent (Hsieh et al., 2008).
 Capitals, punctuation and line breaks stay in the tokens, because they tell prose from junk.
+
+Two further kinds of n-gram carry over to words that training never saw: those of token *shapes*,
+such as ``Aaaa`` or ``!!!``, and those of *echoes*, which show that a text stutters.
 """
 
 from dataclasses import dataclass
@@ -13,7 +16,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cellmeter.llm.arrays import lists, ngram_hashes, portions, run_starts, token_hashes, utf8
+from cellmeter.llm.arrays import (
+    lists,
+    mix,
+    ngram_hashes,
+    portions,
+    ranges,
+    run_starts,
+    token_hashes,
+    utf8,
+)
 from cellmeter.llm.frames import one_per_key, row_key, stored, whole_text
 
 _FEATURE_BITS = 20
@@ -23,15 +35,19 @@ _MOST_EPOCHS = 30
 _TOLERANCE = 0.05
 
 
-def _byte_class(byte: int) -> int:
-    """Spaces are no tokens. Words, line breaks and runs of symbols are."""
-    character = chr(byte)
-    if byte >= 0x80 or character.isalnum():
-        return 1
-    return 2 if character == "\n" else 0 if character.isspace() else 3
+def _byte_shape(byte: int) -> str:
+    character = chr(byte) if byte < 0x80 else "a"
+    if character.isspace():
+        return "\n" if character == "\n" else " "
+    if character.isalpha():
+        return "A" if character.isupper() else "a"
+    return "0" if character.isdigit() else "!"
 
 
-_BYTE_CLASSES = np.array([_byte_class(byte) for byte in range(256)], np.uint8)
+# Spaces are no tokens. Words, line breaks and runs of symbols are.
+_CLASS_OF_SHAPE = {" ": 0, "a": 1, "A": 1, "0": 1, "\n": 2, "!": 3}
+_BYTE_SHAPES = np.array([ord(_byte_shape(byte)) for byte in range(256)], np.uint8)
+_BYTE_CLASSES = np.array([_CLASS_OF_SHAPE[chr(shape)] for shape in _BYTE_SHAPES], np.uint8)
 
 
 @dataclass(frozen=True)
@@ -46,7 +62,7 @@ class Training:
 
     max_rows: int = 20_000
     max_bytes: int = 64 * 2**20
-    cost: float = 0.1
+    cost: float = 1.0
     smoothing: float = 1.0
 
 
@@ -151,10 +167,14 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
 
 
 def _features(texts: pa.Array) -> pa.ListArray:
-    """The distinct hashed unigrams and bigrams of each text."""
-    tokens, counts = token_hashes(*utf8(texts), _BYTE_CLASSES)
+    """The distinct hashed n-grams of each text's tokens, shapes and echoes."""
+    data, offsets = utf8(texts)
+    tokens, counts = token_hashes(data, offsets, _BYTE_CLASSES)
+    shapes, _ = token_hashes(_BYTE_SHAPES.take(data), offsets, _BYTE_CLASSES)
     rows = np.arange(len(texts), dtype=np.uint64) << _FEATURE_BITS
-    ngrams = ((tokens, counts), ngram_hashes(tokens, counts, 2))
+    echoes = _echoes(tokens, counts)
+    kinds = [(tokens, 1), (tokens, 2), (~shapes, 1), (~shapes, 2), (echoes, 3), (echoes, 6)]
+    ngrams = (ngram_hashes(sequence, counts, width) for sequence, width in kinds)
     cells = np.concatenate(
         [np.repeat(rows, n) | (hashes >> (64 - _FEATURE_BITS)) for hashes, n in ngrams]
     )
@@ -164,6 +184,14 @@ def _features(texts: pa.Array) -> pa.ListArray:
     return lists((cells & (_FEATURES - 1)).astype(np.int32), lengths)
 
 
+def _echoes(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """In place of each token, a hash of which of the two tokens before it in its text it equals."""
+    place, pattern = ranges(np.zeros_like(counts), counts), np.ones(len(tokens), np.uint64)
+    for back in (1, 2):
+        pattern[(tokens == np.roll(tokens, back)) & (place >= back)] += back
+    return mix(pattern)
+
+
 def _fit_svm(features: pa.ListArray, signs: np.ndarray, training: Training) -> QualityModel:
     rows = np.split(features.flatten().to_numpy(), np.cumsum(features.value_lengths())[:-1])
     ratios = _log_count_ratios(rows, signs, training.smoothing)

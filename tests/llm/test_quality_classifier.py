@@ -50,6 +50,15 @@ def test_odd_rows_are_scored_and_junk_is_dropped(spark):
     assert score_quality(documents(spark, []), model).collect() == []
 
 
+def test_stuttering_is_recognised_in_words_that_were_never_seen(spark):
+    def text(label, seed):
+        return " ".join(f"{word} " * (1 if label else 8) for word in words(20, seed, 10**9))
+
+    docs = documents(spark, [(number, text(number % 2, number)) for number in range(60)])
+    model = fit_quality_model(docs, table(spark, LABEL, [(n, n % 2) for n in range(40)]))
+    assert_rows(keep_quality(docs, model, 0.5).select("doc_id"), [(n,) for n in range(1, 60, 2)])
+
+
 @pytest.mark.parametrize(
     ("count", "training", "examples"),
     [(0, Training(), 0), (50, Training(max_rows=8), 8), (50, Training(max_bytes=13), 3)],
