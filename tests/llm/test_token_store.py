@@ -1,4 +1,3 @@
-import os
 import zlib
 from pathlib import Path
 
@@ -13,7 +12,7 @@ from tokenizers import Tokenizer
 from cellmeter.llm import plans
 from cellmeter.llm.perfect_hash import PerfectHash
 from cellmeter.llm.token_store import TokenStore, write_token_store
-from cellmeter.llm.tokenizing import Encoder, default_tokenizer_file
+from cellmeter.llm.tokenizing import Encoder
 from cellmeter.session import settings as spark_settings
 from tests.llm.support import documents, prose
 from tests.support import assert_rows, tuples
@@ -31,8 +30,8 @@ def test_encoding_by_distinct_pieces_equals_the_library(encoder, tokenizer, text
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
-def test_other_kinds_of_tokenizer_encode_whole_texts(spark):
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def test_other_kinds_of_tokenizer_encode_whole_texts(spark, tokenizer_file):
+    file = str(Path(tokenizer_file).with_name("word_bpe_49k.json"))
     texts = ["Two  Words", "", "é\n!"]
     expected = [
         Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids for text in texts
@@ -40,8 +39,8 @@ def test_other_kinds_of_tokenizer_encode_whole_texts(spark):
     assert Encoder(spark, file).encode(pa.array(texts)).to_pylist() == expected
 
 
-def test_special_strings_can_count_as_text(spark, tokenizer):
-    plain = Encoder(spark, default_tokenizer_file(), specials_as_text=True)
+def test_special_strings_can_count_as_text(spark, tokenizer, tokenizer_file):
+    plain = Encoder(spark, tokenizer_file, specials_as_text=True)
     (ids,) = plain.encode(pa.array(["a <|endoftext|>"])).to_pylist()
     assert tokenizer.token_to_id("<|endoftext|>") not in ids
     assert tokenizer.decode(ids) == "a <|endoftext|>"
