@@ -12,6 +12,7 @@ from cellmeter.sources.tables import Table
 
 def run(messages: DataFrame, users: DataFrame, totals: Table, breaches: Table) -> None:
     """Replace all hourly totals per email, and then all breaches. Other metrics stay."""
+    totals.recover()
     rebuilt = hourly_totals(messages, users, MAIL_METRIC)
     others = totals.read().where(~F.col("type").eqNullSafe(MAIL_TOTAL))
     totals.replace_all(rebuilt if others.isEmpty() else rebuilt.unionByName(materialize(others)))

@@ -179,6 +179,9 @@ class JdbcTable:
         with self._publishing(rows) as transaction:
             transaction.execute(f"DELETE FROM {self.name}")
 
+    def recover(self) -> None:
+        """The database rolls an unfinished write back by itself."""
+
     def _is_delivered(self, delivery: str) -> bool:
         with self.database.transaction(self.spark) as transaction:
             if not transaction.has_table(LEDGER):

@@ -13,7 +13,12 @@ from pyspark.sql.types import StructType
 from cellmeter import schemas
 from cellmeter.functions.times import hour_of_day, in_hours, utc_date
 from cellmeter.sources import files
-from cellmeter.sources.partitioned import PartitionedFolder, check_delivery_name, no_rows
+from cellmeter.sources.partitioned import (
+    PartitionedFolder,
+    as_they_lie,
+    check_delivery_name,
+    no_rows,
+)
 
 DELIVERY = "delivery"
 
@@ -45,6 +50,9 @@ class Table(Protocol):
     def replace_all(self, rows: DataFrame) -> None:
         """Store a table that is always rebuilt as a whole."""
 
+    def recover(self) -> None:
+        """Finish a replacement that has stopped midway, before building on the table's rows."""
+
 
 class ParquetTable:
     """A :class:`Table` in a Parquet folder, with one subfolder per named delivery.
@@ -101,10 +109,16 @@ class ParquetTable:
         folder.replace(named, covering=[(_hour_name(hour),) for hour in hours])
 
     def replace_all(self, rows: DataFrame) -> None:
+        self.recover()
+        earlier = self._folder.partitions()
+        if not earlier:
+            self._write_delivery(rows, _WHOLE_TABLE)
+            return
+        whole, name = rows.withColumn(DELIVERY, F.lit(_WHOLE_TABLE)), f"rebuild-{uuid4().hex}"
+        self._folder.rewrite(name, lambda: whole, arrange=as_they_lie, covering=earlier)
+
+    def recover(self) -> None:
         self._folder.recover()
-        earlier = [name for (name,) in self._folder.partitions() if name != _WHOLE_TABLE]
-        self._write_delivery(rows, _WHOLE_TABLE)
-        self.empty_deliveries(earlier)
 
     def empty_deliveries(self, names: Sequence[str]) -> None:
         """Take the rows out of some deliveries. They still count as appended."""

@@ -136,10 +136,15 @@ def test_a_takeover_keeps_imported_hours_that_have_no_messages(
     assert_rows(tables.user_quota_limit.read().select("usage"), [(11,), (11,)])
 
 
-def test_a_quota_report_repeats_no_breach_and_keeps_other_metrics(spark, tmp_path, users):
+def test_a_quota_report_repeats_no_breach_and_keeps_other_metrics(
+    spark, tmp_path, users, crash_once
+):
     tables = ServingTables.at(spark, str(tmp_path))
     tables.bytes_hourly.replace_hours(frame(spark, schemas.METRIC, totals(0, 11)), [at(0)])
     messages = frame(spark, schemas.MESSAGE, [message(0, 11)])
+    crash_once(PartitionedFolder, "_write_empty")
+    with pytest.raises(OSError):
+        quota_report.run(messages, users, tables.bytes_hourly, tables.user_quota_limit)
     for _ in range(2):
         quota_report.run(messages, users, tables.bytes_hourly, tables.user_quota_limit)
     assert_rows(tables.bytes_hourly.read(), totals(0, 11))
