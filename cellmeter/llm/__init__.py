@@ -1,7 +1,8 @@
 """Preparing text corpora for language-model training.
 
-The operators take DataFrames with the columns ``doc_id`` and ``text``. They share these rules: a
-null text is an empty one, ids may be null or repeated, and further columns may have any name.
+The operators take DataFrames with a whole number ``doc_id`` and a ``text``. They share these rules:
+a null text is an empty one, ids may be null or repeated, further columns may have any name, and an
+empty table gives an empty result.
 """
 
 import sys

@@ -91,7 +91,8 @@ def _targets(ranges: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
     """Each source gets its weight times one common level, or its cap if that is less.
 
     Sources reach their caps in order of cap per weight. Each guess at how many do gives a level,
-    and a wrong guess can only make it too low, so the true level is the greatest.
+    and a wrong guess can only make it too low, so the true level is the greatest. The windows here
+    see one row per source.
     """
     given = weights.groupBy(F.struct("source").alias("origin")).agg(F.sum("weight").alias("weight"))
     sizes = ranges.groupBy("origin").agg(F.sum("words").alias("source_size"))

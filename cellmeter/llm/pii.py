@@ -210,7 +210,7 @@ def _plain_sign(disguise: str) -> str:
 _NUMBERS = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
 _TRANSDUCERS = (
     # All but ASCII, accented Latin letters and the common Chinese characters.
-    (re.compile(r"[^\x00-\x7f\xc0-\xff一-鿿]"), _plain_character),
+    (re.compile(r"[^\x00-\x7f\xc0-\xff\u4e00-\u9fff]"), _plain_character),
     (re.compile(rf"\b{_DIGIT_WORD}(?:[ -](?={_DIGIT_WORD}))?", re.IGNORECASE), _plain_digit),
     (_SIGN_DISGUISE, _plain_sign),
 )

@@ -12,9 +12,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(
     docs, labels, benchmark = (
         plans.read_table(spark, sample_dir, name) for name in ("documents", "labels", "benchmark")
     )
-    good = docs.join(
-        labels.where("quality = 1"), "doc_id"
-    ).where("n_chars > 3000").orderBy("doc_id")
+    good = docs.join(labels, "doc_id").where("quality = 1 AND n_chars > 3000").orderBy("doc_id")
     first, second = (" ".join(row.text.split(" ")[::-1]) for row in good.take(2))
     # Cases made up for the test: a clean text, its copies, junk, a leak, and no text at all.
     planted = {

@@ -14,6 +14,8 @@ from cellmeter.llm.suffix_sort import rank_suffixes
 from tests.llm.support import documents, prose
 from tests.support import assert_rows, tuples
 
+FRAGMENTS = [b"a" * 19, b"ab" * 9, b"\0", b"\xff", b"b"]
+
 
 def brute_force(rows, length):
     """For each row: its id, the edges of its removed ranges, and its kept bytes."""
@@ -85,12 +87,7 @@ def test_the_plan_reports_every_sample_document(spark, sample_root):
 
 
 @settings(deadline=None, database=None)
-@given(
-    st.lists(
-        st.sampled_from([b"a" * 19, b"ab" * 9, b"\0", b"\xff", b"b"]), min_size=40
-    ).map(b"".join),
-    st.integers(16, 38),
-)
+@given(st.lists(st.sampled_from(FRAGMENTS), min_size=40).map(b"".join), st.integers(16, 38))
 def test_suffixes_rank_as_their_sorted_strings_do(text, depth):
     starts = np.arange(len(text) - depth + 1)
     sizes = np.array([len(starts) // 2, len(starts) - len(starts) // 2])

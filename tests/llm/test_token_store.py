@@ -84,9 +84,7 @@ def test_odd_documents_come_back_in_order_and_by_key(spark, encoder, tokenizer,
     for doc_id, copy, *_, ids in expected:
         assert reopened.get(doc_id, copy).astype("<u4").tobytes() == ids
     assert not any(reopened.get(doc_id) is not None for doc_id in range(1000, 1500))
-    wanted = spark.sql(
-        "VALUES (7, 89), (7, 90), (5, 0), (NULL, 0), (0, NULL)"
-    ).toDF("doc_id", "copy")
+    wanted = spark.sql("VALUES (7, 89), (7, 90), (5, 0), (NULL, 0), (0, NULL) keys(doc_id, copy)")
     assert_rows(reopened.fetch(wanted).select("doc_id", "copy"), [(7, 89), (None, 0)])
 
 
