@@ -4,14 +4,14 @@ The library removes only what lies in folders that :func:`new_folder` made in th
 """
 
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-_PARALLEL_CALLS = 16
-
+# The threads are kept, because each has to open its own connection to the JVM.
+_callers = ThreadPoolExecutor(16, "cellmeter-files")
 _own_folders: set[str] = set()
 
 
@@ -19,8 +19,10 @@ def in_parallel(call: Callable, items: Sequence) -> list:
     """Make one call per item, many at a time, because each mostly waits for the storage."""
     if len(items) < 2:
         return [call(item) for item in items]
-    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
-        return list(pool.map(call, items))
+    calls = [_callers.submit(call, item) for item in items]
+    # After a failure, no call may still be at work when the job is tried again.
+    wait(calls)
+    return [each.result() for each in calls]
 
 
 def exists(spark: SparkSession, path: str) -> bool:
