@@ -9,7 +9,9 @@ Two further kinds of n-gram carry over to words that training never saw: those o
 such as ``Aaaa`` or ``!!!``, and those of *echoes*, which show that a text stutters.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -55,9 +57,9 @@ class Training:
     """How the model is fitted.
 
     It learns from a sample of the labelled rows, taken in order of a hash for as long as it holds
-    at most ``max_rows`` rows and ``max_bytes`` of text. Only the features of that sample reach the
-    submitting process. ``cost`` weighs the hinge loss against the size of the weights, and
-    ``smoothing`` is added to each feature's count in each class.
+    at most ``max_rows`` rows and ``max_bytes`` of text. These bounds let one task fit the
+    model. ``cost`` weighs the hinge loss against the size of the weights, and ``smoothing`` is
+    added to each feature's count in each class.
     """
 
     max_rows: int = 20_000
@@ -92,24 +94,13 @@ def fit_quality_model(
     their majority, or is left out on a tie, and repeated rows count once. If a class has fewer than
     three examples, every text gets the smoothed share of label 1, which is 0.5 without any labels.
     """
-    sample = _sample(docs, labels, training).toArrow().sort_by("place")
-    features = sample["features"].combine_chunks()
-    signs = 2.0 * sample["label"].to_numpy() - 1
-    positives, negatives = np.sum(signs > 0), np.sum(signs < 0)
-    if min(positives, negatives) < _FOLDS:
-        nothing = np.zeros(_FEATURES, np.float32)
-        return QualityModel(nothing, nothing, float(np.log((positives + 1) / (negatives + 1))))
-
-    # Margins become probabilities by how they turn out on rows that their model has not seen.
-    folds = np.argsort(np.argsort(signs, kind="stable")) % _FOLDS
-    margins = np.empty(len(signs))
-    for fold in range(_FOLDS):
-        seen = folds != fold
-        model = _fit_svm(features.filter(seen), signs[seen], training)
-        margins[~seen] = model.margins(features.filter(~seen))
-    slope, shift = _fit_sigmoid(margins, signs)
-    model = _fit_svm(features, signs, training)
-    return QualityModel(model.ratios, model.weights * slope, model.bias * slope + shift)
+    sample = _sample(docs, labels, training).repartition(1).sortWithinPartitions("place")
+    fitted = sample.mapInArrow(
+        partial(_fit, training), "ratios binary, weights binary, bias double"
+    )
+    for ratios, weights, bias in fitted.collect():
+        return QualityModel(*(np.frombuffer(each, np.float32) for each in (ratios, weights)), bias)
+    return _constant_model(0, 0)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -192,6 +183,37 @@ def _echoes(tokens: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix(pattern)
 
 
+def _fit(training: Training, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    first = next(batches, None)
+    if first is None:
+        return
+    sample = pa.concat_batches([first, *batches])
+    model = _fit_calibrated(sample["features"], 2.0 * sample["label"].to_numpy() - 1, training)
+    values = [[model.ratios.tobytes()], [model.weights.tobytes()], [model.bias]]
+    yield pa.record_batch(values, ["ratios", "weights", "bias"])
+
+
+def _fit_calibrated(features: pa.ListArray, signs: np.ndarray, training: Training) -> QualityModel:
+    """Margins become probabilities by how they turn out on rows that their model has not seen."""
+    positives, negatives = np.sum(signs > 0), np.sum(signs < 0)
+    if min(positives, negatives) < _FOLDS:
+        return _constant_model(positives, negatives)
+    folds = np.argsort(np.argsort(signs, kind="stable")) % _FOLDS
+    margins = np.empty(len(signs))
+    for fold in range(_FOLDS):
+        seen = folds != fold
+        model = _fit_svm(features.filter(seen), signs[seen], training)
+        margins[~seen] = model.margins(features.filter(~seen))
+    slope, shift = _fit_sigmoid(margins, signs)
+    model = _fit_svm(features, signs, training)
+    return QualityModel(model.ratios, model.weights * slope, model.bias * slope + shift)
+
+
+def _constant_model(positives: int, negatives: int) -> QualityModel:
+    nothing = np.zeros(_FEATURES, np.float32)
+    return QualityModel(nothing, nothing, float(np.log((positives + 1) / (negatives + 1))))
+
+
 def _fit_svm(features: pa.ListArray, signs: np.ndarray, training: Training) -> QualityModel:
     rows = np.split(features.flatten().to_numpy(), np.cumsum(features.value_lengths())[:-1])
     ratios = _log_count_ratios(rows, signs, training.smoothing)
