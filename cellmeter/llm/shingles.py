@@ -6,6 +6,7 @@ count the *witnesses*, the shingles with a negative hash, across the corpus. A t
 not clear merely goes on to the join, so no link is lost.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -28,7 +29,7 @@ from cellmeter.llm.arrays import (
     utf8,
     whole_groups,
 )
-from cellmeter.llm.frames import grouped, row_key, shuffle_partitions, stored, whole_text
+from cellmeter.llm.frames import row_key, shuffle_partitions, stored, whole_text
 
 _IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)], np.uint8)
 # Stands in for a witness that is already known to be shared.
@@ -47,11 +48,14 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     # Should two rows share an owner number, both just look less unique than they are.
     texts = texts.withColumn("owner", F.xxhash64("key"))
-    buckets = max(_FEWEST_BUCKETS, _BUCKETS_PER_PARTITION * shuffle_partitions(docs))
+    tasks = shuffle_partitions(docs)
+    buckets = tasks * max(_BUCKETS_PER_PARTITION, math.ceil(_FEWEST_BUCKETS / tasks))
     packs = texts.drop("key").mapInArrow(
         partial(_pack_witnesses, width, buckets), "group long, witnesses binary, owners binary"
     )
-    counted = grouped(packs).mapInArrow(_count_shared, "owner long, shared long")
+    # Dealt by a hash, some tasks would get twice their share of these few buckets.
+    dealt = packs.repartitionById(tasks, F.col("group").cast("int")).sortWithinPartitions("group")
+    counted = dealt.mapInArrow(_count_shared, "owner long, shared long")
     shared = stored(counted.groupBy("owner").agg(F.sum("shared").alias("shared")))
     return texts.join(shared, "owner", "left").mapInArrow(partial(_screen, width, percent), _SETS)
 
