@@ -5,18 +5,22 @@ more than it has repeats whole epochs. The rest of its budget is taken from the
 and the one document that straddles the end is cut.
 
 No task sees a whole source. The hashes fall into equal ranges that are sorted in parallel, and only
-the word total of each range takes part in the sum that spans the source.
+the word total of each range takes part in the sum that spans the source. Nor does a task see all
+sources, so these may be as many as the hosts of a crawl.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellmeter.llm.frames import WORD, matches, shuffle_partitions, stored, whole_text
+from cellmeter.operators.ordered import running
 
 _FEWEST_RANGE_BITS = 10
+# Unlike floats, these add up to the same total in any order.
+_WEIGHT_TYPE = "decimal(28, 12)"
 
 
 @dataclass(frozen=True)
@@ -38,7 +42,7 @@ def plan_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFrame
     ``target``, rounded, and depend only on the rows and the seed, not on their partitioning.
 
     A null source is a source, a null text has size 0, and repeated rows all count. The weights of
-    a repeated source add up. A source without a positive weight gives nothing.
+    a repeated source add up, to twelve places. A source without a positive weight gives nothing.
     """
     allotted = _allot(docs, weights, mix, F.struct("doc_id"))
     return allotted.select("row.doc_id", "range.source", "size", "source_size", "target", "taken")
@@ -59,9 +63,12 @@ def apply_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFram
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights that repeat ``cycle`` over the sources in code point order, with null last."""
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit(list(cycle))[place % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    by_name = F.asc_nulls_last("source")
+    sources = docs.select("source").distinct().repartitionByRange(by_name)
+    ranges = stored(sources.withColumn("range", F.spark_partition_id()))
+    placed = running(ranges, "place", F.sum, F.lit(1), by=[], chunk=F.col("range"), order=[by_name])
+    turn = ((F.col("place") - 1) % len(cycle)).cast("int")
+    return placed.select("source", F.lit(list(cycle))[turn].alias("weight"))
 
 
 def _allot(docs: DataFrame, weights: DataFrame, mix: Mix, row: Column) -> DataFrame:
@@ -88,26 +95,38 @@ def _allot(docs: DataFrame, weights: DataFrame, mix: Mix, row: Column) -> DataFr
 
 
 def _targets(ranges: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
-    """Each source gets its weight times one common level, or its cap if that is less.
-
-    Sources reach their caps in order of cap per weight. Each guess at how many do gives a level,
-    and a wrong guess can only make it too low, so the true level is the greatest. The windows here
-    see one row per source.
-    """
-    given = weights.groupBy(F.struct("source").alias("origin")).agg(F.sum("weight").alias("weight"))
+    """Each source gets its weight times one common level, or its cap if that is less."""
+    summed = F.sum(F.col("weight").cast(_WEIGHT_TYPE)).alias("weight")
+    given = weights.groupBy(F.struct("source").alias("origin")).agg(summed)
     sizes = ranges.groupBy("origin").agg(F.sum("words").alias("source_size"))
-    weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
-    cap = F.col("source_size") * mix.max_epochs
-
-    everyone = Window.partitionBy()
-    by_cap = Window.orderBy(F.try_divide(cap, weight).asc_nulls_last(), "origin")
-    uncapped = F.sum(weight).over(everyone) - _sum_before(weight, by_cap)
-    left = F.sum("source_size").over(everyone) * mix.share - _sum_before(cap, by_cap)
-    level = F.when(weight > 0, F.try_divide(left, uncapped))
-    target = F.least(cap.cast("double"), weight * F.zeroifnull(F.max("level").over(everyone)))
-    sources = sizes.join(given, "origin", "left").withColumn("level", level)
+    bounds = {
+        "weight": F.greatest("weight", F.lit(0)),
+        "cap": F.col("source_size") * mix.max_epochs,
+    }
+    sources = stored(sizes.join(given, "origin", "left").withColumns(bounds))
+    target = F.least("cap", F.col("weight") * _common_level(sources, mix.share))
     return sources.select("origin", "source_size", target.alias("target"))
 
 
-def _sum_before(value: Column | str, order) -> Column:
+def _common_level(sources: DataFrame, share: float) -> float:
+    """The words per unit of weight at which the targets add up to the size of the mix.
+
+    Each pass caps the sources that the level has reached and shares the rest among the others.
+    That can only raise the level, so it is final once a pass leaves it where it was.
+    """
+    level = 0.0
+    while True:
+        is_capped = F.col("cap") < F.col("weight") * level
+        words, capped_words, open_weight = sources.select(
+            F.sum("source_size"),
+            F.sum(F.when(is_capped, F.col("cap")).otherwise(0)),
+            F.sum(F.when(~is_capped, F.col("weight"))).cast("double"),
+        ).first()
+        raised = (words * share - capped_words) / open_weight if open_weight else level
+        if raised <= level:
+            return level
+        level = raised
+
+
+def _sum_before(value: str, order: WindowSpec) -> Column:
     return F.zeroifnull(F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, -1)))
