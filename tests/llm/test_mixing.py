@@ -87,8 +87,24 @@ def test_weights_cycle_in_code_point_order_with_null_last(spark):
     assert_rows(cyclic_weights(docs, (1, 2, 3)), list(zip(order, [1, 2, 3, 1, 2, 3, 1])))
 
 
+def test_thousands_of_sources_reach_their_caps_one_after_another(spark, no_broadcast):
+    hosts = [f"host{number:04}" for number in range(2000)]
+    docs = documents(spark, [(n, "w " * (5000 // (n + 1)), host) for n, host in enumerate(hosts)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        plan = plan_mix(docs, cyclic_weights(docs, (1, 2, 3))).toArrow().to_pylist()
+    assert_meets_targets(plan, {host: 1 + at % 3 for at, host in enumerate(hosts)})
+
+
+def test_a_mix_larger_than_all_caps_takes_every_epoch(spark):
+    docs = documents(spark, [(1, "a b", "big"), (2, "c", "mid"), (3, "d", "off")])
+    plan = plan_mix(docs, table(spark, WEIGHT, WEIGHTS), Mix(share=10))
+    assert_rows(plan.select("doc_id", "target", "taken"), [(1, 6.0, 6), (2, 3.0, 3), (3, 0.0, 0)])
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
-    assert apply_mix(documents(spark, []), table(spark, WEIGHT, WEIGHTS)).count() == 0
+    nothing = documents(spark, [])
+    for weights in (table(spark, WEIGHT, WEIGHTS), cyclic_weights(nothing, (1, 2, 3))):
+        assert apply_mix(nothing, weights).count() == 0
 
 
 def test_the_plan_meets_its_targets_on_the_sample(spark, sample_dir):
