@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellmeter.operators.skew import balanced_join
+from cellmeter.operators.skew import Salting, balanced_join
 from cellmeter.sources.scratch import checkpoint, materialize, work_folder
 
 
@@ -144,8 +144,9 @@ def hops_from_hubs(nodes: DataFrame, links: DataFrame) -> DataFrame:
         if frontier.isEmpty():
             return spark.read.schema(StructType([*schema]).add("hops", "integer")).parquet(folder)
         reached = balanced_join(links, frontier.toDF("a", "hub"), "a").select("b", "hub")
-        known = spark.read.schema(schema).parquet(*recent)
-        ring = reached.toDF("node", "hub").distinct().join(known, "node", "left_anti")
+        known = spark.read.schema(schema).parquet(*recent).withColumn("is_new", F.lit(False))
+        seen = known.union(reached.withColumn("is_new", F.lit(True))).groupBy("node", "hub")
+        ring = seen.agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")
 
 
 def page_rank(
@@ -167,7 +168,10 @@ def page_rank(
     outgoing = edges.groupBy("a").agg(F.sum("weight").alias("outgoing"))
     share = (F.col("weight") / F.col("outgoing")).alias("share")
     shares = balanced_join(edges, outgoing, "a").select("a", "b", share)
-    routes = materialize(shares.union(nodes.select("node", "node", F.lit(0.0))))
+    # A hub's routes are cut into pieces, each of which gets a copy of the hub's score.
+    hubs = Salting(edges, "a")
+    with_loops = shares.union(nodes.select("node", "node", F.lit(0.0)))
+    routes = materialize(with_loops.withColumn("piece", hubs.one(["b"])))
 
     stays = F.col("a") == F.col("b")
     current, previous = (F.max(F.when(stays, F.col(name))) for name in ("score", "previous"))
@@ -180,7 +184,7 @@ def page_rank(
             current.alias("previous"),
             (F.abs(plain - current) / F.greatest(plain, F.lit(1 - damping))).alias("error"),
         ]
-        state = _propagate(state, routes, update, steps_per_job)
+        state = _propagate(state, routes, hubs, update, steps_per_job)
         without_momentum = error * damping**steps_per_job
         error, total = state.select(F.zeroifnull(F.max("error")), F.sum("score")).first()
         if error > without_momentum:
@@ -188,11 +192,14 @@ def page_rank(
     return state.select(F.col("a").alias("node"), (F.col("score") / F.lit(total)).alias("score"))
 
 
-def _propagate(state: DataFrame, routes: DataFrame, update: list[Column], steps: int) -> DataFrame:
+def _propagate(
+    state: DataFrame, routes: DataFrame, hubs: Salting, update: list[Column], steps: int
+) -> DataFrame:
     """Send each node's state along its routes and aggregate on arrival, several times in a row."""
     for _ in range(steps):
+        copies = state.withColumn("piece", F.explode(hubs.every()))
         # Left to itself, Spark may broadcast the routes, which compress well, and follow them all
         # in the one task that holds the state. This way they are shuffled once for all steps.
-        sent = routes.join(state.hint("shuffle_hash"), "a")
+        sent = routes.join(copies.hint("shuffle_hash"), ["a", "piece"])
         state = sent.groupBy("b").agg(*update).withColumnRenamed("b", "a")
     return checkpoint(state)

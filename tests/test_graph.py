@@ -83,6 +83,14 @@ def test_page_rank_converges_on_one_way_cycles_and_dead_ends(spark):
     assert_rows(scores, exact_page_rank(nodes, edges))
 
 
+def test_page_rank_is_exact_where_the_routes_of_a_hub_are_cut_into_pieces(spark, no_broadcast):
+    rays = [f"ray{n}" for n in range(900)]
+    edges = [("hub", ray, 1 + n % 7) for n, ray in enumerate(rays)] + [("ray0", "hub", 1)]
+    listed = frame(spark, schema(node=TEXT), [(node,) for node in ["hub", *rays]])
+    scores = graph.page_rank(listed, frame(spark, WEIGHTED_EDGE, edges))
+    assert_rows(scores, exact_page_rank(["hub", *rays], edges))
+
+
 def test_clusters_stay_small_on_a_star_and_on_a_chain_of_equal_links(spark, no_broadcast):
     edges = [("hub", f"ray{n}", n + 1) for n in range(9)] + [(*edge, 1) for edge in chain(20)]
     cluster_of = dict(tuples(graph.capped_clusters(frame(spark, WEIGHTED_EDGE, edges), 4)))
