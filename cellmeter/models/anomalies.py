@@ -92,9 +92,15 @@ def device_days(messages: DataFrame) -> DataFrame:
     """The :data:`MEASURES` per device and day. A message without positive bytes is faulty."""
     dated = messages.where(present("id", "timestamp")).withColumn("day", utc_date())
     sent = F.greatest("bytes", F.lit(0))
-    at_night = F.when(F.col("hour").between(*_NIGHT_HOURS), F.col("messages")).otherwise(0)
-    rhythm = (
-        dated.groupBy("id", "day", hour_of_day().alias("hour"))
+
+    def hourly(name: str, first: int = 0, last: int = 23) -> Column:
+        return F.when(F.col("hour").between(first, last), F.col(name)).otherwise(0)
+
+    # One read gives a day's rows by hour, by app and by antenna. Each has nulls for the other two.
+    aspects = ["hour", "app", "antenna_id"]
+    habits = (
+        dated.withColumn("hour", hour_of_day())
+        .groupingSets([["id", "day", aspect] for aspect in aspects], "id", "day", *aspects)
         .agg(
             F.count("*").alias("messages"),
             F.sum(sent).alias("bytes"),
@@ -102,23 +108,19 @@ def device_days(messages: DataFrame) -> DataFrame:
         )
         .groupBy("id", "day")
         .agg(
-            F.sum("messages").alias("messages"),
-            F.sum("bytes").alias("bytes"),
-            F.sum("faulty").alias("faulty_messages"),
-            F.count("*").alias("active_hours"),
-            F.max("messages").alias("busiest_hour_messages"),
-            F.sum(at_night).alias("night_messages"),
+            F.sum(hourly("messages")).alias("messages"),
+            F.sum(hourly("bytes")).alias("bytes"),
+            F.sum(hourly("faulty")).alias("faulty_messages"),
+            F.count("hour").alias("active_hours"),
+            F.max(hourly("messages")).alias("busiest_hour_messages"),
+            F.sum(hourly("messages", *_NIGHT_HOURS)).alias("night_messages"),
+            F.count("app").alias("apps"),
+            F.count("antenna_id").alias("antennas"),
         )
     )
-    variety = dated.groupBy("id", "day").agg(
-        F.count_distinct("app").alias("apps"), F.count_distinct("antenna_id").alias("antennas")
-    )
     moves = handovers(messages).groupBy("id", utc_date().alias("day"))
-    return (
-        rhythm.join(variety, ["id", "day"])
-        .join(moves.agg(F.count("*").alias("handovers")), ["id", "day"], "left")
-        .fillna(0, ["handovers"])
-    )
+    counted = moves.agg(F.count("*").alias("handovers"))
+    return habits.join(counted, ["id", "day"], "left").fillna(0, ["handovers"])
 
 
 def _change_of_habit(is_ordinary: Column) -> Column:

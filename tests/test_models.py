@@ -12,7 +12,7 @@ from cellmeter import schemas
 from cellmeter.analytics.antennas import hourly_loads
 from cellmeter.analytics.billing import customer_hours
 from cellmeter.functions.times import utc
-from cellmeter.models.anomalies import anomaly_scores
+from cellmeter.models.anomalies import MEASURES, anomaly_scores, device_days
 from cellmeter.models.forecast import forecast_load
 from cellmeter.models.recommendations import suggest_apps
 from cellmeter.models.risk import breach_risk, churn_risk
@@ -212,6 +212,19 @@ def test_planted_misbehaviour_gets_the_highest_scores_and_the_right_reason(spark
     assert scores.where("is_anomaly").count() == 4
 
 
+def test_the_measures_of_a_day_count_each_message_once(spark):
+    messages = [
+        message(0, 10),
+        message(0, 10),
+        message(60, -5, antenna="a2", app=None),
+        message(-14 * 3600, None, antenna=None, app="MAPS"),
+        message(0, 7, id="d2", antenna=None, app=None),
+        message(None),
+    ]
+    days = device_days(frame(spark, schemas.MESSAGE, messages)).select("id", *MEASURES)
+    assert_rows(days, [("d1", 4, 20, 2, 2, 3, 1, 2, 2, 1), ("d2", 1, 7, 0, 1, 1, 0, 0, 0, 0)])
+
+
 def test_every_active_device_day_is_scored(spark, data_dir):
     sql = """SELECT id, "timestamp"::DATE, count(*) FROM usage_archive
              WHERE id IS NOT NULL AND "timestamp" IS NOT NULL GROUP BY ALL"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmeter import schemas
 from cellmeter.functions.times import EPOCH
+from cellmeter.models.anomalies import device_days
 from cellmeter.operators.enrich import enrich
 from cellmeter.operators.metrics import MAIL_METRIC, hourly_totals
 from cellmeter.operators.ordered import as_of
@@ -48,6 +49,10 @@ def test_all_three_hourly_metrics_come_from_one_read(data, plan_of, no_broadcast
     assert plan_of(hourly_totals(data.messages(), data.users())).count("usage_archive") == 1
 
 
+def test_device_days_take_one_read_beside_that_for_handovers(data, plan_of):
+    assert plan_of(device_days(data.messages())).count("usage_archive") == 2
+
+
 def test_the_breaches_of_one_large_fleet_are_written_by_many_tasks(spark, no_broadcast):
     fleet = spark.range(30_000).selectExpr("'fleet' AS email", "0L AS quota")
     hours = [(at(3600 * hour), "fleet", 1, schemas.MAIL_TOTAL) for hour in range(24)]
