@@ -6,24 +6,44 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.predicates import has_traffic, present
 from cellmeter.functions.times import utc_date
+from cellmeter.operators.ordered import magnitude, running
 from cellmeter.operators.skew import balanced_join
 from cellmeter.sources.scratch import checkpoint, materialize
 
 
 def share_trend(messages: DataFrame) -> DataFrame:
-    """Each app's share and rank per day, and its bytes as a multiple of the day before."""
-    day = Window.partitionBy("day")
+    """Each app's share and rank per day, and its bytes as a multiple of the day before.
+
+    Senders choose the labels freely, so a day may have more of them than one task could sort.
+    """
     day_before = Window.partitionBy("app").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
-    return (
+    daily = materialize(
         messages.where(has_traffic("timestamp"))
         .groupBy(utc_date().alias("day"), "app")
         .agg(F.sum("bytes").alias("bytes"))
-        .select(
-            "*",
-            (F.col("bytes") / F.sum("bytes").over(day)).alias("share"),
-            F.rank().over(day.orderBy(F.desc("bytes"))).alias("rank"),
-            (F.col("bytes") / F.sum("bytes").over(day_before)).alias("growth"),
-        )
+        .withColumn("growth", F.col("bytes") / F.sum("bytes").over(day_before))
+    )
+    placed = balanced_join(daily, _standings(daily), ["day", "bytes"])
+    return placed.select("day", "app", "bytes", "share", "rank", "growth")
+
+
+def _standings(daily: DataFrame) -> DataFrame:
+    """The ``share`` and ``rank`` that each distinct number of ``bytes`` has on its ``day``."""
+    ranked = running(
+        daily.groupBy("day", "bytes").agg(F.count("*").alias("tied")),
+        "last_rank",
+        F.sum,
+        F.col("tied"),
+        by=["day"],
+        chunk=-magnitude(F.col("bytes")),
+        order=[F.desc("bytes")],
+    )
+    totals = daily.groupBy("day").agg(F.sum("bytes").alias("total"))
+    return balanced_join(ranked, totals, "day", keys_from=daily).select(
+        "day",
+        "bytes",
+        (F.col("bytes") / F.col("total")).alias("share"),
+        (F.col("last_rank") - F.col("tied") + 1).cast("int").alias("rank"),
     )
 
 

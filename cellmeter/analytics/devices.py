@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.predicates import has_traffic, present
-from cellmeter.functions.times import HOUR, shift, slot, utc_date
+from cellmeter.functions.times import HOUR, MINUTE, shift, slot, utc_date
 from cellmeter.operators.graph import connected_components
-from cellmeter.operators.metrics import device_hours
 from cellmeter.operators.ordered import magnitude, running
 from cellmeter.operators.skew import balanced_join
 from cellmeter.operators.users import strictest_quotas
@@ -18,42 +17,30 @@ def rolling_hour_peaks(messages: DataFrame, users: DataFrame) -> DataFrame:
 
     ``hidden_breach`` marks a burst over the quota that the clock hours split in two.
     """
-    traffic = messages.where(has_traffic("id", "timestamp"))
-    by_hour = traffic.select("id", "timestamp", "bytes", slot("timestamp", HOUR).alias("hour"))
-    instants = (
-        balanced_join(by_hour, _hours_near_peak(traffic), ["id", "hour"], "left_semi")
-        .groupBy("id", "timestamp")
-        .agg(F.sum("bytes").alias("bytes"))
+    traffic = messages.where(has_traffic("id", "timestamp")).select(
+        "id", "timestamp", "bytes", slot("timestamp", HOUR).alias("hour")
+    )
+    hours = _clock_hours(traffic)
+    near_peak = hours.where("near_peak").select("id", "hour")
+    candidates = balanced_join(
+        traffic, near_peak, ["id", "hour"], "left_semi", keys_from=hours, counted_in="messages"
     )
-    # Bytes enter the sum at their time and leave it an hour later. What leaves during a clock hour
-    # is also the sum that the hour starts with, so every hour can be computed on its own.
-    used = F.col("bytes")
-    moves = F.stack(F.lit(2), F.col("timestamp"), used, shift("timestamp", HOUR), -used)
-    hour = Window.partitionBy("id", slot("at", HOUR)).orderBy("at")
-    whole_hour = hour.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    opening = -F.sum(F.least("change", F.lit(0))).over(whole_hour)
     peaks = (
-        instants.select("id", moves.alias("at", "change"))
-        .select(
-            "*",
-            (opening + F.sum("change").over(hour)).alias("rolling"),
-            F.sum(F.greatest("change", F.lit(0))).over(whole_hour).alias("clock"),
-        )
-        .where(F.col("change") > 0)
+        _rolling_sums(candidates)
         .groupBy("id")
         .agg(
             F.max("rolling").alias("peak_bytes"),
             F.min_by("at", F.struct(-F.col("rolling"), "at")).alias("peak_at"),
-            F.max("clock").alias("clock_peak_bytes"),
         )
+        .join(hours.groupBy("id").agg(F.max("bytes").alias("clock_peak_bytes")), "id")
     )
     hidden = (F.col("peak_bytes") > F.col("quota")) & (F.col("clock_peak_bytes") <= F.col("quota"))
     with_quota = peaks.join(strictest_quotas(users, "id"), "id", "left")
     return with_quota.withColumn("hidden_breach", hidden.eqNullSafe(True))
 
 
-def _hours_near_peak(traffic: DataFrame) -> DataFrame:
-    """The clock hours that a device's heaviest 60 minutes can touch.
+def _clock_hours(traffic: DataFrame) -> DataFrame:
+    """Each device's hours. Only those ``near_peak`` can hold a part of its heaviest 60 minutes.
 
     Any 60 minutes lie within two adjacent clock hours, and the heaviest are no lighter than the
     heaviest clock hour. An hour that stays below that with either neighbour can be left out.
@@ -61,15 +48,33 @@ def _hours_near_peak(traffic: DataFrame) -> DataFrame:
     device = Window.partitionBy("id")
     with_previous = F.sum("bytes").over(device.orderBy("hour").rangeBetween(-1, 0))
     with_next = F.sum("bytes").over(device.orderBy("hour").rangeBetween(0, 1))
+    near_peak = F.greatest(with_previous, with_next) >= F.max("bytes").over(device)
     return materialize(
-        device_hours(traffic)
-        .withColumn("hour", slot("timestamp", HOUR))
-        .withColumn("near", F.greatest(with_previous, with_next) >= F.max("bytes").over(device))
-        .where("near")
-        .select("id", "hour")
+        traffic.groupBy("id", "hour")
+        .agg(F.sum("bytes").alias("bytes"), F.count("*").alias("messages"))
+        .withColumn("near_peak", near_peak)
     )
 
 
+def _rolling_sums(traffic: DataFrame) -> DataFrame:
+    """A device's bytes of the last 60 minutes, ``rolling``, ``at`` each instant that it sends.
+
+    Bytes enter the sum at their time and leave it an hour later. One task sorts only a minute.
+    """
+    instants = materialize(traffic.groupBy("id", "timestamp").agg(F.sum("bytes").alias("bytes")))
+    used = F.col("bytes")
+    moves = F.stack(F.lit(2), F.col("timestamp"), used, shift("timestamp", HOUR), -used)
+    return running(
+        instants.select("id", moves.alias("at", "change")),
+        "rolling",
+        F.sum,
+        F.col("change"),
+        by=["id"],
+        chunk=slot("at", MINUTE),
+        order=["at", "change"],
+    ).where(F.col("change") > 0)
+
+
 def concentration(messages: DataFrame) -> DataFrame:
     """The traffic of the heaviest hundredth of all devices, of the next hundredth, and so on."""
     # Devices with equal totals are interchangeable, so each total stands for a range of ranks.

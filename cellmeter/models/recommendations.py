@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.predicates import present
 from cellmeter.models.segments import rough_clusters
+from cellmeter.operators.ordered import numbered
 from cellmeter.operators.skew import balanced_join
 from cellmeter.sources.scratch import checkpoint, materialize
 
@@ -62,10 +63,11 @@ def _charts(members: DataFrame, tastes: DataFrame, groups: int) -> DataFrame:
         / (sizes.get(segment, 0) + _PRIOR_DEVICES)
         for segment in range(groups)
     ]
-    position = F.row_number().over(Window.partitionBy("segment").orderBy(F.desc("score"), "app"))
-    return materialize(
+    scored = (
         members.groupBy("app")
         .agg(F.array(*scores).alias("scores"))
         .select("app", F.posexplode("scores").alias("segment", "score"))
-        .select("app", "score", F.array("segment", position).alias("place"))
     )
+    charts = numbered(scored, "position", by=["segment"], order=[F.desc("score"), "app"])
+    place = F.array("segment", F.col("position").cast("int"))
+    return materialize(charts.select("app", "score", place.alias("place")))

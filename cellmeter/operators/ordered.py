@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cellmeter.functions.times import slot
 from cellmeter.operators.skew import Salting
+from cellmeter.sources.scratch import materialize
 
 Aggregate = Callable[[str], Column]
 
@@ -46,6 +47,21 @@ def running(
     )
 
 
+def numbered(
+    rows: DataFrame, name: str, *, by: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """Add each row's position, from 1, within its group, for an order without natural chunks.
+
+    The chunks are ranges that Spark finds by sampling. They are stored, since a second sample would
+    give other bounds.
+    """
+    ranges = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    counted = running(
+        materialize(ranges), name, F.sum, F.lit(1), by=by, chunk=F.col("_range"), order=order
+    )
+    return counted.drop("_range")
+
+
 def as_of(
     events: DataFrame, versions: DataFrame, key: str, chunk_seconds: int, salted: bool = True
 ) -> DataFrame:

@@ -24,6 +24,7 @@ def balanced_join(
     how: str = "inner",
     summable: Sequence[str] = (),
     keys_from: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """Join on ``key``, for the kinds of join that keep or drop rows of ``facts``.
 
@@ -34,6 +35,7 @@ def balanced_join(
     ``summable`` names columns that the caller only adds up. Facts that agree in all other columns
     are then merged before they are shuffled, which thins out a hot key without that pass. Where the
     facts are costly to compute, ``keys_from`` gives stored rows in which the same keys are hot.
+    If each of these stands for many facts, ``counted_in`` names the column with their number.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
@@ -48,7 +50,7 @@ def balanced_join(
         merged = facts.groupBy(*facts.drop(*summable).columns).agg(*sums)
         return merged.select(*facts.columns).join(lookup, key, how)
 
-    salting = Salting(facts if keys_from is None else keys_from, *columns)
+    salting = Salting(facts if keys_from is None else keys_from, *columns, counted_in=counted_in)
     spread = facts.withColumn("_salt", salting.one(facts.columns))
     copies = lookup.where(present(*columns)).withColumn("_salt", F.explode(salting.every()))
     return spread.join(copies, [*columns, "_salt"], how).drop("_salt")
@@ -58,12 +60,13 @@ class Salting:
     """Cuts the rows of each hot key into numbered pieces. Any other key is the one piece 0.
 
     Making it costs one pass over the key columns of ``rows``. Keys are told apart by their hash,
-    so they may be of any type and length.
+    so they may be of any type and length. A row counts once, or as its column ``counted_in`` says.
     """
 
-    def __init__(self, rows: DataFrame, *key: str):
+    def __init__(self, rows: DataFrame, *key: str, counted_in: str | None = None):
         hashed = F.xxhash64(*key)
-        with_total = rows.select(hashed.alias("hash")).rollup("hash").count()
+        counted = rows.select(hashed, counted_in or F.lit(1)).toDF("hash", "rows")
+        with_total = counted.rollup("hash").agg(F.sum("rows").alias("count"))
         counts = dict(with_total.orderBy(F.desc("count")).take(_MOST_HOT_KEYS + 1))
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         total = counts.pop(None, 0)

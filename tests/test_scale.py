@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellmeter import schemas
+from cellmeter.analytics.apps import share_trend
+from cellmeter.analytics.devices import rolling_hour_peaks
 from cellmeter.functions.times import EPOCH
 from cellmeter.models.anomalies import device_days
 from cellmeter.operators.enrich import enrich
 from cellmeter.operators.metrics import MAIL_METRIC, hourly_totals
-from cellmeter.operators.ordered import as_of
+from cellmeter.operators.ordered import as_of, numbered
 from cellmeter.operators.parsing import parse_messages
 from cellmeter.operators.quota import quota_breaches
 from cellmeter.operators.skew import balanced_join
@@ -113,6 +115,43 @@ def test_messages_of_a_stuck_clock_are_looked_up_by_many_tasks(spark):
     assert sum(rows for *_, rows in tasks) == 20_000 > 4 * max(rows for *_, rows in tasks)
 
 
+def test_a_hot_key_is_spread_by_counts_that_are_already_known(spark):
+    facts = spark.range(20_000).select("id", F.least("id", F.lit(10_000)).alias("key"))
+    counts = facts.groupBy("key").count()
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        joined = balanced_join(facts, counts, "key", keys_from=counts, counted_in="count")
+        loads = [rows for _, rows in tuples(joined.groupBy(F.spark_partition_id()).count())]
+    assert sum(loads) == 20_000 > 4 * max(loads)
+
+
+def test_one_long_group_is_numbered_by_many_tasks(spark):
+    rows = spark.range(20_000).select("id", (F.col("id") < 3).alias("group"))
+    fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, fixed_tasks):
+        places = numbered(rows, "place", by=["group"], order=[F.desc("id")])
+        found = tuples(places.select("id", "place", F.spark_partition_id()))
+    assert [place for _, place, _ in sorted(found)] == [3, 2, 1, *range(19_997, 0, -1)]
+    assert max(Counter(task for *_, task in found).values()) < 20_000 / 3
+
+
+def test_the_many_app_labels_of_one_day_are_ranked_by_many_tasks(spark):
+    tied_at_one = F.greatest(F.col("id") - 9_998, F.lit(1))
+    labels = spark.range(20_000).select(F.col("id").cast("string"), tied_at_one, F.lit(at(0)))
+    with settings(spark, {**NO_BROADCAST, "spark.sql.adaptive.enabled": "false"}):
+        trend = share_trend(labels.toDF("app", "bytes", "timestamp"))
+        found = tuples(trend.select("bytes", "rank", F.spark_partition_id()))
+    assert all(rank == 10_002 - size for size, rank, _ in found)
+    assert len(found) == 20_000 > 4 * max(Counter(task for *_, task in found).values())
+
+
+def test_the_rolling_peak_of_a_gateway_adds_up_across_its_minutes(spark, no_broadcast):
+    # Ten messages a second for 80 minutes, from 20 minutes past the hour.
+    time = F.timestamp_millis(F.unix_millis(F.lit(at(1200))) + 100 * F.col("id"))
+    sent = spark.range(48_000).select(F.lit("d1"), time, F.lit(1)).toDF("id", "timestamp", "bytes")
+    peaks = rolling_hour_peaks(sent, frame(spark, schemas.USER, [("d1", "N", "e1", 30_000)]))
+    assert_rows(peaks, [("d1", 36_000, at(4799.9), 24_000, 30_000, True)])
+
+
 def test_a_busy_hour_is_archived_by_several_tasks_and_a_quiet_one_by_one(spark, tmp_path, send):
     for part in range(4):
         busy = [payload(second, second, id=f"d{part}-{second}") for second in range(1000)]
