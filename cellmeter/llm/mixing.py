@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cellmeter.llm.frames import WORD, matches, shuffle_partitions, stored, whole_text
-from cellmeter.operators.ordered import running
+from cellmeter.operators.ordered import numbered
 
 _FEWEST_RANGE_BITS = 10
 # Unlike floats, these add up to the same total in any order.
@@ -63,10 +63,8 @@ def apply_mix(docs: DataFrame, weights: DataFrame, mix: Mix = Mix()) -> DataFram
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights that repeat ``cycle`` over the sources in code point order, with null last."""
-    by_name = F.asc_nulls_last("source")
-    sources = docs.select("source").distinct().repartitionByRange(by_name)
-    ranges = stored(sources.withColumn("range", F.spark_partition_id()))
-    placed = running(ranges, "place", F.sum, F.lit(1), by=[], chunk=F.col("range"), order=[by_name])
+    sources = docs.select("source").distinct()
+    placed = numbered(sources, "place", by=[], order=[F.asc_nulls_last("source")])
     turn = ((F.col("place") - 1) % len(cycle)).cast("int")
     return placed.select("source", F.lit(list(cycle))[turn].alias("weight"))
 
