@@ -26,19 +26,20 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellmeter.llm.arrays import byte_strings, prefix_sums, run_starts, text_batches
+from cellmeter.llm.arrays import byte_strings, prefix_sums, run_starts
 from cellmeter.llm.frames import shuffle_partitions, stored, whole_text
 from cellmeter.llm.perfect_hash import PerfectHash, fingerprints
-from cellmeter.llm.tokenizing import Encoder
+from cellmeter.llm.tokenizing import Encoder, Lexicon
 from cellmeter.operators.ordered import running
+from cellmeter.session import settings
 from cellmeter.sources import files
 
 _ENTRY = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("length", "<u4")])
 _PLACES = "doc_id long, copy long, shard int, offset long, n_tokens long"
 _KEYS_PER_BUCKET = 2**20
 _IDS_PER_READ = 2**20
-# Words repeat more within a large batch, and each distinct one is encoded only once.
-_BYTES_PER_ENCODING = 24 * 2**20
+# Encoding takes many times a batch's size in work arrays, and both processes buffer the batch.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def write_token_store(docs: DataFrame, path: str, encoder: Encoder, end_id: int) -> "TokenStore":
@@ -54,7 +55,8 @@ def write_token_store(docs: DataFrame, path: str, encoder: Encoder, end_id: int)
     folder = _Folder(files.qualified(spark, path))
     id_type = "<u2" if max(encoder.id_count - 1, end_id) < 2**16 else "<u4"
     written = partial(_write_shard, folder, encoder, end_id, id_type)
-    places = stored(_in_key_order(docs).mapInArrow(written, _PLACES + ", file string"))
+    with settings(spark, _SMALL_BATCHES):
+        places = stored(_in_key_order(docs).mapInArrow(written, _PLACES + ", file string"))
 
     # One row for each task that wrote a shard.
     totals = places.groupBy("shard", "file").agg(F.sum("n_tokens"), F.count("*")).collect()
@@ -222,11 +224,11 @@ def _write_shard(
     first = next(batches, None)
     if first is None:
         return
-    shard, written = TaskContext.get().partitionId(), 0
+    shard, written, lexicon = TaskContext.get().partitionId(), 0, Lexicon()
     name = f"shards/{shard:06d}-{uuid4().hex}.bin"
     with folder.create(name) as file:
-        for batch in text_batches(chain([first], batches), _BYTES_PER_ENCODING):
-            ids, count = encoder.encode(batch["text"]), len(batch)
+        for batch in chain([first], batches):
+            ids, count = encoder.encode(batch["text"], lexicon), len(batch)
             ends = ids.offsets.to_numpy()[1:]
             file.write(np.insert(ids.values.to_numpy().astype(id_type), ends, end_id))
             lengths = np.diff(ends, prepend=0) + 1

@@ -2,6 +2,7 @@
 
 import json
 import os
+from collections.abc import Callable
 from itertools import chain, pairwise
 
 import numpy as np
@@ -20,6 +21,26 @@ def default_tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+class Lexicon:
+    """Remembers the ids of words from one batch to the next, and starts afresh when it is full."""
+
+    def __init__(self, max_bytes: int = 16 * 2**20):
+        self._max_bytes = max_bytes
+        self._known: pa.RecordBatch | None = None
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of each word. Only the unknown ones are passed to ``encode``."""
+        if self._known is None or self._known.nbytes > self._max_bytes:
+            self._known = pa.record_batch({"word": words, "ids": encode(words)})
+            return self._known["ids"]
+        places = np.array(pc.index_in(words, self._known["word"]).fill_null(-1))
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        learned = pa.record_batch({"word": new, "ids": encode(new)})
+        self._known = pa.concat_batches([self._known, learned])
+        return self._known["ids"].take(places)
+
+
 class Encoder:
     """A tokenizer that tasks can use. Only the submitting machine reads its file.
 
@@ -39,14 +60,14 @@ class Encoder:
         self._specials_as_text = specials_as_text
         self._shared = spark.sparkContext.broadcast((tokenizer, token_bytes))
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text, as unsigned 32-bit numbers."""
+    def encode(self, texts: pa.Array, lexicon: Lexicon | None = None) -> pa.ListArray:
+        """The ids of each text, as unsigned 32-bit numbers. Calls may share a lexicon for speed."""
         if self._by_pieces:
-            return self._encode_distinct_pieces(texts)
+            return self._encode_distinct_pieces(texts, lexicon or Lexicon())
         ids = [self._ids(text) for text in texts.to_pylist()]
         return pa.array(ids, pa.list_(pa.uint32()))
 
-    def _encode_distinct_pieces(self, texts: pa.Array) -> pa.ListArray:
+    def _encode_distinct_pieces(self, texts: pa.Array, lexicon: Lexicon) -> pa.ListArray:
         """Cut the texts into words, each with its space, and encode each distinct one once."""
         data, offsets = utf8(texts)
         is_cut = np.zeros(len(data) + 1, bool)
@@ -54,7 +75,7 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = byte_strings(data, cuts).dictionary_encode()
-        encoded = pc.take(self._encode_pieces(pieces.dictionary), pieces.indices)
+        encoded = lexicon.ids_of(pieces.dictionary, self._encode_pieces).take(pieces.indices)
         text_offsets = encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
         return lists(encoded.values, np.diff(text_offsets))
 

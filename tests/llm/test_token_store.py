@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 from cellmeter.llm import plans
 from cellmeter.llm.perfect_hash import PerfectHash
 from cellmeter.llm.token_store import TokenStore, write_token_store
-from cellmeter.llm.tokenizing import Encoder
+from cellmeter.llm.tokenizing import Encoder, Lexicon
 from cellmeter.session import settings as spark_settings
 from tests.llm.support import documents, prose
 from tests.support import assert_rows, tuples
@@ -20,16 +20,54 @@ from tests.support import assert_rows, tuples
 FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x85\xa0\u2003", "  ", "a", "é", "中", "😀", "7", "'s", "!", "<|endoftext|>"
 ]
+TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1)
 MANY_SHARDS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1))
+@given(TEXTS)
 def test_encoding_by_distinct_pieces_equals_the_library(encoder, tokenizer, texts):
     expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     assert encoder.encode(pa.array(texts)).to_pylist() == expected
 
 
+@settings(deadline=None, database=None, max_examples=150)
+@given(st.lists(TEXTS, min_size=2, max_size=5), st.sampled_from([0, 200, 2**20]))
+def test_remembered_words_change_no_id(encoder, tokenizer, batches, max_bytes):
+    lexicon = Lexicon(max_bytes)
+    for texts in [*batches, [""], batches[0]]:
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts), lexicon).to_pylist() == expected
+
+
+@pytest.mark.parametrize(("max_bytes", "expected"), [(1000, "abc"), (0, "abbcca")])
+def test_a_lexicon_encodes_each_word_once_until_it_is_full(max_bytes, expected):
+    lexicon, encoded = Lexicon(max_bytes), []
+
+    def encode(words):
+        encoded.extend(words.to_pylist())
+        return pa.array([[ord(word)] for word in words.to_pylist()], pa.list_(pa.uint32()))
+
+    for words in ("ab", "bc", "ca"):
+        ids = lexicon.ids_of(pa.array(list(words)), encode)
+        assert ids.to_pylist() == [[ord(word)] for word in words]
+    assert "".join(encoded) == expected
+
+
+def test_a_large_shard_is_encoded_in_small_batches(spark, tokenizer_file, tmp_path):
+    class Measuring(Encoder):
+        def encode(self, texts, lexicon=None):
+            if texts.nbytes > 5 * 2**20:
+                raise MemoryError(f"a batch of {texts.nbytes} bytes")
+            return super().encode(texts, lexicon)
+
+    docs = spark.range(200).selectExpr("id AS doc_id", "repeat(' something', 6000) AS text")
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        store = write_token_store(docs, f"{tmp_path}/store", Measuring(spark, tokenizer_file), 2)
+    assert store.manifest["n_tokens"] == 200 * 6001
+    assert store.get(199).tolist() == store.get(0).tolist()
+
+
 def test_other_kinds_of_tokenizer_encode_whole_texts(spark, tokenizer_file):
     file = str(Path(tokenizer_file).with_name("word_bpe_49k.json"))
     texts = ["Two  Words", "", "é\n!"]
