@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellmeter.llm.memory import return_freed_memory
 from cellmeter.session import settings
 from cellmeter.sources.scratch import materialize
 
@@ -45,9 +46,11 @@ def grouped(rows: DataFrame, *order: str) -> DataFrame:
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write rows to the shared folder, read them back, and free the shuffles that made them."""
+    """Write rows to the shared folder, read them back, and free what it took to make them."""
     with settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
-        return materialize(rows)
+        written = materialize(rows)
+    return_freed_memory(rows.sparkSession)
+    return written
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
