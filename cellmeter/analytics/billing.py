@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.predicates import present
-from cellmeter.functions.times import HOUR, slot, utc_date
+from cellmeter.functions.times import HOUR, hour_start, slot, utc_date
 from cellmeter.operators.metrics import count_per_registration, device_hours
 from cellmeter.operators.ordered import magnitude, running
 from cellmeter.operators.users import registrations, strictest_quotas
@@ -101,14 +101,27 @@ def unfounded_breaches(messages: DataFrame, users: DataFrame) -> DataFrame:
 
     ``fair_usage`` counts each distinct message once per customer, and is within the quota.
     """
-    billed = customer_hours(messages, users).where(_is_breach())
-    sent_once = messages.select(*MESSAGE.names).distinct()
-    fair = (
-        _charges(sent_once, users.select("id", "email").distinct())
-        .groupBy("email", "timestamp")
-        .agg(F.sum("bytes").alias("fair_usage"))
+    sent = messages.where(present("id", "timestamp", "bytes"))
+    # Copies share their device and hour, so one shuffle of the messages gives both sums.
+    per_device = (
+        sent.select(*MESSAGE.names, hour_start().alias("hour"))
+        .repartition("id", "hour")
+        .groupBy(*MESSAGE.names, "hour")
+        .agg(F.sum("bytes").alias("billed"))
+        .groupBy("id", "hour")
+        .agg(F.sum("billed").alias("billed"), F.sum("bytes").alias("fair"))
+    )
+    owners = registrations(users.where(present("email")), "email")
+    return (
+        per_device.join(owners.join(strictest_quotas(users, "email"), "email"), "id")
+        .groupBy("email", "hour", "quota")
+        .agg(
+            F.sum(F.col("billed") * F.col("copies")).alias("usage"),
+            F.sum("fair").alias("fair_usage"),
+        )
+        .where(_is_breach() & (F.col("fair_usage") <= F.col("quota")))
+        .select("email", F.col("hour").alias("timestamp"), "usage", "quota", "fair_usage")
     )
-    return billed.join(fair, ["email", "timestamp"]).where(F.col("fair_usage") <= F.col("quota"))
 
 
 def tier_advice(messages: DataFrame, users: DataFrame) -> DataFrame:

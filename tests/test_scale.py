@@ -1,5 +1,6 @@
 """Properties that results on small data do not show: what is read, and how work is spread."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellmeter import schemas
 from cellmeter.analytics.apps import share_trend
+from cellmeter.analytics.billing import unfounded_breaches
 from cellmeter.analytics.devices import rolling_hour_peaks
 from cellmeter.functions.times import EPOCH
 from cellmeter.models.anomalies import device_days
@@ -36,6 +38,17 @@ def plan_of(spark, capsys):
     return explain
 
 
+@pytest.fixture
+def shuffles_of(plan_of):
+    """The names of the key columns of each shuffle."""
+
+    def keys(rows):
+        exchanges = re.findall(r"Exchange hashpartitioning\((.*)\)", plan_of(rows))
+        return [set(re.findall(r"(\w+)#\d+", exchange)) for exchange in exchanges]
+
+    return keys
+
+
 @pytest.fixture
 def data(spark, odd_dir):
     return Dataset(spark, odd_dir)
@@ -173,3 +186,9 @@ def test_an_archive_in_hour_folders_is_read_where_it_lies(spark, tmp_path, data)
     laid_out = Dataset(spark, str(tmp_path))
     assert laid_out.archive().path == stored.path
     assert_rows(laid_out.messages(), tuples(data.messages()))
+
+
+def test_billed_and_fair_usage_come_from_one_read(data, plan_of, shuffles_of, no_broadcast):
+    breaches = unfounded_breaches(data.messages(), data.users())
+    assert plan_of(breaches).count("usage_archive") == 1
+    assert not any("bytes" in keys for keys in shuffles_of(breaches))
