@@ -35,8 +35,10 @@ def handovers(messages: DataFrame) -> DataFrame:
     return (
         messages.where(present(*_SIGHTING))
         .select(*_SIGHTING)
-        .distinct()
         .withColumn("hour", F.explode(F.sequence(*reach)))
+        # One shuffle serves both to drop repeated sightings and to order the others.
+        .repartition("id", "hour")
+        .distinct()
         .withColumns({"from_antenna": antenna_at(-1), "next_antenna": antenna_at(1)})
         .where(F.col("hour") == slot("timestamp", HOUR))
         .where(F.col("from_antenna") != F.col("antenna_id"))

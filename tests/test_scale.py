@@ -10,6 +10,7 @@ from cellmeter import schemas
 from cellmeter.analytics.apps import share_trend
 from cellmeter.analytics.billing import unfounded_breaches
 from cellmeter.analytics.devices import rolling_hour_peaks
+from cellmeter.analytics.mobility import handovers
 from cellmeter.functions.times import EPOCH
 from cellmeter.models.anomalies import device_days
 from cellmeter.operators.enrich import enrich
@@ -192,3 +193,7 @@ def test_billed_and_fair_usage_come_from_one_read(data, plan_of, shuffles_of, no
     breaches = unfounded_breaches(data.messages(), data.users())
     assert plan_of(breaches).count("usage_archive") == 1
     assert not any("bytes" in keys for keys in shuffles_of(breaches))
+
+
+def test_handovers_shuffle_the_sightings_once(data, shuffles_of):
+    assert shuffles_of(handovers(data.messages())) == [{"id", "hour"}]
