@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.predicates import present
@@ -45,20 +45,23 @@ def unknown_devices(messages: DataFrame, users: DataFrame) -> DataFrame:
 
     ``near_match`` tells that an id is registered apart from outer spaces and ASCII case.
     """
-    plain_id = F.translate(F.trim("id"), _UPPER_CASE, _UPPER_CASE.lower()).alias("plain_id")
-    similar = users.select(plain_id).distinct().withColumn("near_match", F.lit(True))
-    usage = messages.groupBy("id").agg(
-        F.count("*").alias("messages"),
-        F.sum("bytes").alias("bytes"),
-        F.min("timestamp").alias("first_seen"),
-        F.max("timestamp").alias("last_seen"),
-    )
+    plain_id = F.translate(F.trim("id"), _UPPER_CASE, _UPPER_CASE.lower())
+    # Users are grouped along with the messages. A join could hand all of them to every task.
+    sent = messages.select("id", "bytes", "timestamp", F.lit(False).alias("registered"))
+    known = users.where(present("id")).select("id", F.lit(True).alias("registered"))
     return (
-        usage.join(registrations(users), "id", "left_anti")
-        .select("*", plain_id)
-        .join(similar, "plain_id", "left")
-        .drop("plain_id")
-        .fillna({"near_match": False})
+        sent.unionByName(known, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(
+            F.count_if(~F.col("registered")).alias("messages"),
+            F.sum("bytes").alias("bytes"),
+            F.min("timestamp").alias("first_seen"),
+            F.max("timestamp").alias("last_seen"),
+            F.bool_or("registered").alias("registered"),
+        )
+        .withColumn("near_match", F.count_if("registered").over(Window.partitionBy(plain_id)) > 0)
+        .where(~F.col("registered"))
+        .drop("registered")
     )
 
 

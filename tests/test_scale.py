@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cellmeter import schemas
 from cellmeter.analytics.apps import share_trend
+from cellmeter.analytics.audits import unknown_devices
 from cellmeter.analytics.billing import unfounded_breaches
 from cellmeter.analytics.devices import rolling_hour_peaks
 from cellmeter.analytics.mobility import handovers
@@ -197,3 +198,8 @@ def test_billed_and_fair_usage_come_from_one_read(data, plan_of, shuffles_of, no
 
 def test_handovers_shuffle_the_sightings_once(data, shuffles_of):
     assert shuffles_of(handovers(data.messages())) == [{"id", "hour"}]
+
+
+def test_no_task_holds_all_users_to_find_unknown_devices(data, plan_of):
+    plan = plan_of(unknown_devices(data.messages(), data.users()))
+    assert "Broadcast" not in plan and plan.count("user_metadata") == 1
