@@ -1,6 +1,6 @@
 """What the dashboards of the serving layer show."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellmeter.functions.predicates import present
@@ -9,6 +9,9 @@ from cellmeter.operators.metrics import NETWORK_METRICS, hourly_totals, window_t
 from cellmeter.operators.quota import counted_breaches, counted_quotas, repeat
 from cellmeter.schemas import APP_TOTAL, QUOTA_BREACH
 
+# Each dimension of the cube, and what it adds to the level where it is summed over.
+_DIMENSIONS = {"day": 4, "antenna_id": 2, "app": 1}
+
 
 def app_totals(metrics: DataFrame) -> DataFrame:
     """Bytes per app over all stored hours."""
@@ -54,20 +57,49 @@ def usage_cube(messages: DataFrame) -> DataFrame:
     ``level`` adds 4 where the day is summed over, 2 for the antenna and 1 for the app, which tells
     a subtotal from a key that is really null.
     """
-    dimensions = ["day", "antenna_id", "app"]
-    # The cube copies each input row eight times, so it starts from totals per device.
     per_device = (
         messages.where(present("timestamp"))
         .groupBy(utc_date().alias("day"), "antenna_id", "app", "id")
         .agg(F.count("*").alias("messages"), F.sum("bytes").alias("bytes"))
+        # Rows without an id count as no device, so they need not meet in one task.
+        .withColumn("piece", F.when(F.col("id").isNull(), F.hash(*_DIMENSIONS)))
     )
-    return (
-        per_device.cube(*dimensions)
+    # A device counts only on its first row of each group. Such counts add up, so the ids can be
+    # dropped before the cube copies each row eight times.
+    firsts = {f"devices_{level}": is_first for level, is_first in enumerate(_first_rows())}
+    cells = (
+        per_device.withColumns(firsts)
+        .groupBy(*_DIMENSIONS)
         .agg(
-            F.grouping_id().cast("int").alias("level"),
             F.sum("messages").alias("messages"),
             F.sum("bytes").alias("bytes"),
-            F.count_distinct("id").alias("devices"),
+            *(F.count_if(name).alias(name) for name in firsts),
+        )
+    )
+    devices = F.get(F.array(*firsts), F.col("level")).alias("devices")
+    return (
+        cells.cube(*_DIMENSIONS)
+        .agg(
+            F.grouping_id().cast("int").alias("level"),
+            *(F.sum(name).alias(name) for name in ("messages", "bytes", *firsts)),
         )
-        .select("level", *dimensions, "messages", "bytes", "devices")
+        .select("level", *_DIMENSIONS, "messages", "bytes", devices)
     )
+
+
+def _first_rows() -> list[Column]:
+    """For each level of the cube, whether a row is the first of its device in its group.
+
+    Every subset of three dimensions starts one of their rotations, so three sorts are enough.
+    """
+    # At the finest level a device has only one row per group.
+    names, by_level = list(_DIMENSIONS), {0: present("id")}
+    for turn in range(len(names)):
+        order = names[turn:] + names[:turn]
+        device = Window.partitionBy("id", "piece").orderBy(*order)
+        is_first = F.row_number().over(device) == 1
+        for kept, name in enumerate(order):
+            level = sum(_DIMENSIONS[summed] for summed in order[kept:])
+            by_level[level] = present("id") & is_first
+            is_first = is_first | ~F.col(name).eqNullSafe(F.lag(name).over(device))
+    return [by_level[level] for level in sorted(by_level)]

@@ -10,6 +10,7 @@ from cellmeter import schemas
 from cellmeter.analytics.apps import share_trend
 from cellmeter.analytics.audits import unknown_devices
 from cellmeter.analytics.billing import unfounded_breaches
+from cellmeter.analytics.dashboards import usage_cube
 from cellmeter.analytics.devices import rolling_hour_peaks
 from cellmeter.analytics.mobility import handovers
 from cellmeter.functions.times import EPOCH
@@ -203,3 +204,9 @@ def test_handovers_shuffle_the_sightings_once(data, shuffles_of):
 def test_no_task_holds_all_users_to_find_unknown_devices(data, plan_of):
     plan = plan_of(unknown_devices(data.messages(), data.users()))
     assert "Broadcast" not in plan and plan.count("user_metadata") == 1
+
+
+def test_the_cube_does_not_shuffle_the_devices_of_every_subtotal(data, shuffles_of):
+    shuffles = shuffles_of(usage_cube(data.messages()))
+    of_subtotals = [keys for keys in shuffles if "spark_grouping_id" in keys]
+    assert of_subtotals == [{"day", "antenna_id", "app", "spark_grouping_id"}]
