@@ -21,6 +21,10 @@ from cellmeter.sources.scratch import materialize
 
 FOLDER_COLUMNS = schemas.HOUR_FOLDER.names
 
+# Long ids make up most of a message. Side by side they compress well, in the files and in every
+# later shuffle, however many devices an hour has.
+_FILE_ORDER = ("id", "antenna_id", "app", "timestamp")
+
 
 def with_hour_folder(messages: DataFrame) -> DataFrame:
     """Add the UTC year, month, day and hour of each message; all null without a timestamp."""
@@ -36,7 +40,7 @@ class Archive(PartitionedFolder):
     """Messages by hour. Those without a timestamp lie in a folder of their own."""
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, schemas.ARCHIVED_MESSAGE, FOLDER_COLUMNS)
+        super().__init__(spark, path, schemas.ARCHIVED_MESSAGE, FOLDER_COLUMNS, _FILE_ORDER)
 
     def hours(self, start: datetime | None = None, end: datetime | None = None) -> list[datetime]:
         """The UTC hours from ``start`` up to ``end`` that have a folder, in order."""

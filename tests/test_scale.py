@@ -14,6 +14,7 @@ from cellmeter.analytics.dashboards import usage_cube
 from cellmeter.analytics.devices import rolling_hour_peaks
 from cellmeter.analytics.mobility import handovers
 from cellmeter.functions.times import EPOCH
+from cellmeter.jobs import compaction
 from cellmeter.models.anomalies import device_days
 from cellmeter.operators.enrich import enrich
 from cellmeter.operators.metrics import MAIL_METRIC, hourly_totals
@@ -22,13 +23,13 @@ from cellmeter.operators.parsing import parse_messages
 from cellmeter.operators.quota import quota_breaches
 from cellmeter.operators.skew import balanced_join
 from cellmeter.session import settings
-from cellmeter.sources.archive import Archive
+from cellmeter.sources.archive import Archive, with_hour_folder
 from cellmeter.sources.dataset import Dataset
 from cellmeter.sources.serving import ServingTables
 from cellmeter.sources.tables import rebuild
 from cellmeter.streaming import speed_layer
 from cellmeter.streaming.runner import supervise
-from tests.support import NO_BROADCAST, assert_rows, at, frame, payload, tuples
+from tests.support import NO_BROADCAST, assert_rows, at, frame, message, payload, tuples
 
 
 @pytest.fixture
@@ -210,3 +211,15 @@ def test_the_cube_does_not_shuffle_the_devices_of_every_subtotal(data, shuffles_
     shuffles = shuffles_of(usage_cube(data.messages()))
     of_subtotals = [keys for keys in shuffles if "spark_grouping_id" in keys]
     assert of_subtotals == [{"day", "antenna_id", "app", "spark_grouping_id"}]
+
+
+def test_archive_files_keep_the_messages_of_a_device_together(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path / "archive"))
+    sent = [message(second, id=f"d{second % 5}") for second in range(20)]
+    devices = sorted((device,) for *_, device, _ in sent)
+    rows = with_hour_folder(frame(spark, schemas.MESSAGE, sent))
+    archive.append_once(rows, "first")
+    assert tuples(archive.read().select("id")) == devices
+    archive.append_once(rows, "second")
+    compaction.run(archive)
+    assert tuples(archive.read().select("id")) == sorted(2 * devices)
