@@ -25,6 +25,7 @@ from cellmeter.operators.skew import balanced_join
 from cellmeter.session import settings
 from cellmeter.sources.archive import Archive, with_hour_folder
 from cellmeter.sources.dataset import Dataset
+from cellmeter.sources.partitioned import PartitionedFolder, as_they_lie
 from cellmeter.sources.serving import ServingTables
 from cellmeter.sources.tables import rebuild
 from cellmeter.streaming import speed_layer
@@ -223,3 +224,15 @@ def test_archive_files_keep_the_messages_of_a_device_together(spark, tmp_path):
     archive.append_once(rows, "second")
     compaction.run(archive)
     assert tuples(archive.read().select("id")) == sorted(2 * devices)
+
+
+def test_rows_that_are_written_as_they_lie_are_not_sorted(spark, tmp_path):
+    rows = spark.range(100, numPartitions=1).withColumn("part", F.col("id") % 4)
+    folder = PartitionedFolder(spark, str(tmp_path / "copy"), rows.schema, ["part"])
+    folder.replace(rows, as_they_lie)
+    # A write has no DataFrame to explain, so its plan is taken from the session's history.
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    plan = write.physicalPlanDescription()
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert_rows(folder.read(), tuples(rows))
