@@ -75,8 +75,9 @@ def layer_differences(messages: DataFrame, users: DataFrame) -> DataFrame:
         "id", hour_start().alias("timestamp"), "antenna_id", "bytes"
     )
     used, copies = F.col("bytes"), F.coalesce("copies", F.lit(0))
+    devices = registrations(users)
     return (
-        balanced_join(usage, registrations(users), "id", "left", summable=["bytes"])
+        balanced_join(usage, devices, "id", "left", summable=["bytes"], partial_sums=True)
         .groupBy("timestamp", "antenna_id")
         .agg(
             F.sum(used).alias("speed_bytes"),

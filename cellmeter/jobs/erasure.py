@@ -48,7 +48,7 @@ def run(archive: Archive, devices: DataFrame) -> DataFrame:
 def _count(archived: DataFrame, doomed: DataFrame) -> DataFrame:
     messages = archived.select(*FOLDER_COLUMNS, "id", "bytes", F.lit(1).alias("rows"))
     return checkpoint(
-        balanced_join(messages, doomed, "id", "left", summable=["rows", "bytes"])
+        balanced_join(messages, doomed, "id", "left", summable=["rows", "bytes"], partial_sums=True)
         .groupBy(*FOLDER_COLUMNS)
         .agg(
             F.sum("rows").alias("rows"),

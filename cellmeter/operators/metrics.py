@@ -66,7 +66,8 @@ def hourly_totals(
     usage = messages.where(present("id", "timestamp")).select(
         "id", hour_start().alias("timestamp"), *of_message, "bytes"
     )
-    registered = balanced_join(usage, registrations(users, *of_user), "id", summable=["bytes"])
+    devices = registrations(users, *of_user)
+    registered = balanced_join(usage, devices, "id", summable=["bytes"], partial_sums=True)
     return _totals(count_per_registration(registered), "timestamp", metrics)
 
 

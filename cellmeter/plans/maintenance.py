@@ -31,8 +31,8 @@ def archive_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = Dataset(spark, data_dir).messages()
     archive = Archive(spark, f"{work_folder(spark, 'compaction')}/archive")
     is_early = F.zeroifnull(F.minute("timestamp")) < 30
-    archive.append_once(messages.where(is_early), "first-half")
-    archive.append_once(messages.where(~is_early), "second-half")
+    archive.import_once(messages.where(is_early), "first-half")
+    archive.import_once(messages.where(~is_early), "second-half")
     compaction.run(archive)
     return compaction.inventory(archive)
 
@@ -90,10 +90,10 @@ def nightly_lake_maintenance(
         retention.History(spark, f"{work}/history"),
     )
     provision.run(lake.tables, data.users())
-    deliveries = {"import": data.messages(), "topic": parse_messages(data.records())}
-    for delivery, messages in deliveries.items():
-        lake.archive.append_once(with_hour_folder(messages), delivery)
-        nightly.run(lake, data.user_changes(), keep_from)
+    lake.archive.import_once(with_hour_folder(data.messages()), "import")
+    nightly.run(lake, data.user_changes(), keep_from)
+    lake.archive.append_once(with_hour_folder(parse_messages(data.records())), "topic")
+    nightly.run(lake, data.user_changes(), keep_from)
     return nightly.balance(lake)
 
 

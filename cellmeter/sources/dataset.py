@@ -48,7 +48,7 @@ class Dataset:
         With ``refile`` a message goes by its timestamp, whatever its folder columns say.
         """
         copy = Archive(self.spark, f"{work_folder(self.spark, 'archive')}/messages")
-        copy.append_once(with_hour_folder(self.messages()) if refile else self.messages(), "import")
+        copy.import_once(with_hour_folder(self.messages()) if refile else self.messages(), "import")
         return copy
 
     def users(self) -> DataFrame:

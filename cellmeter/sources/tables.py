@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from cellmeter import schemas
 from cellmeter.functions.times import hour_of_day, in_hours, utc_date
+from cellmeter.session import parquet_codec
 from cellmeter.sources import files
 from cellmeter.sources.partitioned import (
     PartitionedFolder,
@@ -131,7 +132,7 @@ class ParquetTable:
 
     def _write_delivery(self, rows: DataFrame, name: str) -> None:
         writer = rows.select(*self.schema.names).write.mode("overwrite")
-        writer.parquet(self._folder.location((name,)))
+        writer.parquet(self._folder.location((name,)), compression=parquet_codec(self.spark))
 
     def _marker(self, name: str) -> str:
         return f"{self._folder.path}/_appended/{name}"

@@ -3,12 +3,13 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cellmeter import schemas
 from cellmeter.analytics.apps import share_trend
-from cellmeter.analytics.audits import unknown_devices
+from cellmeter.analytics.audits import layer_differences, unknown_devices
 from cellmeter.analytics.billing import unfounded_breaches
 from cellmeter.analytics.dashboards import usage_cube
 from cellmeter.analytics.devices import rolling_hour_peaks
@@ -30,7 +31,16 @@ from cellmeter.sources.serving import ServingTables
 from cellmeter.sources.tables import rebuild
 from cellmeter.streaming import speed_layer
 from cellmeter.streaming.runner import supervise
-from tests.support import NO_BROADCAST, assert_rows, at, frame, message, payload, tuples
+from tests.support import (
+    NO_BROADCAST,
+    arrow_table,
+    assert_rows,
+    at,
+    frame,
+    message,
+    payload,
+    tuples,
+)
 
 
 @pytest.fixture
@@ -236,3 +246,36 @@ def test_rows_that_are_written_as_they_lie_are_not_sorted(spark, tmp_path):
     plan = write.physicalPlanDescription()
     assert "WriteFiles" in plan and "Sort" not in plan
     assert_rows(folder.read(), tuples(rows))
+
+
+@pytest.mark.parametrize("refile", [False, True])
+def test_an_import_gathers_only_the_messages_that_lie_scattered(spark, tmp_path, refile):
+    flat = tmp_path / "usage_archive.parquet"
+    busy = [(*message(n % 3600, n, id=f"d{n % 7}"), 2025, 1, 6, 17) for n in range(12_000)]
+    sent = [*busy, (*message(-1), 2025, 1, 6, 16), (*message(None), None, None, None, None)]
+    flat.mkdir()
+    for part in range(3):
+        pq.write_table(arrow_table(schemas.ARCHIVED_MESSAGE, sent), flat / f"{part}.parquet")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        archive = Dataset(spark, str(tmp_path)).archive_copy(refile)
+    assert_rows(archive.read(), 3 * sent)
+    assert_rows(archive.data_files().groupBy("hour").count(), [(17, 3), (16, 1), (None, 1)])
+    for path in archive.read().inputFiles():
+        devices = tuples(spark.read.parquet(path).select("id"))
+        assert devices == sorted(devices)
+
+
+@pytest.mark.parametrize("totals", [hourly_totals, layer_differences])
+def test_messages_reach_their_users_in_one_shuffle(data, shuffles_of, no_broadcast, totals):
+    shuffles = shuffles_of(totals(data.messages(), data.users()))
+    assert {"id"} in shuffles and not any({"id", "antenna_id"} <= keys for keys in shuffles)
+
+
+@pytest.mark.parametrize("chosen", [None, "gzip"])
+def test_tables_use_zstandard_unless_the_session_chooses_a_codec(spark, tmp_path, chosen):
+    archive = Archive(spark, str(tmp_path / "archive"))
+    rows = with_hour_folder(frame(spark, schemas.MESSAGE, [message(0)]))
+    with settings(spark, {"spark.sql.parquet.compression.codec": chosen} if chosen else {}):
+        archive.append_once(rows, "first")
+        paths = archive.read().inputFiles() + rebuild(str(tmp_path / "table"), rows).inputFiles()
+    assert {path.split(".")[-2] for path in paths} == {"gz" if chosen else "zstd"}
